@@ -1,0 +1,27 @@
+"""A record of the input that a repeatable load has taken on."""
+
+from typing import Any
+
+from gaugelake.sources.folder_table import FolderTable
+
+
+class Ledger:
+    """Numbered claims on input, kept beside the table that the input is loaded into.
+
+    A load first claims its input and then appends to each output under the claim's id. Whenever it
+    is stopped, the next run finds the claim and makes exactly the appends that are missing.
+    """
+
+    def __init__(self, table: FolderTable, job: str):
+        self._folder = table.root / "_ledger"
+        self._job = job
+
+    def claims(self) -> dict[str, Any]:
+        """What each claim covers, by its id, oldest first."""
+        files = self._folder.glob(f"{self._job}-*.json")
+        return {file.name.removesuffix(".json"): file.read_json() for file in files}
+
+    def claim(self, covers: Any) -> None:
+        """Take on more input, described by anything that JSON can hold."""
+        number = len(self._folder.glob(f"{self._job}-*.json"))
+        (self._folder / f"{self._job}-{number:08d}.json").write_json(covers)
