@@ -1,11 +1,14 @@
 """Facts about the typed reading in the current row."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugelake.schema import STATUSES, UNITS
 
 
+@cache
 def own_unit() -> Column:
     """The unit that belongs to the row's device type; null for an unknown type."""
     units = F.map_from_arrays(F.lit(list(UNITS)), F.lit(list(UNITS.values())))
@@ -17,6 +20,7 @@ def is_finite(column: str) -> Column:
     return F.abs(column) < float("inf")
 
 
+@cache
 def is_usable() -> Column:
     """Whether the value can be calculated with: finite, and in the type's own unit."""
     return is_finite("value") & (F.col("unit") == own_unit())
@@ -27,6 +31,7 @@ def is_alert() -> Column:
     return F.col("status") == "ALERT"
 
 
+@cache
 def severity() -> Column:
     """The status as its place in ``STATUSES``, from 0; -1 for any other status."""
     return (F.array_position(F.lit(list(STATUSES)), F.col("status")) - 1).cast("int")

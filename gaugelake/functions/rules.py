@@ -10,7 +10,7 @@ No condition is ever null, so every row either passes or fails. Nothing is trimm
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -23,6 +23,7 @@ from gaugelake.schema import DEVICE_TYPES, PAYLOAD, STATUSES
 Faults = Mapping[str, Column]
 
 
+@cache
 def ingest_faults() -> Faults:
     """The fields for which the ingest rejects a parsed row."""
     return {
@@ -35,6 +36,7 @@ def ingest_faults() -> Faults:
     }
 
 
+@cache
 def parsed_faults() -> Faults:
     """Violations that show in the typed fields of a parsed row."""
     return {
@@ -49,6 +51,7 @@ def parsed_faults() -> Faults:
     }
 
 
+@cache
 def strict_faults() -> Faults:
     """Violations of a strictly parsed row. ``malformed_json`` always stands alone."""
     of_an_object = {
@@ -74,6 +77,7 @@ def passes(faults: Faults) -> Column:
     return ~reduce(or_, faults.values())
 
 
+@cache
 def is_accepted() -> Column:
     """Whether the ingest stores a parsed row in the lake."""
     return passes(ingest_faults())

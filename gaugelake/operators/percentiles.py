@@ -17,12 +17,10 @@ def exact_percentiles(
     so 50 gives the lower median. Nulls are ignored. Spark's own ``percentile`` would hold all of a
     group's distinct values in one buffer.
     """
-    slices = Slices(rows.where(F.isnotnull(column)), keys, column)
-    ranked = slices.scan(
-        slices.points(F.count("*").alias("copies")),
-        last_place=up_to(F.sum, "copies"),
-        places=overall(F.sum, "copies"),
-    )
+    values = rows.where(F.isnotnull(column))
+    slices = Slices(values, keys, column)
+    histogram = slices.label(values).groupBy(*slices.group, column).count()
+    ranked = slices.scan(histogram, last_place=up_to(F.sum, "count"), places=overall(F.sum, "count"))
     reached = {
         name: 100 * F.col("last_place") >= percent * F.col("places")
         for name, percent in percents.items()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugelake.operators.columns import with_computed
+from gaugelake.sources.workspace import cached
 
 SLICE_ROWS_SETTING = "spark.gaugelake.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -44,6 +45,12 @@ class _Order:
         direction = F.desc if backwards else F.asc
         return Window.partitionBy(*self.group).orderBy(*map(direction, self.by))
 
+    def whole(self) -> WindowSpec:
+        return self.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def place(self) -> Column:
+        return F.struct(*self.by) if len(self.by) > 1 else F.col(self.by[0])
+
 
 @dataclass(frozen=True)
 class _Neighbour:
@@ -54,8 +61,7 @@ class _Neighbour:
         return (F.lead if self.is_ahead else F.lag)(self.column).over(order.window())
 
     def summary(self, order: _Order) -> Column:
-        place = F.struct(*order.by) if len(order.by) > 1 else order.by[0]
-        return (F.min_by if self.is_ahead else F.max_by)(self.column, place)
+        return (F.min_by if self.is_ahead else F.max_by)(self.column, order.place())
 
     def across(self, summary: str, order: _Order) -> Column:
         return _Neighbour(summary, self.is_ahead).within(order)
@@ -93,8 +99,7 @@ class _Overall:
     column: Column | str
 
     def within(self, order: _Order) -> Column:
-        whole = order.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self.fold(self.column).over(whole)
+        return self.fold(self.column).over(order.whole())
 
     def summary(self, order: _Order) -> Column:
         return self.fold(self.column)
@@ -106,7 +111,27 @@ class _Overall:
         return F.coalesce(carried, inside)
 
 
-Scan = _Neighbour | _Running | _Overall
+@dataclass(frozen=True)
+class _End:
+    column: Column
+    is_last: bool
+
+    def within(self, order: _Order) -> Column:
+        pick = F.last if self.is_last else F.first
+        return pick(self.column, ignorenulls=True).over(order.whole())
+
+    def summary(self, order: _Order) -> Column:
+        place = F.when(self.column.isNotNull(), order.place())
+        return (F.max_by if self.is_last else F.min_by)(self.column, place)
+
+    def across(self, summary: str, order: _Order) -> Column:
+        return _End(F.col(summary), self.is_last).within(order)
+
+    def combined(self, inside: Column, carried: Column) -> Column:
+        return F.coalesce(carried, inside)
+
+
+Scan = _Neighbour | _Running | _Overall | _End
 
 
 def previous(column: Column | str) -> Scan:
@@ -144,6 +169,16 @@ def overall(fold: Fold, column: Column | str) -> Scan:
     return _Overall(fold, column)
 
 
+def first_known(column: Column) -> Scan:
+    """The column's first non-null value in the row's group."""
+    return _End(column, is_last=False)
+
+
+def last_known(column: Column) -> Scan:
+    """The column's last non-null value in the row's group."""
+    return _End(column, is_last=True)
+
+
 class Slices:
     """The groups of ``rows`` by non-null ``keys``, ordered by a numeric ``position``.
 
@@ -155,30 +190,35 @@ class Slices:
         self._rows = rows
         self._keys = list(keys)
         self._position = position
-        self._cuts, self._most_cuts = _cut_points(rows.select(*keys, position), keys, position)
+        self._cuts = _cut_points(rows.select(*keys, position), self._keys, position)
 
     @property
     def group(self) -> list[str]:
         """The columns that identify a slice. They must be kept between scans."""
-        return [*self._keys, _IS_CUT, _SLICE] if self._most_cuts else self._keys
+        return [*self._keys, _IS_CUT, _SLICE] if self._cuts else self._keys
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the ``group`` columns to any rows that have the keys and the position."""
-        if not self._most_cuts:
+        if not self._cuts:
             return rows
-        found = rows.join(F.broadcast(self._cuts), self._keys, "left")
+        found = rows.join(F.broadcast(self._cuts.per_group), self._keys, "left")
         found = found.withColumns({_IS_CUT: F.isnotnull("cuts"), "passed": F.lit(0)})
         # A binary search for the number of cuts at or below the position, one step per bit.
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            guess = F.col("passed") + 2**bit
-            is_passed = F.get("cuts", guess - 1) <= F.col(self._position)
-            found = found.withColumn("passed", F.when(is_passed, guess).otherwise(F.col("passed")))
+        for bit in reversed(range(self._cuts.most.bit_length())):
+            is_passed = f"get(cuts, passed + {2**bit - 1}) <= `{self._position}`"
+            found = found.withColumn("passed", F.expr(f"passed + if({is_passed}, {2**bit}, 0)"))
         return with_computed(found.drop("cuts"), **{_SLICE: F.col("passed")}).drop("passed")
 
     def points(self, *aggregates: Column, also_by: Sequence[str] = ()) -> DataFrame:
-        """One labelled row per group and position. Copies are combined before any shuffle."""
+        """One labelled row per group and position.
+
+        Where one position alone is heavy, its copies are combined before they are shuffled.
+        Otherwise nearly every row is a point of its own, and the scan's shuffle serves for both.
+        """
         columns = [*self.group, self._position, *also_by]
         labelled = self.label(self._rows)
+        if not (self._cuts and self._cuts.has_heavy_position):
+            labelled = labelled.repartition(*self.group)
         if not aggregates:
             return labelled.select(columns).distinct()
         return labelled.groupBy(columns).agg(*aggregates)
@@ -187,7 +227,7 @@ class Slices:
         """Add one column per scan to labelled rows. ``then_by`` orders rows at one position."""
         inside = _Order(self.group, [self._position, *then_by])
         scanned = points.withColumns({name: scan.within(inside) for name, scan in scans.items()})
-        if not self._most_cuts:
+        if not self._cuts:
             return scanned
         between = _Order(self._keys, [_SLICE])
         summaries = (
@@ -209,29 +249,34 @@ def slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], position: str
-) -> tuple[DataFrame | None, int]:
-    """The sorted ``cuts`` of each heavy group, and the most cuts that any group has.
+@dataclass(frozen=True)
+class _Cuts:
+    per_group: DataFrame
+    most: int
+    has_heavy_position: bool
+
+
+def _cut_points(rows: DataFrame, keys: list[str], position: str) -> _Cuts | None:
+    """The sorted ``cuts`` of each heavy group, or nothing if no group is heavy.
 
     As in a range partitioning, they are estimated from random probes and affect only the balance
     of the work. They are fixed here, so that every branch and every retry sees the same ones.
     """
-    spark = rows.sparkSession
-    size = slice_rows(rows)
-    rate = min(1.0, _PROBES_PER_SLICE / size)
-    sizes = rows.sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("rows"))
-    heavy = sizes.where(F.col("rows") >= 2 * size).orderBy(F.desc("rows")).limit(MAX_SLICES)
-    heavy = heavy.toArrow()
-    if not heavy.num_rows:
-        return None, 0
-
-    size = max(size, heavy["rows"].to_numpy().sum() / MAX_SLICES)
-    stride = int(min(_PROBES_PER_SLICE, size))
-    probes = rows.sample(stride / size, seed=1).join(
-        F.broadcast(spark.createDataFrame(heavy)), list(keys), "semi"
+    spark, least_size = rows.sparkSession, slice_rows(rows)
+    stride = min(_PROBES_PER_SLICE, least_size)
+    with cached(rows.sample(stride / least_size, seed=0)) as probes:
+        sizes = probes.groupBy(keys).count().where(F.col("count") >= 2 * stride)
+        heavy = sizes.orderBy(F.desc("count")).limit(MAX_SLICES).toArrow()
+        if not heavy.num_rows:
+            return None
+        needed_share = min(1.0, MAX_SLICES * stride / heavy["count"].to_numpy().sum())
+        of_heavy = probes.join(F.broadcast(spark.createDataFrame(heavy)), keys, "semi")
+        in_order = F.sort_array(F.collect_list(position))
+        evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % stride == 0).alias("cuts")
+        found = of_heavy.sample(float(needed_share), seed=1).groupBy(keys).agg(evenly_spaced).toArrow()
+    cuts = found["cuts"].to_pylist()
+    return _Cuts(
+        per_group=spark.createDataFrame(found),
+        most=max(map(len, cuts), default=0),
+        has_heavy_position=any(len(set(of_group)) < len(of_group) for of_group in cuts),
     )
-    in_order = F.sort_array(F.collect_list(position))
-    evenly_spaced = F.array_distinct(F.filter(in_order, lambda _, i: (i + 1) % stride == 0))
-    cuts = probes.groupBy(*keys).agg(evenly_spaced.alias("cuts")).toArrow()
-    return spark.createDataFrame(cuts), max(map(len, cuts["cuts"]), default=0)

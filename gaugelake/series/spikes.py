@@ -1,23 +1,15 @@
 """Readings that lie far from their own series' recent past."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY, floor_div
-from gaugelake.operators.columns import expand_copies
-from gaugelake.operators.slices import Slices, before, onwards, overall
+from gaugelake.operators.columns import expand_copies, with_computed, with_fields
+from gaugelake.operators.slices import Slices, before, first_known, last_known, onwards
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import usable_values
 
 
-class _Moments(NamedTuple):
-    size: Column
-    mean: Column
-    squared_deviations: Column
-
-
 def rolling_spikes(
     readings: DataFrame, span: int = DAY, max_z: float = 4.0, min_history: int = 10
 ) -> DataFrame:
@@ -27,33 +19,33 @@ def rolling_spikes(
     a fast sensor. Instead time is cut into blocks as long as the span. A history is then a head of
     the reading's own block plus a tail of the block before, and both are running sums.
     """
-    values = usable_values(readings)
-    points = values.groupBy(*SERIES, "micros", "value").agg(F.count("*").alias("copies"))
-    slices = Slices(_in_two_blocks(values, span), [*SERIES, "block"], "offset")
-    is_own = F.col("is_own_block")
-    placed_value = F.struct("offset", "value")
+    slices = Slices(_in_two_blocks(usable_values(readings), span), [*SERIES, "block"], "offset")
+    is_own, value = F.col("is_own_block"), F.col("value")
     anchored = slices.scan(
-        slices.label(_in_two_blocks(points, span)),
-        head_anchor=overall(F.min, F.when(is_own, placed_value)),
-        tail_anchor=overall(F.max, F.when(~is_own, placed_value)),
+        slices.points(F.count("*").alias("copies"), also_by=["is_own_block", "value"]),
+        then_by=["value"],
+        head_anchor=first_known(F.when(is_own, value)),
+        tail_anchor=last_known(F.when(~is_own, value)),
     )
     summed = slices.scan(
         anchored,
         **{name: before(F.sum, term) for name, term in _terms("head", is_own).items()},
         **{name: onwards(F.sum, term) for name, term in _terms("tail", ~is_own).items()},
     )
-    history = _merged(_moments("head"), _moments("tail"))
-    deviation = F.sqrt(F.try_divide(history.squared_deviations, history.size - 1))
-    scored = summed.where(is_own & (history.size >= min_history)).select(
+    parts = with_computed(summed.where(is_own), head=_moments("head"), tail=_moments("tail"))
+    histories = with_fields(parts, _merged(F.col("head"), F.col("tail")))
+    deviation = F.sqrt(F.try_divide("scatter", F.col("size") - 1))
+    z_score = F.try_divide(value - F.col("mean"), deviation)
+    spikes = histories.where((F.col("size") >= min_history) & (F.abs(z_score) > max_z)).select(
         *SERIES,
-        F.timestamp_micros("micros").alias("event_time"),
+        F.timestamp_micros(F.col("block") * span + F.col("offset")).alias("event_time"),
         "value",
-        history.size.alias("history_count"),
-        history.mean.alias("history_mean"),
-        F.try_divide(F.col("value") - history.mean, deviation).alias("z_score"),
+        F.col("size").alias("history_count"),
+        F.col("mean").alias("history_mean"),
+        z_score.alias("z_score"),
         "copies",
     )
-    return expand_copies(scored.where(F.abs("z_score") > max_z), "copies")
+    return expand_copies(spikes, "copies")
 
 
 def _in_two_blocks(rows: DataFrame, span: int) -> DataFrame:
@@ -74,7 +66,7 @@ def _terms(part: str, belongs: Column) -> dict[str, Column]:
     contains. So no precision is lost to a high level, and equal values sum to exactly zero.
     """
     weight = F.when(belongs, F.col("copies"))
-    distance = F.col("value") - F.col(f"{part}_anchor.value")
+    distance = F.col("value") - F.col(f"{part}_anchor")
     return {
         f"{part}_size": weight,
         f"{part}_sum": weight * distance,
@@ -82,23 +74,24 @@ def _terms(part: str, belongs: Column) -> dict[str, Column]:
     }
 
 
-def _moments(part: str) -> _Moments:
+def _moments(part: str) -> Column:
+    """A head's or tail's size, its mean (null if empty) and its summed squared deviations."""
     size, total, squares = (F.col(f"{part}_{name}") for name in ("size", "sum", "squares"))
-    return _Moments(
-        F.coalesce(size, F.lit(0)),
-        F.col(f"{part}_anchor.value") + total / size,
-        F.greatest(squares - total * total / size, F.lit(0.0)),
+    return F.struct(
+        F.coalesce(size, F.lit(0)).alias("size"),
+        (F.col(f"{part}_anchor") + total / size).alias("mean"),
+        F.greatest(squares - total * total / size, F.lit(0.0)).alias("scatter"),
     )
 
 
-def _merged(first: _Moments, second: _Moments) -> _Moments:
-    """The moments of two parts together (Chan, Golub and LeVeque). An empty part has no mean."""
-    size = first.size + second.size
-    step = F.coalesce(second.mean - first.mean, F.lit(0.0))
-    second_share = F.try_divide(second.size, size)
-    within = first.squared_deviations + second.squared_deviations
-    return _Moments(
-        size,
-        F.coalesce(first.mean, second.mean) + step * second_share,
-        within + step * step * first.size * second_share,
+def _merged(first: Column, second: Column) -> Column:
+    """The moments of two parts together, by the formula of Chan, Golub and LeVeque."""
+    size = first["size"] + second["size"]
+    step = F.coalesce(second["mean"] - first["mean"], F.lit(0.0))
+    second_share = F.try_divide(second["size"], size)
+    between = step * step * first["size"] * second_share
+    return F.struct(
+        size.alias("size"),
+        (F.coalesce(first["mean"], second["mean"]) + step * second_share).alias("mean"),
+        (first["scatter"] + second["scatter"] + between).alias("scatter"),
     )

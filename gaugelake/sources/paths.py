@@ -7,20 +7,30 @@ import posixpath
 import re
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+class _Store:
+    """A Hadoop file system. Related paths share one, as looking it up takes many JVM calls."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self.path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.files = self.path_class(uri).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class StorePath:
     """A Hadoop path, for listing and for small marker files. Data goes through DataFrames."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, store: _Store | None = None):
         self.spark = spark
-        self.uri = uri.rstrip("/")
+        self.uri = str(uri).rstrip("/")
+        self._store = store or _Store(spark, self.uri)
 
     def __truediv__(self, child: str) -> StorePath:
-        return StorePath(self.spark, f"{self.uri}/{child}")
+        return self._related(f"{self.uri}/{child}")
 
     def __str__(self) -> str:
         return self.uri
@@ -33,27 +43,25 @@ class StorePath:
     @property
     def parent(self) -> StorePath:
         """The folder that holds this path."""
-        return StorePath(self.spark, posixpath.dirname(self.uri) or ".")
+        return self._related(posixpath.dirname(self.uri) or ".")
+
+    def absolute_uri(self) -> str:
+        """The path in a form that means the same from any working folder."""
+        return self._store.files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._store.files.exists(self._path)
 
     def is_file(self) -> bool:
         """Whether a file is there."""
-        file_system, path = self._resolve()
-        return file_system.isFile(path)
-
-    def absolute_uri(self) -> str:
-        """The path in a form that means the same from any working folder."""
-        file_system, path = self._resolve()
-        return file_system.makeQualified(path).toString()
+        return self._store.files.isFile(self._path)
 
     def glob(self, pattern: str) -> list[StorePath]:
         """The paths below this folder that match a pattern, sorted; none if it is absent."""
-        uris = [status.getPath().toString() for status in self._matches(pattern)]
-        return [StorePath(self.spark, uri) for uri in sorted(uris)]
+        matches = self._matches(pattern)
+        uris = [matches[index].getPath().toString() for index in range(len(matches))]
+        return [self._related(uri) for uri in sorted(uris)]
 
     def has(self, pattern: str) -> bool:
         """Whether any path below this folder matches a pattern."""
@@ -61,18 +69,15 @@ class StorePath:
 
     def move_to(self, target: StorePath) -> None:
         """Rename to a path that must not exist yet, so nothing is ever overwritten."""
-        file_system, source = self._resolve()
-        _, destination = target._resolve()
-        if file_system.exists(destination):
+        if target.exists():
             raise FileExistsError(target.uri)
-        file_system.mkdirs(destination.getParent())
-        if not file_system.rename(source, destination):
+        self._store.files.mkdirs(target._path.getParent())
+        if not self._store.files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
     def read_json(self) -> Any:
         """The content of a small JSON file."""
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
+        stream = self._store.files.open(self._path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -80,22 +85,29 @@ class StorePath:
 
     def write_json(self, content: Any) -> None:
         """Create a small JSON file. It appears whole or not at all."""
-        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
-        file_system, path = draft._resolve()
-        stream = file_system.create(path, False)
+        draft = self.draft()
+        stream = self._store.files.create(draft._path, False)
         try:
             stream.write(bytearray(json.dumps(content).encode()))
         finally:
             stream.close()
         draft.move_to(self)
 
-    def _matches(self, pattern: str) -> Sequence[Any]:
-        file_system, path = StorePath(self.spark, f"{literal_pattern(self.uri)}/{pattern}")._resolve()
-        return file_system.globStatus(path) or ()
+    def draft(self) -> StorePath:
+        """An unused path beside this one, which Spark's readers pass over."""
+        return self.parent / f"_draft-{uuid.uuid4().hex}"
 
-    def _resolve(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _path(self) -> Any:
+        return self._store.path_class(self.uri)
+
+    def _related(self, uri: str) -> StorePath:
+        return StorePath(self.spark, uri, self._store)
+
+    def _matches(self, pattern: str) -> Sequence[Any]:
+        whole_pattern = self._store.path_class(f"{literal_pattern(self.uri)}/{pattern}")
+        matches = self._store.files.globStatus(whole_pattern)
+        return () if matches is None else matches
 
 
 class ScratchFolder(StorePath):
@@ -106,9 +118,8 @@ class ScratchFolder(StorePath):
 
     def __init__(self, parent: StorePath):
         super().__init__(parent.spark, f"{parent.uri}/scratch-{uuid.uuid4().hex}")
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        self._store.files.mkdirs(self._path)
+        self._store.files.deleteOnExit(self._path)
 
 
 def literal_pattern(uri: str) -> str:

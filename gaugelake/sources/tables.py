@@ -1,7 +1,5 @@
 """Unpartitioned Parquet tables, and the data folder that holds one per ``<name>.parquet``."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,7 +32,7 @@ def store_once(rows: DataFrame, path: str) -> DataFrame:
     """Like ``store``, but the table appears only when whole, and one that exists is kept."""
     table = StorePath(rows.sparkSession, path)
     if not table.exists():
-        draft = table.parent / f"_draft-{uuid.uuid4().hex}"
+        draft = table.draft()
         rows.write.parquet(draft.uri)
         draft.move_to(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
