@@ -1,10 +1,13 @@
 """Each device's status periods, kept as a table into which readings of any age are merged."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.readings import status_of
-from gaugelake.operators.slices import Slices, following, previous
+from gaugelake.operators.runs import Runs
+from gaugelake.operators.slices import Slices
 from gaugelake.series.instants import status_marks
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.state_table import StateTable
@@ -55,7 +58,7 @@ class StatusHistory:
         )
         self._periods.upsert(version, rebuilt, removed=outdated)
 
-    def _read_marks(self, versions) -> DataFrame:
+    def _read_marks(self, versions: Iterable[int]) -> DataFrame:
         return self.spark.read.schema(_MARK).parquet(*map(self._marks_path, versions))
 
     def _marks_path(self, version: int) -> str:
@@ -66,12 +69,11 @@ def periods_of(marks: DataFrame) -> DataFrame:
     """The status periods of ``status_marks``. The most severe status at an instant counts."""
     slices = Slices(marks, ["device_id"], "micros")
     instants = slices.points(F.max("severity").alias("severity"))
-    compared = slices.scan(instants, earlier=previous("severity"))
-    changes = compared.where(~F.col("severity").eqNullSafe(F.col("earlier")))
-    return slices.scan(changes, until=following("micros")).select(
+    periods = Runs("severity").find(slices, instants)
+    return periods.select(
         "device_id",
-        F.timestamp_micros("micros").alias("valid_from"),
-        F.timestamp_micros("until").alias("valid_to"),
+        F.timestamp_micros("start").alias("valid_from"),
+        F.timestamp_micros("next_start").alias("valid_to"),
         status_of(F.col("severity")).alias("status"),
     )
 

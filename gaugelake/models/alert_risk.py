@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gaugelake.functions.clock import DAY, MINUTE, SECOND
 from gaugelake.functions.numbers import clamped, weighted_sum
 from gaugelake.functions.readings import is_usable, severity
-from gaugelake.operators.slices import Slices, following, previous, up_to
+from gaugelake.operators.scans import following, previous, up_to
+from gaugelake.operators.slices import Slices
 from gaugelake.schema import STATUSES
 from gaugelake.series.instants import micros
 from gaugelake.sources.paths import StorePath

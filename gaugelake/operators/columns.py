@@ -1,10 +1,8 @@
-"""Small steps on rows and columns that the plain API makes easy to get wrong."""
+"""Adding costly columns so that they are computed once, whatever filters follow."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COPIES_PER_RUN = 1_000_000
-
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Append the fields of a struct as columns; a null struct gives nulls.
@@ -18,15 +16,3 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Append named columns that later filters read instead of computing them again."""
     return with_fields(rows, F.struct(*[value.alias(name) for name, value in columns.items()]))
-
-
-def expand_copies(rows: DataFrame, copies: str) -> DataFrame:
-    """Repeat each row as often as its ``copies`` column says, and drop that column.
-
-    This is done in two steps, so that no array is longer than a fixed run.
-    """
-    run = F.lit(_COPIES_PER_RUN)
-    runs = rows.withColumn("first_copy", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, run)))
-    length = F.least(F.col(copies) - F.col("first_copy"), run).cast("int")
-    repeated = runs.withColumn("copy", F.explode(F.array_repeat(F.lit(True), length)))
-    return repeated.drop(copies, "first_copy", "copy")

@@ -2,29 +2,49 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.operators.slices import Slices, overall, up_to
+from gaugelake.operators.scans import Order, after, before, overall, up_to
+from gaugelake.operators.slices import Slices
 
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], column: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """One row per group with values, and one column per entry of ``percents``.
+    """One row per group with values, and one column per entry of ``percents``, from 1 to 100.
 
     Of ``n`` values in ascending order, percentile ``p`` is the one at place ``ceil(p * n / 100)``,
-    so 50 gives the lower median. Nulls are ignored. Spark's own ``percentile`` would hold all of a
-    group's distinct values in one buffer.
+    so 50 gives the lower median. Nulls are ignored.
+
+    Spark's own ``percentile`` would hold all of a group's distinct values in one buffer. Here a
+    heavy group's slices are counted, and only those that hold a wanted place are shuffled.
     """
-    values = rows.where(F.isnotnull(column))
-    slices = Slices(values, keys, column)
-    histogram = slices.label(values).groupBy(*slices.group, column).count()
-    ranked = slices.scan(histogram, last_place=up_to(F.sum, "count"), places=overall(F.sum, "count"))
-    reached = {
-        name: 100 * F.col("last_place") >= percent * F.col("places")
-        for name, percent in percents.items()
-    }
-    return ranked.groupBy(*keys).agg(
-        *[F.min(F.when(test, F.col(column))).alias(name) for name, test in reached.items()]
+    slices = Slices(rows.where(F.isnotnull(column)).select(*keys, column), keys, column)
+    one, size = F.lit(1), F.col("size")
+    counted = slices.scan_other_slices(
+        below=before(F.sum, one), above=after(F.sum, one), size=overall(F.sum, one)
     )
+    below, above = F.coalesce("below", F.lit(0)), F.coalesce("above", F.lit(0))
+
+    def reaches(place: Column, percent: int) -> Column:
+        return 100 * place >= percent * size
+
+    is_needed = size.isNull()
+    for percent in percents.values():
+        is_needed |= ~reaches(below, percent) & reaches(size - above, percent)
+    histogram = slices.points(
+        F.count("*").alias("copies"), also_by=["below", "size"], of=counted.where(is_needed)
+    )
+    in_slice = Order(slices.group, column)
+    ranked = histogram.withColumns(
+        {
+            "place": below + up_to(F.sum, "copies").within(in_slice),
+            "size": F.coalesce(size, overall(F.sum, "copies").within(in_slice)),
+        }
+    )
+    found = [
+        F.min(F.when(reaches(F.col("place"), percent), F.col(column))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return ranked.groupBy(*keys).agg(*found)

@@ -7,13 +7,14 @@ exactly those of the plain window. Groups of ordinary size are not cut, and wher
 group the plan is the plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.operators.columns import with_computed
+from gaugelake.operators.scans import Order, Scan
 from gaugelake.sources.workspace import cached
 
 SLICE_ROWS_SETTING = "spark.gaugelake.sliceRows"
@@ -21,162 +22,11 @@ DEFAULT_SLICE_ROWS = 50_000
 
 # Bounds all that is collected or broadcast here. Slices grow rather than exceed this number, and a
 # group that is not among this many heaviest holds too small a share of the rows to need cutting.
-MAX_SLICES = 16_384
+MAX_CUTS = 16_384
 
 _PROBES_PER_SLICE = 32
-_IS_CUT = "is_cut"
 _SLICE = "slice"
-
-Fold = Callable[[Column | str], Column]
-
-_PAIRWISE = {
-    F.sum: lambda left, right: F.coalesce(left + right, left, right),
-    F.max: F.greatest,
-    F.min: F.least,
-}
-
-
-@dataclass(frozen=True)
-class _Order:
-    group: Sequence[str]
-    by: Sequence[str]
-
-    def window(self, backwards: bool = False) -> WindowSpec:
-        direction = F.desc if backwards else F.asc
-        return Window.partitionBy(*self.group).orderBy(*map(direction, self.by))
-
-    def whole(self) -> WindowSpec:
-        return self.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def place(self) -> Column:
-        return F.struct(*self.by) if len(self.by) > 1 else F.col(self.by[0])
-
-
-@dataclass(frozen=True)
-class _Neighbour:
-    column: Column | str
-    is_ahead: bool
-
-    def within(self, order: _Order) -> Column:
-        return (F.lead if self.is_ahead else F.lag)(self.column).over(order.window())
-
-    def summary(self, order: _Order) -> Column:
-        return (F.min_by if self.is_ahead else F.max_by)(self.column, order.place())
-
-    def across(self, summary: str, order: _Order) -> Column:
-        return _Neighbour(summary, self.is_ahead).within(order)
-
-    def combined(self, inside: Column, carried: Column) -> Column:
-        return F.coalesce(inside, carried)
-
-
-@dataclass(frozen=True)
-class _Running:
-    fold: Fold
-    column: Column | str
-    is_ahead: bool
-    includes_own: bool
-
-    def within(self, order: _Order) -> Column:
-        # A frame that shrinks is computed anew for each row, so looking ahead sorts backwards.
-        end = Window.currentRow if self.includes_own else -1
-        frame = order.window(self.is_ahead).rangeBetween(Window.unboundedPreceding, end)
-        return self.fold(self.column).over(frame)
-
-    def summary(self, order: _Order) -> Column:
-        return self.fold(self.column)
-
-    def across(self, summary: str, order: _Order) -> Column:
-        return _Running(self.fold, summary, self.is_ahead, includes_own=False).within(order)
-
-    def combined(self, inside: Column, carried: Column) -> Column:
-        return _PAIRWISE[self.fold](inside, carried)
-
-
-@dataclass(frozen=True)
-class _Overall:
-    fold: Fold
-    column: Column | str
-
-    def within(self, order: _Order) -> Column:
-        return self.fold(self.column).over(order.whole())
-
-    def summary(self, order: _Order) -> Column:
-        return self.fold(self.column)
-
-    def across(self, summary: str, order: _Order) -> Column:
-        return _Overall(self.fold, summary).within(order)
-
-    def combined(self, inside: Column, carried: Column) -> Column:
-        return F.coalesce(carried, inside)
-
-
-@dataclass(frozen=True)
-class _End:
-    column: Column
-    is_last: bool
-
-    def within(self, order: _Order) -> Column:
-        pick = F.last if self.is_last else F.first
-        return pick(self.column, ignorenulls=True).over(order.whole())
-
-    def summary(self, order: _Order) -> Column:
-        place = F.when(self.column.isNotNull(), order.place())
-        return (F.max_by if self.is_last else F.min_by)(self.column, place)
-
-    def across(self, summary: str, order: _Order) -> Column:
-        return _End(F.col(summary), self.is_last).within(order)
-
-    def combined(self, inside: Column, carried: Column) -> Column:
-        return F.coalesce(carried, inside)
-
-
-Scan = _Neighbour | _Running | _Overall | _End
-
-
-def previous(column: Column | str) -> Scan:
-    """A non-null column's value in the row before; null in a group's first row."""
-    return _Neighbour(column, is_ahead=False)
-
-
-def following(column: Column | str) -> Scan:
-    """A non-null column's value in the row after; null in a group's last row."""
-    return _Neighbour(column, is_ahead=True)
-
-
-def up_to(fold: Fold, column: Column | str) -> Scan:
-    """``F.sum``, ``F.min`` or ``F.max`` of a column over the row and those before it."""
-    return _Running(fold, column, is_ahead=False, includes_own=True)
-
-
-def before(fold: Fold, column: Column | str) -> Scan:
-    """The fold over the rows at lower positions, which must be whole numbers."""
-    return _Running(fold, column, is_ahead=False, includes_own=False)
-
-
-def onwards(fold: Fold, column: Column | str) -> Scan:
-    """The fold over the rows at the same or a higher position."""
-    return _Running(fold, column, is_ahead=True, includes_own=True)
-
-
-def after(fold: Fold, column: Column | str) -> Scan:
-    """The fold over the rows at higher positions, which must be whole numbers."""
-    return _Running(fold, column, is_ahead=True, includes_own=False)
-
-
-def overall(fold: Fold, column: Column | str) -> Scan:
-    """The fold over the row's whole group."""
-    return _Overall(fold, column)
-
-
-def first_known(column: Column) -> Scan:
-    """The column's first non-null value in the row's group."""
-    return _End(column, is_last=False)
-
-
-def last_known(column: Column) -> Scan:
-    """The column's last non-null value in the row's group."""
-    return _End(column, is_last=True)
+_UNCUT = -1
 
 
 class Slices:
@@ -187,61 +37,94 @@ class Slices:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], position: str):
-        self._rows = rows
-        self._keys = list(keys)
-        self._position = position
-        self._cuts = _cut_points(rows.select(*keys, position), self._keys, position)
-
-    @property
-    def group(self) -> list[str]:
-        """The columns that identify a slice. They must be kept between scans."""
-        return [*self._keys, _IS_CUT, _SLICE] if self._cuts else self._keys
-
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Add the ``group`` columns to any rows that have the keys and the position."""
-        if not self._cuts:
-            return rows
-        found = rows.join(F.broadcast(self._cuts.per_group), self._keys, "left")
-        found = found.withColumns({_IS_CUT: F.isnotnull("cuts"), "passed": F.lit(0)})
-        # A binary search for the number of cuts at or below the position, one step per bit.
-        for bit in reversed(range(self._cuts.most.bit_length())):
-            is_passed = f"get(cuts, passed + {2**bit - 1}) <= `{self._position}`"
-            found = found.withColumn("passed", F.expr(f"passed + if({is_passed}, {2**bit}, 0)"))
-        return with_computed(found.drop("cuts"), **{_SLICE: F.col("passed")}).drop("passed")
-
-    def points(self, *aggregates: Column, also_by: Sequence[str] = ()) -> DataFrame:
-        """One labelled row per group and position.
+        self.keys = list(keys)
+        self.position = position
+        self._cuts = _cut_points(rows.select(*keys, position), self.keys, position)
+        self.is_cut = self._cuts is not None
+        # The columns that identify a slice, and the given rows with those columns.
+        self.group = [*self.keys, _SLICE] if self.is_cut else self.keys
+        self.rows = self._labelled(rows) if self.is_cut else rows
+
+    def points(
+        self, *aggregates: Column, also_by: Sequence[str] = (), of: DataFrame | None = None
+    ) -> DataFrame:
+        """One row per slice and position, from all rows or those ``of`` a selection.
 
         Where one position alone is heavy, its copies are combined before they are shuffled.
         Otherwise nearly every row is a point of its own, and the scan's shuffle serves for both.
         """
-        columns = [*self.group, self._position, *also_by]
-        labelled = self.label(self._rows)
-        if not (self._cuts and self._cuts.has_heavy_position):
-            labelled = labelled.repartition(*self.group)
+        rows = self.rows if of is None else of
+        if not self._has_heavy_position:
+            rows = rows.repartition(*self.group)
+        columns = [*self.group, self.position, *also_by]
         if not aggregates:
-            return labelled.select(columns).distinct()
-        return labelled.groupBy(columns).agg(*aggregates)
+            return rows.select(columns).distinct()
+        return rows.groupBy(columns).agg(*aggregates)
+
+    def scan(self, rows: DataFrame, like: DataFrame | None = None, **scans: Scan) -> DataFrame:
+        """Add one column per scan to rows that have the ``group`` columns.
 
-    def scan(self, points: DataFrame, then_by: Sequence[str] = (), **scans: Scan) -> DataFrame:
-        """Add one column per scan to labelled rows. ``then_by`` orders rows at one position."""
-        inside = _Order(self.group, [self._position, *then_by])
-        scanned = points.withColumns({name: scan.within(inside) for name, scan in scans.items()})
-        if not self._cuts:
+        The slices are summarised from ``like`` if it is given. Where the rows before ``points``
+        give the same summaries as the points, that spares a shuffle.
+        """
+        inside = Order(self.group, self.position)
+        scanned = rows.withColumns({name: scan.within(inside) for name, scan in scans.items()})
+        if not self.is_cut:
             return scanned
-        between = _Order(self._keys, [_SLICE])
-        summaries = (
-            points.where(F.col(_IS_CUT))
-            .groupBy(*self._keys, _SLICE)
-            .agg(*[scan.summary(inside).alias(name) for name, scan in scans.items()])
-        )
-        carried = F.struct(*[scan.across(name, between).alias(name) for name, scan in scans.items()])
-        one_row_per_slice = summaries.select(*self._keys, _SLICE, carried.alias("carried"))
         whole = {
             name: scan.combined(F.col(name), F.col("carried")[name]) for name, scan in scans.items()
         }
-        joined = scanned.join(F.broadcast(one_row_per_slice), [*self._keys, _SLICE], "left")
-        return joined.withColumns(whole).drop("carried")
+        carried = self._with_carried(scanned, rows if like is None else like, scans)
+        return carried.withColumns(whole).drop("carried")
+
+    def scan_other_positions(self, **scans: Scan) -> DataFrame:
+        """All rows, with scans that leave out the row's own position.
+
+        Rows need not be combined for these. A heavy position is a slice of its own, in which there
+        is nothing to scan, so its rows are not even shuffled.
+        """
+        if not self._has_heavy_position:
+            return self.scan(self.rows, **scans)
+        is_heavy = F.col(_SLICE) % 2 == 1
+        others = self.scan(self.rows.where(~is_heavy), like=self.rows, **scans)
+        return others.unionByName(self.scan_other_slices(**scans).where(is_heavy))
+
+    def scan_other_slices(self, **scans: Scan) -> DataFrame:
+        """All rows, unshuffled, with only what each scan carries in; null in uncut groups."""
+        if not self.is_cut:
+            return self.rows.withColumns(dict.fromkeys(scans, F.lit(None)))
+        return self._with_carried(self.rows, self.rows, scans).select(
+            *self.rows.columns, "carried.*"
+        )
+
+    @property
+    def _has_heavy_position(self) -> bool:
+        return self.is_cut and self._cuts.has_heavy_position
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        """Slices count up in twos. A position that is cut at twice gets an odd one to itself."""
+        found = rows.join(F.broadcast(self._cuts.per_group), self.keys, "left")
+        found = found.withColumn("passed", F.lit(0))
+        # A binary search for the number of cuts at or below the position, one step per bit.
+        for bit in reversed(range(self._cuts.most.bit_length())):
+            is_passed = f"get(cuts, passed + {2**bit - 1}) <= `{self.position}`"
+            found = found.withColumn("passed", F.expr(f"passed + if({is_passed}, {2**bit}, 0)"))
+        is_heavy = f"get(cuts, passed - 2) = `{self.position}`"
+        number = F.expr(f"if(cuts is null, {_UNCUT}, 2 * passed - if({is_heavy}, 1, 0))")
+        return with_computed(found, **{_SLICE: number}).drop("cuts", "passed")
+
+    def _with_carried(
+        self, rows: DataFrame, summarised: DataFrame, scans: dict[str, Scan]
+    ) -> DataFrame:
+        inside, between = Order(self.group, self.position), Order(self.keys, _SLICE)
+        summaries = (
+            summarised.where(F.col(_SLICE) != _UNCUT)
+            .groupBy(self.group)
+            .agg(*[scan.summary(inside).alias(name) for name, scan in scans.items()])
+        )
+        carried = [scan.across(name, between).alias(name) for name, scan in scans.items()]
+        one_row_per_slice = summaries.select(*self.group, F.struct(*carried).alias("carried"))
+        return rows.join(F.broadcast(one_row_per_slice), self.group, "left")
 
 
 def slice_rows(rows: DataFrame) -> int:
@@ -266,14 +149,15 @@ def _cut_points(rows: DataFrame, keys: list[str], position: str) -> _Cuts | None
     stride = min(_PROBES_PER_SLICE, least_size)
     with cached(rows.sample(stride / least_size, seed=0)) as probes:
         sizes = probes.groupBy(keys).count().where(F.col("count") >= 2 * stride)
-        heavy = sizes.orderBy(F.desc("count")).limit(MAX_SLICES).toArrow()
+        heavy = sizes.orderBy(F.desc("count")).limit(MAX_CUTS).toArrow()
         if not heavy.num_rows:
             return None
-        needed_share = min(1.0, MAX_SLICES * stride / heavy["count"].to_numpy().sum())
+        needed_share = min(1.0, MAX_CUTS * stride / int(heavy["count"].to_numpy().sum()))
         of_heavy = probes.join(F.broadcast(spark.createDataFrame(heavy)), keys, "semi")
         in_order = F.sort_array(F.collect_list(position))
-        evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % stride == 0).alias("cuts")
-        found = of_heavy.sample(float(needed_share), seed=1).groupBy(keys).agg(evenly_spaced).toArrow()
+        evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % stride == 0)
+        needed = of_heavy.sample(needed_share, seed=1)
+        found = needed.groupBy(keys).agg(evenly_spaced.alias("cuts")).toArrow()
     cuts = found["cuts"].to_pylist()
     return _Cuts(
         per_group=spark.createDataFrame(found),

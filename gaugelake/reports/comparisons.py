@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from gaugelake.functions.clock import utc_date
 from gaugelake.functions.readings import is_usable
 from gaugelake.operators.parsing import accepted_messages
-from gaugelake.operators.slices import Slices, overall, up_to
+from gaugelake.operators.scans import overall, up_to
+from gaugelake.operators.slices import Slices
 from gaugelake.schema import READING
 from gaugelake.sources.workspace import materialize
 
@@ -28,7 +29,7 @@ def distribution_shift(messages: DataFrame, readings: DataFrame) -> DataFrame:
     histogram = materialize(_counted_per_side(usable, ["device_type", "value"]))
     slices = Slices(histogram, ["device_type"], "value")
     steps = slices.scan(
-        slices.label(histogram),
+        slices.rows,
         lake_so_far=up_to(F.sum, "in_lake"),
         topic_so_far=up_to(F.sum, "in_topic"),
         lake_count=overall(F.sum, "in_lake"),

@@ -11,7 +11,8 @@ from gaugelake.functions.payloads import json_type, object_members
 from gaugelake.operators import parsing
 from gaugelake.operators.columns import with_computed
 from gaugelake.operators.percentiles import exact_percentiles
-from gaugelake.operators.slices import Slices, before
+from gaugelake.operators.scans import before
+from gaugelake.operators.slices import Slices
 from gaugelake.schema import MESSAGE_KEY, PAYLOAD
 from gaugelake.sources.workspace import materialize
 
@@ -97,7 +98,7 @@ def lateness_losses(
         )
         for limit in limit_seconds
     ]
-    partitions = slices.scan(slices.label(times), front=front).groupBy("msg_partition")
+    partitions = slices.scan(slices.rows, front=front).groupBy("msg_partition")
     return partitions.agg(F.array(losses).alias("losses")).select(
         "msg_partition", F.inline("losses")
     )

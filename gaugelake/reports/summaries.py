@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR, period_start
+from gaugelake.functions.moments import sample_stddev
 from gaugelake.functions.readings import is_alert, is_finite, is_usable
 from gaugelake.schema import LAKE_FOLDER, SERIES, STATUSES
 from gaugelake.sources.folder_table import FolderTable
@@ -27,7 +28,7 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("stddev_value"),
+        sample_stddev("value").alias("stddev_value"),
         F.max(F.struct("event_time", "value"))["value"].alias("latest_value"),
         F.count_if(is_alert()).alias("alert_count"),
     )

@@ -7,18 +7,17 @@ from gaugelake.functions.clock import HOUR, SECOND, period_start, utc_date
 from gaugelake.functions.rules import is_accepted
 from gaugelake.operators.joins import range_join
 from gaugelake.operators.parsing import parse_messages
-from gaugelake.operators.slices import Slices, previous
+from gaugelake.operators.scans import previous
+from gaugelake.operators.slices import Slices
 from gaugelake.schema import MESSAGE_KEY
 from gaugelake.sources.workspace import materialize
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Each range of unused offsets between two messages of a partition."""
-    slices = Slices(messages, ["msg_partition"], "msg_offset")
+    slices = Slices(messages.select(*MESSAGE_KEY, "msg_timestamp"), ["msg_partition"], "msg_offset")
     neighbours = slices.scan(
-        slices.label(messages.select(*MESSAGE_KEY, "msg_timestamp")),
-        offset_before=previous("msg_offset"),
-        sent_before=previous("msg_timestamp"),
+        slices.rows, offset_before=previous("msg_offset"), sent_before=previous("msg_timestamp")
     )
     first, last = F.col("offset_before") + 1, F.col("msg_offset") - 1
     return neighbours.where(first <= last).select(

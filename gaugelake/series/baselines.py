@@ -2,58 +2,95 @@
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.functions.moments import sample_stddev
 from gaugelake.functions.readings import is_usable
+from gaugelake.operators.slices import slice_rows
 from gaugelake.schema import SERIES
 from gaugelake.sources.workspace import materialize
 
+_BASELINE = "kept_count long, passes int, baseline_mean double, baseline_stddev double"
+
 
 def sigma_clipped(readings: DataFrame, max_z: float = 3.0, max_passes: int = 10) -> DataFrame:
     """The mean and deviation of each series after dropping outliers until none is left.
 
-    A pass drops all values more than ``max_z`` deviations from the mean of those that remain. What
-    remains is always an interval, so a pass is one aggregation between stored bounds. A series
-    takes no part in the passes after its last one, and its values are never gathered in one place.
+    A pass drops all values more than ``max_z`` deviations from the mean of those that remain.
+    Series that are counted to be small make all their passes in one task, after a single shuffle.
+    The values of the others stay where they are, and each of their passes is an aggregation.
     """
     values = readings.where(is_usable()).select(*SERIES, "value")
+    sizes = values.groupBy(SERIES).count()
+    heavy = materialize(sizes.where(F.col("count") > slice_rows(values)))
+    baselines = _clipped_in_tasks(values.join(heavy, SERIES, "anti"), max_z, max_passes)
+    if not heavy.isEmpty():
+        of_heavy = materialize(values.join(heavy, SERIES, "semi"))
+        clipped = _clipped_by_aggregation(of_heavy, max_z, max_passes)
+        baselines = baselines.union(clipped.select(baselines.columns))
+    return baselines.select(
+        *SERIES,
+        "kept_count",
+        (F.col("reading_count") - F.col("kept_count")).alias("dropped_count"),
+        F.col("passes").alias("rounds"),
+        "baseline_mean",
+        "baseline_stddev",
+    )
+
+
+def _clipped_in_tasks(values: DataFrame, max_z: float, max_passes: int) -> DataFrame:
+    @F.pandas_udf(_BASELINE)
+    def baseline(series: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_clipped(one, max_z, max_passes) for one in series])
+
+    gathered = values.groupBy(SERIES).agg(
+        F.count("*").alias("reading_count"), F.collect_list("value").alias("values")
+    )
+    clipped = gathered.withColumn("baseline", baseline("values"))
+    return clipped.select(*SERIES, "reading_count", "baseline.*")
+
+
+def _clipped(kept: np.ndarray, max_z: float, max_passes: int) -> tuple:
+    passes = 0
+    while kept.min() < kept.max():
+        mean, deviation = kept.mean(), kept.std(ddof=1)
+        is_outlier = np.abs(kept - mean) > max_z * deviation
+        if passes == max_passes or not is_outlier.any():
+            return len(kept), passes, mean, deviation
+        kept, passes = kept[~is_outlier], passes + 1
+    return len(kept), passes, kept[0], 0.0 if len(kept) > 1 else None
+
+
+def _clipped_by_aggregation(values: DataFrame, max_z: float, max_passes: int) -> DataFrame:
+    """What remains of a series is always an interval, so only its bounds go from pass to pass."""
     reach = max_z * F.col("baseline_stddev")
     low, high = F.col("baseline_mean") - reach, F.col("baseline_mean") + reach
-    has_outliers = (F.col("least") < F.col("greatest")) & (
-        (F.col("least") < low) | (F.col("greatest") > high)
-    )
+    least, greatest = F.col("least"), F.col("greatest")
+    has_outliers = (least < greatest) & ~F.isnan(low) & ((least < low) | (greatest > high))
     state = materialize(_described(values).withColumn("reading_count", F.col("kept_count")))
     settled = []
-    for passes in range(max_passes + 1):
-        unsettled = state.where(has_outliers)
-        if passes == max_passes or unsettled.isEmpty():
-            settled.append(state.withColumn("rounds", F.lit(passes)))
-            break
-        settled.append(state.where(~has_outliers).withColumn("rounds", F.lit(passes)))
-        bounds = unsettled.select(
+    while len(settled) < max_passes and not state.where(has_outliers).isEmpty():
+        settled.append(state.where(~has_outliers))
+        bounds = state.where(has_outliers).select(
             *SERIES,
             "reading_count",
-            F.greatest("least", low).alias("low"),
-            F.least("greatest", high).alias("high"),
+            F.greatest(least, low).alias("low"),
+            F.least(greatest, high).alias("high"),
         )
-        kept = values.join(bounds, SERIES).where(F.col("value").between(F.col("low"), F.col("high")))
-        state = materialize(_described(kept, "reading_count"))
-    return reduce(DataFrame.unionByName, settled).select(
-        *SERIES,
-        "kept_count",
-        (F.col("reading_count") - F.col("kept_count")).alias("dropped_count"),
-        "rounds",
-        "baseline_mean",
-        "baseline_stddev",
-    )
+        is_kept = F.col("value").between(F.col("low"), F.col("high"))
+        state = materialize(_described(values.join(bounds, SERIES).where(is_kept), "reading_count"))
+    by_pass = enumerate([*settled, state])
+    return reduce(DataFrame.union, [part.withColumn("passes", F.lit(n)) for n, part in by_pass])
 
 
 def _described(values: DataFrame, *carried: str) -> DataFrame:
     return values.groupBy(*SERIES, *carried).agg(
         F.count("*").alias("kept_count"),
         F.avg("value").alias("baseline_mean"),
-        F.stddev_samp("value").alias("baseline_stddev"),
+        sample_stddev("value").alias("baseline_stddev"),
         F.min("value").alias("least"),
         F.max("value").alias("greatest"),
     )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY, HOUR, MINUTE, micros_of
 from gaugelake.operators.percentiles import exact_percentiles
-from gaugelake.operators.slices import Slices, following, previous, up_to
+from gaugelake.operators.runs import Runs
+from gaugelake.operators.scans import previous
+from gaugelake.operators.slices import Slices
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import micros, usable_values
 from gaugelake.sources.workspace import materialize
@@ -16,9 +18,10 @@ from gaugelake.sources.workspace import materialize
 def reporting_gaps(readings: DataFrame, factor: int = 3, min_gap: int = 10 * MINUTE) -> DataFrame:
     """Silences longer than both ``min_gap`` and ``factor`` times the device's median interval."""
     slices = Slices(readings.select("device_id", micros()), ["device_id"], "micros")
-    times = slices.scan(slices.points(), start=previous("micros")).where(F.isnotnull("start"))
+    times = slices.scan(slices.points(), like=slices.rows, start=previous("micros"))
     length = F.col("micros") - F.col("start")
-    intervals = materialize(times.select("device_id", "start", length.alias("gap_us")))
+    start_if_long = F.when(length > min_gap, F.col("start")).alias("start")
+    intervals = materialize(times.select("device_id", start_if_long, length.alias("gap_us")))
     usual = materialize(exact_percentiles(intervals, ["device_id"], "gap_us", {"usual_us": 50}))
     gaps = intervals.where(F.col("gap_us") > min_gap).join(usual, "device_id")
     return gaps.where(F.col("gap_us") > factor * F.col("usual_us")).select(
@@ -32,25 +35,9 @@ def reporting_gaps(readings: DataFrame, factor: int = 3, min_gap: int = 10 * MIN
 
 def stuck_runs(readings: DataFrame, min_points: int = 6, min_length: int = 3 * HOUR) -> DataFrame:
     """Runs in which a series kept reporting exactly one value. Repeats of a reading count once."""
-    if min_points < 2:
-        raise ValueError("a run needs at least two points")
     slices = Slices(usable_values(readings), SERIES, "micros")
-    points = slices.scan(
-        slices.points(also_by=["value"]),
-        then_by=["value"],
-        previous_value=previous("value"),
-        next_value=following("value"),
-    )
-    goes_on = F.col("value").eqNullSafe(F.col("previous_value"))
-    in_a_run = points.where(goes_on | (F.col("value") == F.col("next_value")))
-    opening = F.when(~goes_on, F.col("micros"))
-    runs = (
-        slices.scan(in_a_run, then_by=["value"], start=up_to(F.max, opening))
-        .groupBy(*SERIES, "start", "value")
-        .agg(F.max("micros").alias("end"), F.count("*").alias("point_count"))
-    )
-    is_long = (F.col("point_count") >= min_points) & (F.col("end") - F.col("start") >= min_length)
-    return runs.where(is_long).select(
+    runs = Runs("value", min_points=min_points).find(slices, slices.points(also_by=["value"]))
+    return runs.where(F.col("end") - F.col("start") >= min_length).select(
         *SERIES,
         F.timestamp_micros("start").alias("run_start"),
         F.timestamp_micros("end").alias("run_end"),

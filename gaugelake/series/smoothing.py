@@ -1,17 +1,21 @@
 """Regular and smooth versions of irregular series."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR, floor_div, floor_to
 from gaugelake.functions.numbers import clamped
-from gaugelake.operators.slices import Slices, up_to
+from gaugelake.operators.scans import up_to
+from gaugelake.operators.slices import Slices
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import usable_values
+from gaugelake.sources.workspace import materialize
 
 # Weights grow by 2**256 over an epoch, which a double holds with ease. Whatever is older than a
 # whole epoch weighs less than 1e-77 and cannot change a result.
 _HALF_LIVES_PER_EPOCH = 256
+_EPOCH = [*SERIES, "epoch"]
+_TOTALS = {"weight": F.sum, "weighted": F.sum, "low": F.min, "high": F.max}
 
 
 def resample(readings: DataFrame, step: int = HOUR, max_gap: int = 6 * HOUR) -> DataFrame:
@@ -33,7 +37,8 @@ def resample(readings: DataFrame, step: int = HOUR, max_gap: int = 6 * HOUR) ->
         {"start": F.lag("last").over(in_order), "start_value": F.lag("last_value").over(in_order)}
     )
     start, end, cell, grid = map(F.col, ("start", "end", "cell", "grid"))
-    first_grid = F.when(end - start <= max_gap, floor_to(start, step) + step).when(end == cell, cell)
+    is_bridged = end - start <= max_gap
+    first_grid = F.when(is_bridged, floor_to(start, step) + step).when(end == cell, cell)
     rise = (F.col("end_value") - F.col("start_value")) * ((grid - start) / (end - start))
     value = F.when(grid == end, F.col("end_value")).otherwise(F.col("start_value") + rise)
     return lines.withColumn("grid", F.explode(F.sequence(first_grid, cell, F.lit(step)))).select(
@@ -48,43 +53,43 @@ def decayed_average(readings: DataFrame, half_life: int = 6 * HOUR) -> DataFrame
     """At each instant of a series, the mean so far with weights that halve every ``half_life``.
 
     Letting old weights shrink is the same as letting new ones grow, which makes the mean a ratio of
-    running sums. To stay finite the weights start again in each epoch, and the epoch before enters
-    as one scaled-down row.
+    running sums. To stay finite the weights start again in each epoch, and the totals of the epoch
+    before are added after scaling them down.
     """
     epoch_length = _HALF_LIVES_PER_EPOCH * half_life
-    offset = F.pmod("micros", F.lit(epoch_length))
-    rows = usable_values(readings).withColumns(
-        {
-            "epoch": floor_div(F.col("micros"), epoch_length),
-            "offset": offset,
-            "weight": F.pow(F.lit(2.0), offset / half_life),
-        }
-    )
-    sums = [
-        F.sum("weight").alias("weight"),
-        F.sum(F.col("weight") * F.col("value")).alias("weighted"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    ]
-    fade = 0.5**_HALF_LIVES_PER_EPOCH
-    carried_over = (
-        rows.groupBy(*SERIES, (F.col("epoch") + 1).alias("epoch"))
-        .agg(*sums, F.lit(-1).cast("long").alias("offset"))
-        .withColumns({"weight": F.col("weight") * fade, "weighted": F.col("weighted") * fade})
-    )
-    slices = Slices(rows, [*SERIES, "epoch"], "offset")
-    instants = slices.points(*sums, F.count("*").alias("reading_count"))
+    weight = F.pow(F.lit(2.0), F.pmod("micros", F.lit(epoch_length)) / half_life)
+    rows = usable_values(readings).withColumn("epoch", floor_div(F.col("micros"), epoch_length))
+    value = F.col("value")
+    terms = {"weight": weight, "weighted": weight * value, "low": value, "high": value}
+    totals = [fold(terms[name]).alias(name) for name, fold in _TOTALS.items()]
+
+    slices = Slices(rows, _EPOCH, "micros")
     so_far = slices.scan(
-        instants.unionByName(slices.label(carried_over), allowMissingColumns=True),
-        weight_so_far=up_to(F.sum, "weight"),
-        weighted_so_far=up_to(F.sum, "weighted"),
-        lowest=up_to(F.min, "low"),
-        highest=up_to(F.max, "high"),
+        slices.points(*totals, F.count("*").alias("reading_count")),
+        like=slices.rows.withColumns(terms),
+        **{name: up_to(fold, name) for name, fold in _TOTALS.items()},
     )
-    mean = F.col("weighted_so_far") / F.col("weight_so_far")
-    return so_far.where(F.isnotnull("reading_count")).select(
+    earlier = materialize(_from_epoch_before(rows.groupBy(_EPOCH).agg(*totals)))
+
+    def with_earlier(name: str) -> Column:
+        faded = F.col("earlier")[name] * 0.5**_HALF_LIVES_PER_EPOCH
+        return F.col(name) + F.coalesce(faded, F.lit(0.0))
+
+    mean = with_earlier("weighted") / with_earlier("weight")
+    low, high = F.least("low", "earlier.low"), F.greatest("high", "earlier.high")
+    return so_far.join(earlier, _EPOCH, "left").select(
         *SERIES,
-        F.timestamp_micros(F.col("epoch") * epoch_length + F.col("offset")).alias("event_time"),
+        F.timestamp_micros("micros").alias("event_time"),
         "reading_count",
-        clamped(mean, F.col("lowest"), F.col("highest")).alias("smoothed_value"),
+        clamped(mean, low, high).alias("smoothed_value"),
+    )
+
+
+def _from_epoch_before(totals: DataFrame) -> DataFrame:
+    """The epochs of a series that directly follow another, with that one's totals."""
+    moved_on = totals.select(
+        *SERIES, (F.col("epoch") + 1).alias("epoch"), F.struct(*_TOTALS).alias("earlier")
     )
+    next_epoch = F.lead("epoch").over(Window.partitionBy(SERIES).orderBy("epoch"))
+    followed = moved_on.withColumn("is_followed", next_epoch == F.col("epoch") + 1)
+    return followed.where("is_followed").drop("is_followed")

@@ -1,11 +1,13 @@
 """Readings that lie far from their own series' recent past."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.functions import moments
 from gaugelake.functions.clock import DAY, floor_div
-from gaugelake.operators.columns import expand_copies, with_computed, with_fields
-from gaugelake.operators.slices import Slices, before, first_known, last_known, onwards
+from gaugelake.operators.columns import with_computed
+from gaugelake.operators.scans import moments_after, moments_before
+from gaugelake.operators.slices import Slices
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import usable_values
 
@@ -17,81 +19,32 @@ def rolling_spikes(
 
     A sliding window would add up its whole content again for every reading, which is quadratic for
     a fast sensor. Instead time is cut into blocks as long as the span. A history is then a head of
-    the reading's own block plus a tail of the block before, and both are running sums.
+    the reading's own block plus a tail of the block before, and both are running totals.
     """
-    slices = Slices(_in_two_blocks(usable_values(readings), span), [*SERIES, "block"], "offset")
-    is_own, value = F.col("is_own_block"), F.col("value")
-    anchored = slices.scan(
-        slices.points(F.count("*").alias("copies"), also_by=["is_own_block", "value"]),
-        then_by=["value"],
-        head_anchor=first_known(F.when(is_own, value)),
-        tail_anchor=last_known(F.when(~is_own, value)),
+    slices = Slices(_in_two_blocks(usable_values(readings), span), [*SERIES, "block"], "place")
+    is_own, value = F.col("place") % 2 == 0, F.col("value")
+    scanned = slices.scan_other_positions(
+        head=moments_before(F.when(is_own, value)), tail=moments_after(F.when(~is_own, value))
     )
-    summed = slices.scan(
-        anchored,
-        **{name: before(F.sum, term) for name, term in _terms("head", is_own).items()},
-        **{name: onwards(F.sum, term) for name, term in _terms("tail", ~is_own).items()},
-    )
-    parts = with_computed(summed.where(is_own), head=_moments("head"), tail=_moments("tail"))
-    histories = with_fields(parts, _merged(F.col("head"), F.col("tail")))
-    deviation = F.sqrt(F.try_divide("scatter", F.col("size") - 1))
-    z_score = F.try_divide(value - F.col("mean"), deviation)
-    spikes = histories.where((F.col("size") >= min_history) & (F.abs(z_score) > max_z)).select(
+    whole = moments.merged(F.col("head"), F.col("tail"))
+    history = F.col("history")
+    scored = with_computed(scanned.where(is_own), history=whole).select(
         *SERIES,
-        F.timestamp_micros(F.col("block") * span + F.col("offset")).alias("event_time"),
+        F.timestamp_micros(F.col("block") * span + F.shiftright("place", 1)).alias("event_time"),
         "value",
-        F.col("size").alias("history_count"),
-        F.col("mean").alias("history_mean"),
-        z_score.alias("z_score"),
-        "copies",
+        history["size"].alias("history_count"),
+        history["mean"].alias("history_mean"),
+        moments.z_score(value, history).alias("z_score"),
     )
-    return expand_copies(spikes, "copies")
+    return scored.where((F.col("history_count") >= min_history) & (F.abs("z_score") > max_z))
 
 
 def _in_two_blocks(rows: DataFrame, span: int) -> DataFrame:
-    """Each row in its own block and in the next, at the same ``offset`` from the block's start."""
-    return rows.withColumn("shift", F.explode(F.lit([0, 1]))).withColumns(
-        {
-            "block": floor_div(F.col("micros"), span) + F.col("shift"),
-            "offset": F.pmod("micros", F.lit(span)),
-            "is_own_block": F.col("shift") == 0,
-        }
-    )
-
-
-def _terms(part: str, belongs: Column) -> dict[str, Column]:
-    """What a row adds to the sums of a head or tail.
-
-    Values are measured from an anchor, the one next to the blocks' border, which every head or tail
-    contains. So no precision is lost to a high level, and equal values sum to exactly zero.
-    """
-    weight = F.when(belongs, F.col("copies"))
-    distance = F.col("value") - F.col(f"{part}_anchor")
-    return {
-        f"{part}_size": weight,
-        f"{part}_sum": weight * distance,
-        f"{part}_squares": weight * distance * distance,
-    }
-
-
-def _moments(part: str) -> Column:
-    """A head's or tail's size, its mean (null if empty) and its summed squared deviations."""
-    size, total, squares = (F.col(f"{part}_{name}") for name in ("size", "sum", "squares"))
-    return F.struct(
-        F.coalesce(size, F.lit(0)).alias("size"),
-        (F.col(f"{part}_anchor") + total / size).alias("mean"),
-        F.greatest(squares - total * total / size, F.lit(0.0)).alias("scatter"),
-    )
-
-
-def _merged(first: Column, second: Column) -> Column:
-    """The moments of two parts together, by the formula of Chan, Golub and LeVeque."""
-    size = first["size"] + second["size"]
-    step = F.coalesce(second["mean"] - first["mean"], F.lit(0.0))
-    second_share = F.try_divide(second["size"], size)
-    between = step * step * first["size"] * second_share
-    return F.struct(
-        size.alias("size"),
-        (F.coalesce(first["mean"], second["mean"]) + step * second_share).alias("mean"),
-        (first["scatter"] + second["scatter"] + between).alias("scatter"),
+    """Each row in its own block, at an even ``place``, and in the next block one place later."""
+    shift = F.col("shift")
+    return rows.withColumn("shift", F.explode(F.lit([0, 1]))).select(
+        *SERIES,
+        (floor_div(F.col("micros"), span) + shift).alias("block"),
+        (2 * F.pmod("micros", F.lit(span)) + shift).alias("place"),
+        "value",
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY, HOUR, date_of_day, floor_div
 from gaugelake.functions.readings import is_alert, is_usable
-from gaugelake.operators.slices import Slices, following, previous, up_to
+from gaugelake.operators.runs import Runs
+from gaugelake.operators.scans import following
+from gaugelake.operators.slices import Slices
 from gaugelake.schema import SERIES, STATUSES
 from gaugelake.series.instants import micros, status_marks
 
@@ -16,26 +18,18 @@ def alert_episodes(readings: DataFrame, max_gap: int = 6 * HOUR) -> DataFrame:
     ``cleared_at`` is the next instant if that is calm. It is null where the alerts go on after a
     longer silence or nothing follows.
     """
-    alert_value = F.when(is_alert() & is_usable(), F.col("value"))
-    rows = readings.select(*SERIES, micros(), is_alert().alias("alerting"), alert_value.alias("peak"))
+    peak = F.when(is_alert() & is_usable(), F.col("value")).alias("peak")
+    rows = readings.select(*SERIES, micros(), is_alert().alias("alerting"), peak)
     slices = Slices(rows, SERIES, "micros")
-    instants = slices.scan(
-        slices.points(F.max("alerting").alias("alerting"), F.max("peak").alias("peak")),
-        was_alerting=previous("alerting"),
-        previous_micros=previous("micros"),
-        stays_alerting=following("alerting"),
-        next_micros=following("micros"),
-    )
-    goes_on = F.col("was_alerting") & (F.col("micros") - F.col("previous_micros") <= max_gap)
-    opening = F.when(goes_on, None).otherwise(F.col("micros"))
-    alerts = slices.scan(instants.where("alerting"), start=up_to(F.max, opening))
-    cleared = F.when(~F.col("stays_alerting"), F.col("next_micros"))
-    episodes = alerts.groupBy(*SERIES, F.timestamp_micros("start").alias("started_at"))
-    return episodes.agg(
-        F.timestamp_micros(F.max("micros")).alias("last_alert_at"),
-        F.count("*").alias("instant_count"),
-        F.max("peak").alias("peak_value"),
-        F.timestamp_micros(F.max(cleared)).alias("cleared_at"),
+    instants = slices.points(F.max("alerting").alias("alerting"), F.max("peak").alias("peak_value"))
+    episodes = Runs("alerting", max_gap, only=F.col("alerting"), peaks=["peak_value"])
+    return episodes.find(slices, instants).select(
+        *SERIES,
+        F.timestamp_micros("start").alias("started_at"),
+        F.timestamp_micros("end").alias("last_alert_at"),
+        F.col("point_count").alias("instant_count"),
+        "peak_value",
+        F.when(~F.col("next_value"), F.timestamp_micros("next_start")).alias("cleared_at"),
     )
 
 
@@ -48,9 +42,8 @@ def time_in_status(readings: DataFrame, max_hold: int = 6 * HOUR) -> DataFrame:
     slices = Slices(status_marks(readings), ["device_id"], "micros")
     instants = slices.points(F.max("severity").alias("severity"))
     start, end = F.col("micros"), F.col("end")
-    spans = slices.scan(instants, next_micros=following("micros")).withColumn(
-        "end", F.least("next_micros", start + max_hold)
-    )
+    spans = slices.scan(instants, like=slices.rows, next_micros=following("micros"))
+    spans = spans.withColumn("end", F.least("next_micros", start + max_hold))
     parts = spans.withColumn(
         "day_number", F.explode(F.sequence(floor_div(start, DAY), floor_div(end - 1, DAY)))
     )

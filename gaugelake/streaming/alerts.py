@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from gaugelake.functions.clock import DAY, HOUR, date_of_day, floor_div, utc_date
 from gaugelake.functions.readings import is_alert, is_usable
 from gaugelake.operators.parsing import accepted_messages
-from gaugelake.operators.slices import Slices, after
+from gaugelake.operators.scans import after
+from gaugelake.operators.slices import Slices
 from gaugelake.schema import SERIES
 from gaugelake.sources.tables import store_once
 from gaugelake.sources.workspace import cached
@@ -75,11 +76,9 @@ class AlertRecoveries(LiveView):
 
     def _recoveries(self, marks: DataFrame) -> DataFrame:
         slices = Slices(marks, ["device_id"], "micros")
-        instants = slices.points(
-            F.bool_or("is_alert").alias("has_alert"), F.bool_or(~F.col("is_alert")).alias("has_ok")
-        )
-        ok_time = F.when(F.col("has_ok"), F.col("micros"))
-        alerts = slices.scan(instants, next_ok=after(F.min, ok_time)).where("has_alert")
+        ok_time = F.when(~F.col("is_alert"), F.col("micros"))
+        scanned = slices.scan_other_positions(next_ok=after(F.min, ok_time))
+        alerts = scanned.where("is_alert").select("device_id", "micros", "next_ok").distinct()
         wait = F.col("next_ok") - F.col("micros")
         in_time = wait <= self._max_wait
         return alerts.select(
