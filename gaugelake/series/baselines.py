@@ -30,7 +30,7 @@ def sigma_clipped(readings: DataFrame, max_z: float = 3.0, max_passes: int = 10)
     if not heavy.isEmpty():
         of_heavy = materialize(values.join(heavy, SERIES, "semi"))
         clipped = _clipped_by_aggregation(of_heavy, max_z, max_passes)
-        baselines = baselines.union(clipped.select(baselines.columns))
+        baselines = baselines.unionByName(clipped.select(baselines.columns))
     return baselines.select(
         *SERIES,
         "kept_count",
@@ -82,8 +82,8 @@ def _clipped_by_aggregation(values: DataFrame, max_z: float, max_passes: int) ->
         )
         is_kept = F.col("value").between(F.col("low"), F.col("high"))
         state = materialize(_described(values.join(bounds, SERIES).where(is_kept), "reading_count"))
-    by_pass = enumerate([*settled, state])
-    return reduce(DataFrame.union, [part.withColumn("passes", F.lit(n)) for n, part in by_pass])
+    parts = [part.withColumn("passes", F.lit(n)) for n, part in enumerate([*settled, state])]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _described(values: DataFrame, *carried: str) -> DataFrame:
