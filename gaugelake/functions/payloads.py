@@ -37,15 +37,17 @@ def json_type(variant_schema: Column) -> Column:
     )
 
 
-def json_string(member: Column) -> Column:
-    """The member's text if it is a JSON string, otherwise null."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
+def has_declared_type(members: Column, field: str) -> Column:
+    """Whether a field of ``object_members`` has its right JSON type; null if it is absent."""
+    found = F.schema_of_variant(members[field])
+    return found.rlike("^(BIGINT|DECIMAL|DOUBLE)") if field == "value" else found == "STRING"
 
 
-def json_number(member: Column) -> Column:
-    """The member's value if it is a JSON number, otherwise null."""
-    only_looks_numeric = F.schema_of_variant(member).isin("STRING", "BOOLEAN")
-    return F.when(~only_looks_numeric, member.try_cast("double"))
+def has_usual_layout(text: Column) -> Column:
+    """Whether text is laid out as the six fields in order, each as its JSON type, and no more."""
+    string, number = r'"[^"]*+(?<!\\)"', r"-?\d[\d.eE+-]*+"
+    members = [f'"{name}": ?{number if name == "value" else string}' for name in PAYLOAD.names]
+    return text.rlike(r"^\{" + ", ?".join(members) + r"\}")
 
 
 def encoded_reading() -> Column:

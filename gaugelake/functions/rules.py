@@ -53,10 +53,11 @@ def parsed_faults() -> Faults:
 
 @cache
 def strict_faults() -> Faults:
-    """Violations of a strictly parsed row. ``malformed_json`` always stands alone."""
+    """Violations of a tightened row. ``malformed_json`` always stands alone."""
+    has_other_keys = F.col("keys") != F.lit(PAYLOAD.names)
     of_an_object = {
-        "missing_fields": F.size(missing_keys()) > 0,
-        "extra_fields": F.size(extra_keys()) > 0,
+        "missing_fields": has_other_keys & (F.size(missing_keys()) > 0),
+        "extra_fields": has_other_keys & (F.size(extra_keys()) > 0),
         "device_id_required": _is_empty("device_id"),
         "device_type_unknown": _is_outside("device_type", DEVICE_TYPES),
         "timestamp_required": F.isnull("timestamp"),
@@ -104,12 +105,12 @@ def has_wrong_unit() -> Column:
 
 
 def missing_keys() -> Column:
-    """The payload keys that a strictly parsed row lacks. A key that holds null is present."""
+    """The payload keys that a tightened row lacks. A key that holds null is present."""
     return F.array_except(F.lit(PAYLOAD.names), "keys")
 
 
 def extra_keys() -> Column:
-    """The other top-level keys that a strictly parsed row has."""
+    """The other top-level keys that a tightened row has."""
     return F.array_except("keys", F.lit(PAYLOAD.names))
 
 

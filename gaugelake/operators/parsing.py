@@ -1,11 +1,19 @@
 """From message bytes to typed readings and dead letters. Nothing here shuffles."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugelake.functions.clock import parse_instant, utc_date
-from gaugelake.functions.payloads import json_number, json_string, object_members, payload_text
+from gaugelake.functions.payloads import (
+    has_declared_type,
+    has_usual_layout,
+    object_members,
+    payload_text,
+)
 from gaugelake.functions.rules import is_accepted
 from gaugelake.operators.columns import with_computed, with_fields
 from gaugelake.schema import DEAD_LETTER, DEAD_LETTER_REASON, PAYLOAD
@@ -22,21 +30,34 @@ def parse(payloads: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
     A field that is missing or of no use is null, and a payload that is no JSON object has only
     null fields. A number in a text field is read as its text.
     """
-    return _with_event_time(with_fields(payloads, F.from_json("raw_json", schema)))
+    fields = with_fields(payloads, F.from_json("raw_json", schema))
+    return with_computed(fields, event_time=parse_instant(F.col("timestamp")))
 
 
-def parse_strictly(payloads: DataFrame) -> DataFrame:
-    """Like ``parse``, but a field is null unless it has exactly its JSON type.
+def tightened(parsed: DataFrame) -> DataFrame:
+    """Parsed rows as the strict rules see them: a field of the wrong JSON type becomes null.
 
     Also adds ``keys``: the top-level keys of a standard JSON object, null for any other payload.
+    A complete payload in the usual layout can hide no such fault, so only the few others are
+    parsed a second time.
     """
-    objects = with_computed(payloads, members=object_members(F.col("raw_json")))
-    fields = {
-        name: (json_number if name == "value" else json_string)(F.col("members")[name])
+    text = F.col("raw_json")
+    is_plain = reduce(and_, map(F.isnotnull, PAYLOAD.names)) & has_usual_layout(text)
+    examined = with_computed(
+        with_computed(parsed, is_plain=is_plain),
+        members=F.when(~F.col("is_plain"), object_members(text)),
+    )
+    plain, members = F.col("is_plain"), F.col("members")
+    typed = {
+        f"typed_{name}": F.when(plain | has_declared_type(members, name), F.col(name))
         for name in PAYLOAD.names
     }
-    typed = with_computed(objects, keys=F.map_keys("members"), **fields)
-    return _with_event_time(typed.drop("members"))
+    keys = F.when(plain, F.lit(PAYLOAD.names)).otherwise(F.map_keys(members))
+    return (
+        with_computed(examined, keys=keys, **typed)
+        .withColumns(dict(zip(PAYLOAD.names, map(F.col, typed))))
+        .drop("is_plain", "members", *typed)
+    )
 
 
 def parse_messages(messages: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
@@ -64,7 +85,3 @@ def with_rejection_time(rejected: DataFrame, clock: Column | None = None) -> Dat
     """Add ``rejected_at`` and ``rejected_date``, by default from the time of processing."""
     now = F.current_timestamp() if clock is None else clock
     return rejected.withColumns({"rejected_at": now, "rejected_date": utc_date(now)})
-
-
-def _with_event_time(parsed: DataFrame) -> DataFrame:
-    return with_computed(parsed, event_time=parse_instant(F.col("timestamp")))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
 from gaugelake.functions.clock import ends_with_zone
-from gaugelake.functions.payloads import object_members
+from gaugelake.functions.payloads import has_usual_layout, object_members
 from gaugelake.operators.columns import with_computed
-from gaugelake.operators.parsing import decode, parse_messages, parse_strictly
+from gaugelake.operators.parsing import decode, parse_messages, tightened
 from gaugelake.schema import MESSAGE_KEY, PAYLOAD
 
 
@@ -24,12 +24,14 @@ def parsed_verdicts(messages: DataFrame) -> DataFrame:
 
 def strict_verdicts(messages: DataFrame) -> DataFrame:
     """All of each message's violations of the strict rules."""
-    return _verdicts(parse_strictly(decode(messages)), rules.strict_faults())
+    return _verdicts(tightened(parse_messages(messages)), rules.strict_faults())
 
 
 def key_differences(messages: DataFrame) -> DataFrame:
     """The missing and extra keys of each standard JSON object that has any."""
-    objects = with_computed(decode(messages), keys=F.map_keys(object_members(F.col("raw_json"))))
+    text = F.col("raw_json")
+    unusual = decode(messages).where(~has_usual_layout(text))
+    objects = with_computed(unusual, keys=F.map_keys(object_members(text)))
     missing, extra = rules.missing_keys(), rules.extra_keys()
     differs = (F.size("keys") != len(PAYLOAD)) | (F.size(missing) > 0)
     return objects.where(F.isnotnull("keys") & differs).select(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import utc
+from gaugelake.maintenance.promotion import promote
 from gaugelake.operators import parsing
-from gaugelake.plans.inputs import stored_lake
+from gaugelake.plans.inputs import messages_to_parse, stored_lake
 from gaugelake.reports.summaries import firmware_summary
 from gaugelake.schema import DEAD_LETTER_QUERY, LAKE, LAKE_QUERY
 from gaugelake.sources.folder_table import lake_table
@@ -20,13 +21,13 @@ FIRST_START = utc(2026, 3, 26)
 
 def accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the ingest would append to the lake, as a batch that writes nothing."""
-    messages = read_table(spark, data_dir, "sensor_messages")
+    messages = messages_to_parse(spark, data_dir)
     return parsing.accepted_messages(messages).select(LAKE.names)
 
 
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's dead letters as a batch, each dated by when its message was sent."""
-    messages = read_table(spark, data_dir, "sensor_messages")
+    messages = messages_to_parse(spark, data_dir)
     return parsing.dead_letters(parsing.parse_messages(messages), clock=F.col("msg_timestamp"))
 
 
@@ -53,7 +54,7 @@ def ingest_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ingest after the older half of the topic, resume it, and restart it once more."""
-    messages = read_table(spark, data_dir, "sensor_messages")
+    messages = messages_to_parse(spark, data_dir)
     sent = F.unix_micros("msg_timestamp")
     first, last = messages.agg(F.min(sent), F.max(sent)).first()
     is_older = sent <= ((first or 0) + (last or 0)) // 2
@@ -68,7 +69,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start at the end of the backlog of ``FIRST_START``, and store what arrives afterwards."""
-    messages = read_table(spark, data_dir, "sensor_messages")
+    messages = messages_to_parse(spark, data_dir)
     is_later = is_from(end_of(messages.where(F.col("msg_timestamp") < FIRST_START)))
     ingest = Ingest(spark, _settings_for_new_topic(spark, starting_offsets="latest"))
     for arrivals in (messages.where(~is_later), messages.where(is_later)):
@@ -94,7 +95,7 @@ def ingest_progress_table(spark: SparkSession, data_dir: str) -> DataFrame:
         progress_path=new_folder(spark, "progress"),
     )
     ingest = Ingest(spark, settings)
-    messages = read_table(spark, data_dir, "sensor_messages")
+    messages = messages_to_parse(spark, data_dir)
     ingest.topic.add(messages.repartitionByRange(2 * files_per_batch, "msg_offset"))
     ingest.run(drain=True)
     return ingest.progress.totals()
@@ -118,6 +119,15 @@ def ingest_added_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return firmware_summary(old_lake.read().unionByName(ingest.lake.read()))
 
 
+def lake_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic, promote what landed into the stored lake, and count each folder's rows."""
+    curated = stored_lake(spark, data_dir)
+    ingest = _ingest_of_export(spark, data_dir)
+    ingest.run_alone(LAKE_QUERY, drain=True)
+    promote(ingest.lake, curated, new_folder(spark, "promotion"))
+    return curated.row_counts()
+
+
 def _ingest_of_export(spark: SparkSession, data_dir: str, **others) -> Ingest:
     source = table_path(data_dir, "sensor_messages")
     folder = new_folder(spark, "ingest")

@@ -3,18 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.sources.folder_table import FolderTable, lake_table
-from gaugelake.sources.tables import read_table, table_path
+from gaugelake.sources.tables import read_table, spread, table_path
 from gaugelake.sources.topic import FileTopic
 from gaugelake.sources.workspace import new_folder
 
 
-def stored_lake(spark: SparkSession, data_dir: str) -> FolderTable:
-    """A new copy of ``lake_readings`` in date and type folders, which a job is free to change."""
-    lake = lake_table(spark, new_folder(spark, "lake"))
-    lake.create(read_table(spark, data_dir, "lake_readings"))
-    return lake
+def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table, in enough tasks to parse or write its JSON on all cores."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sensor_messages``, for a job that looks into every payload."""
+    return spread_table(spark, data_dir, "sensor_messages")
+
+
+def letters_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``dead_letters``, for a job that looks into every payload."""
+    return spread_table(spark, data_dir, "dead_letters")
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``sensor_messages`` as a stream, read in place from its beginning."""
     return FileTopic(table_path(data_dir, "sensor_messages")).read_stream(spark)
+
+
+def stored_lake(spark: SparkSession, data_dir: str) -> FolderTable:
+    """A new copy of ``lake_readings`` in date and type folders, which a job is free to change."""
+    lake = lake_table(spark, new_folder(spark, "lake"))
+    lake.create(read_table(spark, data_dir, "lake_readings"))
+    return lake

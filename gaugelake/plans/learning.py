@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugelake.functions.clock import utc
 from gaugelake.models import alert_risk, anomalies, daily_rhythms, forecast
 from gaugelake.models.similar_series import similar_series
-from gaugelake.sources.tables import read_table, read_tables
+from gaugelake.plans.inputs import letters_to_parse
+from gaugelake.sources.tables import read_table
 from gaugelake.sources.workspace import materialize, new_folder
 
 CURVE_START = utc(2026, 3, 2)
@@ -41,8 +42,8 @@ def alert_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_day_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty most unusual devices, with what makes them so."""
-    readings, letters = read_tables(spark, data_dir, "lake_readings", "dead_letters")
-    days = materialize(anomalies.device_days(readings, letters))
+    readings = read_table(spark, data_dir, "lake_readings")
+    days = materialize(anomalies.device_days(readings, letters_to_parse(spark, data_dir)))
     model = anomalies.AnomalyModel(spark, new_folder(spark, "anomaly-model"))
     model.fit(days)
     return anomalies.most_unusual(model.score(days))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugelake.maintenance import deduplication, migration, replay, retention, unregistered, upsert
 from gaugelake.maintenance.status_history import StatusHistory
 from gaugelake.operators.parsing import accepted_messages
-from gaugelake.plans.inputs import stored_lake
+from gaugelake.plans.inputs import letters_to_parse, messages_to_parse, stored_lake
 from gaugelake.reports.summaries import readings_between
 from gaugelake.sources.folder_table import dead_letter_table, lake_table
 from gaugelake.sources.tables import read_table, read_tables
@@ -25,7 +25,7 @@ def lake_partition_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_upsert_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after merging in the topic's new, late and revised readings."""
     lake = stored_lake(spark, data_dir)
-    upsert.upsert(lake, read_table(spark, data_dir, "sensor_messages"))
+    upsert.upsert(lake, messages_to_parse(spark, data_dir))
     return lake.read()
 
 
@@ -65,7 +65,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "replay")
     recovered = lake_table(spark, f"{folder}/lake")
     remaining = dead_letter_table(spark, f"{folder}/remaining")
-    replay.replay(read_table(spark, data_dir, "dead_letters"), recovered, remaining)
+    replay.replay(letters_to_parse(spark, data_dir), recovered, remaining)
     return recovered.read()
 
 
@@ -73,5 +73,5 @@ def status_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's status periods, built from the lake and then merged with the topic."""
     history = StatusHistory(spark, new_folder(spark, "status-history"))
     history.merge(read_table(spark, data_dir, "lake_readings"))
-    history.merge(accepted_messages(read_table(spark, data_dir, "sensor_messages")))
+    history.merge(accepted_messages(messages_to_parse(spark, data_dir)))
     return history.read()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugelake.plans.inputs import messages_to_parse
 from gaugelake.reports import comparisons, messages, progress, topic
 from gaugelake.sources.tables import read_table, read_tables
 
@@ -18,7 +19,7 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payloads that were sent, and so stored, more than once."""
-    return topic.repeated_payloads(read_table(spark, data_dir, "sensor_messages"))
+    return topic.repeated_payloads(messages_to_parse(spark, data_dir))
 
 
 def sink_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +29,24 @@ def sink_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each past batch read, accepted and rejected."""
-    return topic.batch_counts(*read_tables(spark, data_dir, "sensor_messages", "batch_offsets"))
+    batches = read_table(spark, data_dir, "batch_offsets")
+    return topic.batch_counts(messages_to_parse(spark, data_dir), batches)
 
 
 def topic_lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder, the accepted readings that are stored and those still missing."""
-    return comparisons.reconcile(*read_tables(spark, data_dir, "sensor_messages", "lake_readings"))
+    stored = read_table(spark, data_dir, "lake_readings")
+    return comparisons.reconcile(messages_to_parse(spark, data_dir), stored)
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late readings arrive, and how many date folders a day's traffic writes to."""
-    return messages.arrival_delays(read_table(spark, data_dir, "sensor_messages"))
+    return messages.arrival_delays(messages_to_parse(spark, data_dir))
 
 
 def lateness_limit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that a consumer would lose under each of four lateness limits."""
-    return messages.lateness_losses(read_table(spark, data_dir, "sensor_messages"))
+    return messages.lateness_losses(messages_to_parse(spark, data_dir))
 
 
 def progress_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

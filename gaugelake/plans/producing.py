@@ -7,8 +7,9 @@ from gaugelake.functions.clock import utc
 from gaugelake.functions.payloads import encoded_reading
 from gaugelake.operators.generation import fleet_readings, fleet_with_ranges
 from gaugelake.operators.parsing import parse_messages
+from gaugelake.plans.inputs import spread_table
 from gaugelake.schema import MEASUREMENT, READING, SERIES
-from gaugelake.sources.tables import read_table, read_tables
+from gaugelake.sources.tables import read_tables
 from gaugelake.sources.topic import FileTopic
 from gaugelake.sources.workspace import new_folder
 from gaugelake.streaming.feed import Feed
@@ -44,6 +45,6 @@ def generate_and_publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lake's readings as messages, and return them as a consumer reads them."""
     topic = FileTopic(new_folder(spark, "topic"))
-    topic.publish(read_table(spark, data_dir, "lake_readings").select(READING), encoded_reading())
+    topic.publish(spread_table(spark, data_dir, "lake_readings").select(READING), encoded_reading())
     received = parse_messages(topic.read(spark))
     return received.select("topic", F.col("raw_json").alias("payload"), *READING)

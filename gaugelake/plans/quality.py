@@ -3,58 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.operators import validation
+from gaugelake.plans.inputs import letters_to_parse, messages_to_parse
 from gaugelake.reports import audits, comparisons, dead_letters, messages
 from gaugelake.sources.tables import read_table, read_tables
 
 
 def ingest_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the ingest takes each message, and the fields to blame if not."""
-    return validation.ingest_verdicts(read_table(spark, data_dir, "sensor_messages"))
+    return validation.ingest_verdicts(messages_to_parse(spark, data_dir))
 
 
 def validate_parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's typed fields and its violations of the parsed rules."""
-    return validation.parsed_verdicts(read_table(spark, data_dir, "sensor_messages"))
+    return validation.parsed_verdicts(messages_to_parse(spark, data_dir))
 
 
 def validate_strict_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's violations of the strict rules, including its keys and JSON types."""
-    return validation.strict_verdicts(read_table(spark, data_dir, "sensor_messages"))
+    return validation.strict_verdicts(messages_to_parse(spark, data_dir))
 
 
 def payload_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and extra keys of each message that has any."""
-    return validation.key_differences(read_table(spark, data_dir, "sensor_messages"))
+    return validation.key_differences(messages_to_parse(spark, data_dir))
 
 
 def timestamp_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each message's timestamp is read, and whether it is ISO 8601 with a zone."""
-    return validation.timestamp_verdicts(read_table(spark, data_dir, "sensor_messages"))
+    return validation.timestamp_verdicts(messages_to_parse(spark, data_dir))
 
 
 def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What tightening the validation would cost on each day."""
-    return messages.rule_set_comparison(read_table(spark, data_dir, "sensor_messages"))
+    return messages.rule_set_comparison(messages_to_parse(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that senders really use, and since when."""
-    return messages.schema_drift(read_table(spark, data_dir, "sensor_messages"))
+    return messages.schema_drift(messages_to_parse(spark, data_dir))
 
 
 def device_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's rejects, wrong units, repeats and clock offset."""
-    return messages.device_scorecard(read_table(spark, data_dir, "sensor_messages"))
+    return messages.device_scorecard(messages_to_parse(spark, data_dir))
 
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's dead letters by the fields that failed."""
-    return dead_letters.triage(read_table(spark, data_dir, "dead_letters"))
+    return dead_letters.triage(letters_to_parse(spark, data_dir))
 
 
 def dead_letter_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring shapes of dead letters, so that one sender bug shows as one line."""
-    return dead_letters.shapes(read_table(spark, data_dir, "dead_letters"))
+    return dead_letters.shapes(letters_to_parse(spark, data_dir))
 
 
 def unit_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +75,5 @@ def fleet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each type's arriving values have moved from those in the lake."""
-    topic, lake = read_tables(spark, data_dir, "sensor_messages", "lake_readings")
-    return comparisons.distribution_shift(topic, lake)
+    stored = read_table(spark, data_dir, "lake_readings")
+    return comparisons.distribution_shift(messages_to_parse(spark, data_dir), stored)

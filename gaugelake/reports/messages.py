@@ -18,20 +18,16 @@ from gaugelake.sources.workspace import materialize
 
 
 def rule_set_comparison(messages: DataFrame) -> DataFrame:
-    """How many of each day's messages pass the ingest, the parsed and the strict rules.
-
-    Whatever passes the strict rules passes the others, so only the rest is parsed a second time.
-    """
-    strictly = parsing.parse_strictly(parsing.decode(messages))
-    judged = with_computed(strictly, is_strict=rules.passes(rules.strict_faults()))
-    is_strict = F.col("is_strict")
-    doubtful = F.when(~is_strict, F.col("raw_json")).alias("raw_json")
-    leniently = parsing.parse(judged.select("msg_timestamp", "is_strict", doubtful))
-    return leniently.groupBy(utc_date("msg_timestamp").alias("sent_date")).agg(
+    """How many of each day's messages pass the ingest, the parsed and the strict rules."""
+    judged = parsing.parse_messages(messages).withColumns(
+        {"pass_ingest": rules.is_accepted(), "pass_parsed": rules.passes(rules.parsed_faults())}
+    )
+    days = parsing.tightened(judged).groupBy(utc_date("msg_timestamp").alias("sent_date"))
+    return days.agg(
         F.count("*").alias("message_count"),
-        F.count_if(is_strict | rules.is_accepted()).alias("pass_ingest"),
-        F.count_if(is_strict | rules.passes(rules.parsed_faults())).alias("pass_parsed"),
-        F.count_if(is_strict).alias("pass_strict"),
+        F.count_if("pass_ingest").alias("pass_ingest"),
+        F.count_if("pass_parsed").alias("pass_parsed"),
+        F.count_if(rules.passes(rules.strict_faults())).alias("pass_strict"),
     )
 
 

@@ -1,48 +1,41 @@
-"""Session settings for the command line. The library itself runs in any session."""
+"""Session settings. They affect only speed: the library gives the same results in any session."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Streaming state lives on executor disks, and each batch uploads only what it changed.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Opening a file costs more than writing a few rows into it. So a small batch that feeds hundreds of
+# folders should use all cores, where Spark would otherwise give each task at least a megabyte.
+MANY_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    **STATE_ON_DISK,
+    # Streaming state lives on executor disks, and each batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def build_session(app_name: str = "gaugelake") -> SparkSession:
-    """A session with the recommended settings, except where the deployment chose its own."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    _set_where_unset(spark, RECOMMENDED)
-    return spark
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``settings`` on top of the deployment's own. It serves no web page unasked."""
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session leaves unset."""
-    applied = _set_where_unset(spark, settings)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in applied:
+        for key in unset:
             spark.conf.unset(key)
-
-
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructType
 
 from gaugelake.schema import DEAD_LETTER, DEAD_LETTER_FOLDER, LAKE, LAKE_FOLDER
+from gaugelake.session import MANY_SMALL_WRITES, session_defaults
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.staging import StagedChange, folders_under
 from gaugelake.sources.tables import empty_table
@@ -37,6 +38,12 @@ class FolderTable:
         self.folder_columns = list(folder_columns)
         self._pending = self.root / "_changes" / "pending.json"
 
+    def required(self) -> FolderTable:
+        """This table, provided that it exists. An absent table otherwise reads as empty."""
+        if not self.root.exists():
+            raise FileNotFoundError(f"there is no table at {self.root}")
+        return self
+
     def folder(self) -> Column:
         """The folder of a row, such as ``event_date=2026-03-23/device_type=co2``."""
         levels = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.folder_columns]
@@ -74,6 +81,10 @@ class FolderTable:
         days = rows.select(F.col(self.folder_columns[0]).cast("string")).distinct()
         return self.read_days([day for (day,) in days.collect()])
 
+    def row_counts(self) -> DataFrame:
+        """The ``row_count`` of each folder, taken from the files' footers."""
+        return self.read().groupBy(self.folder_columns).agg(F.count("*").alias("row_count"))
+
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream that follows the table as files are appended."""
         reader = self.spark.readStream.schema(self.schema)
@@ -163,7 +174,7 @@ class FolderTable:
         if self._is_stream_output():
             raise ValueError(
                 f"{self.root} is written by a streaming query, whose file log would hide any "
-                "batch change; work on a copy of it"
+                "batch change; promote its rows to another table and change that"
             )
         if self._pending.exists():
             raise RuntimeError(f"{self.root} has a pending change that must be finished first")
@@ -195,7 +206,8 @@ class FolderTable:
         return rows.select(self.schema.names).hint("rebalance", *self.folder_columns)
 
     def _write(self, rows: DataFrame, target: StorePath) -> None:
-        rows.select(self.schema.names).write.partitionBy(*self.folder_columns).parquet(target.uri)
+        with session_defaults(rows.sparkSession, MANY_SMALL_WRITES):
+            rows.select(self.schema.names).write.parquet(target.uri, partitionBy=self.folder_columns)
 
     def _scan(self, base: StorePath, folders: Sequence[str] = ("",)) -> DataFrame:
         paths = [(base / folder).uri for folder in folders if (base / folder).exists()]

@@ -57,6 +57,13 @@ class StorePath:
         """Whether a file is there."""
         return self._store.files.isFile(self._path)
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their total size in bytes."""
+        if not self.exists():
+            return 0, 0
+        summary = self._store.files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def glob(self, pattern: str) -> list[StorePath]:
         """The paths below this folder that match a pattern, sorted; none if it is absent."""
         matches = self._matches(pattern)

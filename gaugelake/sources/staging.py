@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from gaugelake.sources.paths import StorePath
 
+# A move is a request to the store, so most of its time is spent waiting.
+_PARALLEL_MOVES = 16
+
 
 @dataclass(frozen=True)
 class StagedChange:
@@ -49,15 +53,20 @@ class StagedChange:
 
     def apply(self) -> None:
         """Make whichever of the change's moves have not been made yet."""
-        for folder in self.not_yet_set_aside():
-            (self.root / folder).move_to(self.previous_files / folder)
-        for folder in folders_under(self.new_files, self.folder_columns):
-            staged, live = self.new_files / folder, self.root / folder
-            if live.exists():
-                for file in staged.glob("*.parquet"):
-                    file.move_to(live / file.name)
-            else:
-                staged.move_to(live)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as movers:
+            list(movers.map(self._set_aside, self.not_yet_set_aside()))
+            list(movers.map(self._bring_in, folders_under(self.new_files, self.folder_columns)))
+
+    def _set_aside(self, folder: str) -> None:
+        (self.root / folder).move_to(self.previous_files / folder)
+
+    def _bring_in(self, folder: str) -> None:
+        staged, live = self.new_files / folder, self.root / folder
+        if not live.exists():
+            staged.move_to(live)
+            return
+        for file in staged.glob("*.parquet"):
+            file.move_to(live / file.name)
 
 
 def folders_under(base: StorePath, folder_columns: Sequence[str]) -> list[str]:

@@ -6,6 +6,11 @@ from pyspark.sql.types import StructType
 
 from gaugelake.sources.paths import StorePath
 
+# By default Spark cuts a file into no pieces below the first size. Parsing or writing JSON takes so
+# much longer than reading that the second size is already worth a task.
+_BYTES_PER_READING_TASK = 4 * 2**20
+_BYTES_PER_JSON_TASK = 64 * 2**10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -22,6 +27,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from ``path`` if JSON work on them would leave most cores idle.
+
+    This never shuffles a large input, since that has a piece for every core as it is.
+    """
+    files, size = StorePath(rows.sparkSession, path).usage()
+    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_JSON_TASK)
+    reading = max(1, files + size // _BYTES_PER_READING_TASK)
+    return rows.repartition(wanted) if wanted > 2 * reading else rows
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new table and read it back. Fails if the path is in use."""
     rows.write.parquet(path)

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from gaugelake.functions.clock import floor_div
 from gaugelake.operators.numbering import numbered
 from gaugelake.schema import DEFAULT_TOPIC, MESSAGE
-from gaugelake.sources.paths import StorePath
-from gaugelake.sources.tables import empty_table
+from gaugelake.sources.paths import StorePath, literal_pattern
+from gaugelake.sources.tables import empty_table, spread
 
 BROKER_SCHEME = "kafka://"
 DEFAULT_PARTITIONS = 3
@@ -124,9 +124,10 @@ class FileTopic:
         if self.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
         # Spark streams folders and patterns, so a lone file is given as a pattern for itself.
-        is_file = StorePath(spark, self.path).is_file()
-        messages = reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path)
-        return messages.where(is_from(start)) if start.offsets else messages
+        itself = f"{literal_pattern(self.path[:-1])}[{self.path[-1]}]"
+        messages = reader.parquet(itself if StorePath(spark, self.path).is_file() else self.path)
+        wanted = messages.where(is_from(start)) if start.offsets else messages
+        return spread(wanted, self.path)
 
     def add(self, messages: DataFrame) -> None:
         """Append messages that already have their partitions and offsets."""

@@ -1,46 +1,40 @@
 """An ingest that stores a reading once, however often it is sent."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugelake.functions.clock import utc_date
 from gaugelake.operators.parsing import accepted_messages
-from gaugelake.schema import READING
-from gaugelake.session import STATE_ON_DISK, session_defaults
+from gaugelake.schema import LAKE
 from gaugelake.sources.folder_table import lake_table
-from gaugelake.streaming.live_view import LiveView, run_for_state
-from gaugelake.streaming.runner import Schedule
+from gaugelake.sources.workspace import cached
+from gaugelake.streaming.live_view import LiveView
 
 
 class DistinctReadings(LiveView):
     """A lake with one row per distinct reading, however far apart its copies arrive.
 
-    That takes one state entry per reading, which is therefore kept on disk. The copies are merged
-    by an aggregation and not by ``dropDuplicates``, which would shuffle every copy of a flood of
-    resends to the same task.
+    The lake is its own memory: a batch is compared with the stored days that it has readings for.
+    Streaming state would instead have to hold every reading ever seen, or forget late copies. Each
+    batch pays for reading those days, so on a busy topic prefer fewer and larger batches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.lake = lake_table(spark, self._table_path("lake"))
 
-    def run(self, stream: DataFrame, schedule: Schedule) -> None:
-        with session_defaults(stream.sparkSession, STATE_ON_DISK):
-            super().run(stream, schedule)
-
     def read(self) -> DataFrame:
         return self.lake.read()
 
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        # In a stream the current time is the batch's start, which a redone batch keeps.
-        readings = accepted_messages(stream).withColumn("batch_time", F.current_timestamp())
-        seen = readings.groupBy(READING).agg(
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-        )
-        new = seen.where("is_new").select(*READING, utc_date("event_time").alias("event_date"))
-        return [self._each_batch("distinct_readings", new, self._store)]
-
-    def _store(self, new: DataFrame, batch_id: int) -> None:
-        if not self.lake.append(new, f"batch-{batch_id}"):
-            run_for_state(new)
+        readings = accepted_messages(stream).select(LAKE.names)
+        return [self._each_batch("distinct_readings", readings, self._store)]
+
+    def _store(self, readings: DataFrame, batch_id: int) -> None:
+        change_id = f"batch-{batch_id}"
+        if not self.lake.root.exists():
+            self.lake.append(readings.distinct(), change_id)
+            return
+        with cached(readings.distinct()) as arriving:
+            # Picking out the matches first spares the stored days a shuffle if the batch is small.
+            repeats = self.lake.read_days_of(arriving).join(arriving, LAKE.names, "semi")
+            self.lake.append(arriving.join(repeats, LAKE.names, "anti"), change_id)

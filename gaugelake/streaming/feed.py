@@ -1,9 +1,9 @@
 """An endless feed of valid readings, published to a topic to load-test the ingest."""
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import MILLISECOND
@@ -11,6 +11,7 @@ from gaugelake.functions.draws import draw_below
 from gaugelake.functions.payloads import encoded_reading
 from gaugelake.operators.generation import draw_readings
 from gaugelake.operators.numbering import numbered
+from gaugelake.sources.paths import StorePath
 from gaugelake.sources.topic import Topic
 from gaugelake.sources.workspace import materialize
 from gaugelake.streaming.runner import Schedule, run_queries
@@ -49,18 +50,30 @@ class Feed:
         return draw_readings(slots, self.start, self.interval, self.seed, "number")
 
     def publish(self, fleet: DataFrame, topic: Topic, checkpoint: str, schedule: Schedule) -> None:
-        """Publish one batch per trigger or, with a ``total``, all batches without a pause."""
+        """Publish one batch per trigger or, with a ``total``, all batches without a pause.
+
+        A checkpoint that is in use goes on with the feed that it began. Only ``total`` can change.
+        """
+        spark = fleet.sparkSession
+        feed = self._as_first_started(spark, checkpoint)
         writer = (
-            topic.stream_writer(self.stream(fleet), encoded_reading(), F.col("number"))
+            topic.stream_writer(feed.stream(fleet), encoded_reading(), F.col("number"))
             .option("checkpointLocation", checkpoint)
             .queryName("sensor_feed")
         )
-        if self.total is None:
-            run_queries([writer], schedule)
+        if feed.total is None:
+            run_queries(spark, [writer], schedule)
             return
         # The source never runs dry, so each drained run takes exactly one batch from it.
         published = 0
-        while published < self.total and not schedule.stop.is_set():
-            (query,) = run_queries([writer], replace(schedule, drain=True))
+        while published < feed.total and not schedule.stop.is_set():
+            (query,) = run_queries(spark, [writer], replace(schedule, drain=True))
             if report := query.lastProgress:
-                published = (report.batchId + 1) * self.rows_per_batch
+                published = (report.batchId + 1) * feed.rows_per_batch
+
+    def _as_first_started(self, spark: SparkSession, checkpoint: str) -> "Feed":
+        file = StorePath(spark, checkpoint) / "feed.json"
+        if not file.exists():
+            file.write_json(asdict(self) | {"start": self.start.isoformat()})
+        saved = file.read_json()
+        return Feed(**saved | {"start": datetime.fromisoformat(saved["start"]), "total": self.total})

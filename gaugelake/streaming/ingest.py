@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugelake.functions.clock import utc_date
 from gaugelake.functions.rules import first_fault, passes, strict_faults
 from gaugelake.operators import parsing
 from gaugelake.schema import (
@@ -104,21 +103,20 @@ class Ingest:
 
     def stored_counts(self) -> DataFrame:
         """The rows in each lake folder, and in the dead letters as a whole (folder ``*``)."""
-        row_count = F.count("*").alias("row_count")
-        folders = self.lake.read().groupBy(*self.lake.folder_columns).agg(row_count)
-        letters = self.dead_letters.read().agg(row_count)
-        return folders.select(
+        folders = self.lake.row_counts().select(
             F.lit(LAKE_QUERY).alias("query_name"), self.lake.folder(), "row_count"
-        ).union(letters.select(F.lit(DEAD_LETTER_QUERY), F.lit("*"), "row_count"))
+        )
+        letters = self.dead_letters.read().agg(F.lit(DEAD_LETTER_QUERY), F.lit("*"), F.count("*"))
+        return folders.union(letters)
 
     def _run(self, starts: Mapping[str, Start], drain: bool, stop: threading.Event | None) -> None:
         schedule = Schedule(self.settings.trigger_interval, drain, stop or threading.Event())
         writers = [self._writer(query, start) for query, start in starts.items()]
         if not self.progress:
-            run_queries(writers, schedule)
+            run_queries(self.spark, writers, schedule)
             return
         with self.progress.listening():
-            queries = run_queries(writers, schedule)
+            queries = run_queries(self.spark, writers, schedule)
         # Listeners are told in the background, so the last reports may not have come yet.
         self.progress.record(report for query in queries for report in query.recentProgress)
 
@@ -131,20 +129,17 @@ class Ingest:
         return table.stream_writer(counted(rows), self._checkpoints[query]).queryName(query)
 
     def _readings(self, messages: DataFrame) -> DataFrame:
-        if not self._is_strict:
-            readings = parsing.accepted(parsing.parse_messages(messages, self._payload))
-        else:
-            parsed = parsing.parse_strictly(parsing.decode(messages))
-            readings = parsed.where(passes(strict_faults()))
-            readings = readings.withColumn("event_date", utc_date("event_time"))
-        return readings.select(self.lake.schema.names)
+        parsed = parsing.parse_messages(messages, self._payload)
+        if self._is_strict:
+            parsed = parsing.tightened(parsed).where(passes(strict_faults()))
+        return parsing.accepted(parsed).select(self.lake.schema.names)
 
     def _rejects(self, messages: DataFrame) -> DataFrame:
+        parsed = parsing.parse_messages(messages)
         if not self._is_strict:
-            return parsing.dead_letters(parsing.parse_messages(messages), self._clock)
-        parsed = parsing.parse_strictly(parsing.decode(messages))
-        judged = parsed.withColumn("reason", first_fault(strict_faults(), _BROKEN_RULE))
-        failing = judged.where(F.isnotnull("reason"))
+            return parsing.dead_letters(parsed, self._clock)
+        reason = first_fault(strict_faults(), _BROKEN_RULE)
+        failing = parsing.tightened(parsed).withColumn("reason", reason).dropna(subset="reason")
         return parsing.with_rejection_time(failing, self._clock).select(QUARANTINE.names)
 
     def _settled_starts(self, wanted: Mapping[str, Start]) -> dict[str, Start]:

@@ -31,7 +31,7 @@ class LiveView(ABC):
         """Follow ``stream`` for as long as the schedule says."""
         if (self.root / "tables").exists() and not (self.root / "checkpoints").exists():
             raise ValueError(f"{self.root} has tables but no checkpoints to resume them from")
-        run_queries(self._writers(stream), schedule)
+        run_queries(self.spark, self._writers(stream), schedule)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through the input that is there now, and return the result."""
@@ -78,9 +78,5 @@ class LiveView(ABC):
 def upsert_aggregates(table: StateTable, changed: DataFrame, batch_id: int) -> None:
     """Store the aggregates that a batch changed, unless an earlier attempt did."""
     if not table.upsert(batch_id, changed):
-        run_for_state(changed)
-
-
-def run_for_state(changed: DataFrame) -> None:
-    """Compute a batch whose output is stored already: Spark saves its state only if it runs."""
-    changed.write.format("noop").mode("append").save()
+        # Spark saves a batch's state only if the batch is computed.
+        changed.write.format("noop").mode("append").save()

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugelake.session import MANY_SMALL_WRITES, session_defaults
 from gaugelake.streaming.progress import progress_line
 
 DEFAULT_TRIGGER_INTERVAL = "30 seconds"
@@ -36,16 +38,20 @@ class Schedule:
         return {"availableNow": True} if self.drain else {"processingTime": self.trigger_interval}
 
 
-def run_queries(writers: Sequence[DataStreamWriter], schedule: Schedule) -> list[StreamingQuery]:
+def run_queries(
+    spark: SparkSession, writers: Sequence[DataStreamWriter], schedule: Schedule
+) -> list[StreamingQuery]:
     """Start the queries, log their progress, and return them once they have all ended.
 
     They end together: when one fails or is stopped, so are the others, and a failure is raised.
     """
     queries = []
     with ExitStack() as on_exit:
-        for writer in writers:
-            queries.append(writer.trigger(**schedule.trigger()).start())
-            on_exit.callback(queries[-1].stop)
+        # A query keeps the settings that the session had when it started.
+        with session_defaults(spark, MANY_SMALL_WRITES):
+            for writer in writers:
+                queries.append(writer.trigger(**schedule.trigger()).start())
+                on_exit.callback(queries[-1].stop)
         logged_at = time.monotonic()
         while _should_go_on(queries, schedule.drain) and not schedule.stop.wait(_POLL_SECONDS):
             if time.monotonic() - logged_at >= schedule.log_seconds:
