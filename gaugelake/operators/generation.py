@@ -2,17 +2,50 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import MINUTE, micros_of
 from gaugelake.functions.draws import draw_below
 from gaugelake.functions.readings import status_of
-from gaugelake.schema import STATUSES
+from gaugelake.schema import DEVICE_TYPES, STATUSES, UNITS
+
+# Each type's nominal range, ends included, and the decimal places that its devices report.
+_NOMINAL_VALUES = {
+    "temperature": (18, 30, 2),
+    "humidity": (40, 70, 2),
+    "vibration": (0, 1, 3),
+    "co2": (400, 1200, 0),
+    "sound": (30, 90, 0),
+}
 
 _READINGS_PER_CHUNK = 10_000
 
 
+def standard_types(spark: SparkSession) -> DataFrame:
+    """The five types as a ``device_types`` table, for installations that keep none."""
+    types = [
+        F.struct(
+            F.lit(name).alias("device_type"),
+            F.lit(UNITS[name]).alias("unit"),
+            F.lit(float(low)).alias("low_value"),
+            F.lit(float(high)).alias("high_value"),
+            F.lit(decimal_places).alias("decimal_places"),
+        )
+        for name, (low, high, decimal_places) in _NOMINAL_VALUES.items()
+    ]
+    return spark.range(1).select(F.inline(F.array(types)))
+
+
+def trial_devices(spark: SparkSession, count: int = len(DEVICE_TYPES)) -> DataFrame:
+    """A ``devices`` table of ``sensor_001``, ``sensor_002`` and so on, taking the types in turn."""
+    turn = (F.col("id") % len(DEVICE_TYPES)).cast("int")
+    return spark.range(count).select(
+        F.format_string("sensor_%03d", F.col("id") + 1).alias("device_id"),
+        F.get(F.lit(list(DEVICE_TYPES)), turn).alias("device_type"),
+    )
+
+
 def fleet_with_ranges(devices: DataFrame, device_types: DataFrame) -> DataFrame:
     """The devices of a known type, each with its unit and the values it may report.
 

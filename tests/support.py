@@ -2,12 +2,18 @@
 
 import json
 import math
+import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +31,9 @@ DEVICE_TYPES = [
     ("sound", "dB", 30.0, 90.0, 0),
 ]
 
+_RELATIVE_NOISE = 1e-8
+_ABSOLUTE_NOISE = 1e-9
+
 
 def at(**elapsed: float) -> datetime:
     """A time after ``START``, such as ``at(hours=2)``."""
@@ -63,8 +72,22 @@ def reading(
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_as_arrow(rows, schema), schema)
+
+
+def deliver(topic: Path | str, rows: Iterable[Sequence]) -> None:
+    """Add one file of ``message`` rows to a topic's folder. It appears only when it is whole."""
+    folder, name = Path(topic), f"{uuid.uuid4().hex}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_as_arrow(rows, MESSAGE), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
+
+
+def forget_last_commit(checkpoint: Path | str) -> None:
+    """Leave a checkpoint as if its query had died after writing its last batch's output."""
+    commit = max(Path(checkpoint).glob("commits/[0-9]*"), key=lambda file: int(file.name))
+    commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
+    commit.unlink()
 
 
 def messages(spark: SparkSession, texts: Iterable[str | bytes | None]) -> DataFrame:
@@ -128,7 +151,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    assert actual.num_rows == expected.num_rows
+    for name, got, wanted in zip(actual.schema.names, _in_order(actual), _in_order(expected)):
+        if pa.types.is_floating(got.type):
+            assert got.is_null() == wanted.is_null(), name
+            np.testing.assert_allclose(got, wanted, _RELATIVE_NOISE, _ABSOLUTE_NOISE, err_msg=name)
+        else:
+            assert got == wanted, name
 
 
 def data_files(root: Path | str) -> dict[str, int]:
@@ -137,10 +166,32 @@ def data_files(root: Path | str) -> dict[str, int]:
     return {str(file.relative_to(str(root))): file.stat().st_mtime_ns for file in found}
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with the details of every step."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def _as_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def _in_order(rows: pa.Table) -> list[pa.ChunkedArray]:
+    """The columns, sorted by the exact ones first, so that noise in a number cannot reorder rows."""
+    exact = [column for column in rows.columns if not pa.types.is_floating(column.type)]
+    rounded = [pc.round(column, 6) for column in rows.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(place): column for place, column in enumerate(exact + rounded)})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
+    return rows.take(order).columns
+
+
 def _is_same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
-        both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-9)
+        if math.isnan(got):
+            return math.isnan(wanted)
+        return math.isclose(got, wanted, rel_tol=_RELATIVE_NOISE, abs_tol=_ABSOLUTE_NOISE)
     return got == wanted
 
 
