@@ -9,7 +9,7 @@ Handler = Callable[[SparkSession, Namespace], None]
 
 
 def add_command(commands, name: str, run: Handler, **required: str) -> ArgumentParser:
-    """Add a command, described by its handler's docstring, with the help of each required option."""
+    """Add a command that its handler's docstring describes, with its required options."""
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     parser.set_defaults(run=run)
     for option, meaning in required.items():

@@ -14,7 +14,7 @@ def promote(
 
     Spark reads a stream's output by its file log, so files that are compacted, merged or expired
     there would go unseen or be missed. Those jobs run on ``curated`` instead, and the ingest need
-    not stop for them. Several landing lakes can feed one curated lake, each with its ``checkpoint``.
+    not stop for them. Several landing lakes can feed it, each with a ``checkpoint`` of its own.
     """
     if not landing.root.exists():
         return

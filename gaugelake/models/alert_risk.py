@@ -24,7 +24,7 @@ _WARN, _ALERT = STATUSES.index("WARN"), STATUSES.index("ALERT")
 def examples(readings: DataFrame) -> DataFrame:
     """Each non-alerting instant of a device, with features drawn only from readings up to then.
 
-    ``next_time`` and ``next_is_alert`` describe the device's next instant, and are null for its last.
+    ``next_time`` and ``next_is_alert`` describe the device's next instant, if there is one.
     """
     value = F.when(is_usable(), F.col("value")).alias("value")
     rows = readings.select("device_id", micros(), severity().alias("severity"), value)
@@ -106,7 +106,8 @@ class AlertRisk:
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row with the exact area under the ROC curve, from the few thousand distinct risks."""
     levels = scored.groupBy("risk").agg(
-        F.count_if("next_is_alert").alias("alerts"), F.count_if(~F.col("next_is_alert")).alias("calm")
+        F.count_if("next_is_alert").alias("alerts"),
+        F.count_if(~F.col("next_is_alert")).alias("calm"),
     )
     calm_below = F.sum("calm").over(Window.orderBy("risk")) - F.col("calm") / 2
     return levels.withColumn("wins", F.col("alerts") * calm_below).agg(

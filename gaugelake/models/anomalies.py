@@ -13,7 +13,14 @@ from gaugelake.sources.paths import StorePath
 SIGNALS = ["volume", "coverage", "level", "spread", "alerts", "warnings", "unusable", "rejects"]
 
 _DAY = ["device_id", "day"]
-_COUNTS = ["reading_count", "active_hours", "alert_count", "warn_count", "unusable_count", "rejected_count"]
+# The signals that are a share of the day's messages, each with the column that counts them.
+_SHARES = {
+    "alerts": "alert_count",
+    "warnings": "warn_count",
+    "unusable": "unusable_count",
+    "rejects": "rejected_count",
+}
+_COUNTS = ["reading_count", "active_hours", *_SHARES.values()]
 # A longer absence is a device out of service or a faulty clock, and not a run of silent days.
 _LONGEST_SILENCE_DAYS = 7
 # The distance within which 99% of normally distributed days of eight signals lie.
@@ -35,10 +42,7 @@ def device_days(readings: DataFrame, letters: DataFrame) -> DataFrame:
         "coverage": F.log1p("active_hours"),
         "level": F.col("mean_value"),
         "spread": F.col("stddev_value"),
-        **{
-            signal: F.sqrt(F.col(count) / (sent + 1))
-            for signal, count in zip(SIGNALS[4:], _COUNTS[2:])
-        },
+        **{signal: F.sqrt(F.col(count) / (sent + 1)) for signal, count in _SHARES.items()},
     }
     device = Window.partitionBy("device_id")
     usual = {f"usual_{signal}": F.median(signal).over(device) for signal in SIGNALS}
@@ -103,7 +107,8 @@ def _rejects(letters: DataFrame) -> DataFrame:
 
 
 def _with_silent_days(days: DataFrame) -> DataFrame:
-    until_next = F.date_diff(F.lead("day").over(Window.partitionBy("device_id").orderBy("day")), "day")
+    in_order = Window.partitionBy("device_id").orderBy("day")
+    until_next = F.date_diff(F.lead("day").over(in_order), "day")
     silence = F.when(until_next <= _LONGEST_SILENCE_DAYS + 1, until_next - 1).otherwise(0)
     spread_out = days.withColumn("silence", silence).withColumn(
         "later", F.explode(F.sequence(F.lit(0), "silence"))

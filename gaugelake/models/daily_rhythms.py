@@ -77,7 +77,8 @@ class RhythmClusters:
         model = self._file.read_json()
         assigned = shapes.withColumn("cluster", _nearest(np.array(model["assign_by"])))
         squares = F.get(_squared_distances(np.array(model["centres"])), "cluster")
-        return assigned.select(*SERIES, "reading_count", "cluster", F.sqrt(squares).alias("distance"))
+        distance = F.sqrt(squares).alias("distance")
+        return assigned.select(*SERIES, "reading_count", "cluster", distance)
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
@@ -129,12 +130,15 @@ def _far_apart(
     """A k-means++ start: each centre is drawn by its squared distance from those before."""
     centres = [random.choice(points, p=weights / weights.sum())]
     while len(centres) < clusters:
-        odds = weights * np.min([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+        squares = [((points - centre) ** 2).sum(axis=1) for centre in centres]
+        odds = weights * np.min(squares, axis=0)
         centres.append(random.choice(points, p=odds / odds.sum()))
     return np.array(centres)
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _settle(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
     """Lloyd's steps on a summary, until they no longer lower its cost."""
     cost = np.inf
     for _ in range(_MAX_STEPS):

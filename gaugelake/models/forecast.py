@@ -77,7 +77,8 @@ class HourlyForecast:
     def predict(self, hours: DataFrame) -> DataFrame:
         """Add the ``forecast`` and the plain-mean ``baseline`` to rows of series and hour."""
         known = hours.join(self.spark.read.parquet(self._path), SERIES)
-        return known.select(*hours.columns, "baseline", (F.col("level") + _rhythm()).alias("forecast"))
+        forecast = F.col("level") + _rhythm()
+        return known.select(*hours.columns, "baseline", forecast.alias("forecast"))
 
 
 def backtest(readings: DataFrame, path: str, cutoff: datetime, end: datetime) -> DataFrame:
@@ -94,7 +95,8 @@ def backtest(readings: DataFrame, path: str, cutoff: datetime, end: datetime) ->
         F.percentile_approx(F.abs(F.col(name) - F.col("actual_mean")), 0.5).alias(f"{name}_error")
         for name in ("forecast", "baseline")
     ]
-    store(forecasts.groupBy("device_type").agg(F.count("*").alias("hours"), *errors), f"{path}/errors")
+    per_type = forecasts.groupBy("device_type").agg(F.count("*").alias("hours"), *errors)
+    store(per_type, f"{path}/errors")
     return forecasts
 
 

@@ -65,6 +65,7 @@ def range_join(
     touched = F.sequence(bucket(F.col(start)), bucket(F.col(end) - 1))
     filed = sized.withColumn("bucket", F.explode(touched))
     looking = points.withColumn("bits", F.explode(F.lit(widths).cast("array<int>")))
-    met = looking.withColumn("bucket", bucket(F.col(position))).join(filed, [*keys, "bits", "bucket"])
+    placed = looking.withColumn("bucket", bucket(F.col(position)))
+    met = placed.join(filed, [*keys, "bits", "bucket"])
     is_inside = (F.col(position) >= F.col(start)) & (F.col(position) < F.col(end))
     return met.where(is_inside).drop("bits", "bucket")

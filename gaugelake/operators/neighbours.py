@@ -113,7 +113,8 @@ def _best_in_tile(searchers: pa.Table, members: pa.Table, count: int) -> pa.Tabl
     scores = np.empty(0)
     if searchers.num_rows and members.num_rows:
         # One more than asked for, because a vector finds itself in its own cell.
-        best, scores = _best(_as_matrix(searchers["vector"]), _as_matrix(members["vector"]), count + 1)
+        rows, targets = _as_matrix(searchers["vector"]), _as_matrix(members["vector"])
+        best, scores = _best(rows, targets, count + 1)
         ids = searchers["id"].to_numpy().repeat(best.shape[1])
         neighbours = members["id"].to_numpy()[best.ravel()]
     found = pa.table({"id": ids, "neighbour": neighbours, "similarity": scores.ravel()})

@@ -70,14 +70,15 @@ def similar_sets(
     candidates = possible.select("left", "right", "left_size", "right_size").distinct()
 
     for side in ("left", "right"):
-        candidates = candidates.join(ordered.select("id", "tokens").toDF(side, f"{side}_tokens"), side)
+        tokens = ordered.select("id", "tokens").toDF(side, f"{side}_tokens")
+        candidates = candidates.join(tokens, side)
     shared = F.size(F.array_intersect("left_tokens", "right_tokens")).cast("long")
     counted = with_computed(candidates, shared=shared).where(F.col("shared") >= needed)
     return counted.select("left", "right", "shared", (both_sizes - F.col("shared")).alias("either"))
 
 
 def _rarest_first(sets: DataFrame, busy_holders: int) -> DataFrame:
-    """Each set's ``size`` and the ``tokens`` that it shares with any other; ``quiet`` come first."""
+    """Each set's ``size`` and the ``tokens`` that any other has too; ``quiet`` ones come first."""
     entries = sets.select(
         "id", F.size("tokens").cast("long").alias("size"), F.explode("tokens").alias("token")
     )

@@ -118,7 +118,7 @@ class Slices:
     ) -> DataFrame:
         inside, between = Order(self.group, self.position), Order(self.keys, _SLICE)
         summaries = (
-            summarised.where(F.col(_SLICE) != _UNCUT)
+            summarised.where(is_in_cut_group())
             .groupBy(self.group)
             .agg(*[scan.summary(inside).alias(name) for name, scan in scans.items()])
         )
@@ -127,6 +127,11 @@ class Slices:
         return rows.join(F.broadcast(one_row_per_slice), self.group, "left")
 
 
+def is_in_cut_group() -> Column:
+    """Where any group is cut, whether a row of ``Slices.rows`` belongs to such a group."""
+    return F.col(_SLICE) != _UNCUT
+
+
 def slice_rows(rows: DataFrame) -> int:
     """How many rows of one group a task should get, by the settings of the rows' session."""
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))

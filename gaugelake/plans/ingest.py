@@ -131,7 +131,8 @@ def lake_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest_of_export(spark: SparkSession, data_dir: str, **others) -> Ingest:
     source = table_path(data_dir, "sensor_messages")
     folder = new_folder(spark, "ingest")
-    return Ingest(spark, IngestSettings.under(folder, source, starting_offsets="earliest", **others))
+    settings = IngestSettings.under(folder, source, starting_offsets="earliest", **others)
+    return Ingest(spark, settings)
 
 
 def _settings_for_new_topic(spark: SparkSession, **others) -> IngestSettings:

@@ -13,7 +13,7 @@ from gaugelake.sources.workspace import materialize
 
 
 def reconcile(messages: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per folder, the readings on both sides and those on only one. Copies are matched one to one."""
+    """Per folder, the readings on both sides and those on only one. Copies match one to one."""
     counts = _counted_per_side(_both_sides(messages, readings), READING)
     matched = F.least("in_topic", "in_lake")
     return counts.groupBy(utc_date("event_time").alias("event_date"), "device_type").agg(

@@ -9,7 +9,6 @@ from gaugelake.functions import rules
 from gaugelake.functions.clock import SECOND, micros_between, utc_date
 from gaugelake.functions.payloads import json_type, object_members
 from gaugelake.operators import parsing
-from gaugelake.operators.columns import with_computed
 from gaugelake.operators.percentiles import exact_percentiles
 from gaugelake.operators.scans import before
 from gaugelake.operators.slices import Slices

@@ -23,7 +23,7 @@ READING = [*IDENTITY, *MEASUREMENT]
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 
 
-def _struct(**types: str) -> StructType:
+def _struct(**types: str | StructType) -> StructType:
     schema = StructType()
     for name, data_type in types.items():
         schema.add(name, data_type)
@@ -74,3 +74,45 @@ DEAD_LETTER = _struct(
 DEAD_LETTER_FOLDER = ["rejected_date"]
 
 QUARANTINE = widened(DEAD_LETTER, _struct(msg_partition="long", msg_offset="long"))
+
+_BATCH_OFFSETS = _struct(
+    batch_id="long",
+    query_name="string",
+    msg_partition="long",
+    start_offset="long",
+    end_offset="long",
+    planned_at="timestamp",
+    is_committed="boolean",
+)
+
+_PROGRESS_POLL = _struct(
+    run_id="string",
+    query_id="string",
+    query_name="string",
+    polled_at="timestamp",
+    batch_id="long",
+    num_input_rows="long",
+    input_rows_per_second="double",
+    duration_ms=_struct(
+        trigger_execution="long", add_batch="long", latest_offset="long", wal_commit="long"
+    ),
+    status_message="string",
+)
+
+# The tables of a data folder, which the ready-made jobs read.
+TABLES = {
+    "sensor_messages": MESSAGE,
+    "lake_readings": LAKE,
+    "dead_letters": DEAD_LETTER,
+    "flat_readings": StructType([LAKE[name] for name in READING]),
+    "devices": _struct(device_id="string", device_type="string"),
+    "device_types": _struct(
+        device_type="string",
+        unit="string",
+        low_value="double",
+        high_value="double",
+        decimal_places="integer",
+    ),
+    "batch_offsets": _BATCH_OFFSETS,
+    "progress_polls": _PROGRESS_POLL,
+}

@@ -67,12 +67,15 @@ def alerting_groups(
     )
     placed = devices.join(nodes.join(materialize(groups), "component"), "tokens", "left")
     return placed.select(
-        "device_id", F.coalesce("group_id", "device_id").alias("group_id"), "group_size", "link_count"
+        "device_id",
+        F.coalesce("group_id", "device_id").alias("group_id"),
+        "group_size",
+        "link_count",
     ).fillna({"group_size": 1, "link_count": 0})
 
 
 def _alert_minutes(readings: DataFrame) -> DataFrame:
-    """Each device's alert minutes as ``tokens``. The calendar bounds them, however fast it sends."""
+    """Each device's alert minutes as ``tokens``. The calendar bounds them, whatever its pace."""
     minute = period_number("event_time", MINUTE).alias("minute")
     minutes = readings.where(is_alert()).select("device_id", minute).distinct()
     tokens = F.sort_array(F.collect_list("minute")).alias("tokens")

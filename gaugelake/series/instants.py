@@ -29,4 +29,5 @@ def with_tolerance(rows: DataFrame, device_types: DataFrame) -> DataFrame:
     The small margin keeps a step of exactly a tenth from depending on floating-point noise.
     """
     tolerance = (F.col("high_value") - F.col("low_value")) / 10 + 1e-6
-    return rows.join(device_types.select("device_type", tolerance.alias("tolerance")), "device_type")
+    tolerances = device_types.select("device_type", tolerance.alias("tolerance"))
+    return rows.join(tolerances, "device_type")

@@ -1,12 +1,14 @@
 """Thinning series for long-term storage."""
 
-from collections.abc import Iterator
+import math
+from bisect import insort
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.operators.slices import Slices
+from gaugelake.operators.slices import Slices, is_in_cut_group
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import usable_values, with_tolerance
 
@@ -16,31 +18,97 @@ def thin(readings: DataFrame, device_types: DataFrame) -> DataFrame:
 
     Holding each kept value until the next one rebuilds every value within that band. Whether a
     point is kept depends on the last one kept, which no window function can express, so the sorted
-    points stream through a small loop. A heavy series starts afresh in each of its slices.
+    points stream through a small loop. The slices of a heavy series do so side by side, once it is
+    known which point each keeps first.
     """
     slices = Slices(usable_values(readings), SERIES, "micros")
-    points = with_tolerance(slices.points(F.max("value").alias("value")), device_types)
-    in_order = Window.partitionBy(slices.group).orderBy("micros")
-    ordered = (
-        points.repartition(*slices.group)
-        .withColumn("is_first", F.row_number().over(in_order) == 1)
-        .sortWithinPartitions(*slices.group, "micros")
-        .select(*SERIES, "micros", "value", "tolerance", "is_first")
-    )
+
+    def points_of(rows: DataFrame) -> DataFrame:
+        return with_tolerance(slices.points(F.max("value").alias("value"), of=rows), device_types)
+
+    rows = slices.rows
+    if slices.is_cut:
+        starts = _first_kept(points_of(rows.where(is_in_cut_group())), slices.group)
+        rows = rows.join(F.broadcast(starts), slices.group, "left")
+        rows = rows.where(~is_in_cut_group() | (F.col("micros") >= F.col("start")))
+    ordered = _in_order(points_of(rows), slices.group)
     kept = ordered.mapInArrow(_outside_the_band, ordered.schema)
     return kept.select(*SERIES, F.timestamp_micros("micros").alias("event_time"), "value")
 
 
+def _first_kept(points: DataFrame, group: Sequence[str]) -> DataFrame:
+    """At most one row per slice: the ``start`` of its kept points, if it keeps any.
+
+    Whatever value is held when a slice begins, the first point beyond its band is a new high or low
+    of the slice. Each slice works out how it would end from each of these few openings, and only
+    the openings are then followed from slice to slice.
+    """
+    marked = points.withColumns({"ending": F.lit(0.0), "end": F.col("micros")})
+    openings = _in_order(marked.groupBy(*group).applyInArrow(_openings, marked.schema), SERIES)
+    taken = openings.mapInArrow(_openings_taken, openings.schema)
+    return taken.select(*group, F.col("micros").alias("start"))
+
+
+def _in_order(points: DataFrame, group: Sequence[str]) -> DataFrame:
+    is_first = F.row_number().over(Window.partitionBy(*group).orderBy("micros")) == 1
+    marked = points.repartition(*group).withColumn("is_first", is_first)
+    return marked.sortWithinPartitions(*group, "micros")
+
+
 def _outside_the_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = 0.0
     for batch in batches:
-        columns = [
-            batch[name].to_numpy(zero_copy_only=False).tolist()
-            for name in ("value", "tolerance", "is_first")
-        ]
         kept = []
-        for row, (value, tolerance, is_first) in enumerate(zip(*columns)):
+        for row, is_first, value, tolerance in _rows(batch):
             if is_first or abs(value - held) > tolerance:
                 held = value
                 kept.append(row)
         yield batch.take(pa.array(kept, pa.int64()))
+
+
+def _openings_taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, settled_until = 0.0, 0
+    for batch in batches:
+        taken = []
+        openings = _rows(batch, "micros", "ending", "end")
+        for row, is_first, value, tolerance, micros, ending, end in openings:
+            if is_first or (micros > settled_until and abs(value - held) > tolerance):
+                held, settled_until = ending, end
+                taken.append(row)
+        yield batch.take(pa.array(taken, pa.int64()))
+
+
+def _openings(points: pa.Table) -> pa.Table:
+    """A slice's openings, each with the ``ending`` value that it leads to at its ``end``."""
+    points = points.sort_by("micros")
+    endings = _endings(points["value"].to_numpy().tolist(), points["tolerance"][0].as_py())
+    return (
+        points.drop_columns(["ending", "end"])
+        .take(list(endings))
+        .append_column("ending", pa.array(endings.values()))
+        .append_column("end", pa.repeat(points["micros"][-1], len(endings)))
+    )
+
+
+def _endings(values: list[float], tolerance: float) -> dict[int, float]:
+    """By the index of each opening, the value held in the end if that opening is kept."""
+    # The values now held, in order, each with its openings. Courses that keep the same point merge.
+    courses: list[tuple[float, list[int]]] = []
+    low, high = math.inf, -math.inf
+    for index, value in enumerate(values):
+        keepers = []
+        if not low <= value <= high:
+            low, high, keepers = min(low, value), max(high, value), [index]
+        for side in (0, -1):
+            while courses and abs(value - courses[side][0]) > tolerance:
+                fewer, keepers = sorted((keepers, courses.pop(side)[1]), key=len)
+                keepers += fewer
+        if keepers:
+            insort(courses, (value, keepers))
+    return {opening: held for held, openings in courses for opening in openings}
+
+
+def _rows(batch: pa.RecordBatch, *more: str) -> Iterator[tuple]:
+    names = "is_first", "value", "tolerance", *more
+    columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in names]
+    return zip(range(batch.num_rows), *columns)

@@ -28,13 +28,17 @@ class HeavySenders(LiveView):
         self._min_share = min_share
         self._counters = counters
         # The row without a device holds the exact total.
-        self.summary = self._state_table("summary", "device_id string, messages long", ["device_id"])
+        self.summary = self._state_table(
+            "summary", "device_id string, messages long", key=["device_id"]
+        )
 
     def read(self) -> DataFrame:
         summary = self.summary.read()
         total = summary.where(F.isnull("device_id")).agg(F.sum("messages")).scalar()
         senders = summary.where(F.isnotnull("device_id")).select(
-            "device_id", F.col("messages").alias("estimated_messages"), total.alias("total_messages")
+            "device_id",
+            F.col("messages").alias("estimated_messages"),
+            total.alias("total_messages"),
         )
         least_share = self._min_share - 1 / (self._counters + 1)
         return senders.where(F.col("estimated_messages") > least_share * F.col("total_messages"))

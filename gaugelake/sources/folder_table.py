@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructType
 
 from gaugelake.schema import DEAD_LETTER, DEAD_LETTER_FOLDER, LAKE, LAKE_FOLDER
-from gaugelake.session import MANY_SMALL_WRITES, session_defaults
+from gaugelake.session import FOLDER_WRITES, session_defaults
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.staging import StagedChange, folders_under
 from gaugelake.sources.tables import empty_table
@@ -203,11 +203,15 @@ class FolderTable:
     def _grouped_by_folder(self, rows: DataFrame) -> DataFrame:
         # Without this every task writes a file into every folder. Unlike a repartition, a
         # rebalance splits a busy folder over as many tasks as its size calls for.
-        return rows.select(self.schema.names).hint("rebalance", *self.folder_columns)
+        # Folders differ much in size, so it gets several pieces per core to even them out with.
+        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        pieces = max(configured, 4 * self.spark.sparkContext.defaultParallelism)
+        return rows.select(self.schema.names).hint("rebalance", pieces, *self.folder_columns)
 
     def _write(self, rows: DataFrame, target: StorePath) -> None:
-        with session_defaults(rows.sparkSession, MANY_SMALL_WRITES):
-            rows.select(self.schema.names).write.parquet(target.uri, partitionBy=self.folder_columns)
+        with session_defaults(rows.sparkSession, FOLDER_WRITES):
+            writer = rows.select(self.schema.names).write.partitionBy(self.folder_columns)
+            writer.parquet(target.uri)
 
     def _scan(self, base: StorePath, folders: Sequence[str] = ("",)) -> DataFrame:
         paths = [(base / folder).uri for folder in folders if (base / folder).exists()]

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugelake.schema import TABLES
+from gaugelake.session import PARQUET_WRITES, session_defaults
 from gaugelake.sources.paths import StorePath
 
 # By default Spark cuts a file into no pieces below the first size. Parsing or writing JSON takes so
@@ -18,8 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table of a data folder, under its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -40,7 +42,7 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new table and read it back. Fails if the path is in use."""
-    rows.write.parquet(path)
+    _write(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -49,7 +51,7 @@ def store_once(rows: DataFrame, path: str) -> DataFrame:
     table = StorePath(rows.sparkSession, path)
     if not table.exists():
         draft = table.draft()
-        rows.write.parquet(draft.uri)
+        _write(rows, draft.uri)
         draft.move_to(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -58,3 +60,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser drops from any plan that uses it."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(nulls).limit(0)
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    with session_defaults(rows.sparkSession, PARQUET_WRITES):
+        rows.write.parquet(path)

@@ -70,7 +70,8 @@ class AlertRecoveries(LiveView):
             floor_div((F.col("period") + 2) * self._max_wait - 1, DAY),
         )
         dates = marks.select(period).distinct().select(F.explode(days).alias("day"))
-        stored = self._marks.read_days_of(dates.select(date_of_day(F.col("day")).alias("event_date")))
+        folders = dates.select(date_of_day(F.col("day")).alias("event_date"))
+        stored = self._marks.read_days_of(folders)
         near = stored.select("*", period).join(wanted, ["device_id", "is_alert", "period"], "semi")
         return near.drop("period")
 

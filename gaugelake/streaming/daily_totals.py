@@ -52,16 +52,19 @@ class DailyTotals(LiveView):
         )
         with cached(per_device):
             known = self._members.read_days_of(per_device).where(F.col("first_batch") < batch_id)
-            newcomers = per_device.select(_MEMBER).join(known, _MEMBER, "anti")
+            newcomers = (
+                per_device.select(_MEMBER)
+                .join(known, _MEMBER, "anti")
+                .withColumn("device_count", F.lit(1))
+                .withColumn("first_batch", F.lit(batch_id).cast("long"))
+            )
             touched = per_device.select(LAKE_FOLDER).distinct()
             parts = (
                 self._totals.read(before=batch_id)
                 .join(touched, LAKE_FOLDER, "semi")
                 .unionByName(per_device, allowMissingColumns=True)
-                .unionByName(newcomers.withColumn("device_count", F.lit(1)), allowMissingColumns=True)
+                .unionByName(newcomers, allowMissingColumns=True)
             )
             totals = parts.groupBy(LAKE_FOLDER).agg(*[F.sum(name).alias(name) for name in _SUMS])
             self._totals.upsert(batch_id, totals)
-            self._members.append(
-                newcomers.withColumn("first_batch", F.lit(batch_id).cast("long")), f"batch-{batch_id}"
-            )
+            self._members.append(newcomers, f"batch-{batch_id}")

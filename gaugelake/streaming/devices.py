@@ -74,7 +74,8 @@ class SilentDevices(LiveView):
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         # Rejected messages are kept under a null id: they move the clock but match no device.
         sender = F.when(is_accepted(), F.col("device_id")).alias("device_id")
-        heard = parse_messages(stream).groupBy(sender).agg(F.max("msg_timestamp").alias("last_heard"))
+        last_heard = F.max("msg_timestamp").alias("last_heard")
+        heard = parse_messages(stream).groupBy(sender).agg(last_heard)
         return [self._each_batch("silent_devices", heard, self._update)]
 
     def _update(self, changed: DataFrame, batch_id: int) -> None:

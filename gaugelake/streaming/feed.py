@@ -76,4 +76,5 @@ class Feed:
         if not file.exists():
             file.write_json(asdict(self) | {"start": self.start.isoformat()})
         saved = file.read_json()
-        return Feed(**saved | {"start": datetime.fromisoformat(saved["start"]), "total": self.total})
+        saved.update(start=datetime.fromisoformat(saved["start"]), total=self.total)
+        return Feed(**saved)

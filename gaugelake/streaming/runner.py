@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugelake.session import MANY_SMALL_WRITES, session_defaults
+from gaugelake.session import FOLDER_WRITES, session_defaults
 from gaugelake.streaming.progress import progress_line
 
 DEFAULT_TRIGGER_INTERVAL = "30 seconds"
@@ -48,7 +48,7 @@ def run_queries(
     queries = []
     with ExitStack() as on_exit:
         # A query keeps the settings that the session had when it started.
-        with session_defaults(spark, MANY_SMALL_WRITES):
+        with session_defaults(spark, FOLDER_WRITES):
             for writer in writers:
                 queries.append(writer.trigger(**schedule.trigger()).start())
                 on_exit.callback(queries[-1].stop)

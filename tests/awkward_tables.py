@@ -48,7 +48,8 @@ _FIELD_FAULTS = [
 ]
 _POLL = (
     "run_id string, query_id string, query_name string, polled_at timestamp, batch_id long, "
-    "num_input_rows long, input_rows_per_second double, duration_ms struct<trigger_execution: long>, "
+    "num_input_rows long, input_rows_per_second double, "
+    "duration_ms struct<trigger_execution: long>, "
     "status_message string"
 )
 _BATCH = (

@@ -1,5 +1,6 @@
+import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from gaugelake.operators.slices import SLICE_ROWS_SETTING
 from gaugelake.session import session_defaults
+from gaugelake.sources.paths import StorePath
 from tests.awkward_tables import write_tables
 
 
@@ -49,11 +51,44 @@ def any_slicing(request) -> None:
         request.getfixturevalue("tiny_slices")
 
 
+@pytest.fixture
+def is_stopped(monkeypatch) -> Callable[[Callable[[], object], int], bool]:
+    """Runs a job that dies once it has made some number of moves. Says whether it got that far."""
+    move_to = StorePath.move_to
+
+    def run(job: Callable[[], object], moves: int) -> bool:
+        made = itertools.count()
+
+        def move_or_die(path: StorePath, target: StorePath) -> None:
+            if next(made) >= moves:
+                raise InterruptedError
+            move_to(path, target)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(StorePath, "move_to", move_or_die)
+            try:
+                job()
+            except InterruptedError:
+                return True
+        return False
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> Path:
     return write_tables(spark, tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, data_root) -> Path:
+    """Runs a test on the sample tables, and on the awkward ones with their heavy groups cut."""
+    if request.param == "sample":
+        return data_root / "sf0.01"
+    request.getfixturevalue("tiny_slices")
+    return request.getfixturevalue("awkward_dir")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> Path:
     return write_tables(spark, tmp_path_factory.mktemp("empty"), empty=True)

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugelake.plans.catalog import Job, with_shared_terms
 from gaugelake.schema import DEAD_LETTER, DEAD_LETTER_REASON, LAKE, MESSAGE, UNITS
 
 START = datetime(2026, 3, 10, tzinfo=timezone.utc)
@@ -146,6 +148,16 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def facts(query: str, data_dir: Path) -> pd.DataFrame:
+    """The result of a query that may use the SQL's shared terms, such as ``usable``."""
+    return run_sql(with_shared_terms(query), data_dir).to_pandas()
+
+
+def result_of(job: Job, spark: SparkSession, data_dir: Path) -> pd.DataFrame:
+    """A job's result, with times in UTC."""
+    return job(spark, str(data_dir)).toArrow().to_pandas()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
     """The same columns, types and rows as the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
@@ -179,7 +191,7 @@ def _as_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
 
 
 def _in_order(rows: pa.Table) -> list[pa.ChunkedArray]:
-    """The columns, sorted by the exact ones first, so that noise in a number cannot reorder rows."""
+    """The columns, sorted by the exact ones first, so that noise cannot reorder rows."""
     exact = [column for column in rows.columns if not pa.types.is_floating(column.type)]
     rounded = [pc.round(column, 6) for column in rows.columns if pa.types.is_floating(column.type)]
     keys = pa.table({str(place): column for place, column in enumerate(exact + rounded)})

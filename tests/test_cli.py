@@ -51,7 +51,8 @@ def test_a_feed_is_ingested_promoted_compacted_and_published_again(spark, tmp_pa
 
 def test_a_lake_is_loaded_and_tidied(spark, tmp_path, run):
     (tmp_path / "export").mkdir()
-    lines = [payload(), payload(at(days=-9)), payload(device_id="x"), payload(at(hours=1), status="ok")]
+    repairable = payload(at(hours=1), status="ok")
+    lines = [payload(), payload(at(days=-9)), payload(device_id="x"), repairable]
     (tmp_path / "export" / "lines.json").write_text("\n".join([*lines, "?"]))
     support.deliver(tmp_path / "topic", [message(payload(value=7), 0)])
     support.devices(spark, [("a", "co2")]).write.parquet(f"{tmp_path}/devices")

@@ -27,7 +27,8 @@ def assert_even(counts: Counter, choices: int) -> None:
     """Each choice's share is within five standard errors of an equal one."""
     total, share = counts.total(), 1 / choices
     error = 5 * math.sqrt(share * (1 - share) / total)
-    assert [count / total for count in counts.values()] == [pytest.approx(share, abs=error)] * choices
+    shares = [count / total for count in counts.values()]
+    assert shares == pytest.approx([share] * choices, abs=error)
 
 
 def test_the_trial_fleet_has_one_device_of_each_type(spark):
@@ -71,7 +72,8 @@ def test_a_feed_is_valid_and_the_same_in_any_batches_and_across_restarts(spark,
     whole, pieces = FileTopic(f"{tmp_path}/whole"), FileTopic(f"{tmp_path}/pieces")
     feed = Feed(START, rows_per_batch=5_000, total=1_500)
     feed.publish(fleet, whole, f"{tmp_path}/whole-place", Schedule())
-    for run in (Feed(START, rows_per_batch=600, total=600), replace(feed, start=at(days=9), seed=4)):
+    restarted_differently = replace(feed, start=at(days=9), seed=4)
+    for run in (Feed(START, rows_per_batch=600, total=600), restarted_differently):
         run.publish(fleet.repartition(3), pieces, f"{tmp_path}/pieces-place", Schedule())
 
     sent = whole.read(spark)

@@ -19,7 +19,16 @@ from gaugelake.sources.topic import Start
 from gaugelake.streaming.ingest import Ingest
 from gaugelake.streaming.progress import progress_line
 from gaugelake.streaming.settings import IngestSettings, SettingsError
-from tests.support import START, at, data_files, deliver, forget_last_commit, message, payload, rows_of
+from tests.support import (
+    START,
+    at,
+    data_files,
+    deliver,
+    forget_last_commit,
+    message,
+    payload,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -195,7 +204,7 @@ def test_faulty_settings_are_refused_before_anything_is_written(spark, settings,
 @pytest.mark.parametrize(
     "report, status, line",
     [
-        ((3, 12, 0.4, {"triggerExecution": 1500}), {}, "batch=3 rows=12 input/s=0.40 duration_ms=1500"),
+        ((3, 12, 0.4, {"triggerExecution": 95}), {}, "batch=3 rows=12 input/s=0.40 duration_ms=95"),
         ((0, None, float("nan"), {}), {}, "batch=0 rows=0 input/s=0.00 duration_ms=n/a"),
         (None, {"message": "Initializing sources"}, "Initializing sources"),
         (None, {}, "waiting for first batch"),

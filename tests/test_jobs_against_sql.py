@@ -1,35 +1,43 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job whose result SQL can state gives exactly that result, by a plan that scales."""
 
 import pytest
 
 from gaugelake.plans import catalog
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS = catalog.jobs()
 WITH_SQL = [name for name in JOBS if catalog.has_sql(name)]
 WITHOUT_SQL = [name for name in JOBS if not catalog.has_sql(name)]
-
-
-def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, str(data_dir)), catalog.sql_for(name), data_dir)
+UNSCALABLE_STEPS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_with_heavy_groups_cut(spark, awkward_dir, tiny_slices, name):
-    check(spark, name, awkward_dir)
+def test_the_result_and_the_plan(spark, data_dir, name):
+    result = JOBS[name](spark, str(data_dir))
+    assert_matches_sql(result, catalog.sql_for(name), data_dir)
+    assert UNSCALABLE_STEPS.isdisjoint(plan_of(result).split())
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    assert_matches_sql(JOBS[name](spark, str(empty_dir)), catalog.sql_for(name), empty_dir)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_jobs_cope_with_empty_tables(spark, empty_dir, name):
     one_row_per_query = name == "ingest_progress_table"
     assert len(JOBS[name](spark, str(empty_dir)).collect()) == (2 if one_row_per_query else 0)
+
+
+@pytest.mark.parametrize(
+    "name, part_of_scan",
+    [
+        ("topic_offset_gaps", "<msg_offset:bigint,msg_partition:bigint,msg_timestamp:timestamp>"),
+        ("fleet_audit", "struct<device_id:string,device_type:string,event_time:timestamp>"),
+        ("progress_log_lines", "duration_ms:struct<trigger_execution:bigint>"),
+        ("device_drift_trend", "GreaterThanOrEqual(event_time,"),
+        ("lake_partition_read", "PartitionFilters: [(coalesce(device_type"),
+    ],
+)
+def test_columns_and_filters_reach_the_scan(spark, awkward_dir, name, part_of_scan):
+    assert part_of_scan in plan_of(JOBS[name](spark, str(awkward_dir)))

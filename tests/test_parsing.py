@@ -88,9 +88,10 @@ TIMES = {
     "2026-06": (utc(2026, 6, 1), "not_iso"),
     "2026": (utc(2026, 1, 1), "not_iso"),
     **dict.fromkeys(
-        ["2026-02-30", "2026-06-17T25:00:00", "1750161600", "86400", "20260617", "2026/06/17", "now"],
+        ["2026-02-30", "2026-06-17T25:00:00", "1750161600", "86400", "20260617", "2026/06/17"],
         (None, "unreadable"),
     ),
+    "now": (None, "unreadable"),
     "12:00:00": (None, "unreadable"),
     "": (None, "missing"),
     None: (None, "missing"),
@@ -122,7 +123,7 @@ def test_each_rule_set_lists_every_fault_in_order(cases, place, check):
 def test_a_message_goes_to_exactly_one_side_and_a_reject_stays_intact(cases):
     parsed = parsing.parse_messages(cases)
     rejected = [text for text, fields, *_ in VERDICTS if fields]
-    as_text = [text.decode(errors="replace") if isinstance(text, bytes) else text for text in rejected]
+    as_text = [t.decode(errors="replace") if isinstance(t, bytes) else t for t in rejected]
     support.assert_same_rows(
         parsing.dead_letters(parsed, clock=F.lit(START)),
         [(text, START, DEAD_LETTER_REASON, START.date()) for text in as_text],
@@ -130,6 +131,14 @@ def test_a_message_goes_to_exactly_one_side_and_a_reject_stays_intact(cases):
     assert parsing.accepted(parsed).count() == len(VERDICTS) - len(rejected)
 
 
+def test_each_invalid_byte_sequence_becomes_one_replacement_character(spark):
+    dice = random.Random(0)
+    edges = b"A\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf1\xf4\xf5\xff"
+    sent = [bytes(dice.choices(edges, k=dice.randrange(7))) for _ in range(3_000)]
+    texts = column_of(parsing.decode(support.messages(spark, sent)), "raw_json")
+    assert texts == [value.decode(errors="replace") for value in sent]
+
+
 def test_a_payload_cut_off_anywhere_has_no_fields(spark):
     cut_off = support.messages(spark, [VALID[:length] for length in range(len(VALID))])
     assert set(rows_of(parsing.parse_messages(cut_off), *PAYLOAD.names)) == {(None,) * 6}
