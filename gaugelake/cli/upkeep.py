@@ -13,6 +13,7 @@ from gaugelake.maintenance import (
     deduplication,
     migration,
     promotion,
+    refiling,
     replay,
     retention,
     unregistered,
@@ -94,6 +95,7 @@ def _add_tidying_commands(commands) -> None:
         devices="the table of registered devices",
         quarantine="where the other senders' rows go",
     )
+    add_command(commands, "refile", _refile, lake=_LAKE)
     add_command(commands, "deduplicate", _deduplicate, lake="the lake to read", target="a new path")
 
 
@@ -151,6 +153,11 @@ def _remove_unregistered(spark: SparkSession, options: Namespace) -> None:
     log.info("changed %d folders", len(changed))
 
 
+def _refile(spark: SparkSession, options: Namespace) -> None:
+    """Move readings that were filed by local date to the folder of their UTC date."""
+    log.info("changed %d folders", len(refiling.refile(lake_table(spark, options.lake).required())))
+
+
 def _deduplicate(spark: SparkSession, options: Namespace) -> None:
     """Write a new lake that holds each distinct reading once."""
     deduplication.write_distinct(lake_table(spark, options.lake).required().read(), options.target)

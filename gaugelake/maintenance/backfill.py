@@ -2,13 +2,16 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugelake.functions.payloads import payload_text
+from gaugelake.functions.rules import is_accepted
 from gaugelake.maintenance.ledger import Ledger
 from gaugelake.operators import parsing
 from gaugelake.sources.folder_table import FolderTable
 from gaugelake.sources.paths import literal_pattern
+from gaugelake.sources.workspace import materialize
 
 
 def backfill(
@@ -26,7 +29,7 @@ def backfill(
         ledger.claim(new_files)
     for load_id, files in ledger.claims().items():
         if not (lake.has_change(load_id) and dead_letters.has_change(load_id)):
-            parsed = parsing.parse(_lines(lake, files))
+            parsed = _parsed_once(lake.spark, files)
             lake.append(parsing.accepted(parsed), load_id)
             dead_letters.append(parsing.dead_letters(parsed, clock), load_id)
 
@@ -38,9 +41,9 @@ def loaded_rows(lake: FolderTable, dead_letters: FolderTable) -> DataFrame:
     return readings.unionByName(letters, allowMissingColumns=True)
 
 
-def _lines(lake: FolderTable, files: list[str]) -> DataFrame:
-    paths = [literal_pattern(unquote(file)) for file in files]
-    lines = lake.spark.read.text(paths).select(F.col("value").alias("raw_json"))
-    return lines.where(F.trim("raw_json") != "").select(
-        F.make_valid_utf8("raw_json").alias("raw_json")
-    )
+def _parsed_once(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The files' parsed lines, stored for both outputs to read. Only rejects keep their text."""
+    lines = spark.read.text([literal_pattern(unquote(file)) for file in files])
+    payloads = lines.where(F.trim("value") != "").select(payload_text(F.col("value")))
+    parsed = parsing.parse(payloads.toDF("raw_json")).drop("timestamp")
+    return materialize(parsed.withColumn("raw_json", F.when(~is_accepted(), F.col("raw_json"))))

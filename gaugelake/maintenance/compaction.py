@@ -69,7 +69,8 @@ def _one_task_per_file(table: FolderTable, folders: pa.Table) -> DataFrame:
     tasks = folders.append_column("first_task", pa.array(wanted.cumsum() - wanted))
     task = F.col("first_task") + F.pmod("place", "wanted_files")
     return (
-        table.read_folders(folders["folder"].to_pylist())
+        table.read()
+        .where(table.is_in(folders["folder"].to_pylist()))
         .withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
         .join(F.broadcast(table.spark.createDataFrame(tasks)), table.folder_columns)
         .repartitionById(int(wanted.sum()), task.cast("int"))

@@ -16,9 +16,10 @@ def remove_unregistered(
     Both tables change together, so a run that is stopped neither loses nor doubles a row.
     """
     lake.finish_pending_change()
-    strangers = materialize(lake.read().join(devices, "device_id", "anti"))
+    stored = lake.read()
+    strangers = materialize(stored.join(devices, "device_id", "anti"))
     folders = lake.folders_of(strangers)
-    kept = lake.read_folders(folders).join(devices, "device_id", "semi")
+    kept = stored.where(lake.is_in(folders)).join(devices, "device_id", "semi")
     lake.replace(folders, kept, hand_over=(quarantine, strangers))
     return folders
 

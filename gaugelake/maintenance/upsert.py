@@ -32,11 +32,10 @@ def upsert(lake: FolderTable, messages: DataFrame, trust_folders: bool = False)
     """
     lake.finish_pending_change()
     winners = materialize(last_versions(messages))
-    searched = lake.read_days_of(winners) if trust_folders else lake.read()
-    folders = lake.folders_of(_changed_folders(searched, winners))
-    kept = lake.read_folders(folders).join(winners, IDENTITY, "anti")
-    arriving = winners.where(lake.folder().isin(folders))
-    lake.replace(folders, kept.unionByName(arriving, allowMissingColumns=True))
+    stored = lake.read_days_of(winners) if trust_folders else lake.read()
+    folders = lake.folders_of(_changed_folders(stored, winners))
+    merged = stored.join(winners, IDENTITY, "anti").unionByName(winners, allowMissingColumns=True)
+    lake.replace(folders, merged.where(lake.is_in(folders)))
     return folders
 
 

@@ -61,6 +61,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.reporting_gaps(read_table(spark, data_dir, "lake_readings"))
 
 
+def fleet_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when a tenth of all senders were unusually silent at once."""
+    return faults.fleet_outages(read_table(spark, data_dir, "lake_readings"))
+
+
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors that reported exactly one value for hours."""
     return faults.stuck_runs(read_table(spark, data_dir, "lake_readings"))

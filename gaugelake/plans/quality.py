@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.operators import validation
 from gaugelake.plans.inputs import letters_to_parse, messages_to_parse
-from gaugelake.reports import audits, comparisons, dead_letters, messages
+from gaugelake.reports import audits, clocks, comparisons, dead_letters, messages
 from gaugelake.sources.tables import read_table, read_tables
 
 
@@ -48,6 +48,11 @@ def device_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.device_scorecard(messages_to_parse(spark, data_dir))
 
 
+def clock_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that a shifted or reset clock has dated wrongly, each with its likely time."""
+    return clocks.corrected_times(messages_to_parse(spark, data_dir))
+
+
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's dead letters by the fields that failed."""
     return dead_letters.triage(letters_to_parse(spark, data_dir))

@@ -10,6 +10,7 @@ from gaugelake.functions.moments import sample_stddev
 from gaugelake.functions.readings import is_alert, is_finite, is_usable
 from gaugelake.schema import LAKE_FOLDER, SERIES, STATUSES
 from gaugelake.sources.folder_table import FolderTable
+from gaugelake.sources.workspace import materialize
 
 
 def readings_between(lake: FolderTable, first: date, last: date, device_type: str) -> DataFrame:
@@ -69,19 +70,19 @@ def status_summary(readings: DataFrame) -> DataFrame:
 
 
 def top_alerting(readings: DataFrame, places: int = 10) -> DataFrame:
-    """The devices with the most alerts in each folder. Repeats of an instant count once."""
-    device = [*LAKE_FOLDER, "device_id"]
-    instants = readings.groupBy(*device, "event_time").agg(F.max(is_alert()).alias("alerting"))
-    counts = instants.groupBy(device).agg(
-        F.count_if("alerting").alias("alert_count"), F.count("*").alias("reading_count")
-    )
+    """The devices with the most alerts in each folder. Repeats of an instant count once.
+
+    The ranking needs only the alerts, so other readings are shuffled only for the winners.
+    """
+    device, instants = [*LAKE_FOLDER, "device_id"], F.count_distinct("event_time")
+    counts = readings.where(is_alert()).groupBy(device).agg(instants.alias("alert_count"))
     # Spark applies the limit on the place in every task, before it shuffles by folder.
     ranking = Window.partitionBy(LAKE_FOLDER).orderBy(F.desc("alert_count"), "device_id")
+    top = counts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
     return (
-        counts.where(F.col("alert_count") > 0)
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-        .select(*LAKE_FOLDER, "place", "device_id", "alert_count", "reading_count")
+        readings.join(materialize(top), device)
+        .groupBy(*LAKE_FOLDER, "place", "device_id", "alert_count")
+        .agg(instants.alias("reading_count"))
     )
 
 

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import DAY, HOUR, MINUTE, micros_of
+from gaugelake.functions.clock import DAY, HOUR, MINUTE, micros_of, period_number
 from gaugelake.operators.percentiles import exact_percentiles
 from gaugelake.operators.runs import Runs
-from gaugelake.operators.scans import previous
+from gaugelake.operators.scans import previous, up_to
 from gaugelake.operators.slices import Slices
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import micros, usable_values
@@ -33,6 +33,38 @@ def reporting_gaps(readings: DataFrame, factor: int = 3, min_gap: int = 10 * MIN
     )
 
 
+def fleet_outages(
+    readings: DataFrame, min_percent: int = 10, max_silence: int = 7 * DAY
+) -> DataFrame:
+    """The times, to the minute, when ``min_percent`` of all senders were in a reporting gap.
+
+    That points to a gateway, the network or the ingest and not to the sensors. A gap longer than
+    ``max_silence`` is a device out of service or a faulty clock, and does not count.
+    """
+    senders = readings.select("device_id").distinct().count()
+    edges = [
+        F.struct(period_number(time, MINUTE).alias("minute"), F.lit(change).alias("change"))
+        for time, change in (("gap_start", 1), ("gap_end", -1))
+    ]
+    changes = (
+        reporting_gaps(readings)
+        .where(F.col("gap_us") <= max_silence)
+        .select(F.lit("all").alias("fleet"), F.inline(F.array(edges)))
+        .groupBy("fleet", "minute")
+        .agg(F.sum("change").alias("change"))
+    )
+    slices = Slices(materialize(changes), ["fleet"], "minute")
+    minutes = slices.scan(slices.rows, silent=up_to(F.sum, "change"))
+    judged = minutes.withColumn("is_down", 100 * F.col("silent") >= min_percent * senders)
+    outages = Runs("is_down", only=F.col("is_down"), peaks=["silent"]).find(slices, judged)
+    return outages.select(
+        F.timestamp_micros(F.col("start") * MINUTE).alias("outage_start"),
+        F.timestamp_micros(F.col("next_start") * MINUTE).alias("outage_end"),
+        F.col("silent").alias("peak_silent_devices"),
+        F.try_divide("silent", F.lit(senders)).alias("peak_share"),
+    )
+
+
 def stuck_runs(readings: DataFrame, min_points: int = 6, min_length: int = 3 * HOUR) -> DataFrame:
     """Runs in which a series kept reporting exactly one value. Repeats of a reading count once."""
     slices = Slices(usable_values(readings), SERIES, "micros")

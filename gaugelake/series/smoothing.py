@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR, floor_div, floor_to
 from gaugelake.functions.numbers import clamped
-from gaugelake.operators.scans import up_to
+from gaugelake.operators.scans import previous, up_to
 from gaugelake.operators.slices import Slices
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import usable_values
@@ -21,27 +21,22 @@ _TOTALS = {"weight": F.sum, "weighted": F.sum, "low": F.min, "high": F.max}
 def resample(readings: DataFrame, step: int = HOUR, max_gap: int = 6 * HOUR) -> DataFrame:
     """Each series on a grid of ``step``, interpolated linearly across gaps up to ``max_gap``.
 
-    Readings at one instant count as their mean. Only the first and last instant between two grid
-    times can matter, so a series of any density shrinks to one row per step before it is ordered.
+    Readings at one instant count as their mean.
     """
-    points = usable_values(readings).groupBy(*SERIES, "micros").agg(F.avg("value").alias("value"))
-    cells = points.groupBy(*SERIES, floor_to(F.col("micros"), step).alias("cell")).agg(
-        F.min("micros").alias("end"),
-        F.min_by("value", "micros").alias("end_value"),
-        F.max("micros").alias("last"),
-        F.max_by("value", "micros").alias("last_value"),
+    slices = Slices(usable_values(readings), SERIES, "micros")
+    # Each point becomes the line that leads up to it, and brings the grid times on that line.
+    lines = slices.scan(
+        slices.points(F.avg("value").alias("end_value")),
+        start=previous("micros"),
+        start_value=previous("end_value"),
     )
-    # Each row becomes the line from the last point before its cell to the first point inside.
-    in_order = Window.partitionBy(SERIES).orderBy("cell")
-    lines = cells.withColumns(
-        {"start": F.lag("last").over(in_order), "start_value": F.lag("last_value").over(in_order)}
-    )
-    start, end, cell, grid = map(F.col, ("start", "end", "cell", "grid"))
-    is_bridged = end - start <= max_gap
-    first_grid = F.when(is_bridged, floor_to(start, step) + step).when(end == cell, cell)
+    start, end, grid = map(F.col, ("start", "micros", "grid"))
+    covered_after = F.when(end - start <= max_gap, start).otherwise(end - 1)
+    first, last = floor_to(covered_after, step) + step, floor_to(end, step)
+    times = F.when(first <= last, F.sequence(first, last, F.lit(step)))
     rise = (F.col("end_value") - F.col("start_value")) * ((grid - start) / (end - start))
     value = F.when(grid == end, F.col("end_value")).otherwise(F.col("start_value") + rise)
-    return lines.withColumn("grid", F.explode(F.sequence(first_grid, cell, F.lit(step)))).select(
+    return lines.withColumn("grid", F.explode(times)).select(
         *SERIES,
         F.timestamp_micros(grid).alias("grid_time"),
         value.alias("value"),

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.draws import draw_fraction
+from gaugelake.sources.workspace import materialize
+
+_BUCKETS = 16_384
 
 
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], size: int = 200, seed: int = 0
 ) -> DataFrame:
-    """``size`` rows of each stratum, uniformly and without replacement, with their ``weight``.
+    """``size`` rows per non-null stratum, uniformly and without replacement, with their ``weight``.
 
     Think of every row as arriving after a random exponential wait, and of the sample as the first
     to arrive. Equal rows have nothing to draw separate waits from, so their arrivals are drawn one
@@ -29,12 +32,26 @@ def stratified_sample(
         placed = candidates.withColumn("arrival", arrival).withColumn("place", place)
         return placed.where(F.col("place") <= size)
 
-    distinct = rows.groupBy(columns).agg(F.count("*").alias("copies"))
+    early = _possibly_early(rows, strata, size, wait_for(F.lit(0)))
+    distinct = early.groupBy(*columns, "stratum_rows").agg(F.count("*").alias("copies"))
     copies = first_to_arrive(distinct, wait_for(F.lit(0))).withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1))
     )
     in_turn = Window.partitionBy(columns).orderBy("copy")
     drawn = first_to_arrive(copies, F.sum(wait_for(F.col("copy"))).over(in_turn))
-    totals = rows.groupBy(strata).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return drawn.join(totals, strata).select(*columns, "stratum_rows", weight.alias("weight"))
+    return drawn.select(*columns, "stratum_rows", weight.alias("weight"))
+
+
+def _possibly_early(rows: DataFrame, strata: list[str], size: int, wait: Column) -> DataFrame:
+    """The rows that may arrive in time, with their ``stratum_rows``. The rest need no shuffle.
+
+    Over twice the sample is expected by the deadline, so the chance that it is not full by then is
+    below 1e-30. A row has no more copies than its hash bucket has rows, which bounds its wait.
+    """
+    hashed = rows.withColumn("bucket", F.pmod(F.hash(*rows.columns), F.lit(_BUCKETS)))
+    buckets = hashed.groupBy(*strata, "bucket").agg(F.count("*").alias("copies"))
+    sized = buckets.withColumn("stratum_rows", F.sum("copies").over(Window.partitionBy(strata)))
+    share_in_time = (2 * size + 100) / F.col("stratum_rows")
+    may_be_in_time = (share_in_time >= 1) | (wait < -F.log1p(-share_in_time))
+    return hashed.join(materialize(sized), [*strata, "bucket"]).where(may_be_in_time)

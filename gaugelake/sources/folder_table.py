@@ -49,6 +49,10 @@ class FolderTable:
         levels = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.folder_columns]
         return F.concat_ws("/", *levels).alias("folder")
 
+    def is_in(self, folders: Collection[str]) -> Column:
+        """Whether a row belongs in one of ``folders``. As a filter, it opens no other folder."""
+        return self.folder().isin(list(folders))
+
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The folders that ``rows`` belong in: at most a few per calendar day."""
         folders = rows.select(self.folder_columns).distinct().select(self.folder())
@@ -60,13 +64,9 @@ class FolderTable:
         if not self._pending.exists():
             return rows
         change = self._pending_changes()[-1]
-        outdated = self.folder().isin([_label(folder) for folder in change.not_yet_set_aside()])
+        outdated = self.is_in([_label(folder) for folder in change.not_yet_set_aside()])
         return rows.where(~outdated).unionByName(self._scan(change.new_files))
 
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """The rows of some folders. No other data file is opened."""
-        return self.read().where(self.folder().isin(list(folders)))
-
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The rows of some ``yyyy-MM-dd`` days. Where possible, no other day is even listed."""
         day = self.folder_columns[0]

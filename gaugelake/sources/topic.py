@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +46,15 @@ class Start:
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector on the class path.
 
-    ``batch_limit`` is the most messages in one micro-batch; the rest wait for the next.
+    ``batch_limit`` is the most messages in one micro-batch; the rest wait for the next. ``client``
+    holds further settings for the Kafka client, such as ``security.protocol``.
     """
 
     servers: str
     name: str = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
     batch_limit: int | None = None
+    client: dict[str, str] = field(default_factory=dict, repr=False)
 
     def end(self, spark: SparkSession) -> Start:
         """The start that skips the present backlog. Unlike ``latest``, queries can share it."""
@@ -59,11 +62,7 @@ class KafkaTopic:
 
     def reader_options(self, start: Start, tasks: int) -> dict[str, str]:
         """The connector's options. ``tasks`` spreads a few partitions over a whole cluster."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "minPartitions": str(tasks),
-        }
+        options = self._client_options() | {"subscribe": self.name, "minPartitions": str(tasks)}
         if start.sent_from_ms is not None:
             options["startingTimestamp"] = str(start.sent_from_ms)
             options["startingOffsetsByTimestampStrategy"] = "latest"
@@ -78,7 +77,7 @@ class KafkaTopic:
 
     def writer_options(self) -> dict[str, str]:
         """The connector's options for publishing."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return self._client_options() | {"topic": self.name}
 
     def read_stream(self, spark: SparkSession, start: Start = Start()) -> DataFrame:
         """The messages from ``start`` on, as a stream."""
@@ -95,6 +94,10 @@ class KafkaTopic:
         records = rows.select(payload.alias("value"))
         return records.writeStream.format("kafka").options(**self.writer_options())
 
+    def _client_options(self) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.servers, **self.client}
+        return {f"kafka.{key}": value for key, value in settings.items()}
+
 
 @dataclass(frozen=True)
 class FileTopic:
@@ -170,9 +173,10 @@ def open_topic(
     partitions: int = DEFAULT_PARTITIONS,
     batch_limit: int | None = None,
 ) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]``, or in the message files at any other path."""
+    """The topic at ``kafka://host:port[,host:port][?setting=value&...]``, or in message files."""
     if source.startswith(BROKER_SCHEME):
-        return KafkaTopic(source.removeprefix(BROKER_SCHEME), name, partitions, batch_limit)
+        servers, _, client = source.removeprefix(BROKER_SCHEME).partition("?")
+        return KafkaTopic(servers, name, partitions, batch_limit, dict(parse_qsl(client)))
     return FileTopic(source, name, partitions, batch_limit)
 
 

@@ -65,6 +65,7 @@ def test_a_lake_is_loaded_and_tidied(spark, tmp_path, run):
     run("upsert --messages @topic --lake @lake")
     run("remove-unregistered --lake @lake --devices @devices --quarantine @strangers")
     run("expire --lake @lake --summaries @summaries --keep-from 2026-03-05")
+    run("refile --lake @lake")
     run("deduplicate --lake @lake --target @distinct")
     support.assert_same_rows(
         lake_table(spark, f"{tmp_path}/distinct").read(),

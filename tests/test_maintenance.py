@@ -11,6 +11,7 @@ from gaugelake.maintenance.backfill import backfill
 from gaugelake.maintenance.compaction import compact, compaction_report
 from gaugelake.maintenance.migration import migrate
 from gaugelake.maintenance.promotion import promote
+from gaugelake.maintenance.refiling import refile
 from gaugelake.maintenance.replay import replay
 from gaugelake.maintenance.status_history import StatusHistory
 from gaugelake.maintenance.unregistered import removal_report, remove_unregistered
@@ -121,6 +122,15 @@ def test_strangers_move_to_the_quarantine_exactly_once(spark, tmp_path, lake, is
     assert files_of(lake, OLD) == unchanged and not files_of(lake, NEW)
 
 
+def test_refiling_rewrites_only_the_folders_that_lose_or_gain_rows(spark, lake):
+    misfiled = (*NEW[:-1], START.date())
+    lake.create(support.readings(spark, [OLD, NEW, misfiled, misfiled]))
+    unchanged = files_of(lake, OLD)
+    assert len(refile(lake)) == 2 and refile(lake) == []
+    assert_same_rows(lake.read(), [OLD, NEW, NEW, NEW])
+    assert files_of(lake, OLD) == unchanged
+
+
 def test_a_backfill_loads_each_file_once_and_keeps_equal_lines(tmp_path, lake, rejects, is_stopped):
     export = tmp_path / "export"
     export.mkdir()

@@ -24,6 +24,13 @@ def test_the_source_decides_the_kind_of_topic():
     assert open_topic("s3a://bucket/export") == FileTopic("s3a://bucket/export")
 
 
+def test_client_settings_reach_the_reader_and_the_writer():
+    secured = open_topic("kafka://one:9093?security.protocol=SSL", "other")
+    client = {"kafka.bootstrap.servers": "one:9093", "kafka.security.protocol": "SSL"}
+    assert secured.writer_options() == client | {"topic": "other"}
+    assert client.items() <= secured.reader_options(Start(), tasks=1).items()
+
+
 def test_a_broker_is_read_from_the_beginning_by_as_many_tasks_as_asked():
     assert BROKER.reader_options(Start(), tasks=64) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
