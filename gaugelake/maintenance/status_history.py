@@ -80,11 +80,12 @@ def periods_of(marks: DataFrame) -> DataFrame:
 
 def _restart_points(new: DataFrame, periods: DataFrame) -> DataFrame:
     """Per device, the last period start that no new mark can move, or else its first new mark."""
-    earliest = new.groupBy("device_id").agg(F.min("micros").alias("earliest"))
-    start = F.unix_micros("valid_from")
-    last_safe_start = F.max(F.when(start < F.col("earliest"), start))
+    earliest = materialize(new.groupBy("device_id").agg(F.min("micros").alias("earliest")))
+    starts = periods.select("device_id", F.unix_micros("valid_from").alias("start"))
+    safe = starts.join(earliest, "device_id").where(F.col("start") < F.col("earliest"))
+    # An outer join in place of the union would send all periods of a busy device to one task.
     return (
-        earliest.join(periods, "device_id", "left")
+        safe.unionByName(earliest, allowMissingColumns=True)
         .groupBy("device_id")
-        .agg(F.coalesce(last_safe_start, F.min("earliest")).alias("restart"))
+        .agg(F.coalesce(F.max("start"), F.min("earliest")).alias("restart"))
     )

@@ -26,11 +26,13 @@ def sigma_clipped(readings: DataFrame, max_z: float = 3.0, max_passes: int = 10)
     values = readings.where(is_usable()).select(*SERIES, "value")
     sizes = values.groupBy(SERIES).count()
     heavy = materialize(sizes.where(F.col("count") > slice_rows(values)))
-    baselines = _clipped_in_tasks(values.join(heavy, SERIES, "anti"), max_z, max_passes)
-    if not heavy.isEmpty():
-        of_heavy = materialize(values.join(heavy, SERIES, "semi"))
-        clipped = _clipped_by_aggregation(of_heavy, max_z, max_passes)
-        baselines = baselines.unionByName(clipped.select(baselines.columns))
+    if heavy.isEmpty():
+        baselines = _clipped_in_tasks(values, max_z, max_passes)
+    else:
+        of_small, of_heavy = (values.join(heavy, SERIES, kind) for kind in ("anti", "semi"))
+        small = materialize(_clipped_in_tasks(of_small, max_z, max_passes))
+        others = _clipped_by_aggregation(materialize(of_heavy), max_z, max_passes)
+        baselines = small.union(others.select(small.columns))
     return baselines.select(
         *SERIES,
         "kept_count",

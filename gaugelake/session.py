@@ -5,17 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Unlike the INT96 default, this type has min/max statistics, so time filters skip row groups.
-PARQUET_WRITES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+TABLE_WRITES = {
+    # Unlike the INT96 default, this type has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Splits a join's hot key even where an aggregation on that key then needs its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 # Opening a file costs more than writing a few rows into it. So a small batch that feeds hundreds of
 # folders should use all cores, where Spark would otherwise give each task at least a megabyte.
-FOLDER_WRITES = {**PARQUET_WRITES, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+FOLDER_WRITES = {**TABLE_WRITES, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 RECOMMENDED = {
-    **PARQUET_WRITES,
+    **TABLE_WRITES,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state lives on executor disks, and each batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

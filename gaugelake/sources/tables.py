@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugelake.schema import TABLES
-from gaugelake.session import PARQUET_WRITES, session_defaults
+from gaugelake.session import TABLE_WRITES, session_defaults
 from gaugelake.sources.paths import StorePath
 
 # By default Spark cuts a file into no pieces below the first size. Parsing or writing JSON takes so
@@ -63,5 +63,5 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str) -> None:
-    with session_defaults(rows.sparkSession, PARQUET_WRITES):
+    with session_defaults(rows.sparkSession, TABLE_WRITES):
         rows.write.parquet(path)
