@@ -43,13 +43,6 @@ def has_declared_type(members: Column, field: str) -> Column:
     return found.rlike("^(BIGINT|DECIMAL|DOUBLE)") if field == "value" else found == "STRING"
 
 
-def has_usual_layout(text: Column) -> Column:
-    """Whether text is laid out as the six fields in order, each as its JSON type, and no more."""
-    string, number = r'"[^"]*+(?<!\\)"', r"-?\d[\d.eE+-]*+"
-    members = [f'"{name}": ?{number if name == "value" else string}' for name in PAYLOAD.names]
-    return text.rlike(r"^\{" + ", ?".join(members) + r"\}")
-
-
 def encoded_reading() -> Column:
     """The reading in the current row as UTF-8 JSON, which parses back to the same reading."""
     fields = [

@@ -16,7 +16,7 @@ from gaugelake.schema import STATUSES
 from gaugelake.series.instants import micros
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.tables import store
-from gaugelake.sources.workspace import cached, materialize
+from gaugelake.sources.workspace import materialize
 
 _WARN, _ALERT = STATUSES.index("WARN"), STATUSES.index("ALERT")
 
@@ -86,13 +86,12 @@ class AlertRisk:
             F.explode(F.lit([False, True])), *[F.lit(0)] * len(names), F.lit(1)
         )
         kinds = training.groupBy("next_is_alert", *names).count().union(neutral)
-        weighted = kinds.repartition(1).select(
+        weighted = materialize(kinds).select(
             array_to_vector(F.array(*names).cast("array<double>")).alias("features"),
             F.col("next_is_alert").cast("double").alias("label"),
             "count",
         )
-        with cached(weighted):
-            fit = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(weighted)
+        fit = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(weighted)
         weights = dict(zip(names, fit.coefficients.toArray().tolist()))
         self._file.write_json({"intercept": fit.intercept, "weights": weights})
 

@@ -1,20 +1,13 @@
 """From message bytes to typed readings and dead letters. Nothing here shuffles."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugelake.functions.clock import parse_instant, utc_date
-from gaugelake.functions.payloads import (
-    has_declared_type,
-    has_usual_layout,
-    object_members,
-    payload_text,
-)
+from gaugelake.functions.payloads import has_declared_type, object_members, payload_text
 from gaugelake.functions.rules import is_accepted
+from gaugelake.functions.screening import is_flawless
 from gaugelake.operators.columns import with_computed, with_fields
 from gaugelake.schema import DEAD_LETTER, DEAD_LETTER_REASON, PAYLOAD
 
@@ -34,37 +27,44 @@ def parse(payloads: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
     return with_computed(fields, event_time=parse_instant(F.col("timestamp")))
 
 
+def parse_messages(messages: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
+    """Every message with its ``raw_json``, its fields and its ``event_time``."""
+    return parse(decode(messages), schema)
+
+
+def parse_suspects(messages: DataFrame) -> DataFrame:
+    """Like ``parse_messages``, less most of the messages that pass every rule set."""
+    return parse(decode(messages).where(~is_flawless()))
+
+
+def parse_for_verdicts(messages: DataFrame) -> DataFrame:
+    """Every message with ``is_flawless``. Only the others have their text and fields."""
+    screened = _screened(decode(messages))
+    text = F.when(~F.col("is_flawless"), F.col("raw_json"))
+    return parse(screened.withColumn("raw_json", text))
+
+
 def tightened(parsed: DataFrame) -> DataFrame:
     """Parsed rows as the strict rules see them: a field of the wrong JSON type becomes null.
 
     Also adds ``keys``: the top-level keys of a standard JSON object, null for any other payload.
-    A complete payload in the usual layout can hide no such fault, so only the few others are
-    parsed a second time.
+    This takes a second parse, which flawless payloads are spared.
     """
-    text = F.col("raw_json")
-    is_plain = reduce(and_, map(F.isnotnull, PAYLOAD.names)) & has_usual_layout(text)
-    examined = with_computed(
-        with_computed(parsed, is_plain=is_plain),
-        members=F.when(~F.col("is_plain"), object_members(text)),
-    )
-    plain, members = F.col("is_plain"), F.col("members")
+    screened = parsed if "is_flawless" in parsed.columns else _screened(parsed)
+    flawless, members = F.col("is_flawless"), F.col("members")
+    examined = with_computed(screened, members=F.when(~flawless, object_members(F.col("raw_json"))))
     typed = {
-        f"typed_{name}": F.when(plain | has_declared_type(members, name), F.col(name))
+        f"typed_{name}": F.when(flawless | has_declared_type(members, name), F.col(name))
         for name in PAYLOAD.names
     }
-    keys = F.when(plain, F.lit(PAYLOAD.names)).otherwise(F.map_keys(members))
+    keys = F.when(flawless, F.lit(PAYLOAD.names)).otherwise(F.map_keys(members))
     return (
         with_computed(examined, keys=keys, **typed)
         .withColumns(dict(zip(PAYLOAD.names, map(F.col, typed))))
-        .drop("is_plain", "members", *typed)
+        .drop("members", *typed)
     )
 
 
-def parse_messages(messages: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
-    """Every message with its ``raw_json``, its fields and its ``event_time``."""
-    return parse(decode(messages), schema)
-
-
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed rows that belong in the lake, with the ``event_date`` of their folder."""
     return parsed.where(is_accepted()).withColumn("event_date", utc_date("event_time"))
@@ -85,3 +85,7 @@ def with_rejection_time(rejected: DataFrame, clock: Column | None = None) -> Dat
     """Add ``rejected_at`` and ``rejected_date``, by default from the time of processing."""
     now = F.current_timestamp() if clock is None else clock
     return rejected.withColumns({"rejected_at": now, "rejected_date": utc_date(now)})
+
+
+def _screened(payloads: DataFrame) -> DataFrame:
+    return with_computed(payloads, is_flawless=is_flawless())

@@ -5,33 +5,35 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions import rules
 from gaugelake.functions.clock import ends_with_zone
-from gaugelake.functions.payloads import has_usual_layout, object_members
+from gaugelake.functions.payloads import object_members
+from gaugelake.functions.screening import is_flawless
 from gaugelake.operators.columns import with_computed
-from gaugelake.operators.parsing import decode, parse_messages, tightened
+from gaugelake.operators.parsing import decode, parse_for_verdicts, parse_messages, tightened
 from gaugelake.schema import MESSAGE_KEY, PAYLOAD
 
 
 def ingest_verdicts(messages: DataFrame) -> DataFrame:
     """Whether the ingest takes each message, and if not, the fields that are to blame."""
-    return _verdicts(parse_messages(messages), rules.ingest_faults())
+    return _verdicts(parse_for_verdicts(messages), _unless_flawless(rules.ingest_faults()))
 
 
 def parsed_verdicts(messages: DataFrame) -> DataFrame:
     """Each message's typed fields and all its violations of the parsed rules."""
-    verdicts = _verdicts(parse_messages(messages), rules.parsed_faults(), *PAYLOAD.names)
+    errors = rules.fault_list(rules.parsed_faults())
+    verdicts = _verdicts(parse_messages(messages), errors, *PAYLOAD.names)
     return verdicts.withColumnRenamed("timestamp", "timestamp_text")
 
 
 def strict_verdicts(messages: DataFrame) -> DataFrame:
     """All of each message's violations of the strict rules."""
-    return _verdicts(tightened(parse_messages(messages)), rules.strict_faults())
+    errors = _unless_flawless(rules.strict_faults())
+    return _verdicts(tightened(parse_for_verdicts(messages)), errors)
 
 
 def key_differences(messages: DataFrame) -> DataFrame:
     """The missing and extra keys of each standard JSON object that has any."""
-    text = F.col("raw_json")
-    unusual = decode(messages).where(~has_usual_layout(text))
-    objects = with_computed(unusual, keys=F.map_keys(object_members(text)))
+    suspects = decode(messages).where(~is_flawless())
+    objects = with_computed(suspects, keys=F.map_keys(object_members(F.col("raw_json"))))
     missing, extra = rules.missing_keys(), rules.extra_keys()
     differs = (F.size("keys") != len(PAYLOAD)) | (F.size(missing) > 0)
     return objects.where(F.isnotnull("keys") & differs).select(
@@ -56,8 +58,12 @@ def timestamp_verdicts(messages: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(parsed: DataFrame, faults: rules.Faults, *shown: str) -> DataFrame:
-    listed = parsed.select(*MESSAGE_KEY, *shown, rules.fault_list(faults).alias("errors"))
+def _unless_flawless(faults: rules.Faults) -> Column:
+    return F.when(F.col("is_flawless"), "").otherwise(rules.fault_list(faults))
+
+
+def _verdicts(parsed: DataFrame, errors: Column, *shown: str) -> DataFrame:
+    listed = parsed.select(*MESSAGE_KEY, *shown, errors.alias("errors"))
     return listed.withColumn("is_valid", F.col("errors") == "")
 
 

@@ -28,7 +28,7 @@ def accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's dead letters as a batch, each dated by when its message was sent."""
     messages = messages_to_parse(spark, data_dir)
-    return parsing.dead_letters(parsing.parse_messages(messages), clock=F.col("msg_timestamp"))
+    return parsing.dead_letters(parsing.parse_suspects(messages), clock=F.col("msg_timestamp"))
 
 
 def ingest_accepted_readings(spark: SparkSession, data_dir: str) -> DataFrame:

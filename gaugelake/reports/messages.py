@@ -18,15 +18,16 @@ from gaugelake.sources.workspace import materialize
 
 def rule_set_comparison(messages: DataFrame) -> DataFrame:
     """How many of each day's messages pass the ingest, the parsed and the strict rules."""
-    judged = parsing.parse_messages(messages).withColumns(
+    flawless = F.col("is_flawless")
+    judged = parsing.parse_for_verdicts(messages).withColumns(
         {"pass_ingest": rules.is_accepted(), "pass_parsed": rules.passes(rules.parsed_faults())}
     )
     days = parsing.tightened(judged).groupBy(utc_date("msg_timestamp").alias("sent_date"))
     return days.agg(
         F.count("*").alias("message_count"),
-        F.count_if("pass_ingest").alias("pass_ingest"),
-        F.count_if("pass_parsed").alias("pass_parsed"),
-        F.count_if(rules.passes(rules.strict_faults())).alias("pass_strict"),
+        F.count_if(flawless | F.col("pass_ingest")).alias("pass_ingest"),
+        F.count_if(flawless | F.col("pass_parsed")).alias("pass_parsed"),
+        F.count_if(flawless | rules.passes(rules.strict_faults())).alias("pass_strict"),
     )
 
 

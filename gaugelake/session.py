@@ -29,7 +29,12 @@ RECOMMENDED = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings`` on top of the deployment's own. It serves no web page unasked."""
-    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    chosen = {
+        "spark.ui.enabled": "false",
+        # Noting where in Python each expression was made takes longer than a small batch does.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **(settings or {}),
+    }
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 

@@ -15,7 +15,7 @@ from gaugelake.schema import DEAD_LETTER, DEAD_LETTER_FOLDER, LAKE, LAKE_FOLDER
 from gaugelake.session import FOLDER_WRITES, session_defaults
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.staging import StagedChange, folders_under
-from gaugelake.sources.tables import empty_table
+from gaugelake.sources.tables import empty_table, file_stream
 
 # The folder name that Spark gives to the empty string.
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -87,9 +87,7 @@ class FolderTable:
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream that follows the table as files are appended."""
-        reader = self.spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, self.schema, files_per_batch)
         return self._as_declared(reader.parquet(self.root.uri))
 
     def create(self, rows: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gaugelake.schema import TABLES
@@ -13,6 +14,8 @@ from gaugelake.sources.paths import StorePath
 _BYTES_PER_READING_TASK = 4 * 2**20
 _BYTES_PER_JSON_TASK = 64 * 2**10
 
+_BATCH_BYTES_PER_CORE = 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -29,6 +32,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader that takes a backlog in batches of bounded size, so a stop costs one at most."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+
+
 def spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows read from ``path`` if JSON work on them would leave most cores idle.
 

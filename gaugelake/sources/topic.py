@@ -15,11 +15,12 @@ from gaugelake.functions.clock import floor_div
 from gaugelake.operators.numbering import numbered
 from gaugelake.schema import DEFAULT_TOPIC, MESSAGE
 from gaugelake.sources.paths import StorePath, literal_pattern
-from gaugelake.sources.tables import empty_table, spread
+from gaugelake.sources.tables import empty_table, file_stream, spread
 
 BROKER_SCHEME = "kafka://"
 DEFAULT_PARTITIONS = 3
 
+_BATCH_MESSAGES_PER_TASK = 10_000_000
 _KAFKA_EARLIEST = -2
 _SENDER_CLOCK = 0
 
@@ -62,7 +63,11 @@ class KafkaTopic:
 
     def reader_options(self, start: Start, tasks: int) -> dict[str, str]:
         """The connector's options. ``tasks`` spreads a few partitions over a whole cluster."""
-        options = self._client_options() | {"subscribe": self.name, "minPartitions": str(tasks)}
+        options = self._client_options() | {
+            "subscribe": self.name,
+            "minPartitions": str(tasks),
+            "maxOffsetsPerTrigger": str(self.batch_limit or tasks * _BATCH_MESSAGES_PER_TASK),
+        }
         if start.sent_from_ms is not None:
             options["startingTimestamp"] = str(start.sent_from_ms)
             options["startingOffsetsByTimestampStrategy"] = "latest"
@@ -71,8 +76,6 @@ class KafkaTopic:
             options["startingOffsets"] = json.dumps({self.name: offsets})
         else:
             options["startingOffsets"] = "earliest"
-        if self.batch_limit:
-            options["maxOffsetsPerTrigger"] = str(self.batch_limit)
         return options
 
     def writer_options(self) -> dict[str, str]:
@@ -123,9 +126,7 @@ class FileTopic:
 
     def read_stream(self, spark: SparkSession, start: Start = Start()) -> DataFrame:
         """The messages from ``start`` on, as a stream."""
-        reader = spark.readStream.schema(MESSAGE)
-        if self.batch_limit:
-            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
+        reader = file_stream(spark, MESSAGE, self.batch_limit)
         # Spark streams folders and patterns, so a lone file is given as a pattern for itself.
         itself = f"{literal_pattern(self.path[:-1])}[{self.path[-1]}]"
         messages = reader.parquet(itself if StorePath(spark, self.path).is_file() else self.path)

@@ -135,7 +135,7 @@ class Ingest:
         return parsing.accepted(parsed).select(self.lake.schema.names)
 
     def _rejects(self, messages: DataFrame) -> DataFrame:
-        parsed = parsing.parse_messages(messages)
+        parsed = parsing.parse_suspects(messages)
         if not self._is_strict:
             return parsing.dead_letters(parsed, self._clock)
         reason = first_fault(strict_faults(), _BROKEN_RULE)

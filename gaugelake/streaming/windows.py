@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gaugelake.functions.clock import HOUR, MINUTE, micros_between, period_start, utc_date
 from gaugelake.functions.readings import is_alert, is_usable
 from gaugelake.functions.rules import is_accepted
-from gaugelake.operators.parsing import accepted_messages, parse_messages
+from gaugelake.operators.parsing import accepted_messages, parse_for_verdicts
 from gaugelake.streaming.live_view import LiveView, upsert_aggregates
 
 
@@ -88,7 +88,8 @@ class RejectRateAlarm(LiveView):
         return self._windows.read().where("is_alarm").drop("is_alarm")
 
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        verdicts = parse_messages(stream).select("msg_timestamp", is_accepted().alias("accepted"))
+        accepted = (F.col("is_flawless") | is_accepted()).alias("accepted")
+        verdicts = parse_for_verdicts(stream).select("msg_timestamp", accepted)
         total, rejected = F.count("*"), F.count_if(~F.col("accepted"))
         is_alarm = (total >= self._min_messages) & (100 * rejected > self._max_percent * total)
         windows = (

@@ -1,7 +1,11 @@
 """Every job whose result SQL can state gives exactly that result, by a plan that scales."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from gaugelake.operators.slices import SLICE_ROWS_SETTING
 from gaugelake.plans import catalog
 from tests.support import assert_matches_sql, plan_of
 
@@ -11,16 +15,30 @@ WITHOUT_SQL = [name for name in JOBS if not catalog.has_sql(name)]
 UNSCALABLE_STEPS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_the_result_and_the_plan(spark, data_dir, name):
-    result = JOBS[name](spark, str(data_dir))
-    assert_matches_sql(result, catalog.sql_for(name), data_dir)
-    assert UNSCALABLE_STEPS.isdisjoint(plan_of(result).split())
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons, side by side, since on small tables each leaves most cores idle."""
+    folders = {"sample": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name: str, tables: str) -> None:
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(SLICE_ROWS_SETTING, "4")
+        result = JOBS[name](session, str(folders[tables]))
+        assert_matches_sql(result, catalog.sql_for(name), folders[tables])
+        assert UNSCALABLE_STEPS.isdisjoint(plan_of(result).split())
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, str(empty_dir)), catalog.sql_for(name), empty_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_the_result_and_the_plan(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -151,12 +151,27 @@ def test_what_passes_stricter_rules_passes_the_more_lenient(spark, mangled_texts
     assert all(strict <= parsed <= ingest for ingest, parsed, strict in outcomes)
 
 
-@pytest.mark.parametrize("check", [validation.strict_verdicts, validation.key_differences])
-def test_the_usual_layout_is_judged_like_any_other(spark, mangled_texts, check):
-    indented = [f" {text}" for text in mangled_texts]
-    support.assert_same_rows(
-        check(support.messages(spark, mangled_texts)), check(support.messages(spark, indented))
-    )
+def dead_letters_of(messages):
+    letters = parsing.dead_letters(parsing.parse_suspects(messages))
+    return letters.select(F.ltrim("raw_json"))
+
+
+@pytest.mark.parametrize("check", [*CHECKS, validation.key_differences, dead_letters_of])
+def test_screening_changes_no_verdict(spark, mangled_texts, check):
+    days = [f"2026-{month:02d}-{day:02d}T00:00:00Z" for month in range(14) for day in range(33)]
+    clocks = [clock % n for clock in ("%02d:00:00", "00:%02d:00", "00:00:%02d") for n in range(62)]
+    times = days + [f"2026-03-10T{clock}.{'9' * n}Z" for clock in clocks for n in (0, 9, 10)]
+    times += [f"2026-03-10 00:00:00{sign}{clock[:5]}" for clock in clocks for sign in "+-"]
+    texts = [
+        *mangled_texts,
+        *[payload(timestamp=time) for time in times],
+        *[payload(device_type=kind, unit=unit) for kind in UNITS for unit in UNITS.values()],
+    ]
+    # A leading space changes nothing about a payload, except that it fails the screen.
+    screened, unscreened = (support.messages(spark, [s + t for t in texts]) for s in ("", " "))
+    assert parsing.parse_suspects(screened).count() < len(texts) - 500
+    assert parsing.parse_suspects(unscreened).count() == len(texts)
+    support.assert_same_rows(check(screened), check(unscreened))
 
 
 def test_timestamp_texts(spark):

@@ -36,6 +36,7 @@ def test_a_broker_is_read_from_the_beginning_by_as_many_tasks_as_asked():
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "iot_sensors",
         "minPartitions": "64",
+        "maxOffsetsPerTrigger": "640000000",
         "startingOffsets": "earliest",
     }
 
