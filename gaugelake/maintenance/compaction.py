@@ -12,10 +12,11 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 
 def compact(table: FolderTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each folder that has more files than its size calls for.
+    """Rewrite each folder whose files are on average less than half of ``target_bytes``.
 
-    The new files take the old ones' place only after their rows have been counted. Returns each
-    folder's ``files``, ``bytes`` and ``row_count`` from before.
+    So a few late files do not set off the rewrite of a large folder. The new files take the old
+    ones' place only after their rows have been counted. Returns each folder's ``files``, ``bytes``
+    and ``row_count`` from before, and its ``wanted_files``.
     """
     table.finish_pending_change()
     # One row per folder, held here because the files that it describes are about to move.
@@ -54,9 +55,11 @@ def _inventory(table: FolderTable, target_bytes: int) -> DataFrame:
         F.count("*").alias("files"),
         F.sum("file_size").alias("bytes"),
         F.sum("count").alias("row_count"),
-        F.ceil(F.sum("file_size") / target_bytes).alias("wanted_files"),
     )
-    return folders.select(table.folder(), "*")
+    full_files = F.col("bytes") / target_bytes
+    fewest = F.greatest(F.round(full_files).cast("long"), F.lit(1))
+    wanted = F.when(F.col("files") > 2 * full_files, fewest).otherwise(F.col("files"))
+    return folders.select(table.folder(), "*", wanted.alias("wanted_files"))
 
 
 def _one_task_per_file(table: FolderTable, folders: pa.Table) -> DataFrame:

@@ -6,6 +6,7 @@ enough must share an early token, and the most common tokens are never looked up
 early token has many holders, sets meet only if they also share a second one.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -29,13 +30,17 @@ def similar_sets(
     sets: DataFrame,
     min_similarity: Fraction,
     min_shared: int,
+    max_holders: float = math.inf,
     busy_holders: int = BUSY_TOKEN_HOLDERS,
     long_size: int = LONG_SET_SIZE,
 ) -> DataFrame:
     """All pairs of sets that share ``min_shared`` tokens and reach a Jaccard ``min_similarity``.
 
-    ``sets`` is a stored table of ``id`` and ``tokens``, an array of distinct whole numbers. The
-    result has each pair once, as ``left`` and ``right``, with its ``shared`` and ``either`` counts.
+    ``sets`` is a stored table of ``id``, ``size`` and ``tokens``, an array of distinct whole
+    numbers. A set that is larger than its array has further tokens that are its own. The result has
+    each pair once, as ``left`` and ``right``, with its ``shared`` and ``either`` counts.
+
+    With ``max_holders``, the caller deals with the pairs that share only tokens with more holders.
     """
     if min_shared < 2 or not 0 < min_similarity <= 1:
         raise ValueError("min_shared must be at least 2 and min_similarity in (0, 1]")
@@ -44,8 +49,9 @@ def similar_sets(
     def needed_overlap(size: Column, share: Fraction) -> Column:
         return F.greatest(-floor_div(-size * share.numerator, share.denominator), F.lit(min_shared))
 
+    large_enough = sets.where(F.size("tokens") >= min_shared)
+    ordered = materialize(_rarest_first(large_enough, busy_holders, max_holders))
     # Of each pair the larger set searches. The smaller one must give a larger share of its tokens.
-    ordered = materialize(_rarest_first(sets.where(F.size("tokens") >= min_shared), busy_holders))
     size = F.col("size")
     is_long = size > long_size
     searching = _signatures(ordered, needed_overlap(size, min_similarity), is_long, is_long)
@@ -77,11 +83,9 @@ def similar_sets(
     return counted.select("left", "right", "shared", (both_sizes - F.col("shared")).alias("either"))
 
 
-def _rarest_first(sets: DataFrame, busy_holders: int) -> DataFrame:
-    """Each set's ``size`` and the ``tokens`` that any other has too; ``quiet`` ones come first."""
-    entries = sets.select(
-        "id", F.size("tokens").cast("long").alias("size"), F.explode("tokens").alias("token")
-    )
+def _rarest_first(sets: DataFrame, busy_holders: int, max_holders: float) -> DataFrame:
+    """Each set's ``tokens`` that another has too, and how many are ``quiet`` and ``searched``."""
+    entries = sets.select("id", F.col("size").cast("long"), F.explode("tokens").alias("token"))
     holders = entries.groupBy("token").agg(F.count("*").alias("holders"))
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token")))
     return (
@@ -90,6 +94,7 @@ def _rarest_first(sets: DataFrame, busy_holders: int) -> DataFrame:
         .agg(
             by_rarity["token"].alias("tokens"),
             F.count_if(F.col("holders") <= busy_holders).alias("quiet"),
+            F.count_if(F.col("holders") <= max_holders).alias("searched"),
         )
     )
 
@@ -106,6 +111,7 @@ def _signatures(
         ordered.withColumn("prefix", prefix)
         .where(F.col("prefix") > 0)
         .select("*", F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("place", "token"))
+        .where(F.col("place") < F.col("searched"))
     )
     place, token = F.col("place"), F.col("token")
     is_quiet = place < F.col("quiet")

@@ -62,7 +62,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times when a tenth of all senders were unusually silent at once."""
+    """The times when over twice as many devices as usual were silent at once."""
     return faults.fleet_outages(read_table(spark, data_dir, "lake_readings"))
 
 

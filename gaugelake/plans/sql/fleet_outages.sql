@@ -9,8 +9,7 @@ gaps AS (
         AND length <= 7 * 86400e6
 ),
 minutes AS (
-    SELECT minute, sum(sum(change)) OVER (ORDER BY minute) AS silent,
-        (SELECT count(DISTINCT device_id) FROM lake_readings) AS senders,
+    SELECT minute, sum(sum(change)) OVER (ORDER BY minute)::BIGINT AS silent,
         lead(minute) OVER (ORDER BY minute) AS next_minute
     FROM (
         SELECT date_trunc('minute', since) AS minute, 1 AS change FROM gaps
@@ -18,9 +17,14 @@ minutes AS (
         SELECT date_trunc('minute', until), -1 FROM gaps
     )
     GROUP BY minute
+),
+judged AS (
+    SELECT *, quantile_disc(silent, 0.5) OVER () AS usual,
+        silent >= 10 AND silent > 2 * usual AS is_down
+    FROM minutes
 )
 SELECT min(minute) AS outage_start, max(next_minute) AS outage_end,
-    max(silent)::BIGINT AS peak_silent_devices, max(silent / senders) AS peak_share
-FROM (SELECT *, count_if(10 * silent < senders) OVER (ORDER BY minute) AS outage FROM minutes)
-WHERE 10 * silent >= senders
+    max(silent) AS peak_silent_devices, max(usual) AS usual_silent_devices
+FROM (SELECT *, count_if(NOT is_down) OVER (ORDER BY minute) AS outage FROM judged)
+WHERE is_down
 GROUP BY outage

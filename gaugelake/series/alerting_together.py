@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import MINUTE, period_number
 from gaugelake.functions.readings import is_alert
-from gaugelake.operators.components import connected_components
 from gaugelake.operators.joins import balanced_join
+from gaugelake.operators.set_groups import similarity_groups
 from gaugelake.operators.set_similarity import similar_sets
 from gaugelake.sources.workspace import materialize
 
@@ -19,8 +19,7 @@ def alerting_pairs(
     """Every pair of devices whose alert minutes overlap by at least the given share and number."""
     devices = _alert_minutes(readings)
     patterns = _distinct_patterns(devices, min_shared)
-    size = F.size("tokens").cast("long")
-    with_itself = patterns.where(F.col("devices") > 1).select("id", "id", size, size)
+    with_itself = patterns.where(F.col("weight") > 1).select("id", "id", "size", "size")
     links = similar_sets(patterns, min_similarity, min_shared).union(with_itself)
     members = devices.join(patterns, "tokens").select("id", "device_id")
     pairs = balanced_join(
@@ -44,26 +43,14 @@ def alerting_groups(
 ) -> DataFrame:
     """Each alerting device with the group that chains of such pairs connect it to.
 
-    The group is named after its smallest id. Devices with the very same minutes are one node, so
-    the links within a storm that hits a whole fleet alike are counted and never listed.
+    The group is named after its smallest id. The links that come from a storm across a large part
+    of the fleet are counted and never listed.
     """
     devices = _alert_minutes(readings)
-    patterns = _distinct_patterns(devices, min_shared)
-    links = materialize(similar_sets(patterns, min_similarity, min_shared).select("left", "right"))
-    both_ways = links.union(links.select("right", "left")).toDF("id", "partner")
-    partners = (
-        both_ways.join(patterns.select(F.col("id").alias("partner"), "devices"), "partner")
-        .groupBy("id")
-        .agg(F.sum("devices").alias("partners"))
-    )
-    nodes = materialize(
-        patterns.join(connected_components(links), "id", "left")
-        .join(partners, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .withColumn("link_count", F.coalesce("partners", F.lit(0)) + F.col("devices") - 1)
-    )
+    linked = similarity_groups(_distinct_patterns(devices, min_shared), min_similarity, min_shared)
+    nodes = materialize(linked.withColumn("link_count", F.col("partners") + F.col("weight") - 1))
     groups = nodes.groupBy("component").agg(
-        F.min("first_device").alias("group_id"), F.sum("devices").alias("group_size")
+        F.min("first_device").alias("group_id"), F.sum("weight").alias("group_size")
     )
     placed = devices.join(nodes.join(materialize(groups), "component"), "tokens", "left")
     return placed.select(
@@ -83,9 +70,11 @@ def _alert_minutes(readings: DataFrame) -> DataFrame:
 
 
 def _distinct_patterns(devices: DataFrame, min_shared: int) -> DataFrame:
-    """Each set of minutes that is large enough to link devices, once, under an ``id``."""
-    linkable = devices.where(F.size("tokens") >= min_shared)
-    patterns = linkable.groupBy("tokens").agg(
-        F.count("*").alias("devices"), F.min("device_id").alias("first_device")
+    """Each set of minutes that can link devices, once, with its number of devices as ``weight``."""
+    sized = devices.withColumn("size", F.size("tokens").cast("long"))
+    patterns = (
+        sized.where(F.col("size") >= min_shared)
+        .groupBy("tokens", "size")
+        .agg(F.count("*").alias("weight"), F.min("device_id").alias("first_device"))
     )
     return materialize(patterns.withColumn("id", F.monotonically_increasing_id()))

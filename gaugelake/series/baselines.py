@@ -1,6 +1,6 @@
 """Each series' normal level and spread, undisturbed by its outliers."""
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,18 +21,24 @@ def sigma_clipped(readings: DataFrame, max_z: float = 3.0, max_passes: int = 10)
 
     A pass drops all values more than ``max_z`` deviations from the mean of those that remain.
     Series that are counted to be small make all their passes in one task, after a single shuffle.
-    The values of the others stay where they are, and each of their passes is an aggregation.
+    Sensors have a fixed resolution, so most large ones become small once equal values are counted
+    as one row. The values of the rest stay where they are, and each pass is an aggregation.
     """
-    values = readings.where(is_usable()).select(*SERIES, "value")
-    sizes = values.groupBy(SERIES).count()
-    heavy = materialize(sizes.where(F.col("count") > slice_rows(values)))
-    if heavy.isEmpty():
-        baselines = _clipped_in_tasks(values, max_z, max_passes)
+    values = readings.where(is_usable()).select(*SERIES, "value", F.lit(1).alias("copies"))
+    in_tasks = partial(_clipped_in_tasks, max_z=max_z, max_passes=max_passes)
+    large = _large_series(values)
+    if large.isEmpty():
+        baselines = in_tasks(values)
     else:
-        of_small, of_heavy = (values.join(heavy, SERIES, kind) for kind in ("anti", "semi"))
-        small = materialize(_clipped_in_tasks(of_small, max_z, max_passes))
-        others = _clipped_by_aggregation(materialize(of_heavy), max_z, max_passes)
-        baselines = small.union(others.select(small.columns))
+        of_large = values.join(large, SERIES, "semi")
+        counted = materialize(of_large.groupBy(*SERIES, "value").agg(F.count("*").alias("copies")))
+        varied = _large_series(counted)
+        small = values.join(large, SERIES, "anti").union(counted.join(varied, SERIES, "anti"))
+        baselines = in_tasks(small)
+        if not varied.isEmpty():
+            of_varied = materialize(values.join(varied, SERIES, "semi"))
+            others = _clipped_by_aggregation(of_varied, max_z, max_passes)
+            baselines = baselines.union(others.select(baselines.columns))
     return baselines.select(
         *SERIES,
         "kept_count",
@@ -43,27 +49,34 @@ def sigma_clipped(readings: DataFrame, max_z: float = 3.0, max_passes: int = 10)
     )
 
 
-def _clipped_in_tasks(values: DataFrame, max_z: float, max_passes: int) -> DataFrame:
+def _large_series(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy(SERIES).count().where(F.col("count") > slice_rows(rows)))
+
+
+def _clipped_in_tasks(rows: DataFrame, max_z: float, max_passes: int) -> DataFrame:
     @F.pandas_udf(_BASELINE)
-    def baseline(series: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clipped(one, max_z, max_passes) for one in series])
+    def baseline(values: pd.Series, copies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_clipped(*one, max_z, max_passes) for one in zip(values, copies)])
 
-    gathered = values.groupBy(SERIES).agg(
-        F.count("*").alias("reading_count"), F.collect_list("value").alias("values")
+    gathered = rows.groupBy(SERIES).agg(
+        F.sum("copies").alias("reading_count"),
+        F.collect_list(F.struct("value", "copies")).alias("rows"),
     )
-    clipped = gathered.withColumn("baseline", baseline("values"))
+    clipped = gathered.withColumn("baseline", baseline("rows.value", "rows.copies"))
     return clipped.select(*SERIES, "reading_count", "baseline.*")
 
 
-def _clipped(kept: np.ndarray, max_z: float, max_passes: int) -> tuple:
+def _clipped(kept: np.ndarray, copies: np.ndarray, max_z: float, max_passes: int) -> tuple:
     passes = 0
     while kept.min() < kept.max():
-        mean, deviation = kept.mean(), kept.std(ddof=1)
+        count = copies.sum()
+        mean = copies @ kept / count
+        deviation = np.sqrt(copies @ (kept - mean) ** 2 / (count - 1))
         is_outlier = np.abs(kept - mean) > max_z * deviation
         if passes == max_passes or not is_outlier.any():
-            return len(kept), passes, mean, deviation
-        kept, passes = kept[~is_outlier], passes + 1
-    return len(kept), passes, kept[0], 0.0 if len(kept) > 1 else None
+            return count, passes, mean, deviation
+        kept, copies, passes = kept[~is_outlier], copies[~is_outlier], passes + 1
+    return copies.sum(), passes, kept[0], 0.0 if copies.sum() > 1 else None
 
 
 def _clipped_by_aggregation(values: DataFrame, max_z: float, max_passes: int) -> DataFrame:

@@ -34,14 +34,14 @@ def reporting_gaps(readings: DataFrame, factor: int = 3, min_gap: int = 10 * MIN
 
 
 def fleet_outages(
-    readings: DataFrame, min_percent: int = 10, max_silence: int = 7 * DAY
+    readings: DataFrame, factor: int = 2, min_devices: int = 10, max_silence: int = 7 * DAY
 ) -> DataFrame:
-    """The times, to the minute, when ``min_percent`` of all senders were in a reporting gap.
+    """The times, to the minute, when over ``factor`` times the usual number of devices were silent.
 
-    That points to a gateway, the network or the ingest and not to the sensors. A gap longer than
-    ``max_silence`` is a device out of service or a faulty clock, and does not count.
+    That points to a gateway, the network or the ingest and not to the sensors. A device is silent
+    during its ``reporting_gaps``, and the usual number is the median of all that the count goes
+    through. Gaps over ``max_silence`` are ignored, as retired devices or faulty clocks.
     """
-    senders = readings.select("device_id").distinct().count()
     edges = [
         F.struct(period_number(time, MINUTE).alias("minute"), F.lit(change).alias("change"))
         for time, change in (("gap_start", 1), ("gap_end", -1))
@@ -54,14 +54,16 @@ def fleet_outages(
         .agg(F.sum("change").alias("change"))
     )
     slices = Slices(materialize(changes), ["fleet"], "minute")
-    minutes = slices.scan(slices.rows, silent=up_to(F.sum, "change"))
-    judged = minutes.withColumn("is_down", 100 * F.col("silent") >= min_percent * senders)
-    outages = Runs("is_down", only=F.col("is_down"), peaks=["silent"]).find(slices, judged)
-    return outages.select(
+    minutes = materialize(slices.scan(slices.rows, silent=up_to(F.sum, "change")))
+    usual = exact_percentiles(minutes.select("fleet", "silent"), ["fleet"], "silent", {"usual": 50})
+    is_down = (F.col("silent") >= min_devices) & (F.col("silent") > factor * F.col("usual"))
+    compared = minutes.withColumn("usual", usual.select("usual").scalar())
+    outages = Runs("is_down", only=F.col("is_down"), peaks=["silent", "usual"])
+    return outages.find(slices, compared.withColumn("is_down", is_down)).select(
         F.timestamp_micros(F.col("start") * MINUTE).alias("outage_start"),
         F.timestamp_micros(F.col("next_start") * MINUTE).alias("outage_end"),
         F.col("silent").alias("peak_silent_devices"),
-        F.try_divide("silent", F.lit(senders)).alias("peak_share"),
+        F.col("usual").alias("usual_silent_devices"),
     )
 
 

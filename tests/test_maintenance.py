@@ -61,12 +61,17 @@ def test_compaction_merges_crowded_folders_and_leaves_the_others(spark, lake, is
     assert len(data_files(lake.root)) == 2 and files_of(lake, NEW) == compact_already
 
 
-def test_compaction_splits_a_large_folder_even_if_its_rows_are_equal(spark, lake):
-    for number in range(4):
+def test_a_large_folder_of_equal_rows_is_split_and_then_left_alone(spark, lake):
+    for number in range(6):
         lake.append(support.readings(spark, [OLD] * 500), str(number))
-    compact(lake, target_bytes=compact(lake, target_bytes=1).first()["bytes"] // 2 + 1)
+    compact(lake, target_bytes=compact(lake, target_bytes=1).first()["bytes"] // 2)
     sizes = [size for _, size in rows_of(lake.read().groupBy("_metadata.file_name").count())]
-    assert len(sizes) == 2 and sum(sizes) == 2_000 and min(sizes) > 800
+    assert len(sizes) == 2 and sum(sizes) == 3_000 and min(sizes) > 1_200
+
+    lake.append(support.readings(spark, [OLD]), "late")
+    files = data_files(lake.root)
+    compact(lake, target_bytes=compact(lake, target_bytes=1).first()["bytes"] // 2 + 1)
+    assert data_files(lake.root) == files
 
 
 @pytest.mark.parametrize("trust_folders", [False, True])

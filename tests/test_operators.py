@@ -16,6 +16,7 @@ from gaugelake.operators.neighbours import nearest_neighbours
 from gaugelake.operators.numbering import numbered
 from gaugelake.operators.percentiles import exact_percentiles
 from gaugelake.operators.runs import Runs
+from gaugelake.operators.set_groups import similarity_groups
 from gaugelake.operators.set_similarity import similar_sets
 from gaugelake.operators.slices import SLICE_ROWS_SETTING, Slices
 from gaugelake.session import session_defaults
@@ -131,23 +132,55 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert_same_rows(found, [(node, min(part)) for part in (chain, hub, ring) for node in part])
 
 
-@pytest.mark.parametrize("limits", [{}, {"busy_holders": 5, "long_size": 12}])
-@pytest.mark.parametrize("similarity", [Fraction(1, 10), Fraction(1, 2)])
-def test_similar_sets_misses_no_pair(spark, similarity, limits):
-    dice, rarity = random.Random(0), [1 / rank for rank in range(1, 81)]
-    sets = [set(dice.choices(range(80), rarity, k=dice.choice([2, 5, 9, 40]))) for _ in range(150)]
-    stored = table(spark, enumerate(map(sorted, sets)), "id long, tokens array<long>")
-    expected = [
+def stored_sets(spark, sets: list[set]):
+    rows = [(number, len(one), sorted(one), 1 + number % 3) for number, one in enumerate(sets)]
+    return table(spark, rows, "id long, size long, tokens array<long>, weight long")
+
+
+def similar_pairs(sets: list[set], similarity: Fraction) -> list[tuple]:
+    return [
         (a, b, len(one & other), len(one | other))
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if len(one & other) >= max(3, similarity * len(one | other))
     ]
-    found = similar_sets(stored, similarity, 3, **limits)
+
+
+@pytest.fixture(scope="module")
+def sets() -> list[set]:
+    """Sets of very different sizes, most of which hold the first few tokens."""
+    dice, rarity = random.Random(0), [1 / rank for rank in range(1, 81)]
+    return [set(dice.choices(range(80), rarity, k=dice.choice([2, 5, 9, 40]))) for _ in range(150)]
+
+
+@pytest.mark.parametrize("limits", [{}, {"busy_holders": 5, "long_size": 12}])
+@pytest.mark.parametrize("similarity", [Fraction(1, 10), Fraction(1, 2)])
+def test_similar_sets_misses_no_pair(spark, sets, similarity, limits):
+    found = similar_sets(stored_sets(spark, sets), similarity, 3, **limits)
     pairs = found.select(F.least("left", "right"), F.greatest("left", "right"), "shared", "either")
-    assert expected
+    assert (expected := similar_pairs(sets, similarity))
     assert_same_rows(pairs, expected)
 
 
+@pytest.mark.parametrize("similarity, crowd", [(Fraction(1, 10), 40), (Fraction(2, 5), 20)])
+def test_links_within_a_crowd_are_counted_exactly(spark, sets, similarity, crowd):
+    components, partners = list(range(len(sets))), [0] * len(sets)
+    for a, b, *_ in similar_pairs(sets, similarity):
+        partners[a] += 1 + b % 3
+        partners[b] += 1 + a % 3
+        kept, dropped = sorted((components[a], components[b]))
+        components = [kept if component == dropped else component for component in components]
+    found = similarity_groups(stored_sets(spark, sets), similarity, 3, crowd)
+    expected = list(zip(range(len(sets)), components, partners))
+    assert rows_of(found, "id", "component", "partners") == expected
+
+
+def test_a_crowd_of_a_billion_links_is_not_listed(spark):
+    own_and_common = F.array(F.col("id"), *map(F.lit, (-1, -2, -3))).alias("tokens")
+    crowd = spark.range(45_000).select("id", own_and_common, F.lit(4), F.lit(1))
+    found = similarity_groups(crowd.toDF("id", "tokens", "size", "weight"), Fraction(1, 10), 3)
+    assert rows_of(found.groupBy("component", "partners").count()) == [(0, 44_999, 45_000)]
+
+
 def test_neighbours_are_exact_if_every_cell_is_searched(spark):
     vectors = np.random.default_rng(0).normal(size=(120, 6))
     vectors[:40] = vectors[0]

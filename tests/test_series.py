@@ -53,6 +53,11 @@ def test_clipping_stops_after_ten_passes(spark, any_slicing):
     assert rows_of(clipped, "kept_count", "dropped_count", "rounds") == [(42, 10, 10)]
 
 
+def test_a_large_series_of_few_values_is_clipped_by_their_counts(spark, any_slicing):
+    clipped = baselines.sigma_clipped(hourly(spark, [1] * 30 + [2] * 10 + [-999]))
+    assert_same_rows(clipped, [("a", "co2", 40, 1, 1, 1.25, math.sqrt(7.5 / 39))])
+
+
 def test_a_minute_in_which_all_alert_links_nobody_by_itself(spark):
     minutes = {str(n): [0, 100 + n, 200 + n] for n in range(80)}
     minutes |= {"x": [0, 1, 2], "y": [0, 1, 2, 3, 4], "z": [0, 3, 4]}
@@ -70,8 +75,8 @@ def test_a_fleet_outage_lasts_while_enough_devices_are_silent(spark, any_slicing
         for hour in range(40)
         if hour not in missed.get(device, ())
     ]
-    outages = faults.fleet_outages(support.readings(spark, rows))
-    assert rows_of(outages) == [(at(hours=9), at(hours=20), 3, 0.15)]
+    outages = faults.fleet_outages(support.readings(spark, rows), min_devices=2)
+    assert rows_of(outages) == [(at(hours=11), at(hours=16), 3, 1)]
 
 
 def test_shifted_and_reset_clocks_are_corrected_but_delays_are_not(spark):
