@@ -4,8 +4,6 @@ Moments are a struct of the values' ``size``, ``mean`` and ``scatter``, their su
 deviations from the mean. Equal values have exactly their value as mean and no scatter at all.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,18 +14,26 @@ def sample_stddev(value: Column | str) -> Column:
     return F.when(all_equal, 0.0).otherwise(F.stddev_samp(value))
 
 
-def moments_of(value: Column, frame: WindowSpec | None = None) -> Column:
-    """The moments of the non-null values in a group or, with a ``frame``, in a window."""
+def moments_of(value: Column) -> Column:
+    """An aggregate: the moments of a group's non-null values."""
+    size, varies = F.count(value), F.min(value) < F.max(value)
+    return _moments(
+        size,
+        mean=F.when(varies, F.avg(value)).otherwise(F.min(value)),
+        scatter=F.when(varies, size * F.var_pop(value)).otherwise(0.0),
+    )
+
 
-    def taken(aggregate: Callable[[Column], Column]) -> Column:
-        return aggregate(value) if frame is None else aggregate(value).over(frame)
+def moments_over(value: Column, frame: WindowSpec) -> Column:
+    """The moments of the non-null values in a window.
 
-    size, least = taken(F.count), taken(F.min)
-    varies = least < taken(F.max)
+    A window takes its values one by one, which leaves the variance of equal values at exactly 0.
+    """
+    size, variance = F.count(value).over(frame), F.var_pop(value).over(frame)
     return _moments(
         size,
-        mean=F.when(varies, taken(F.avg)).otherwise(least),
-        scatter=F.when(varies, size * taken(F.var_pop)).otherwise(0.0),
+        mean=F.when(variance > 0, F.avg(value).over(frame)).otherwise(F.min(value).over(frame)),
+        scatter=F.coalesce(size * variance, F.lit(0.0)),
     )
 
 

@@ -156,7 +156,7 @@ class _Moments:
     is_ahead: bool
 
     def within(self, rows: Order) -> Column:
-        return moments.moments_of(self.value, rows.running(self.is_ahead, includes_own=False))
+        return moments.moments_over(self.value, rows.running(self.is_ahead, includes_own=False))
 
     def summary(self, rows: Order) -> Column:
         return moments.moments_of(self.value)

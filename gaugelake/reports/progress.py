@@ -59,6 +59,7 @@ def restarts(polls: DataFrame) -> DataFrame:
         F.min("batch_id").alias("first_batch"),
         F.max("batch_id").alias("last_batch"),
     )
+    # A run is seen only if it was polled, so the calendar bounds a query's runs in this window.
     in_order = Window.partitionBy("query_id").orderBy("restarted_at", "run_id")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     compared = runs.select(

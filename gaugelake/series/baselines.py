@@ -34,7 +34,7 @@ def sigma_clipped(readings: DataFrame, max_z: float = 3.0, max_passes: int = 10)
         counted = materialize(of_large.groupBy(*SERIES, "value").agg(F.count("*").alias("copies")))
         varied = _large_series(counted)
         small = values.join(large, SERIES, "anti").union(counted.join(varied, SERIES, "anti"))
-        baselines = in_tasks(small)
+        baselines = materialize(in_tasks(small))
         if not varied.isEmpty():
             of_varied = materialize(values.join(varied, SERIES, "semi"))
             others = _clipped_by_aggregation(of_varied, max_z, max_passes)
