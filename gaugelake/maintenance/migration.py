@@ -7,7 +7,6 @@ from gaugelake.functions.clock import utc_date
 from gaugelake.functions.rules import fault_list, ingest_faults, is_accepted
 from gaugelake.schema import READING
 from gaugelake.sources.folder_table import FolderTable
-from gaugelake.sources.tables import store_once
 from gaugelake.sources.workspace import materialize
 
 
@@ -40,11 +39,13 @@ def migrate(
 ) -> DataFrame:
     """Append the migrated rows to ``target``, quarantine the rejected, and return all outcomes.
 
-    The flat data is only read. It no longer grows, so a second run writes nothing.
+    The quarantine has a folder for each set of failed fields. The flat data is only read. It no
+    longer grows, so a second run writes nothing.
     """
     judged = materialize(outcomes(flat, stored))
     target.append(judged.where(F.col("outcome") == "migrated"), "flat-migration")
-    rejected = judged.where(F.col("outcome") == "rejected")
     failed_fields = fault_list(ingest_faults()).alias("failed_fields")
-    store_once(rejected.select(*READING, failed_fields), quarantine_path)
+    rejected = judged.where(F.col("outcome") == "rejected").select(*READING, failed_fields)
+    quarantine = FolderTable(target.spark, quarantine_path, rejected.schema, ["failed_fields"])
+    quarantine.append(rejected, "flat-migration")
     return judged

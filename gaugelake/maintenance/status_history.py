@@ -1,7 +1,5 @@
 """Each device's status periods, kept as a table into which readings of any age are merged."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from gaugelake.operators.slices import Slices
 from gaugelake.series.instants import status_marks
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.state_table import StateTable
-from gaugelake.sources.tables import store_once
+from gaugelake.sources.tables import store_part, whole_parts
 from gaugelake.sources.workspace import materialize
 
 _PERIOD = "device_id string, valid_from timestamp, valid_to timestamp, status string"
@@ -39,31 +37,26 @@ class StatusHistory:
 
         Merging readings again changes nothing, and a stopped merge is completed by the next.
         """
-        merges = len(self._marks.glob("[0-9]*"))
-        store_once(status_marks(readings), self._marks_path(merges))
-        for version in range(self._periods.next_version(), merges + 1):
-            self._apply(version)
-
-    def _apply(self, version: int) -> None:
-        new = self._read_marks([version])
+        store_part(status_marks(readings), self._marks, f"{len(whole_parts(self._marks)):012d}")
+        merges = list(whole_parts(self._marks).values())
+        for version in range(self._periods.next_version(), len(merges)):
+            self._apply(version, merges[: version + 1])
+
+    def _apply(self, version: int, merges: list[str]) -> None:
+        """Bring in the last of ``merges``, which are folders of marks."""
+        new = self.spark.read.schema(_MARK).parquet(merges[-1])
         if version == 0:
             self._periods.reset(version, periods_of(new))
             return
         stored = self._periods.read()
         restarts = materialize(_restart_points(new, stored))
-        marks = self._read_marks(range(version + 1)).join(restarts, "device_id")
+        marks = self.spark.read.schema(_MARK).parquet(*merges).join(restarts, "device_id")
         rebuilt = periods_of(marks.where(F.col("micros") >= F.col("restart")))
         outdated = stored.join(restarts, "device_id").where(
             F.unix_micros("valid_from") >= F.col("restart")
         )
         self._periods.upsert(version, rebuilt, removed=outdated)
 
-    def _read_marks(self, versions: Iterable[int]) -> DataFrame:
-        return self.spark.read.schema(_MARK).parquet(*map(self._marks_path, versions))
-
-    def _marks_path(self, version: int) -> str:
-        return (self._marks / f"{version:012d}").uri
-
 
 def periods_of(marks: DataFrame) -> DataFrame:
     """The status periods of ``status_marks``. The most severe status at an instant counts."""

@@ -22,7 +22,7 @@ _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class FolderTable:
-    """A table with a declared schema, whose first folder level is a date.
+    """A table with a declared schema. Its first folder level is a date if it is read by days.
 
     It is written either by one streaming query or by batch jobs, one at a time. A batch change is
     staged in full and noted as pending before any folder is moved, so a job that is stopped leaves
@@ -94,12 +94,11 @@ class FolderTable:
         """Write the table for the first time. Fails if the path is in use."""
         self._write(self._grouped_by_folder(rows), self.root)
 
-    def stream_writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
-        """A writer that appends a stream to the table, each batch exactly once.
+    def check_checkpoint(self, checkpoint: str) -> None:
+        """Refuse a checkpoint that cannot be that of the stream which writes this table.
 
-        The table and its checkpoint belong together. With a new checkpoint Spark would silently
-        skip batches whose numbers the table has seen, and with a new table it would leave out
-        everything before the checkpoint, so both are refused.
+        With a new checkpoint Spark would silently skip batches whose numbers the table has seen,
+        and with a new table it would leave out everything before the checkpoint.
         """
         progress = StorePath(self.spark, checkpoint)
         is_written = self.root.has("_spark_metadata/[0-9]*") or self.root.has("*=*")
@@ -107,6 +106,10 @@ class FolderTable:
             raise ValueError(f"{self.root} is already written, but checkpoint {progress} is new")
         if not is_written and progress.has("commits/[0-9]*"):
             raise ValueError(f"checkpoint {progress} is in use, but {self.root} is new")
+
+    def stream_writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer that appends a stream to the table, each batch exactly once."""
+        self.check_checkpoint(checkpoint)
         return (
             self._grouped_by_folder(rows)
             .writeStream.format("parquet")

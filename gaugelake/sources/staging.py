@@ -1,4 +1,7 @@
-"""Moving finished files into a table's folders, in steps that can all be repeated."""
+"""Moving finished files into a table's folders, in steps that can all be repeated.
+
+No step relies on a folder being renamed at once: an object store moves it file by file.
+"""
 
 from __future__ import annotations
 
@@ -47,29 +50,37 @@ class StagedChange:
         return self.root / "_changes" / self.attempt / "previous"
 
     def not_yet_set_aside(self) -> list[str]:
-        """The outdated folders that are still in the table."""
-        set_aside = set(folders_under(self.previous_files, self.folder_columns))
-        return [folder for folder in self.outdated if folder not in set_aside]
+        """The folders whose content in the table, if they have any, is outdated."""
+        return [] if self._all_set_aside.exists() else self.outdated
 
     def apply(self) -> None:
         """Make whichever of the change's moves have not been made yet."""
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as movers:
-            list(movers.map(self._set_aside, self.not_yet_set_aside()))
-            list(movers.map(self._bring_in, folders_under(self.new_files, self.folder_columns)))
-
-    def _set_aside(self, folder: str) -> None:
-        (self.root / folder).move_to(self.previous_files / folder)
+        if self.not_yet_set_aside():
+            _move_folders(self.outdated, self.root, self.previous_files)
+            self._all_set_aside.write_json(self.outdated)
+        _move_folders(folders_under(self.new_files, self.folder_columns), self.new_files, self.root)
 
-    def _bring_in(self, folder: str) -> None:
-        staged, live = self.new_files / folder, self.root / folder
-        if not live.exists():
-            staged.move_to(live)
-            return
-        for file in staged.glob("*.parquet"):
-            file.move_to(live / file.name)
+    @property
+    def _all_set_aside(self) -> StorePath:
+        return self.root / "_changes" / self.attempt / "set_aside.json"
 
 
 def folders_under(base: StorePath, folder_columns: Sequence[str]) -> list[str]:
     """The ``column=value`` folders below ``base``, relative to it and spelled as stored."""
     found = base.glob("/".join(f"{column}=*" for column in folder_columns))
     return ["/".join(path.uri.split("/")[-len(folder_columns) :]) for path in found]
+
+
+def _move_folders(folders: Sequence[str], origin: StorePath, destination: StorePath) -> None:
+    def move(folder: str) -> None:
+        source, target = origin / folder, destination / folder
+        if not target.exists():
+            source.move_to(target)
+            return
+        for file in source.glob("*"):
+            # A file that a stopped move has already copied goes to a name that readers pass over.
+            place = target / file.name
+            file.move_to(place.draft() if place.exists() else place)
+
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as movers:
+        list(movers.map(move, folders))

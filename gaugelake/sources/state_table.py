@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from gaugelake.schema import widened
 from gaugelake.sources.paths import StorePath
-from gaugelake.sources.tables import empty_table, store_once
+from gaugelake.sources.tables import empty_table, store_part, whole_parts
 
 _BOOKKEEPING = StructType().add("table_version", "long").add("is_removed", "boolean")
 
@@ -16,7 +16,7 @@ _BOOKKEEPING = StructType().add("table_version", "long").add("is_removed", "bool
 class StateTable:
     """A table with one row per key, changed by upserts.
 
-    A version is a folder that appears by one rename and is never changed, so a batch that is
+    A version is a folder that counts once it is whole and never changes, so a batch that is
     redone after a restart counts once. It holds only the rows that changed, except that the first
     version of each generation holds them all. Readers open one generation only; older ones can be
     left to the store's expiry rules.
@@ -42,29 +42,29 @@ class StateTable:
         if not folders:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(widened(self.schema, _BOOKKEEPING))
-        entries = reader.parquet(*[folder.uri for folder in folders])
+        entries = reader.parquet(*folders.values())
         current = entries if len(folders) == 1 else self._newest_per_key(entries)
         return current.select(self.schema.names)
 
     def next_version(self) -> int:
         """The number after the newest version."""
-        folders = self._folders_in_force(None)
-        return _version_of(folders[0]) + 1 if folders else 0
+        return max(self._folders_in_force(None), default=-1) + 1
 
     def upsert(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> bool:
         """Set ``rows``, and drop the keys of ``removed`` that are not among them.
 
         Does nothing if the version exists. Says whether it wrote.
         """
-        if version < self.next_version():
+        newest = self.next_version() - 1
+        if version <= newest:
             return False
         entries = self._entries(rows, version, is_removed=False)
         if removed is not None:
             entries = entries.unionByName(self._entries(removed, version, is_removed=True))
-        if self._generation(version).glob("[0-9]*"):
-            self._publish(entries, version, "changes")
-        elif self.next_version() == 0:
+        if newest < 0:
             self.reset(version, rows)
+        elif self._generation(newest) == self._generation(version):
+            self._publish(entries, version, "changes")
         else:
             earlier = self._entries(self.read(), version - 1, is_removed=False)
             self.reset(version, self._newest_per_key(entries.unionByName(earlier)))
@@ -89,24 +89,21 @@ class StateTable:
         return ranked.where((F.col("entry_age") == 1) & ~F.col("is_removed"))
 
     def _publish(self, entries: DataFrame, version: int, kind: str) -> None:
-        store_once(entries, (self._generation(version) / f"{version:012d}-{kind}").uri)
+        store_part(entries, self.root / self._generation(version), f"{version:012d}-{kind}")
 
-    def _generation(self, version: int) -> StorePath:
-        return self.root / f"generation-{version // self._versions_per_generation:010d}"
+    def _generation(self, version: int) -> str:
+        return f"generation-{version // self._versions_per_generation:010d}"
 
-    def _folders_in_force(self, before: int | None) -> list[StorePath]:
-        """Version folders from the newest back to the last one that holds all rows."""
-        folders = []
+    def _folders_in_force(self, before: int | None) -> dict[int, str]:
+        """Each version's folder, from the newest back to the last one that holds all rows."""
+        folders = {}
         for generation in reversed(self.root.glob("generation-*")):
-            for folder in reversed(generation.glob("[0-9]*")):
-                if before is None or _version_of(folder) < before:
-                    folders.append(folder)
-                    if folder.name.endswith("-all"):
+            for name, folder in reversed(whole_parts(generation).items()):
+                version, kind = name.split("-")
+                if before is None or int(version) < before:
+                    folders[int(version)] = folder
+                    if kind == "all":
                         return folders
         if folders:
             raise FileNotFoundError(f"{self.root} lacks the version that its changes build on")
         return folders
-
-
-def _version_of(folder: StorePath) -> int:
-    return int(folder.name.partition("-")[0])

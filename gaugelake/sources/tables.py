@@ -1,5 +1,7 @@
 """Unpartitioned Parquet tables, and the data folder that holds one per ``<name>.parquet``."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,6 +17,7 @@ _BYTES_PER_READING_TASK = 4 * 2**20
 _BYTES_PER_JSON_TASK = 64 * 2**10
 
 _BATCH_BYTES_PER_CORE = 2**30
+_WHOLE = "_whole.json"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,14 +63,17 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_once(rows: DataFrame, path: str) -> DataFrame:
-    """Like ``store``, but the table appears only when whole, and one that exists is kept."""
-    table = StorePath(rows.sparkSession, path)
-    if not table.exists():
-        draft = table.draft()
-        _write(rows, draft.uri)
-        draft.move_to(table)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def store_part(rows: DataFrame, parent: StorePath, name: str) -> None:
+    """Write ``rows`` to a new folder below ``parent``, and then mark that folder as whole."""
+    attempt = parent / f"{name}.{uuid.uuid4().hex}"
+    _write(rows, attempt.uri)
+    (attempt / _WHOLE).write_json(name)
+
+
+def whole_parts(parent: StorePath) -> dict[str, str]:
+    """The folder of each name that ``store_part`` has finished, in the order of the names."""
+    folders = [mark.parent for mark in parent.glob(f"*/{_WHOLE}")]
+    return {folder.name.partition(".")[0]: folder.uri for folder in folders}
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

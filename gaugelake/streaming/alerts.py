@@ -10,7 +10,7 @@ from gaugelake.operators.parsing import accepted_messages
 from gaugelake.operators.scans import after
 from gaugelake.operators.slices import Slices
 from gaugelake.schema import SERIES
-from gaugelake.sources.tables import store_once
+from gaugelake.sources.tables import store_part, whole_parts
 from gaugelake.sources.workspace import cached
 from gaugelake.streaming.live_view import LiveView
 
@@ -120,7 +120,9 @@ class BaselineOutliers(LiveView):
         return self._outliers.read().drop("sent_date")
 
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        baselines = store_once(self._baselines(), (self.root / "baselines").uri)
+        if "baselines" not in whole_parts(self.root):
+            store_part(self._baselines(), self.root, "baselines")
+        baselines = self.spark.read.parquet(whole_parts(self.root)["baselines"])
         z_score = F.try_divide(F.col("value") - F.col("baseline_mean"), "baseline_stddev")
         outliers = (
             accepted_messages(stream)

@@ -18,6 +18,7 @@ class DailyTotals(LiveView):
 
     A batch adds to the totals of the folders it touches, however old. To count each device once,
     the devices seen so far are kept in daily folders, of which a batch reads only its own days.
+    The lake must only ever be appended to, since rewritten files would be counted again.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -66,6 +66,7 @@ class Ingest:
         self.dead_letters = dead_letter_table(
             spark, settings.dead_letter_path, QUARANTINE if self._is_strict else DEAD_LETTER
         )
+        self._outputs = {LAKE_QUERY: self.lake, DEAD_LETTER_QUERY: self.dead_letters}
         self._checkpoints = {
             LAKE_QUERY: settings.lake_checkpoint,
             DEAD_LETTER_QUERY: settings.dead_letter_checkpoint,
@@ -85,13 +86,13 @@ class Ingest:
         ``starts`` gives queries, by name, their own offsets in place of ``starting_offsets``. Like
         that setting it counts only at the first start: after that, the checkpoints decide.
         """
-        self._run(self._settled_starts(starts or {}), drain, stop)
+        self._run(list(self._outputs), starts or {}, self._schedule(drain, stop))
 
     def run_alone(
         self, query: str, drain: bool = False, stop: threading.Event | None = None
     ) -> None:
         """Run just one of the two queries, for example to rebuild its output."""
-        self._run({query: self._settled_starts({})[query]}, drain, stop)
+        self._run([query], {}, self._schedule(drain, stop))
 
     def stored_rows(self) -> DataFrame:
         """Both outputs as one table: a reading or a ``raw_json`` under its query's name."""
@@ -109,9 +110,15 @@ class Ingest:
         letters = self.dead_letters.read().agg(F.lit(DEAD_LETTER_QUERY), F.lit("*"), F.count("*"))
         return folders.union(letters)
 
-    def _run(self, starts: Mapping[str, Start], drain: bool, stop: threading.Event | None) -> None:
-        schedule = Schedule(self.settings.trigger_interval, drain, stop or threading.Event())
-        writers = [self._writer(query, start) for query, start in starts.items()]
+    def _schedule(self, drain: bool, stop: threading.Event | None) -> Schedule:
+        return Schedule(self.settings.trigger_interval, drain, stop or threading.Event())
+
+    def _run(self, names: list[str], wanted: Mapping[str, Start], schedule: Schedule) -> None:
+        # A start that is refused must not have settled where later ones begin.
+        for name in names:
+            self._outputs[name].check_checkpoint(self._checkpoints[name])
+        starts = self._settled_starts(wanted)
+        writers = [self._writer(name, starts[name]) for name in names]
         if not self.progress:
             run_queries(self.spark, writers, schedule)
             return
@@ -122,11 +129,9 @@ class Ingest:
 
     def _writer(self, query: str, start: Start) -> DataStreamWriter:
         messages = self.topic.read_stream(self.spark, start)
-        if query == LAKE_QUERY:
-            table, rows = self.lake, self._readings(messages)
-        else:
-            table, rows = self.dead_letters, self._rejects(messages)
-        return table.stream_writer(counted(rows), self._checkpoints[query]).queryName(query)
+        rows = self._readings(messages) if query == LAKE_QUERY else self._rejects(messages)
+        writer = self._outputs[query].stream_writer(counted(rows), self._checkpoints[query])
+        return writer.queryName(query)
 
     def _readings(self, messages: DataFrame) -> DataFrame:
         parsed = parsing.parse_messages(messages, self._payload)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import threading
 import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
@@ -35,6 +36,7 @@ DEVICE_TYPES = [
 
 _RELATIVE_NOISE = 1e-8
 _ABSOLUTE_NOISE = 1e-9
+_STDOUT_LOCK = threading.Lock()
 
 
 def at(**elapsed: float) -> datetime:
@@ -180,7 +182,7 @@ def data_files(root: Path | str) -> dict[str, int]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, with the details of every step."""
-    with redirect_stdout(StringIO()) as printed:
+    with _STDOUT_LOCK, redirect_stdout(StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 

@@ -108,7 +108,7 @@ def test_an_output_and_its_checkpoint_cannot_be_separated(spark, settings, tmp_p
         drained(spark, replace(settings, dead_letter_checkpoint=f"{tmp_path}/fresh"))
     with pytest.raises(ValueError, match="is in use"):
         drained(spark, replace(settings, lake_path=f"{tmp_path}/elsewhere"))
-    assert not spark.streams.active
+    assert not spark.streams.active and not (tmp_path / "fresh").exists()
 
 
 def test_latest_skips_the_backlog_only_at_the_first_start(spark, settings):

@@ -1,5 +1,6 @@
 """Folder tables, state tables and the shared workspace."""
 
+import shutil
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 
 from gaugelake.reports.summaries import readings_between
 from gaugelake.sources.folder_table import lake_table
+from gaugelake.sources.paths import StorePath
 from gaugelake.sources.state_table import StateTable
 from gaugelake.sources.workspace import materialize, new_folder
 from tests import support
@@ -33,7 +35,7 @@ def test_an_append_with_the_same_id_adds_nothing(spark, tmp_path):
     assert_same_rows(lake.read(), DAYS * 2)
 
 
-@pytest.mark.parametrize("moves", range(6))
+@pytest.mark.parametrize("moves", range(7))
 def test_a_stopped_change_is_seen_whole_or_not_at_all(spark, tmp_path, is_stopped, moves):
     lake = lake_table(spark, f"{tmp_path}/lake")
     lake.create(support.readings(spark, DAYS))
@@ -45,6 +47,25 @@ def test_a_stopped_change_is_seen_whole_or_not_at_all(spark, tmp_path, is_stoppe
     assert_same_rows(spark.read.parquet(lake.root.uri).select(lake.schema.names), expected)
 
 
+@pytest.mark.parametrize("step", ["/previous/", "/new/"])
+def test_a_change_survives_a_move_that_stopped_after_copying(spark, tmp_path, monkeypatch, step):
+    lake = lake_table(spark, f"{tmp_path}/lake")
+    lake.create(support.readings(spark, DAYS))
+    move_to = StorePath.move_to
+
+    def copy_and_die(source: StorePath, target: StorePath) -> None:
+        if step in f"{source} {target}":
+            shutil.copytree(*(path.uri.removeprefix("file:") for path in (source, target)))
+            raise InterruptedError
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StorePath, "move_to", copy_and_die)
+        lake.replace(FOLDERS[:1], support.readings(spark, [reading("b")]))
+    lake.finish_pending_change()
+    assert_same_rows(lake.read(), [reading("b"), *DAYS[1:]])
+
+
 def test_a_rewrite_that_loses_a_row_is_not_applied(spark, tmp_path):
     lake = lake_table(spark, f"{tmp_path}/lake")
     lake.create(support.readings(spark, DAYS * 2))
@@ -83,6 +104,15 @@ def test_a_state_table_follows_a_dictionary_through_several_generations(spark, t
     assert [dict(rows_of(table.read(before=version))) for version in range(8)] == history
 
 
+def test_a_version_that_was_not_finished_does_not_count(spark, tmp_path, is_stopped):
+    table = StateTable(spark, str(tmp_path), "id long", ["id"])
+    table.upsert(0, spark.range(1))
+    assert is_stopped(partial(table.upsert, 1, spark.range(5)), 0)
+    assert rows_of(table.read()) == [(0,)]
+    assert table.upsert(1, spark.range(2))
+    assert rows_of(table.read()) == [(0,), (1,)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = materialize(spark.range(3)).inputFiles()
