@@ -1,5 +1,6 @@
 """The risk that a calm device's next reading is an alert."""
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,6 +21,8 @@ from gaugelake.sources.workspace import materialize
 
 _WARN, _ALERT = STATUSES.index("WARN"), STATUSES.index("ALERT")
 
+log = logging.getLogger(__name__)
+
 
 def examples(readings: DataFrame) -> DataFrame:
     """Each non-alerting instant of a device, with features drawn only from readings up to then.
@@ -125,5 +128,6 @@ def backtest(readings: DataFrame, path: str, cutoff: datetime) -> DataFrame:
     model = AlertRisk(readings.sparkSession, path)
     model.fit(labelled.where(F.col("next_time") < cutoff))
     scored = model.score(labelled.where(F.col("event_time") >= cutoff))
-    store(ranking_quality(scored), f"{path}/quality")
+    quality = store(ranking_quality(scored), f"{path}/quality").first()
+    log.info("%s alerting and %s calm held-back examples: area under the ROC curve %s", *quality)
     return scored.select("device_id", "event_time", "next_is_alert", "risk")

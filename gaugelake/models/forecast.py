@@ -1,5 +1,6 @@
 """Forecasts of each series' hourly values from its daily rhythm and its recent level."""
 
+import logging
 import math
 from datetime import datetime
 
@@ -15,6 +16,8 @@ from gaugelake.sources.tables import store
 # Pulls the rhythm towards none for a series that is seen at only a few hours of the day.
 _RIDGE = 0.01
 
+log = logging.getLogger(__name__)
+
 
 def hourly_means(readings: DataFrame) -> DataFrame:
     """Each series' mean usable value per UTC hour: at most one row per hour of the calendar."""
@@ -96,7 +99,8 @@ def backtest(readings: DataFrame, path: str, cutoff: datetime, end: datetime) ->
         for name in ("forecast", "baseline")
     ]
     per_type = forecasts.groupBy("device_type").agg(F.count("*").alias("hours"), *errors)
-    store(per_type, f"{path}/errors")
+    for report in store(per_type, f"{path}/errors").collect():
+        log.info("%s, %d held-back hours: median error %.4g, against %.4g for the mean", *report)
     return forecasts
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.clock import MINUTE, micros_of
 from gaugelake.functions.draws import draw_below
 from gaugelake.functions.readings import status_of
+from gaugelake.operators.joins import with_type_facts
 from gaugelake.schema import DEVICE_TYPES, STATUSES, UNITS
 
 # Each type's nominal range, ends included, and the decimal places that its devices report.
@@ -55,14 +56,14 @@ def fleet_with_ranges(devices: DataFrame, device_types: DataFrame) -> DataFrame:
     # Rounding first keeps an end such as 0.07 * 100 = 7.000000000000001 inside the range.
     first = F.ceil(F.round(F.col("low_value") * steps_per_unit, 6))
     last = F.floor(F.round(F.col("high_value") * steps_per_unit, 6))
-    ranges = device_types.select(
-        "device_type",
+    return with_type_facts(
+        devices.select("device_id", "device_type"),
+        device_types,
         "unit",
         steps_per_unit.alias("steps_per_unit"),
         first.alias("first_step"),
         (last - first + 1).alias("step_count"),
     )
-    return devices.select("device_id", "device_type").join(ranges, "device_type")
 
 
 def draw_readings(

@@ -1,4 +1,4 @@
-"""Joins whose work per key can be far larger than their input."""
+"""Joins that a plain shuffle by key would leave to a few tasks."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,14 @@ _LEAST_BITS = 4
 _BITS_PER_WIDTH = 10
 
 
+def with_type_facts(rows: DataFrame, device_types: DataFrame, *facts: Column | str) -> DataFrame:
+    """Add ``facts`` about each row's type. Rows of a type that is not listed are left out.
+
+    ``device_types`` has one row for each of a handful of types, and does not grow with the data.
+    """
+    return rows.join(F.broadcast(device_types.select("device_type", *facts)), "device_type")
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,

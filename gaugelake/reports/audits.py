@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.readings import is_finite
+from gaugelake.operators.joins import with_type_facts
 from gaugelake.schema import SERIES
 
 
 def unit_mismatches(readings: DataFrame, device_types: DataFrame) -> DataFrame:
     """Each unit that was stored for a known type in place of its own."""
-    expected = device_types.select("device_type", F.col("unit").alias("expected_unit"))
-    wrong = readings.join(expected, "device_type").where(F.col("unit") != F.col("expected_unit"))
+    known = with_type_facts(readings, device_types, F.col("unit").alias("expected_unit"))
+    wrong = known.where(F.col("unit") != F.col("expected_unit"))
     return wrong.groupBy("device_type", "unit", "expected_unit").agg(
         F.count("*").alias("reading_count"),
         F.count_distinct("device_id").alias("device_count"),
@@ -25,7 +26,8 @@ def range_excursions(readings: DataFrame, device_types: DataFrame) -> DataFrame:
     is_number = is_finite("value")
     is_outside = ~is_number | ~value.between(low, high)
     days = (
-        readings.join(device_types, ["device_type", "unit"])
+        with_type_facts(readings, device_types, F.col("unit").alias("expected_unit"), low, high)
+        .where(F.col("unit") == F.col("expected_unit"))
         .groupBy(*SERIES, "event_date")
         .agg(
             F.count("*").alias("reading_count"),

@@ -90,7 +90,7 @@ def sink_lag(messages: DataFrame, batch_offsets: DataFrame) -> DataFrame:
     readers = partitions.select(F.explode("names").alias("query_name"), "msg_partition")
     positions = materialize(readers.join(committed, key, "left"))
     is_pending = F.isnull("committed_offset") | (F.col("msg_offset") >= F.col("committed_offset"))
-    return (
+    return materialize(
         messages.select(*MESSAGE_KEY, "msg_timestamp", _payload_bytes().alias("bytes"))
         .join(positions, "msg_partition")
         .groupBy(*key, "committed_offset")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.readings import is_usable, severity
+from gaugelake.operators.joins import with_type_facts
 from gaugelake.schema import SERIES, STATUSES
 
 
@@ -29,5 +30,4 @@ def with_tolerance(rows: DataFrame, device_types: DataFrame) -> DataFrame:
     The small margin keeps a step of exactly a tenth from depending on floating-point noise.
     """
     tolerance = (F.col("high_value") - F.col("low_value")) / 10 + 1e-6
-    tolerances = device_types.select("device_type", tolerance.alias("tolerance"))
-    return rows.join(tolerances, "device_type")
+    return with_type_facts(rows, device_types, tolerance.alias("tolerance"))

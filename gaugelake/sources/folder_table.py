@@ -202,12 +202,17 @@ class FolderTable:
         return (self.root / "_spark_metadata").exists()
 
     def _grouped_by_folder(self, rows: DataFrame) -> DataFrame:
-        # Without this every task writes a file into every folder. Unlike a repartition, a
-        # rebalance splits a busy folder over as many tasks as its size calls for.
-        # Folders differ much in size, so it gets several pieces per core to even them out with.
-        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        """The rows, shuffled so that not every task writes a file into every folder.
+
+        Unlike a repartition, a rebalance splits a busy folder over as many tasks as its size calls
+        for, but only under adaptive execution. It gets several pieces per core to even out.
+        """
+        declared, settings = rows.select(self.schema.names), self.spark.conf
+        if settings.get("spark.sql.adaptive.enabled").lower() != "true":
+            return declared
+        configured = int(settings.get("spark.sql.shuffle.partitions"))
         pieces = max(configured, 4 * self.spark.sparkContext.defaultParallelism)
-        return rows.select(self.schema.names).hint("rebalance", pieces, *self.folder_columns)
+        return declared.hint("rebalance", pieces, *self.folder_columns)
 
     def _write(self, rows: DataFrame, target: StorePath) -> None:
         with session_defaults(rows.sparkSession, FOLDER_WRITES):

@@ -1,5 +1,6 @@
 """Room for intermediate results, in the shared folder named by ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,13 +8,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugelake.session import session_defaults
 from gaugelake.sources.paths import ScratchFolder, StorePath
 from gaugelake.sources.tables import store
 
+# Otherwise even a tiny cached result keeps all its shuffle partitions, and each use runs them all.
+_SIZED_BY_CONTENT = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+log = logging.getLogger(__name__)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for the tables that one run of a job writes."""
-    return (_shared_folder(spark) / f"{label}-{uuid.uuid4().hex}").uri
+    folder = _shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    log.info("writing %s to %s", label, folder)
+    return folder.uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,7 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of the block. Lost blocks are computed again."""
-    rows.persist()
+    with session_defaults(rows.sparkSession, _SIZED_BY_CONTENT):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -16,6 +16,7 @@ from gaugelake.sources.folder_table import dead_letter_table, lake_table
 from tests import support
 from tests.support import at, data_files, message, payload, reading, rows_of
 
+PROJECT = Path(gaugelake.__file__).parents[1]
 OUTPUTS = (
     "--lake-path @landing --lake-checkpoint @landing-place "
     "--dead-letter-path @rejects --dead-letter-checkpoint @rejects-place"
@@ -88,10 +89,12 @@ def test_a_job_writes_its_result(spark, tmp_path, run, awkward_dir):
     support.assert_matches_sql(written, catalog.sql_for("fleet_audit"), awkward_dir)
 
 
-def test_the_help_lists_every_job(capsys):
+def test_the_help_and_the_manual_list_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     assert set(catalog.jobs()) <= set(capsys.readouterr().out.split())
+    manual = (PROJECT / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.jobs() if f"| `{name}` |" not in manual] == []
 
 
 def test_faulty_settings_end_the_command_with_all_faults(words, capsys):
@@ -110,7 +113,7 @@ def test_the_service_logs_to_its_file_and_ends_cleanly_on_sigterm(tmp_path, word
     support.deliver(tmp_path / "topic", [message(payload(), 0)])
     line = f"--log-file @log ingest --source @topic {OUTPUTS} --starting-offsets earliest"
     command = [sys.executable, "-m", "gaugelake", *words(line)]
-    with subprocess.Popen(command, cwd=Path(gaugelake.__file__).parents[1]) as service:
+    with subprocess.Popen(command, cwd=PROJECT) as service:
         deadline = time.monotonic() + 120
         while service.poll() is None and time.monotonic() < deadline:
             if (tmp_path / "landing-place/commits/0").exists():

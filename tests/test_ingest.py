@@ -80,6 +80,18 @@ def test_late_and_repeated_readings_are_filed_by_their_own_date(spark, settings)
     assert set(rows_of(ingest.dead_letters.read(), "raw_json")) == {(None,), ("\ufffd!",)}
 
 
+@pytest.mark.parametrize(
+    "setting", [{"advisoryPartitionSizeInBytes": "1k"}, {"enabled": "false"}], ids=str
+)
+def test_a_busy_folder_is_written_by_several_tasks(spark, settings, setting):
+    for _ in range(4):
+        deliver(settings.source, [message(payload(at(seconds=n)), n) for n in range(2_000)])
+    with session_defaults(spark, {f"spark.sql.adaptive.{key}": setting[key] for key in setting}):
+        lake = drained(spark, settings).lake
+    assert rows_of(lake.row_counts(), "row_count") == [(8_000,)]
+    assert len(data_files(lake.root)) == 4
+
+
 def test_a_restart_takes_only_what_is_new(spark, settings):
     for number in range(2):
         send(settings, number)
