@@ -2,14 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gaugelake.functions.clock import parse_instant, utc_date
 from gaugelake.functions.payloads import has_declared_type, object_members, payload_text
 from gaugelake.functions.rules import is_accepted
 from gaugelake.functions.screening import is_flawless
 from gaugelake.operators.columns import with_computed, with_fields
-from gaugelake.schema import DEAD_LETTER, DEAD_LETTER_REASON, PAYLOAD
+from gaugelake.schema import DEAD_LETTER, DEAD_LETTER_REASON, OPTIONAL_FIELDS, PAYLOAD
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -17,19 +16,20 @@ def decode(messages: DataFrame) -> DataFrame:
     return messages.withColumn("raw_json", payload_text(F.col("msg_value")))
 
 
-def parse(payloads: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
+def parse(payloads: DataFrame) -> DataFrame:
     """Add the fields of ``raw_json`` and its ``event_time``, as leniently as the ingest reads them.
 
     A field that is missing or of no use is null, and a payload that is no JSON object has only
-    null fields. A number in a text field is read as its text.
+    null fields, unless Spark's parser can confine the damage to one of them. A number in a text
+    field is read as its text.
     """
-    fields = with_fields(payloads, F.from_json("raw_json", schema))
+    fields = with_fields(payloads, F.from_json("raw_json", PAYLOAD))
     return with_computed(fields, event_time=parse_instant(F.col("timestamp")))
 
 
-def parse_messages(messages: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
+def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message with its ``raw_json``, its fields and its ``event_time``."""
-    return parse(decode(messages), schema)
+    return parse(decode(messages))
 
 
 def parse_suspects(messages: DataFrame) -> DataFrame:
@@ -44,6 +44,16 @@ def parse_for_verdicts(messages: DataFrame) -> DataFrame:
     return parse(screened.withColumn("raw_json", text))
 
 
+def with_optional_fields(parsed: DataFrame) -> DataFrame:
+    """Add the ``OPTIONAL_FIELDS``, by a parse of their own so that they cannot sway a verdict.
+
+    Only payloads that name one of them, or have an escape that could spell it, are parsed again.
+    """
+    text = F.col("raw_json")
+    may_have_any = F.greatest(*[text.contains(sign) for sign in (*OPTIONAL_FIELDS.names, "\\u")])
+    return with_fields(parsed, F.from_json(F.when(may_have_any, text), OPTIONAL_FIELDS))
+
+
 def tightened(parsed: DataFrame) -> DataFrame:
     """Parsed rows as the strict rules see them: a field of the wrong JSON type becomes null.
 

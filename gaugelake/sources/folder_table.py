@@ -17,6 +17,8 @@ from gaugelake.sources.paths import StorePath
 from gaugelake.sources.staging import StagedChange, folders_under
 from gaugelake.sources.tables import empty_table, file_stream
 
+WRITTEN = "written"
+
 # The folder name that Spark gives to the empty string.
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -108,10 +110,15 @@ class FolderTable:
             raise ValueError(f"checkpoint {progress} is in use, but {self.root} is new")
 
     def stream_writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
-        """A writer that appends a stream to the table, each batch exactly once."""
+        """A writer that appends a stream to the table, each batch exactly once.
+
+        Its progress reports count the ``WRITTEN`` rows. That is done after the shuffle, since the
+        tasks before it run and count again if their executor is lost.
+        """
         self.check_checkpoint(checkpoint)
         return (
             self._grouped_by_folder(rows)
+            .observe(WRITTEN, F.count("*").alias("rows"))
             .writeStream.format("parquet")
             .partitionBy(*self.folder_columns)
             .options(path=self.root.uri, checkpointLocation=checkpoint)

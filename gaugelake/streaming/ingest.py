@@ -21,14 +21,13 @@ from gaugelake.schema import (
     LAKE,
     LAKE_QUERY,
     OPTIONAL_FIELDS,
-    PAYLOAD,
     QUARANTINE,
     widened,
 )
 from gaugelake.sources.folder_table import dead_letter_table, lake_table
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.topic import Start
-from gaugelake.streaming.progress import ProgressTable, counted
+from gaugelake.streaming.progress import ProgressTable
 from gaugelake.streaming.runner import Schedule, run_queries
 from gaugelake.streaming.settings import IngestSettings
 
@@ -61,7 +60,6 @@ class Ingest:
         self._clock = clock
         self._is_strict = settings.rules == "strict"
         optional = OPTIONAL_FIELDS if settings.optional_fields else []
-        self._payload = widened(PAYLOAD, optional)
         self.lake = lake_table(spark, settings.lake_path, widened(LAKE, optional))
         self.dead_letters = dead_letter_table(
             spark, settings.dead_letter_path, QUARANTINE if self._is_strict else DEAD_LETTER
@@ -130,14 +128,13 @@ class Ingest:
     def _writer(self, query: str, start: Start) -> DataStreamWriter:
         messages = self.topic.read_stream(self.spark, start)
         rows = self._readings(messages) if query == LAKE_QUERY else self._rejects(messages)
-        writer = self._outputs[query].stream_writer(counted(rows), self._checkpoints[query])
-        return writer.queryName(query)
+        return self._outputs[query].stream_writer(rows, self._checkpoints[query]).queryName(query)
 
     def _readings(self, messages: DataFrame) -> DataFrame:
-        parsed = parsing.parse_messages(messages, self._payload)
+        readings = parsing.accepted_messages(messages)
         if self._is_strict:
-            parsed = parsing.tightened(parsed).where(passes(strict_faults()))
-        return parsing.accepted(parsed).select(self.lake.schema.names)
+            return parsing.tightened(readings).where(passes(strict_faults()))
+        return parsing.with_optional_fields(readings) if self.settings.optional_fields else readings
 
     def _rejects(self, messages: DataFrame) -> DataFrame:
         parsed = parsing.parse_suspects(messages)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
+from gaugelake.sources.folder_table import WRITTEN
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.tables import empty_table
 
@@ -20,7 +21,6 @@ WAITING_LINE = "[%s] %s"
 NO_STATUS = "waiting for first batch"
 NO_DURATION = "n/a"
 
-_WRITTEN = "written"
 _RECORD = (
     "query_name string, query_id string, run_id string, batch_id long, started_at timestamp, "
     "input_rows long, written_rows long, input_rows_per_second double, "
@@ -38,11 +38,6 @@ def progress_line(query: StreamingQuery) -> str:
     return BATCH_LINE % (query.name, report.batchId, report.numInputRows or 0, rate, duration)
 
 
-def counted(rows: DataFrame) -> DataFrame:
-    """Have each progress report say how many of ``rows`` there were. Spark counts only input."""
-    return rows.observe(_WRITTEN, F.count("*").alias("rows"))
-
-
 class ProgressTable(StreamingQueryListener):
     """One JSON record per batch of the named queries, stored as soon as the batch is reported.
 
@@ -112,7 +107,7 @@ class ProgressTable(StreamingQueryListener):
         file = self._root / str(report.id) / f"{report.batchId:012d}.json"
         if file.exists():
             return
-        written = report.observedMetrics.get(_WRITTEN)
+        written = report.observedMetrics.get(WRITTEN)
         file.write_json(
             {
                 "query_name": report.name,

@@ -161,6 +161,13 @@ def test_a_quarantined_message_has_its_position_and_first_broken_rule(spark, set
     assert ingest.lake.read().count() == 1
 
 
+def test_damage_in_an_optional_field_sends_a_message_to_one_side_only(spark, settings):
+    left_open = payload(firmware="4.1", battery=9).replace('4.1"', "4.1\n")
+    deliver(settings.source, [message(left_open, 0), message(payload(firmware="4.2"), 1)])
+    stored = drained(spark, replace(settings, optional_fields=True)).stored_rows()
+    assert rows_of(stored, "firmware", "raw_json") == [("4.2", None), (None, left_open)]
+
+
 def test_every_batch_is_recorded_once_however_few_reports_spark_keeps(spark, settings, tmp_path):
     settings = replace(settings, batch_limit=1, progress_path=f"{tmp_path}/progress")
     with session_defaults(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):

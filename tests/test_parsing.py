@@ -16,7 +16,9 @@ from tests import support
 from tests.support import ABSENT, START, column_of, payload, rows_of
 
 CHECKS = validation.ingest_verdicts, validation.parsed_verdicts, validation.strict_verdicts
+NAMES = PAYLOAD.names
 VALID = payload()
+WIDE = payload(unit="°C", firmware="4.1", place={"floors": [1, "2"]}, battery=80.5)
 ALL_FIELDS = "device_id,device_type,timestamp,value,unit,status"
 ALL_CODES = (
     "device_id_required,device_type_unknown,timestamp_required,value_not_numeric,unit_required,"
@@ -54,8 +56,11 @@ VERDICTS = [
     (payload(device_type="CO2"), "device_type", "device_type_unknown", "device_type_unknown"),
     *[
         (payload(value=value), "value", "value_not_numeric", "value_not_numeric")
-        for value in (None, "24.5", True, [1], {"a": 1})
+        for value in (None, "24.5", "", True, [1], {"a": 1})
     ],
+    # Spark's parser knows more spellings of infinity, and skips an unreadable repeat of a key.
+    *[(payload(value=value), "", "", "value_not_numeric") for value in ("+INF", "+Infinity")],
+    (VALID.replace("}", ', "value": "x"}'), "", "", "malformed_json"),
     (payload(unit=None), "unit", "unit_required", "unit_mismatch"),
     (payload(status="ok"), "status", "status_unknown", "status_unknown"),
     (payload(status=ABSENT), "status", "status_unknown", "missing_fields,status_unknown"),
@@ -139,9 +144,44 @@ def test_each_invalid_byte_sequence_becomes_one_replacement_character(spark):
     assert texts == [value.decode(errors="replace") for value in sent]
 
 
-def test_a_payload_cut_off_anywhere_has_no_fields(spark):
-    cut_off = support.messages(spark, [VALID[:length] for length in range(len(VALID))])
-    assert set(rows_of(parsing.parse_messages(cut_off), *PAYLOAD.names)) == {(None,) * 6}
+def fields_by_python(text: str) -> tuple:
+    """The six fields as Python's own JSON parser finds them, where all are plain values."""
+    try:
+        members, _ = json.JSONDecoder().raw_decode(text.lstrip())
+    except ValueError:
+        members = {}
+    fields = {name: members.get(name) if isinstance(members, dict) else None for name in NAMES}
+    if isinstance(fields["value"], str):
+        fields["value"] = None
+    return tuple(fields.values())
+
+
+def fields_by_spark(spark, texts: list[str]) -> dict[str, tuple]:
+    parsed = parsing.parse_messages(support.messages(spark, texts))
+    return {text: tuple(fields) for text, *fields in rows_of(parsed, "raw_json", *NAMES)}
+
+
+def damaged_by(signs: str) -> list[str]:
+    return [WIDE[:at] + sign + WIDE[at + 1 :] for at in range(len(WIDE)) for sign in signs]
+
+
+def test_a_payload_that_is_cut_off_or_damaged_anywhere_is_read_as_python_reads_it(spark):
+    texts = [WIDE[:length] for length in range(len(WIDE))] + damaged_by('"\\,}x')
+    assert fields_by_spark(spark, texts) == {text: fields_by_python(text) for text in texts}
+
+
+def test_a_line_break_that_spoils_a_payload_costs_it_at_least_one_field(spark):
+    for text, fields in fields_by_spark(spark, damaged_by("\n")).items():
+        expected = fields_by_python(text)
+        assert fields == expected if any(expected) else None in fields
+
+
+def test_optional_fields_are_read_like_the_others(spark):
+    texts = [VALID, WIDE, payload(firmware=3, battery="low"), payload(battery=1)]
+    texts[-1] = texts[-1].replace("battery", "b\\u0061ttery")
+    wide = parsing.with_optional_fields(parsing.accepted_messages(support.messages(spark, texts)))
+    assert column_of(wide, "firmware") == [None, "4.1", "3", None]
+    assert column_of(wide, "battery") == [None, 80.5, None, 1]
 
 
 def test_what_passes_stricter_rules_passes_the_more_lenient(spark, mangled_texts):
