@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.operators.slices import slice_rows
 from gaugelake.sources.workspace import materialize
 
 
@@ -18,29 +19,37 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if _are_stars(edges):
+        are_stars, has_hub = _shape(edges)
+        if are_stars:
             centres = edges.select("low", "low").distinct()
             return edges.union(centres).toDF("id", "component")
+        edges = materialize(_small_star(_large_star(edges, has_hub), has_hub))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, has_hub: bool) -> DataFrame:
     """Hang each node's greater neighbours on the least node that it knows."""
-    least_known = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    moved = edges.join(least_known, "low", "left")
+    moved = edges.join(_least_known(edges, has_hub).toDF("low", "least"), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, has_hub: bool) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of those."""
-    least_known = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(least_known, "high")
+    joined = edges.join(_least_known(edges, has_hub), "high")
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that hangs on another has no further edge."""
+def _least_known(edges: DataFrame, has_hub: bool) -> DataFrame:
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    # Adaptive execution splits a hub in a join with a stored table, but not with an aggregate.
+    return materialize(least) if has_hub else least
+
+
+def _shape(edges: DataFrame) -> tuple[bool, bool]:
+    """Whether no node that hangs on another has a further edge, and whether any has very many."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("hangs", "node"))
     nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.count("*").alias("edges"))
-    return nodes.where((F.col("hangs") > 0) & (F.col("edges") > 1)).isEmpty()
+    return nodes.agg(
+        F.count_if((F.col("hangs") > 0) & (F.col("edges") > 1)) == 0,
+        F.count_if(F.col("edges") > slice_rows(edges)) > 0,
+    ).first()

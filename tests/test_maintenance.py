@@ -1,4 +1,7 @@
-"""Lake maintenance changes only what it must, and can be stopped and run again."""
+"""Lake maintenance changes only what it must, and can be stopped and run again.
+
+The faulty payloads are made up for the tests.
+"""
 
 from datetime import date
 from functools import partial
