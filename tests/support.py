@@ -4,11 +4,12 @@ import json
 import math
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from io import StringIO
 from pathlib import Path
+from time import monotonic, sleep
 
 import duckdb
 import numpy as np
@@ -94,6 +95,14 @@ def forget_last_commit(checkpoint: Path | str) -> None:
     commit.unlink()
 
 
+def wait_until(has_happened: Callable[[], bool]) -> None:
+    """Wait for something that another thread or process does, for two minutes at most."""
+    deadline = monotonic() + 120
+    while not has_happened():
+        assert monotonic() < deadline
+        sleep(0.05)
+
+
 def messages(spark: SparkSession, texts: Iterable[str | bytes | None]) -> DataFrame:
     """The payloads as one partition's messages, whose offsets count from 0."""
     return table(spark, [message(text, offset) for offset, text in enumerate(texts)], MESSAGE)

@@ -3,7 +3,6 @@
 import signal
 import subprocess
 import sys
-import time
 from pathlib import Path
 
 import pytest
@@ -11,10 +10,10 @@ import pytest
 import gaugelake
 from gaugelake.cli import main
 from gaugelake.plans import catalog
-from gaugelake.schema import READING
+from gaugelake.schema import READING, TABLES
 from gaugelake.sources.folder_table import dead_letter_table, lake_table
 from tests import support
-from tests.support import at, data_files, message, payload, reading, rows_of
+from tests.support import at, data_files, message, payload, reading, rows_of, wait_until
 
 PROJECT = Path(gaugelake.__file__).parents[1]
 OUTPUTS = (
@@ -83,6 +82,20 @@ def test_a_view_is_shown_when_it_stops(spark, tmp_path, run, capsys):
     assert "mute" in shown and "talker" not in shown
 
 
+def test_an_ingest_goes_on_from_saved_offsets_and_views_use_its_lake(spark, tmp_path, run, capsys):
+    history = [message(payload(at(minutes=n), value=500 + n % 2), n) for n in range(50)]
+    support.deliver(tmp_path / "topic", history)
+    committed = [(0, "iot_good_records", 0, 0, 10, at(), True)]
+    support.table(spark, committed, TABLES["batch_offsets"]).write.parquet(f"{tmp_path}/offsets")
+    run(f"ingest --source @topic {OUTPUTS} --saved-offsets @offsets --drain")
+    run("watch daily-totals --source @landing --path @totals --drain")
+    assert "|co2|40|0|1|500.5|" in capsys.readouterr().out.replace(" ", "")
+
+    support.deliver(tmp_path / "topic", [message(payload(value=900), 50)])
+    run("watch baseline-outliers --source @topic --path @outliers --history @landing --drain")
+    assert "|900.0|500.5|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_job_writes_its_result(spark, tmp_path, run, awkward_dir):
     run(f"run fleet_audit --data-dir {awkward_dir} --output @audit")
     written = spark.read.parquet(f"{tmp_path}/audit")
@@ -114,12 +127,11 @@ def test_the_service_logs_to_its_file_and_ends_cleanly_on_sigterm(tmp_path, word
     line = f"--log-file @log ingest --source @topic {OUTPUTS} --starting-offsets earliest"
     command = [sys.executable, "-m", "gaugelake", *words(line)]
     with subprocess.Popen(command, cwd=PROJECT) as service:
-        deadline = time.monotonic() + 120
-        while service.poll() is None and time.monotonic() < deadline:
-            if (tmp_path / "landing-place/commits/0").exists():
-                break
-            time.sleep(0.1)
-        service.send_signal(signal.SIGTERM)
+        first_commit = tmp_path / "landing-place/commits/0"
+        try:
+            wait_until(lambda: service.poll() is not None or first_commit.exists())
+        finally:
+            service.send_signal(signal.SIGTERM)
         assert service.wait(60) == 0
     logged = (tmp_path / "log").read_text()
     assert "[iot_good_records] " in logged and logged.endswith("stopped\n")

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -20,7 +21,7 @@ from gaugelake.sources.topic import FileTopic
 from gaugelake.streaming.feed import Feed
 from gaugelake.streaming.runner import Schedule
 from tests import support
-from tests.support import DEVICE_TYPES, START, at, rows_of
+from tests.support import DEVICE_TYPES, START, at, rows_of, wait_until
 
 
 def assert_even(counts: Counter, choices: int) -> None:
@@ -85,6 +86,20 @@ def test_a_feed_is_valid_and_the_same_in_any_batches_and_across_restarts(spark,
     assert_even(Counter(devices), 7)
 
 
+def test_a_feed_without_a_total_runs_until_it_is_stopped(spark, tmp_path):
+    fleet = fleet_with_ranges(trial_devices(spark), standard_types(spark))
+    topic, schedule = FileTopic(f"{tmp_path}/topic"), Schedule("100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(Feed(START, 10).publish, fleet, topic, f"{tmp_path}/place", schedule)
+        try:
+            wait_until(lambda: running.done() or (tmp_path / "place/commits/2").exists())
+        finally:
+            schedule.stop.set()
+        running.result()
+    times = sorted(rows_of(accepted_messages(topic.read(spark)), "event_time"))
+    assert len(times) >= 30 and times == [(at(milliseconds=n),) for n in range(len(times))]
+
+
 def test_a_feed_needs_a_fleet(spark):
     with pytest.raises(ValueError, match="no device"):
         Feed(START, 10).stream(fleet_with_ranges(trial_devices(spark, 0), standard_types(spark)))

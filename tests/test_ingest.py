@@ -2,8 +2,6 @@
 
 import logging
 import threading
-import time
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
@@ -28,6 +26,7 @@ from tests.support import (
     message,
     payload,
     rows_of,
+    wait_until,
 )
 
 
@@ -54,13 +53,6 @@ def stored_numbers(ingest: Ingest) -> tuple[list[int], list[int]]:
     return tuple(sorted(int(number) for (number,) in rows_of(side)) for side in sides)
 
 
-def wait_until(has_happened: Callable[[], bool]) -> None:
-    deadline = time.monotonic() + 60
-    while not has_happened():
-        assert time.monotonic() < deadline
-        time.sleep(0.05)
-
-
 def test_late_and_repeated_readings_are_filed_by_their_own_date(spark, settings):
     late = payload(at(days=-30), device_type="sound")
     texts = [payload(), payload(), None, b"\xff!", late]
