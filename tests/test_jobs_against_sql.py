@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from gaugelake.operators.slices import SLICE_ROWS_SETTING
 from gaugelake.plans import catalog
@@ -20,13 +21,13 @@ def comparisons(request, spark, data_root, awkward_dir, empty_dir) -> Iterator[d
     """The selected comparisons, side by side, since on small tables each leaves most cores idle."""
     folders = {"sample": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
 
-    def compare(name: str, tables: str) -> None:
+    def compare(name: str, tables: str) -> DataFrame:
         session = spark.newSession()
         if tables == "awkward":
             session.conf.set(SLICE_ROWS_SETTING, "4")
         result = JOBS[name](session, str(folders[tables]))
         assert_matches_sql(result, catalog.sql_for(name), folders[tables])
-        assert UNSCALABLE_STEPS.isdisjoint(plan_of(result).split())
+        return result
 
     selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
     cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
@@ -38,7 +39,8 @@ def comparisons(request, spark, data_root, awkward_dir, empty_dir) -> Iterator[d
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_the_result_and_the_plan(comparisons, name, tables):
-    comparisons[name, tables].result()
+    steps = plan_of(comparisons[name, tables].result()).split()
+    assert steps and UNSCALABLE_STEPS.isdisjoint(steps)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
