@@ -128,6 +128,11 @@ class ScratchFolder(StorePath):
         self._store.files.mkdirs(self._path)
         self._store.files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Free the space now."""
+        self._store.files.delete(self._path, True)
+        self._store.files.cancelDeleteOnExit(self._path)
+
 
 def literal_pattern(uri: str) -> str:
     """A pattern that matches just ``uri``, whatever characters it holds."""

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,12 @@ from gaugelake.sources.tables import store
 # Otherwise even a tiny cached result keeps all its shuffle partitions, and each use runs them all.
 _SIZED_BY_CONTENT = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_LOCAL_FOLDER_SETTING = "spark.gaugelake.localScratchDir"
+
 log = logging.getLogger(__name__)
 
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for the tables that one run of a job writes."""
@@ -33,7 +38,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     ``spark.sql.autoBroadcastJoinThreshold``, and otherwise joined by a plain shuffle, whose hot
     keys adaptive execution can split.
     """
-    return store(rows, (ScratchFolder(_shared_folder(rows.sparkSession)) / "rows").uri)
+    folder = ScratchFolder(_shared_folder(rows.sparkSession))
+    stored = store(rows, (folder / "rows").uri)
+    _folders[stored] = folder
+    return stored
+
+
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of the files of a table that ``materialize`` returned."""
+    return _folders[stored].usage()[1]
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in stored:
+        _folders.pop(table).remove()
 
 
 @contextmanager
@@ -53,6 +72,6 @@ def _shared_folder(spark: SparkSession) -> StorePath:
     if not root:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugelake-"))
-        root = context.getCheckpointDir()
+        root = spark.conf.get(_LOCAL_FOLDER_SETTING, None) or tempfile.mkdtemp(prefix="gaugelake-")
+        spark.conf.set(_LOCAL_FOLDER_SETTING, root)
     return StorePath(spark, root) / "gaugelake"
