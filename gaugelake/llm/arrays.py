@@ -101,6 +101,19 @@ def sized_batches(batches: Iterable[pa.RecordBatch], column: str, size: int) ->
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, column: str, size: int) -> Batches:
+    """Like ``sized_batches`` for rows sorted by ``key``, but no group is cut either."""
+    held: list[pa.RecordBatch] = []
+    for batch in sized_batches(batches, column, size):
+        last_start = runs(numbers(batch, key))[-2]
+        if last_start or (held and held[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def numbers(batch: pa.RecordBatch, column: str) -> np.ndarray:
     """A numeric or boolean column without nulls."""
     return batch[column].to_numpy(zero_copy_only=False)

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from gaugelake.llm import sharding, warc
 from gaugelake.llm.archive import Archive
 from gaugelake.llm.exact_dedup import exact_duplicates
+from gaugelake.llm.extraction import extract_text
+from gaugelake.llm.language_model import attention_scores
 from gaugelake.llm.mixing import mix_sources
+from gaugelake.llm.near_dedup import jaccard_join
 from gaugelake.llm.packing import pack_documents
+from gaugelake.llm.quality import quality_verdicts
 from gaugelake.llm.quotas import Source
-from gaugelake.llm.tables import read_documents, read_pages, utf8
+from gaugelake.llm.repeats import remove_repeats
+from gaugelake.llm.tables import IDENTITY, join_on, lookup, read_documents, read_pages, utf8
+from gaugelake.llm.unigram import unigram_scores
 from gaugelake.sources.workspace import new_folder
 
 SHARDS = 24
@@ -23,9 +29,9 @@ _ID_BYTES = 8
 _SQL = files(__package__) / "sql"
 
 
-def sql_for(job: str) -> str:
-    """DuckDB SQL for those columns of a job's result that SQL can state."""
-    return (_SQL / f"{job}.sql").read_text(encoding="utf-8")
+def sql_for(result: str) -> str:
+    """DuckDB SQL for a result that SQL can state, by the name of its file."""
+    return (_SQL / f"{result}.sql").read_text(encoding="utf-8")
 
 
 def weights_in_turn(sources: Sequence[Source]) -> dict[Source, float]:
@@ -33,11 +39,43 @@ def weights_in_turn(sources: Sequence[Source]) -> dict[Source, float]:
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by word frequencies and by a self-attention model.
+
+    Both learn from six sevenths of the documents, those without an id among them.
+    """
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
+    by_attention = attention_scores(docs, ~held_out).dropDuplicates(list(IDENTITY))
+    both = join_on(unigram_scores(docs, ~held_out), lookup(by_attention), IDENTITY)
+    counts = "n_tokens", "n_known", "train_tokens"
+    return both.select(
+        "doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "n_subwords"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, three times at most."""
     return mix_sources(read_documents(spark, data_dir), weights_in_turn).drop("text_hash", "pool")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses with all 400-byte passages that occur twice, and what is left."""
+    lost = F.aggregate("removed", F.lit(0), lambda total, run: total + (run["end"] - run["start"]))
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        lost.cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where those with three quarters of their shingles in common link."""
+    return jaccard_join(read_documents(spark, data_dir)).documents.drop("text_hash")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2,048 tokens."""
     return pack_documents(read_documents(spark, data_dir))
@@ -69,6 +107,27 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    texts = extract_text(read_pages(spark, data_dir))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, of which that with the largest id stays."""
     return exact_duplicates(read_documents(spark, data_dir), keep="largest").drop("text_hash")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    return quality_verdicts(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )

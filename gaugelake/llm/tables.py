@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
@@ -97,6 +98,19 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """Fetch at most ``limit`` rows of a stored table: all whose ``count`` is above some level."""
+    if counts.count() <= limit:
+        return counts.toArrow()
+    level = F.floor(4 * F.log2("count")).alias("level")
+    fetched = 0
+    for too_low, rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        fetched += rows
+        if fetched > limit:
+            break
+    return counts.where(level > too_low).toArrow()
+
+
 def tasks_for(rows: DataFrame, amount: float, per_task: float) -> int:
     """Enough tasks to keep each under ``per_task``, and more while cores would idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
