@@ -12,7 +12,7 @@ from types import SimpleNamespace
 
 import numpy as np
 
-# Logits are held within this, so that exponentials neither overflow nor all vanish.
+# The exponentials of logits within this neither overflow nor vanish.
 _LIMIT = 30.0
 
 
@@ -114,7 +114,7 @@ class Network:
         at.inputs = windows.reshape(-1, self.shape.width)
         at.queries = (at.inputs @ w.query_key).reshape(windows.shape)
         at.keys = np.ascontiguousarray(windows.swapaxes(1, 2))
-        at.attention = _exponentials(at.queries @ at.keys)
+        at.attention = _exponentials(at.queries @ at.keys, self._is_visible)
         at.attention *= np.exp(w.nearness[0])[self._distances] * self._is_visible
         at.attention_totals = _row_sums(at.attention.reshape(-1, self.shape.context))
         at.gathered = (at.attention @ windows).reshape(at.inputs.shape) / at.attention_totals
@@ -146,8 +146,12 @@ class Adam:
         self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-8)
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LIMIT, _LIMIT, out=logits), out=logits)
+def _exponentials(logits: np.ndarray, is_used: np.ndarray | bool = True) -> np.ndarray:
+    """In proportion to the softmax of each row. Finding a row's maximum is slow and seldom needed."""
+    if logits.max() > _LIMIT or logits.min() < -_LIMIT:
+        logits -= logits.max(-1, keepdims=True, where=is_used, initial=-np.inf)
+        logits.clip(-_LIMIT, 0, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
