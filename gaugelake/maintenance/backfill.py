@@ -1,17 +1,20 @@
 """Loading exported JSON-lines files with the ingest's own rules."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gaugelake.functions.clock import utc_date
 from gaugelake.functions.payloads import payload_text
 from gaugelake.functions.rules import is_accepted
-from gaugelake.maintenance.ledger import Ledger
 from gaugelake.operators import parsing
-from gaugelake.sources.folder_table import FolderTable
+from gaugelake.sources.folder_table import FolderTable, new_change_id
 from gaugelake.sources.paths import literal_pattern
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, release
+
+_LOADED_FILES = "path string, bytes long, modified timestamp, loaded_on date"
+_FILES_PER_LOAD = 10_000
+_FILES_NAMED = 20
 
 
 def backfill(
@@ -20,18 +23,33 @@ def backfill(
     """Load the files in the folder ``export`` that have not been loaded before.
 
     Each line that is not blank is a payload and goes to exactly one of the two tables. Files are
-    told apart by path and not by content, so equal lines are all kept.
+    told apart by path and not by content, so equal lines are all kept. A file whose size or time
+    has changed since it was loaded cannot be loaded in part. It is refused by name, after the new
+    files are in.
     """
-    ledger = Ledger(lake, "backfill")
-    claimed = {file for files in ledger.claims().values() for file in files}
-    present = lake.spark.read.text(export, recursiveFileLookup=True).inputFiles()
-    if new_files := sorted(set(present) - claimed):
-        ledger.claim(new_files)
-    for load_id, files in ledger.claims().items():
-        if not (lake.has_change(load_id) and dead_letters.has_change(load_id)):
-            parsed = _parsed_once(lake.spark, files)
-            lake.append(parsing.accepted(parsed), load_id)
-            dead_letters.append(parsing.dead_letters(parsed, clock), load_id)
+    lake.finish_pending_change()
+    loaded = lake.ledger("backfilled", StructType.fromDDL(_LOADED_FILES), ["loaded_on"])
+    listing = lake.spark.read.format("binaryFile").load(export, recursiveFileLookup=True)
+    present = listing.select("path", "length", "modificationTime").toDF("path", "bytes", "modified")
+    known = loaded.read().select("path", F.struct("bytes", "modified").alias("as_loaded"))
+    files = materialize(present.join(known, "path", "left"))
+
+    new = files.where(F.isnull("as_loaded")).withColumn("loaded_on", utc_date(F.now()))
+    loads = -(-new.count() // _FILES_PER_LOAD)
+    for load in range(loads):
+        share = new.where(F.pmod(F.xxhash64("path"), F.lit(loads)) == load)
+        parsed = _parsed_once(lake.spark, [path for (path,) in share.select("path").collect()])
+        rejects = parsing.dead_letters(parsed, clock)
+        hand_over = [(dead_letters, rejects), (loaded, share)]
+        lake.append(parsing.accepted(parsed), new_change_id(), hand_over)
+        release(parsed)
+
+    changed = files.where(F.struct("bytes", "modified") != F.col("as_loaded")).orderBy("path")
+    if named := [file.path for file in changed.take(_FILES_NAMED)]:
+        raise ValueError(
+            f"{changed.count()} file(s) changed after they were loaded; move them away and export "
+            f"their new lines under new names: {', '.join(named)}"
+        )
 
 
 def loaded_rows(lake: FolderTable, dead_letters: FolderTable) -> DataFrame:
@@ -43,7 +61,7 @@ def loaded_rows(lake: FolderTable, dead_letters: FolderTable) -> DataFrame:
 
 def _parsed_once(spark: SparkSession, files: list[str]) -> DataFrame:
     """The files' parsed lines, stored for both outputs to read. Only rejects keep their text."""
-    lines = spark.read.text([literal_pattern(unquote(file)) for file in files])
+    lines = spark.read.text([literal_pattern(file) for file in files])
     payloads = lines.where(F.trim("value") != "").select(payload_text(F.col("value")))
     parsed = parsing.parse(payloads.toDF("raw_json")).drop("timestamp")
     return materialize(parsed.withColumn("raw_json", F.when(~is_accepted(), F.col("raw_json"))))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import utc_date
 from gaugelake.functions.rules import fault_list, ingest_faults, is_accepted
+from gaugelake.operators.periods import is_in_times_of
 from gaugelake.schema import READING
 from gaugelake.sources.folder_table import FolderTable
 from gaugelake.sources.workspace import materialize
@@ -17,14 +18,9 @@ def outcomes(flat: DataFrame, stored: DataFrame) -> DataFrame:
     row, and otherwise ``migrated``.
     """
     dated = flat.select(*READING, utc_date("event_time").alias("event_date"))
-    # The layouts overlap by hours while the lake holds years, so only shared days are shuffled.
-    one_row_per_day = F.broadcast(dated.select("event_date").distinct())
-    overlap = (
-        stored.select(*READING, utc_date("event_time").alias("event_date"))
-        .join(one_row_per_day, "event_date", "semi")
-        .select(*READING, F.lit(True).alias("is_stored"))
-        .distinct()
-    )
+    # The layouts overlap by hours while the lake holds years.
+    nearby = stored.where(is_in_times_of(flat))
+    overlap = nearby.select(*READING, F.lit(True).alias("is_stored")).distinct()
     outcome = (
         F.when(~is_accepted(), "rejected")
         .when(F.col("is_stored"), "already_stored")
@@ -39,13 +35,14 @@ def migrate(
 ) -> DataFrame:
     """Append the migrated rows to ``target``, quarantine the rejected, and return all outcomes.
 
-    The quarantine has a folder for each set of failed fields. The flat data is only read. It no
-    longer grows, so a second run writes nothing.
+    The quarantine has a folder for each set of failed fields. The flat data is only read. Each
+    output gets the rows that it lacks, copy for copy, so a second run writes nothing, and a run on
+    other or grown flat data writes what is new.
     """
     judged = materialize(outcomes(flat, stored))
-    target.append(judged.where(F.col("outcome") == "migrated"), "flat-migration")
+    target.top_up(judged.where(F.col("outcome") == "migrated"))
     failed_fields = fault_list(ingest_faults()).alias("failed_fields")
     rejected = judged.where(F.col("outcome") == "rejected").select(*READING, failed_fields)
     quarantine = FolderTable(target.spark, quarantine_path, rejected.schema, ["failed_fields"])
-    quarantine.append(rejected, "flat-migration")
+    quarantine.top_up(rejected)
     return judged

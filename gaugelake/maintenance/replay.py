@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.rules import is_accepted
-from gaugelake.maintenance.ledger import Ledger
 from gaugelake.operators import parsing
 from gaugelake.operators.columns import with_computed
-from gaugelake.sources.folder_table import FolderTable
+from gaugelake.sources.folder_table import FolderTable, new_change_id
+from gaugelake.sources.workspace import materialize
 
 
 def repaired(letters: DataFrame) -> DataFrame:
@@ -39,18 +39,28 @@ def repaired(letters: DataFrame) -> DataFrame:
 def replay(letters: DataFrame, lake: FolderTable, remaining: FolderTable) -> None:
     """Append the readings that repair recovers to ``lake``, and the other letters to ``remaining``.
 
-    Dead letters come in order of ``rejected_at``, so each replay takes only those rejected after
-    the last one it has seen.
+    The letters that were recovered are noted beside the lake. A replay takes whatever is neither
+    among those nor in ``remaining``, copy for copy, so letters may turn up in any order.
     """
-    ledger = Ledger(lake, "replay")
-    newest = letters.agg(F.unix_micros(F.max("rejected_at"))).first()[0]
-    if newest is not None and all(newest > claimed for claimed in ledger.claims().values()):
-        ledger.claim(newest)
-    unclaimed = letters
-    for replay_id, last_micros in ledger.claims().items():
-        is_covered = F.col("rejected_at") <= F.timestamp_micros(F.lit(last_micros))
-        if not (lake.has_change(replay_id) and remaining.has_change(replay_id)):
-            parsed = repaired(unclaimed.where(is_covered))
-            lake.append(parsing.accepted(parsed), replay_id)
-            remaining.append(parsed.where(~is_accepted()), replay_id)
-        unclaimed = letters.where(~is_covered)
+    lake.finish_pending_change()
+    recovered = lake.ledger("replayed", remaining.schema, remaining.folder_columns)
+    new = letters.select(remaining.schema.names)
+    if recovered.root.exists() or remaining.root.exists():
+        new = materialize(_beyond(new, recovered.read().union(remaining.read())))
+        if new.isEmpty():
+            return
+    parsed = materialize(repaired(new))
+    sorted_out = [(remaining, parsed.where(~is_accepted())), (recovered, parsed.where(is_accepted()))]
+    lake.append(parsing.accepted(parsed), new_change_id(), sorted_out)
+
+
+def _beyond(letters: DataFrame, replayed: DataFrame) -> DataFrame:
+    """The difference of two multisets. Days whose checksums agree are spared the shuffle."""
+    checksum = F.xxhash64(F.to_json(F.struct("*")), "rejected_at").cast("decimal(20)")
+    signed = letters.select("rejected_date", checksum.alias("checksum")).union(
+        replayed.select("rejected_date", -checksum)
+    )
+    balances = signed.groupBy("rejected_date").agg(F.sum("checksum").alias("balance"))
+    days = [day for day, _ in balances.where(F.col("balance") != 0).collect()]
+    is_open = F.col("rejected_date").isin(days)
+    return letters.where(is_open).exceptAll(replayed.where(is_open))

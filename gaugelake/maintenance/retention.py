@@ -25,11 +25,12 @@ def expire(lake: FolderTable, summaries: FolderTable, keep_from: date) -> list[s
     """Summarise the folders dated before ``keep_from``, then take them out. Returns them.
 
     Both steps are one change, so a run that is stopped neither loses a day nor counts it twice.
+    The raw files end up under the lake's ``_retired`` folder; clearing that frees their space.
     """
     lake.finish_pending_change()
     expired = lake.read().where(F.col("event_date") < keep_from)
     folders = lake.folders_of(expired)
-    lake.replace(folders, None, hand_over=(summaries, _summarised(expired)))
+    lake.replace(folders, None, hand_over=[(summaries, _summarised(expired))])
     return folders
 
 

@@ -1,31 +1,42 @@
 """Each device's status periods, kept as a table into which readings of any age are merged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gaugelake.functions.readings import status_of
+from gaugelake.functions.clock import DAY, date_of_day, floor_div, floor_to
+from gaugelake.functions.readings import severity, status_of
 from gaugelake.operators.runs import Runs
 from gaugelake.operators.slices import Slices
 from gaugelake.series.instants import status_marks
-from gaugelake.sources.paths import StorePath
+from gaugelake.sources.folder_table import FolderTable, new_change_id
 from gaugelake.sources.state_table import StateTable
-from gaugelake.sources.tables import store_part, whole_parts
 from gaugelake.sources.workspace import materialize
 
 _PERIOD = "device_id string, valid_from timestamp, valid_to timestamp, status string"
-_MARK = "device_id string, micros long, severity int"
+_MARK = ["device_id", "micros", "severity"]
+_MARK_TYPES = "device_id string, micros long, severity int"
+
+# The severity of a mark that only ends a stretch of rebuilt periods. Any real one outranks it.
+_END_OF_STRETCH = -1
 
 
 class StatusHistory:
     """One row per run of equal status, valid until the device's next one begins.
 
     A late alert inside an OK period splits it at the next OK reading, which the periods alone do
-    not show. So the time and severity of every merged reading are kept beside them.
+    not show. So each distinct time and severity is kept as a *mark*, in daily folders. Each merge
+    also notes its first new mark of each device and day, by which the next mark after a day is
+    found without opening later ones.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._marks = StorePath(spark, path) / "marks"
+        def marks_in(name: str, folder: str, folder_type: str) -> FolderTable:
+            schema = StructType.fromDDL(f"{_MARK_TYPES}, {folder} {folder_type}")
+            return FolderTable(spark, f"{path}/{name}", schema, [folder])
+
+        self._marks = marks_in("marks", "event_date", "date")
+        self._firsts = marks_in("first_marks", "version", "int")
         self._periods = StateTable(spark, f"{path}/periods", _PERIOD, ["device_id", "valid_from"])
 
     def read(self) -> DataFrame:
@@ -33,28 +44,49 @@ class StatusHistory:
         return self._periods.read()
 
     def merge(self, readings: DataFrame) -> None:
-        """Add readings. Only their devices are worked on, each from its earliest new reading on.
+        """Add readings. Only their days' marks are read, and only periods that touch them rebuilt.
 
         Merging readings again changes nothing, and a stopped merge is completed by the next.
         """
-        store_part(status_marks(readings), self._marks, f"{len(whole_parts(self._marks)):012d}")
-        merges = list(whole_parts(self._marks).values())
-        for version in range(self._periods.next_version(), len(merges)):
-            self._apply(version, merges[: version + 1])
-
-    def _apply(self, version: int, merges: list[str]) -> None:
-        """Bring in the last of ``merges``, which are folders of marks."""
-        new = self.spark.read.schema(_MARK).parquet(merges[-1])
+        self._marks.finish_pending_change()
+        versions = len(self._firsts.root.glob("version=*"))
+        day = date_of_day(floor_div(F.col("micros"), DAY))
+        new = materialize(status_marks(readings).distinct().withColumn("event_date", day))
+        if versions:
+            new = materialize(new.join(self._marks.read_days_of(new), _MARK, "anti"))
+        if not new.isEmpty():
+            firsts = new.groupBy("device_id", "event_date").agg(_first_mark())
+            noted = firsts.select("device_id", "first.*", F.lit(versions).alias("version"))
+            self._marks.append(new, new_change_id(), [(self._firsts, noted)])
+            versions += 1
+        for version in range(self._periods.next_version(), versions):
+            self._rebuild(version)
+
+    def _rebuild(self, version: int) -> None:
+        """Bring the periods up to date with all marks from a version on."""
         if version == 0:
-            self._periods.reset(version, periods_of(new))
+            self._periods.reset(version, periods_of(self._marks.read().select(_MARK)))
             return
-        stored = self._periods.read()
-        restarts = materialize(_restart_points(new, stored))
-        marks = self.spark.read.schema(_MARK).parquet(*merges).join(restarts, "device_id")
-        rebuilt = periods_of(marks.where(F.col("micros") >= F.col("restart")))
-        outdated = stored.join(restarts, "device_id").where(
-            F.unix_micros("valid_from") >= F.col("restart")
+        stretches = materialize(_changed_stretches(self._firsts.read(), version))
+        start, end = F.unix_micros("valid_from"), F.unix_micros("valid_to")
+
+        def is_touched(stretch: Column) -> Column:
+            is_apart = (end < stretch["day_start"]) | (start > stretch["next_mark"]["micros"])
+            return ~is_apart.eqNullSafe(True)
+
+        near = self._periods.read().join(stretches, "device_id")
+        outdated = materialize(near.where(F.exists("stretches", is_touched)).drop("stretches"))
+        days = stretches.select("device_id", F.inline("stretches"))
+        days = days.withColumn("event_date", date_of_day(floor_div(F.col("day_start"), DAY)))
+        marks = (
+            self._marks.read_days_of(days)
+            .join(days, ["device_id", "event_date"], "semi")
+            .select(_MARK)
+            .union(days.select("device_id", "next_mark.*"))
+            .union(outdated.select("device_id", start, severity()))
+            .union(outdated.select("device_id", end, F.lit(_END_OF_STRETCH)))
         )
+        rebuilt = periods_of(materialize(marks.dropna())).dropna(subset="status")
         self._periods.upsert(version, rebuilt, removed=outdated)
 
 
@@ -71,14 +103,20 @@ def periods_of(marks: DataFrame) -> DataFrame:
     )
 
 
-def _restart_points(new: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per device, the last period start that no new mark can move, or else its first new mark."""
-    earliest = materialize(new.groupBy("device_id").agg(F.min("micros").alias("earliest")))
-    starts = periods.select("device_id", F.unix_micros("valid_from").alias("start"))
-    safe = starts.join(earliest, "device_id").where(F.col("start") < F.col("earliest"))
-    # An outer join in place of the union would send all periods of a busy device to one task.
-    return (
-        safe.unionByName(earliest, allowMissingColumns=True)
-        .groupBy("device_id")
-        .agg(F.coalesce(F.max("start"), F.min("earliest")).alias("restart"))
+def _changed_stretches(firsts: DataFrame, version: int) -> DataFrame:
+    """Per device, the start of each day with marks from ``version`` on, and the next day's mark."""
+    is_new = F.col("version") >= version
+    of_senders = firsts.join(firsts.where(is_new).select("device_id"), "device_id", "semi")
+    days = of_senders.groupBy("device_id", floor_to(F.col("micros"), DAY).alias("day_start")).agg(
+        _first_mark(), F.bool_or(is_new).alias("is_new")
     )
+    next_mark = F.lead("first").over(Window.partitionBy("device_id").orderBy("day_start"))
+    changed = days.withColumn("next_mark", next_mark).where("is_new")
+    one_per_day = F.collect_list(F.struct("day_start", "next_mark"))
+    return changed.groupBy("device_id").agg(one_per_day.alias("stretches"))
+
+
+def _first_mark() -> Column:
+    """The earliest mark of a group, with the greatest severity at that instant."""
+    order = F.struct("micros", -F.col("severity"))
+    return F.min_by(F.struct("micros", "severity"), order).alias("first")

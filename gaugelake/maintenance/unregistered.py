@@ -20,7 +20,7 @@ def remove_unregistered(
     strangers = materialize(stored.join(devices, "device_id", "anti"))
     folders = lake.folders_of(strangers)
     kept = stored.where(lake.is_in(folders)).join(devices, "device_id", "semi")
-    lake.replace(folders, kept, hand_over=(quarantine, strangers))
+    lake.replace(folders, kept, hand_over=[(quarantine, strangers)])
     return folders
 
 

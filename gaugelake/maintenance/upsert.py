@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import utc_date
 from gaugelake.operators.parsing import accepted_messages
+from gaugelake.operators.periods import is_in_times_of
 from gaugelake.schema import IDENTITY, LAKE_FOLDER, MEASUREMENT, MESSAGE_KEY
 from gaugelake.sources.folder_table import FolderTable
 from gaugelake.sources.workspace import materialize
@@ -27,21 +28,22 @@ def upsert(lake: FolderTable, messages: DataFrame, trust_folders: bool = False)
     """Make each identity's last sent reading its only row in the lake. Returns changed folders.
 
     A folder is rewritten only if its content changes, so merging the same messages again touches
-    nothing. With ``trust_folders``, stored rows are looked for only under the date of their own
-    time, which spares reading the rest of a lake that holds no misfiled rows.
+    nothing. Of files that hold none of the messages' times, only the footer is read. With
+    ``trust_folders``, stored rows are looked for only under the date of their own time, which
+    spares even listing the rest of a lake that holds no misfiled rows.
     """
     lake.finish_pending_change()
     winners = materialize(last_versions(messages))
     stored = lake.read_days_of(winners) if trust_folders else lake.read()
-    folders = lake.folders_of(_changed_folders(stored, winners))
+    folders = lake.folders_of(changed_folders(stored, winners))
     merged = stored.join(winners, IDENTITY, "anti").unionByName(winners, allowMissingColumns=True)
     lake.replace(folders, merged.where(lake.is_in(folders)))
     return folders
 
 
-def _changed_folders(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def changed_folders(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The folders in which the rows to be replaced are not exactly the rows that replace them."""
-    replaced = stored.join(winners, IDENTITY, "semi")
+    replaced = stored.where(is_in_times_of(winners)).join(winners, IDENTITY, "semi")
     removals = replaced.select(*IDENTITY, *_CONTENT, F.lit(-1).alias("change"))
     additions = winners.select(*IDENTITY, *_CONTENT, F.lit(1).alias("change"))
     net = removals.unionByName(additions).groupBy(*IDENTITY, *_CONTENT).sum("change")

@@ -28,8 +28,8 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return FileTopic(table_path(data_dir, "sensor_messages")).read_stream(spark)
 
 
-def stored_lake(spark: SparkSession, data_dir: str) -> FolderTable:
-    """A new copy of ``lake_readings`` in date and type folders, which a job is free to change."""
+def stored_lake(spark: SparkSession, data_dir: str, name: str = "lake_readings") -> FolderTable:
+    """A new copy of a table of readings in date and type folders, which a job is free to change."""
     lake = lake_table(spark, new_folder(spark, "lake"))
-    lake.create(read_table(spark, data_dir, "lake_readings"))
+    lake.create(read_table(spark, data_dir, name))
     return lake

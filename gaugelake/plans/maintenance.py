@@ -4,7 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugelake.maintenance import deduplication, migration, replay, retention, unregistered, upsert
+from gaugelake.maintenance import (
+    deduplication,
+    migration,
+    refiling,
+    replay,
+    retention,
+    units,
+    unregistered,
+    upsert,
+)
 from gaugelake.maintenance.status_history import StatusHistory
 from gaugelake.operators.parsing import accepted_messages
 from gaugelake.plans.inputs import letters_to_parse, messages_to_parse, stored_lake
@@ -52,6 +61,22 @@ def lake_remove_unregistered(spark: SparkSession, data_dir: str) -> DataFrame:
     return unregistered.removal_report(lake, quarantine)
 
 
+def lake_refile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake that was filed by local dates, after moving each reading to its UTC date."""
+    lake = stored_lake(spark, data_dir, "local_date_readings")
+    refiling.refile(lake)
+    return lake.read()
+
+
+def lake_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a lake in the types' own units and a quarantine, and return every reading's outcome."""
+    repaired = units.repaired_table(spark, new_folder(spark, "repaired-lake"))
+    quarantine = units.repaired_table(spark, new_folder(spark, "quarantine"))
+    readings, device_types = read_tables(spark, data_dir, "lake_readings", "device_types")
+    units.repair_units(readings, device_types, repaired, quarantine)
+    return repaired.read().union(quarantine.read())
+
+
 def flat_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the flat readings that the lake lacks, and return every flat row's outcome."""
     flat, stored = read_tables(spark, data_dir, "flat_readings", "lake_readings")

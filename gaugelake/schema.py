@@ -103,6 +103,7 @@ _PROGRESS_POLL = _struct(
 TABLES = {
     "sensor_messages": MESSAGE,
     "lake_readings": LAKE,
+    "local_date_readings": LAKE,
     "dead_letters": DEAD_LETTER,
     "flat_readings": StructType([LAKE[name] for name in READING]),
     "devices": _struct(device_id="string", device_type="string"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +13,10 @@ from pyspark.sql.types import StringType, StructType
 
 from gaugelake.schema import DEAD_LETTER, DEAD_LETTER_FOLDER, LAKE, LAKE_FOLDER
 from gaugelake.session import FOLDER_WRITES, session_defaults
-from gaugelake.sources.paths import StorePath
+from gaugelake.sources.paths import StorePath, literal_pattern
 from gaugelake.sources.staging import StagedChange, folders_under
 from gaugelake.sources.tables import empty_table, file_stream
+from gaugelake.sources.workspace import materialize
 
 WRITTEN = "written"
 
@@ -69,6 +70,13 @@ class FolderTable:
         outdated = self.is_in([_label(folder) for folder in change.not_yet_set_aside()])
         return rows.where(~outdated).unionByName(self._scan(change.new_files))
 
+    def read_all_files(self) -> DataFrame:
+        """The rows of every data file in the folders, even those that a stream never committed."""
+        if not self.root.has("*=*"):
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root.uri)
+        return self._as_declared(reader.parquet(f"{literal_pattern(self.root.uri)}/*=*"))
+
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The rows of some ``yyyy-MM-dd`` days. Where possible, no other day is even listed."""
         day = self.folder_columns[0]
@@ -96,6 +104,10 @@ class FolderTable:
         """Write the table for the first time. Fails if the path is in use."""
         self._write(self._grouped_by_folder(rows), self.root)
 
+    def is_written(self) -> bool:
+        """Whether a batch has been committed to the table, or has left files in it."""
+        return self.root.has("_spark_metadata/[0-9]*") or self.root.has("*=*")
+
     def check_checkpoint(self, checkpoint: str) -> None:
         """Refuse a checkpoint that cannot be that of the stream which writes this table.
 
@@ -103,7 +115,7 @@ class FolderTable:
         and with a new table it would leave out everything before the checkpoint.
         """
         progress = StorePath(self.spark, checkpoint)
-        is_written = self.root.has("_spark_metadata/[0-9]*") or self.root.has("*=*")
+        is_written = self.is_written()
         if is_written and not progress.has("offsets/[0-9]*"):
             raise ValueError(f"{self.root} is already written, but checkpoint {progress} is new")
         if not is_written and progress.has("commits/[0-9]*"):
@@ -128,35 +140,42 @@ class FolderTable:
         """Whether an append with this id has been completed."""
         return self._receipt(change_id).exists()
 
-    def append(self, rows: DataFrame, change_id: str) -> bool:
-        """Add rows, unless a change with this id was made before. Says whether it added them."""
+    def append(self, rows: DataFrame, change_id: str, hand_over: Sequence[HandOver] = ()) -> bool:
+        """Add rows, unless a change with this id was made before. Says whether it added them.
+
+        ``hand_over`` appends rows to other tables first, as part of the same change. All of them
+        then arrive exactly once, wherever the job is stopped.
+        """
         self.finish_pending_change()
         if self.has_change(change_id):
             return False
-        self._commit(change_id, [self._stage(self._grouped_by_folder(rows))])
+        self._commit(change_id, [*_staged(hand_over), self._stage(self._grouped_by_folder(rows))])
         return True
 
+    def top_up(self, rows: DataFrame) -> None:
+        """Append what it takes for the table to hold each of ``rows`` as often as they do."""
+        self.finish_pending_change()
+        if self.root.exists():
+            stored = self.read().where(self.is_in(self.folders_of(rows)))
+            rows = materialize(rows.select(self.schema.names).exceptAll(stored))
+            if rows.isEmpty():
+                return
+        self.append(rows, new_change_id())
+
     def replace(
-        self,
-        folders: Collection[str],
-        rows: DataFrame | None,
-        hand_over: tuple[FolderTable, DataFrame] | None = None,
+        self, folders: Collection[str], rows: DataFrame | None, hand_over: Sequence[HandOver] = ()
     ) -> None:
         """Put ``rows``, or nothing, in place of the content of ``folders``. Others stay untouched.
 
-        ``hand_over`` appends rows to another table first, as part of the same change. What leaves
-        this table therefore arrives in the other exactly once, wherever the job is stopped.
+        With ``hand_over``, as in ``append``, what leaves this table arrives in another.
         """
-        if not folders:
-            return
-        changes = []
-        if hand_over:
-            other, other_rows = hand_over
-            other.finish_pending_change()
-            changes.append(other._stage(other._grouped_by_folder(other_rows)))
-        grouped = None if rows is None else self._grouped_by_folder(rows)
-        changes.append(self._stage(grouped, folders))
-        self._commit(uuid.uuid4().hex, changes)
+        if folders:
+            grouped = None if rows is None else self._grouped_by_folder(rows)
+            self._commit(new_change_id(), [*_staged(hand_over), self._stage(grouped, folders)])
+
+    def ledger(self, name: str, schema: StructType, folder_columns: Sequence[str]) -> FolderTable:
+        """A table within this one, unseen by its readers, for a job to note what it has loaded."""
+        return FolderTable(self.spark, (self.root / "_ledger" / name).uri, schema, folder_columns)
 
     def rewrite(self, row_counts: dict[str, int], rows: DataFrame) -> None:
         """Replace folders with one file per task of ``rows``, provided that no row is lost.
@@ -169,7 +188,7 @@ class FolderTable:
         if written != row_counts:
             folder = min(name for name, _ in written.items() ^ row_counts.items())
             raise RuntimeError(f"the rewrite of {folder} changed its row count and was not applied")
-        self._commit(uuid.uuid4().hex, [change])
+        self._commit(new_change_id(), [change])
 
     def finish_pending_change(self) -> None:
         """Complete the change that a stopped job left behind, if there is one."""
@@ -239,6 +258,14 @@ class FolderTable:
         return restored.select(self.schema.names)
 
 
+HandOver = tuple[FolderTable, DataFrame]
+
+
+def new_change_id() -> str:
+    """An id for a change that nothing needs to recognise later."""
+    return uuid.uuid4().hex
+
+
 def lake_table(spark: SparkSession, path: str, schema: StructType = LAKE) -> FolderTable:
     """Readings in ``event_date``/``device_type`` folders."""
     return FolderTable(spark, path, schema, LAKE_FOLDER)
@@ -251,5 +278,11 @@ def dead_letter_table(
     return FolderTable(spark, path, schema, DEAD_LETTER_FOLDER)
 
 
+def _staged(hand_over: Sequence[HandOver]) -> Iterator[StagedChange]:
+    for table, rows in hand_over:
+        table.finish_pending_change()
+        yield table._stage(table._grouped_by_folder(rows))
+
+
 def _label(stored_folder: str) -> str:
     return unquote(stored_folder).replace(_EMPTY_FOLDER_VALUE, "")

@@ -74,6 +74,10 @@ class StorePath:
         """Whether any path below this folder matches a pattern."""
         return len(self._matches(pattern)) > 0
 
+    def make_folder(self) -> None:
+        """Create the folder, unless it is there."""
+        self._store.files.mkdirs(self._path)
+
     def move_to(self, target: StorePath) -> None:
         """Rename to a path that must not exist yet, so nothing is ever overwritten."""
         if target.exists():
@@ -82,14 +86,22 @@ class StorePath:
         if not self._store.files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def read_json(self) -> Any:
-        """The content of a small JSON file."""
+    def modified_ms(self) -> int:
+        """When the file was last written, by the store's clock, in milliseconds since 1970."""
+        return self._store.files.getFileStatus(self._path).getModificationTime()
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._store.files.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        """The content of a small JSON file."""
+        return json.loads(self.read_bytes())
+
     def write_json(self, content: Any) -> None:
         """Create a small JSON file. It appears whole or not at all."""
         draft = self.draft()
@@ -125,7 +137,7 @@ class ScratchFolder(StorePath):
 
     def __init__(self, parent: StorePath):
         super().__init__(parent.spark, f"{parent.uri}/scratch-{uuid.uuid4().hex}")
-        self._store.files.mkdirs(self._path)
+        self.make_folder()
         self._store.files.deleteOnExit(self._path)
 
     def remove(self) -> None:

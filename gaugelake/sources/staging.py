@@ -14,15 +14,15 @@ from pyspark.sql import SparkSession
 from gaugelake.sources.paths import StorePath
 
 # A move is a request to the store, so most of its time is spent waiting.
-_PARALLEL_MOVES = 16
+PARALLEL_MOVES = 16
 
 
 @dataclass(frozen=True)
 class StagedChange:
     """New files for the table at ``root``, and the folders that they make outdated.
 
-    Nothing is deleted. Outdated folders are kept under ``_changes/<attempt>/previous``, where
-    readers do not look and from where the change can be undone.
+    Nothing is deleted. Outdated folders go to ``_retired/<attempt>``, where readers do not look.
+    Nothing else is kept under ``_retired``, so it can be cleared at any time to free the space.
     """
 
     root: StorePath
@@ -47,7 +47,7 @@ class StagedChange:
     @property
     def previous_files(self) -> StorePath:
         """Where the outdated folders are kept."""
-        return self.root / "_changes" / self.attempt / "previous"
+        return self.root / "_retired" / self.attempt
 
     def not_yet_set_aside(self) -> list[str]:
         """The folders whose content in the table, if they have any, is outdated."""
@@ -82,5 +82,5 @@ def _move_folders(folders: Sequence[str], origin: StorePath, destination: StoreP
             place = target / file.name
             file.move_to(place.draft() if place.exists() else place)
 
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as movers:
+    with ThreadPoolExecutor(PARALLEL_MOVES) as movers:
         list(movers.map(move, folders))

@@ -1,6 +1,7 @@
 """Keyed Parquet tables that a stream keeps up to date, one numbered version per batch."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,13 +14,21 @@ from gaugelake.sources.tables import empty_table, store_part, whole_parts
 _BOOKKEEPING = StructType().add("table_version", "long").add("is_removed", "boolean")
 
 
+class _Part(NamedTuple):
+    """A folder with the changes of versions ``first`` to ``last``. From 0, that is all rows."""
+
+    first: int
+    last: int
+    uri: str
+
+
 class StateTable:
     """A table with one row per key, changed by upserts.
 
     A version is a folder that counts once it is whole and never changes, so a batch that is
-    redone after a restart counts once. It holds only the rows that changed, except that the first
-    version of each generation holds them all. Readers open one generation only; older ones can be
-    left to the store's expiry rules.
+    redone after a restart counts once. It holds only the rows that changed. The first version of
+    each generation also takes in the generation before, and older folders as long as they are not
+    much larger. So readers open few folders, and a long history is seldom written again.
     """
 
     def __init__(
@@ -38,42 +47,49 @@ class StateTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before some version."""
-        folders = self._folders_in_force(before)
-        if not folders:
+        parts = self._parts_in_force(before)
+        if not parts:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(widened(self.schema, _BOOKKEEPING))
-        entries = reader.parquet(*folders.values())
-        current = entries if len(folders) == 1 else self._newest_per_key(entries)
-        return current.select(self.schema.names)
+        entries = self._stored_entries(parts)
+        current = entries if len(parts) == 1 else self._newest_per_key(entries)
+        return current.where(~F.col("is_removed")).select(self.schema.names)
 
     def next_version(self) -> int:
         """The number after the newest version."""
-        return max(self._folders_in_force(None), default=-1) + 1
+        return max((part.last for part in self._parts_in_force(None)), default=-1) + 1
+
+    def outdated_folders(self) -> list[str]:
+        """The folders that neither readers nor a redone batch need, and that can be cleared."""
+        needed = [*self._parts_in_force(None), *self._parts_in_force(self.next_version() - 1)]
+        parts = (part for folder in self.root.glob("generation-*") for part in _parts_in(folder))
+        return [part.uri for part in parts if part not in needed and part.last < needed[0].last]
 
     def upsert(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> bool:
         """Set ``rows``, and drop the keys of ``removed`` that are not among them.
 
         Does nothing if the version exists. Says whether it wrote.
         """
-        newest = self.next_version() - 1
-        if version <= newest:
+        parts = self._parts_in_force(None)
+        if parts and version <= parts[0].last:
             return False
         entries = self._entries(rows, version, is_removed=False)
         if removed is not None:
             entries = entries.unionByName(self._entries(removed, version, is_removed=True))
-        if newest < 0:
+        if not parts:
             self.reset(version, rows)
-        elif self._generation(newest) == self._generation(version):
-            self._publish(entries, version, "changes")
+        elif self._generation(parts[0].last) == self._generation(version):
+            self._publish(entries, version, version)
         else:
-            earlier = self._entries(self.read(), version - 1, is_removed=False)
-            self.reset(version, self._newest_per_key(entries.unionByName(earlier)))
+            taken = self._worth_taking_in(parts)
+            merged = self._newest_per_key(entries.unionByName(self._stored_entries(taken)))
+            is_needed = ~F.col("is_removed") | F.lit(taken != parts)
+            self._publish(merged.where(is_needed), taken[-1].first, version)
         return True
 
     def reset(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. Does nothing if the version exists."""
         if version >= self.next_version():
-            self._publish(self._entries(rows, version, is_removed=False), version, "all")
+            self._publish(self._entries(rows, version, is_removed=False), 0, version)
 
     def _entries(self, rows: DataFrame, version: int, is_removed: bool) -> DataFrame:
         return rows.select(
@@ -86,24 +102,44 @@ class StateTable:
         # A key has at most two entries per version of one generation, so no group is large.
         newest_first = Window.partitionBy(self.key).orderBy(F.desc("table_version"), "is_removed")
         ranked = entries.withColumn("entry_age", F.row_number().over(newest_first))
-        return ranked.where((F.col("entry_age") == 1) & ~F.col("is_removed"))
+        return ranked.where(F.col("entry_age") == 1).drop("entry_age")
 
-    def _publish(self, entries: DataFrame, version: int, kind: str) -> None:
-        store_part(entries, self.root / self._generation(version), f"{version:012d}-{kind}")
+    def _stored_entries(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(widened(self.schema, _BOOKKEEPING))
+        return reader.parquet(*(part.uri for part in parts))
+
+    def _worth_taking_in(self, parts: list[_Part]) -> list[_Part]:
+        total = 0
+        for count, part in enumerate(parts):
+            _, size = StorePath(self.spark, part.uri).usage()
+            is_single_change = 0 < part.first == part.last
+            if count and not is_single_change and size > 2 * total:
+                return parts[:count]
+            total += size
+        return parts
+
+    def _publish(self, entries: DataFrame, first: int, last: int) -> None:
+        store_part(entries, self.root / self._generation(last), f"{last:012d}-{first}")
 
     def _generation(self, version: int) -> str:
         return f"generation-{version // self._versions_per_generation:010d}"
 
-    def _folders_in_force(self, before: int | None) -> dict[int, str]:
-        """Each version's folder, from the newest back to the last one that holds all rows."""
-        folders = {}
+    def _parts_in_force(self, before: int | None) -> list[_Part]:
+        """From the newest back to the one that holds all rows, without those taken in by others."""
+        parts = []
         for generation in reversed(self.root.glob("generation-*")):
-            for name, folder in reversed(whole_parts(generation).items()):
-                version, kind = name.split("-")
-                if before is None or int(version) < before:
-                    folders[int(version)] = folder
-                    if kind == "all":
-                        return folders
-        if folders:
+            if before is not None and generation.name > self._generation(before):
+                continue
+            for part in reversed(_parts_in(generation)):
+                if before is None or part.last < before:
+                    parts.append(part)
+                    if not (before := part.first):
+                        return parts
+        if parts:
             raise FileNotFoundError(f"{self.root} lacks the version that its changes build on")
-        return folders
+        return parts
+
+
+def _parts_in(generation: StorePath) -> list[_Part]:
+    named = ((name.split("-"), uri) for name, uri in whole_parts(generation).items())
+    return [_Part(int(first), int(last), uri) for (last, first), uri in named]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
-import time
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import closing
+from dataclasses import dataclass, field, replace
+from typing import Any
 from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,7 @@ from gaugelake.functions.clock import floor_div
 from gaugelake.operators.numbering import numbered
 from gaugelake.schema import DEFAULT_TOPIC, MESSAGE
 from gaugelake.sources.paths import StorePath, literal_pattern
+from gaugelake.sources.stream_logs import Checkpoint, FileLog
 from gaugelake.sources.tables import empty_table, file_stream, spread
 
 BROKER_SCHEME = "kafka://"
@@ -24,23 +27,25 @@ _BATCH_MESSAGES_PER_TASK = 10_000_000
 _KAFKA_EARLIEST = -2
 _SENDER_CLOCK = 0
 
+_KAFKA_CONSUMER = "org.apache.kafka.clients.consumer.KafkaConsumer"
+_KAFKA_PARTITION = "org.apache.kafka.common.TopicPartition"
+_KAFKA_BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+
 
 @dataclass(frozen=True)
 class Start:
     """Where a new query begins to read. The default is the beginning of every partition.
 
     ``offsets`` holds the first offset to read, for the partitions that do not start at their
-    beginning. A broker can instead be asked for whatever was sent from ``sent_from_ms`` on.
+    beginning.
     """
 
     offsets: dict[int, int] = field(default_factory=dict)
-    sent_from_ms: int | None = None
 
     @classmethod
     def from_json(cls, saved: dict) -> Start:
         """The start that was saved as JSON, which turns partition numbers into text."""
-        offsets = {int(partition): offset for partition, offset in saved["offsets"].items()}
-        return cls(offsets, saved["sent_from_ms"])
+        return cls({int(partition): offset for partition, offset in saved["offsets"].items()})
 
 
 @dataclass(frozen=True)
@@ -57,9 +62,21 @@ class KafkaTopic:
     batch_limit: int | None = None
     client: dict[str, str] = field(default_factory=dict, repr=False)
 
+    def beginning(self, spark: SparkSession) -> Start:
+        """The start at the oldest message that the broker still has in each partition."""
+        return self._positions(spark, "beginningOffsets")
+
     def end(self, spark: SparkSession) -> Start:
         """The start that skips the present backlog. Unlike ``latest``, queries can share it."""
-        return Start(sent_from_ms=time.time_ns() // 1_000_000)
+        return self._positions(spark, "endOffsets")
+
+    def batch_size(self, checkpoint: Checkpoint, batch_id: int) -> int:
+        """The number of offsets that a past batch covered."""
+        if batch_id:
+            before = checkpoint.position(batch_id - 1)
+        else:
+            before = json.loads((checkpoint.root / "sources/0/0").read_bytes().splitlines()[-1])
+        return sum(checkpoint.position(batch_id)[self.name].values()) - sum(before[self.name].values())
 
     def reader_options(self, start: Start, tasks: int) -> dict[str, str]:
         """The connector's options. ``tasks`` spreads a few partitions over a whole cluster."""
@@ -68,10 +85,7 @@ class KafkaTopic:
             "minPartitions": str(tasks),
             "maxOffsetsPerTrigger": str(self.batch_limit or tasks * _BATCH_MESSAGES_PER_TASK),
         }
-        if start.sent_from_ms is not None:
-            options["startingTimestamp"] = str(start.sent_from_ms)
-            options["startingOffsetsByTimestampStrategy"] = "latest"
-        elif start.offsets:
+        if start.offsets:
             offsets = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST) | start.offsets
             options["startingOffsets"] = json.dumps({self.name: offsets})
         else:
@@ -84,7 +98,9 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession, start: Start = Start()) -> DataFrame:
         """The messages from ``start`` on, as a stream."""
-        options = self.reader_options(start, spark.sparkContext.defaultParallelism)
+        # The connector wants an offset for just the partitions that exist.
+        actual = replace(self, partitions=len(self.beginning(spark).offsets)) if start.offsets else self
+        options = actual.reader_options(start, spark.sparkContext.defaultParallelism)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, rows: DataFrame, payload: Column) -> None:
@@ -97,6 +113,21 @@ class KafkaTopic:
         records = rows.select(payload.alias("value"))
         return records.writeStream.format("kafka").options(**self.writer_options())
 
+    def _positions(self, spark: SparkSession, lookup: str) -> Start:
+        with closing(self._consumer(spark)) as consumer:
+            partitions = [info.partition() for info in consumer.partitionsFor(self.name) or ()]
+            if not partitions:
+                raise ValueError(f"{self.servers} has no topic {self.name}")
+            place_of = getattr(spark._jvm, _KAFKA_PARTITION)
+            found = getattr(consumer, lookup)([place_of(self.name, number) for number in partitions])
+            return Start({place.partition(): offset for place, offset in found.items()})
+
+    def _consumer(self, spark: SparkSession) -> Any:
+        """A client of the broker, from the connector's own library. The caller closes it."""
+        settings = {"bootstrap.servers": self.servers, **self.client}
+        readers = dict.fromkeys(("key.deserializer", "value.deserializer"), _KAFKA_BYTES)
+        return getattr(spark._jvm, _KAFKA_CONSUMER)(settings | readers)
+
     def _client_options(self) -> dict[str, str]:
         settings = {"bootstrap.servers": self.servers, **self.client}
         return {f"kafka.{key}": value for key, value in settings.items()}
@@ -120,10 +151,21 @@ class FileTopic:
             return empty_table(spark, MESSAGE)
         return spark.read.schema(MESSAGE).parquet(self.path)
 
+    def beginning(self, spark: SparkSession) -> Start:
+        """The start at the first message of each partition."""
+        first = self.read(spark).groupBy("msg_partition").agg(F.min("msg_offset"))
+        return Start(dict(first.collect()))
+
     def end(self, spark: SparkSession) -> Start:
         """The start that skips the present backlog."""
         return end_of(self.read(spark))
 
+    def batch_size(self, checkpoint: Checkpoint, batch_id: int) -> int:
+        """The number of messages in the files that a past batch read."""
+        before = checkpoint.position(batch_id - 1)["logOffset"] if batch_id else -1
+        log = FileLog(checkpoint.root / "sources/0")
+        return log.row_count(before, checkpoint.position(batch_id)["logOffset"])
+
     def read_stream(self, spark: SparkSession, start: Start = Start()) -> DataFrame:
         """The messages from ``start`` on, as a stream."""
         reader = file_stream(spark, MESSAGE, self.batch_limit)
@@ -139,6 +181,18 @@ class FileTopic:
             raise ValueError(f"{self.path} is written by a stream, whose log would hide new files")
         messages.select(MESSAGE.names).write.mode("append").parquet(self.path)
 
+    def add_in_two_parts(self, messages: DataFrame, is_later: Column) -> Iterator[None]:
+        """Append the earlier messages and pause, then the later ones. Both are written at once."""
+        root = StorePath(messages.sparkSession, self.path)
+        waiting = root.draft()
+        parts = messages.select(*MESSAGE.names, is_later.alias("is_later"))
+        parts.write.partitionBy("is_later").parquet(waiting.uri)
+        root.make_folder()
+        for part in ("false", "true"):
+            for file in waiting.glob(f"is_later={part}/*.parquet"):
+                file.move_to(root / f"{part}-{file.name}")
+            yield
+
     def publish(self, rows: DataFrame, payload: Column) -> None:
         """Append one keyless message per row, dealt evenly to the ends of the partitions."""
         start = self.end(rows.sparkSession)

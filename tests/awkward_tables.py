@@ -68,6 +68,7 @@ def write_tables(spark: SparkSession, folder: Path, seed: int = 0, empty: bool =
     registered = [(device, "co2") for device in ("hot", "a", "é", "😀", "107", "never heard")]
     tables = {
         "lake_readings": support.readings(spark, stored),
+        "local_date_readings": support.readings(spark, stored),
         "sensor_messages": support.table(spark, _messages(dice, sent), MESSAGE),
         "dead_letters": support.table(spark, _letters(dice, sent), DEAD_LETTER),
         "flat_readings": support.readings(spark, flat).select(READING),

@@ -3,8 +3,9 @@
 import json
 import math
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from io import StringIO
 from pathlib import Path
@@ -194,6 +195,20 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards holds the ``inputBytes`` and ``shuffleWriteRecords`` of the block's stages."""
+    context = spark.sparkContext._jsc.sc()
+    first, work = context.dagScheduler().nextStageId(), Counter()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if not spark.sparkContext.statusTracker().getStageInfo(number):
+            continue
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(inputBytes=stage.inputBytes(), shuffleWriteRecords=stage.shuffleWriteRecords())
+
+
 def _as_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

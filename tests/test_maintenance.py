@@ -3,23 +3,28 @@
 The faulty payloads are made up for the tests.
 """
 
+import random
+import re
+import shutil
 from datetime import date
 from functools import partial
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from gaugelake.maintenance import deduplication, retention
+from gaugelake.functions.clock import utc
+from gaugelake.maintenance import deduplication, retention, units
 from gaugelake.maintenance.backfill import backfill
 from gaugelake.maintenance.compaction import compact, compaction_report
-from gaugelake.maintenance.migration import migrate
+from gaugelake.maintenance.migration import migrate, outcomes
 from gaugelake.maintenance.promotion import promote
 from gaugelake.maintenance.refiling import refile
 from gaugelake.maintenance.replay import replay
 from gaugelake.maintenance.status_history import StatusHistory
 from gaugelake.maintenance.unregistered import removal_report, remove_unregistered
-from gaugelake.maintenance.upsert import upsert
-from gaugelake.schema import LAKE, MESSAGE
+from gaugelake.maintenance.upsert import changed_folders, upsert
+from gaugelake.schema import LAKE, MESSAGE, STATUSES
 from gaugelake.sources.folder_table import FolderTable, dead_letter_table, lake_table
 from tests import support
 from tests.support import (
@@ -114,6 +119,18 @@ def test_expired_days_are_summarised_exactly_once(spark, tmp_path, lake, is_stop
     assert data_files(lake.root) == recent
 
 
+def test_clearing_the_retired_folder_frees_the_space_and_doubles_nothing(spark, tmp_path, lake):
+    old = support.readings(spark, [reading(str(n), at(days=-5), n) for n in range(20_000)] + [NEW])
+    lake.append(old, "load")
+    summaries = retention.summary_table(spark, f"{tmp_path}/summaries")
+    _, before = lake.root.usage()
+    retention.expire(lake, summaries, date(2026, 3, 11))
+    shutil.rmtree(tmp_path / "lake/_retired")
+    assert lake.root.usage()[1] < before / 20
+    assert not lake.append(old, "load") and not retention.expire(lake, summaries, date(2026, 3, 11))
+    assert summaries.read().count() == 20_000
+
+
 def test_strangers_move_to_the_quarantine_exactly_once(spark, tmp_path, lake, is_stopped):
     strangers = [reading("A"), reading("A"), reading("a ", at(days=1))]
     lake.create(support.readings(spark, [OLD, reading(), *strangers]))
@@ -153,6 +170,18 @@ def test_a_backfill_loads_each_file_once_and_keeps_equal_lines(tmp_path, lake, r
         assert rows_of(rejects.read(), "raw_json") == [("\t",), (" �",)]
 
 
+def test_a_file_that_changed_after_loading_is_refused_by_name(tmp_path, lake, rejects):
+    export = tmp_path / "export"
+    export.mkdir()
+    (export / "growing.json").write_text(payload())
+    backfill(str(export), lake, rejects)
+    (export / "growing.json").write_text(f"{payload()}\n{payload(value=1)}")
+    (export / "new.json").write_text(payload(value=2))
+    with pytest.raises(ValueError, match="1 file.*growing.json"):
+        backfill(str(export), lake, rejects)
+    assert_same_rows(lake.read(), [reading(), reading(value=2)])
+
+
 def test_a_replay_repairs_only_harmless_faults_and_takes_each_letter_once(spark, lake, rejects):
     seconds = int(START.timestamp())
     harmless = [
@@ -170,6 +199,50 @@ def test_a_replay_repairs_only_harmless_faults_and_takes_each_letter_once(spark,
     assert_same_rows(rejects.read(), support.letters(spark, hopeless))
 
 
+@pytest.mark.parametrize("moves", [0, 2])
+def test_letters_that_turn_up_late_are_replayed_too(spark, lake, rejects, is_stopped, moves):
+    texts = [payload(status="ok"), None]
+    first = support.letters(spark, texts)
+    replay(first, lake, rejects)
+    more = first.union(first).union(support.letters(spark, texts, at(days=-3)))
+    assert is_stopped(partial(replay, more, lake, rejects), moves)
+    for letters in (more, first):
+        replay(letters, lake, rejects)
+        assert_same_rows(lake.read(), [reading()] * 3)
+        assert_same_rows(rejects.read(), more.where("raw_json is null"))
+
+
+def test_further_flat_data_is_migrated_too(spark, tmp_path, lake):
+    invalid = [reading(status="?"), reading(device="")]
+    for flat in ([OLD, invalid[0]], [NEW, invalid[1]], [OLD, OLD, NEW, *invalid]):
+        migrate(support.readings(spark, flat), support.readings(spark, []), lake, f"{tmp_path}/bad")
+    assert_same_rows(lake.read(), [OLD, OLD, NEW])
+    assert spark.read.parquet(f"{tmp_path}/bad").count() == 2
+
+
+def test_the_times_of_new_rows_reach_the_scan_of_the_lake(spark, lake, monkeypatch):
+    lake.create(support.readings(spark, [OLD, NEW]))
+    new = support.readings(spark, [NEW, reading(time=utc(1970, 1, 2))])
+    monkeypatch.setattr("gaugelake.maintenance.migration.materialize", lambda rows: rows)
+    for step in (changed_folders(lake.read(), new), outcomes(new, lake.read())):
+        pushed = re.search("PushedFilters: .*", support.plan_of(step))[0]
+        assert pushed.count("LessThanOrEqual(event_time,") == 2
+
+
+def test_units_are_repaired_once_and_never_guessed(spark, tmp_path):
+    expected = {"°C": "unchanged", "°F": "converted", " °c": "relabelled", "K": "quarantined"}
+    rows = [reading(value=212, device_type="temperature", unit=unit) for unit in expected]
+    tables = [units.repaired_table(spark, f"{tmp_path}/{name}") for name in ("lake", "unknown")]
+    types = support.device_types(spark)
+    for _ in range(2):
+        units.repair_units(support.readings(spark, rows), types, *tables)
+    repaired, quarantined = (table.read() for table in tables)
+    assert rows_of(repaired, "unit", "value") == [("°C", 100), ("°C", 212), ("°C", 212)]
+    assert rows_of(quarantined, "unit", "value") == [("K", 212)]
+    assert dict(rows_of(repaired.union(quarantined), "sent_unit", "outcome")) == expected
+    assert set(rows_of(units.with_own_units(repaired, types), "outcome")) == {("unchanged",)}
+
+
 def test_a_second_migration_adds_nothing(spark, tmp_path, lake):
     stored = reading(value=float("nan"))
     flat = support.readings(spark, [OLD, OLD, stored, reading(device="", status="ok")])
@@ -219,3 +292,41 @@ def test_late_readings_split_and_join_status_periods(spark, tmp_path, is_stopped
     assert is_stopped(partial(merge, late), 1)
     merge(late)
     assert_periods({-1: "OK", 1: "ALERT"})
+
+
+def test_small_merges_in_any_order_give_the_whole_history(spark, tmp_path):
+    dice, history, worst = random.Random(0), StatusHistory(spark, str(tmp_path)), {}
+    for count in (900, 60, 150):
+        marks = [
+            (str(dice.randrange(60)), at(hours=8 * dice.randrange(60)), dice.choice([0, 0, 0, 1, 2]))
+            for _ in range(count)
+        ]
+        rows = [reading(device, time, status=STATUSES[level]) for device, time, level in marks]
+        history.merge(support.readings(spark, rows))
+        for device, time, level in marks:
+            worst[device, time] = max(level, worst.get((device, time), 0))
+    starts = [next(run) for _, run in groupby(sorted(worst), lambda mark: (mark[0], worst[mark]))]
+    expected = [
+        (*start, after[1] if after[0] == start[0] else None, STATUSES[worst[start]])
+        for start, after in zip(starts, [*starts[1:], (None, None)])
+    ]
+    assert_same_rows(history.read(), expected)
+
+
+def test_a_small_merge_opens_only_its_own_days_and_is_stored_once(spark, tmp_path):
+    history = StatusHistory(spark, str(tmp_path))
+    history.merge(support.readings(spark, [reading(time=at(days=day)) for day in range(9)]))
+    for file in data_files(tmp_path / "marks"):
+        if str(at(days=4).date()) not in file:
+            (tmp_path / "marks" / file).write_text("spoilt on purpose for this test")
+    late = [reading(time=time, status="ALERT") for time in (utc(1970, 1, 1), at(days=4, hours=1))]
+    history.merge(support.readings(spark, late))
+    files = data_files(tmp_path / "marks")
+    history.merge(support.readings(spark, late))
+    assert data_files(tmp_path / "marks") == files
+    assert rows_of(history.read(), "valid_from", "valid_to") == [
+        (utc(1970, 1, 1), at()),
+        (at(), at(days=4, hours=1)),
+        (at(days=4, hours=1), at(days=5)),
+        (at(days=5), None),
+    ]

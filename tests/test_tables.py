@@ -12,7 +12,7 @@ from gaugelake.reports.summaries import readings_between
 from gaugelake.sources.folder_table import lake_table
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.state_table import StateTable
-from gaugelake.sources.workspace import materialize, new_folder
+from gaugelake.sources.workspace import materialize, new_folder, release
 from tests import support
 from tests.support import assert_same_rows, at, data_files, reading, rows_of
 
@@ -47,7 +47,7 @@ def test_a_stopped_change_is_seen_whole_or_not_at_all(spark, tmp_path, is_stoppe
     assert_same_rows(spark.read.parquet(lake.root.uri).select(lake.schema.names), expected)
 
 
-@pytest.mark.parametrize("step", ["/previous/", "/new/"])
+@pytest.mark.parametrize("step", ["/_retired/", "/new/"])
 def test_a_change_survives_a_move_that_stopped_after_copying(spark, tmp_path, monkeypatch, step):
     lake = lake_table(spark, f"{tmp_path}/lake")
     lake.create(support.readings(spark, DAYS))
@@ -104,6 +104,20 @@ def test_a_state_table_follows_a_dictionary_through_several_generations(spark, t
     assert [dict(rows_of(table.read(before=version))) for version in range(8)] == history
 
 
+def test_a_long_history_is_not_written_again_for_small_changes(spark, tmp_path):
+    table = StateTable(spark, str(tmp_path), "id long", ["id"], versions_per_generation=2)
+    table.upsert(0, spark.range(100_000))
+    _, history_bytes = table.root.usage()
+    for version in range(1, 7):
+        table.upsert(version, spark.range(-version, 1 - version), spark.range(version, version + 1))
+    assert table.root.usage()[1] < 1.2 * history_bytes
+    assert len(outdated := table.outdated_folders()) == 3
+    for folder in outdated:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert rows_of(table.read().where("id < 8")) == [(n,) for n in [*range(-6, 1), 7]]
+    assert table.read(before=6).count() == 100_000
+
+
 def test_a_version_that_was_not_finished_does_not_count(spark, tmp_path, is_stopped):
     table = StateTable(spark, str(tmp_path), "id long", ["id"])
     table.upsert(0, spark.range(1))
@@ -115,8 +129,11 @@ def test_a_version_that_was_not_finished_does_not_count(spark, tmp_path, is_stop
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    files = materialize(spark.range(3)).inputFiles()
+    stored = materialize(spark.range(3))
+    files = stored.inputFiles()
     assert files and all(file.startswith(shared) for file in files)
+    release(stored)
+    assert not any(StorePath(spark, file).exists() for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():
