@@ -77,6 +77,7 @@ def _add_ingest(commands) -> None:
     add("--rules", default="ingest", help="ingest (the default) or strict")
     add("--optional-fields", action="store_true", help="also store firmware and battery")
     add("--progress-path", help="record each batch in a table here")
+    add("--prepare-only", action="store_true", help="check all and settle the start, then end")
     parser.set_defaults(check=lambda options: _ingest_settings(options).check())
 
 
@@ -85,9 +86,14 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     settings, starts = _ingest_settings(options), None
     if options.saved_offsets:
         starts = committed_starts(spark.read.parquet(options.saved_offsets))
+    ingest = Ingest(spark, settings)
+    if options.prepare_only:
+        ingest.prepare(starts)
+        log.info("the queries will start from %s", ingest.saved_starts())
+        return
     with _stop_on_signal() as stop:
         log.info("ingesting %s into %s", settings.topic, settings.lake_path)
-        Ingest(spark, settings).run(options.drain, stop, starts)
+        ingest.run(options.drain, stop, starts)
     log.info("stopped")
 
 

@@ -7,18 +7,22 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from gaugelake.cli.commands import add_command, positive
+from gaugelake.functions.clock import DAY
 from gaugelake.maintenance import (
     backfill,
     compaction,
     deduplication,
     migration,
+    orphans,
     promotion,
     refiling,
     replay,
     retention,
+    units,
     unregistered,
     upsert,
 )
+from gaugelake.operators.generation import standard_types
 from gaugelake.sources.folder_table import dead_letter_table, lake_table
 
 _LAKE = "the lake to change"
@@ -97,6 +101,24 @@ def _add_tidying_commands(commands) -> None:
     )
     add_command(commands, "refile", _refile, lake=_LAKE)
     add_command(commands, "deduplicate", _deduplicate, lake="the lake to read", target="a new path")
+    add_command(
+        commands,
+        "repair-units",
+        _repair_units,
+        lake="the lake to read",
+        target="where the repaired lake goes",
+        quarantine="where readings in unknown units go",
+    )
+    sweep = add_command(
+        commands,
+        "sweep",
+        _sweep,
+        landing="the lake that the ingest writes",
+        quarantine="where uncommitted files go",
+    )
+    sweep.add_argument(
+        "--ingest-stopped", action="store_true", help="also take files newer than the last commit"
+    )
 
 
 def _promote(spark: SparkSession, options: Namespace) -> None:
@@ -161,3 +183,17 @@ def _refile(spark: SparkSession, options: Namespace) -> None:
 def _deduplicate(spark: SparkSession, options: Namespace) -> None:
     """Write a new lake that holds each distinct reading once."""
     deduplication.write_distinct(lake_table(spark, options.lake).required().read(), options.target)
+
+
+def _repair_units(spark: SparkSession, options: Namespace) -> None:
+    """Write a lake in which every reading has the own unit of its type."""
+    outputs = (units.repaired_table(spark, path) for path in (options.target, options.quarantine))
+    readings = lake_table(spark, options.lake).required().read()
+    units.repair_units(readings, standard_types(spark), *outputs)
+
+
+def _sweep(spark: SparkSession, options: Namespace) -> None:
+    """Move the files that crashed batches never committed out of the lake that the ingest writes."""
+    landing, quarantine = lake_table(spark, options.landing), lake_table(spark, options.quarantine)
+    moved = orphans.sweep(landing.required(), quarantine, 0 if options.ingest_stopped else DAY)
+    log.info("moved %d files", moved)

@@ -8,13 +8,14 @@ from gaugelake.maintenance.promotion import promote
 from gaugelake.operators import parsing
 from gaugelake.plans.inputs import messages_to_parse, stored_lake
 from gaugelake.reports.summaries import firmware_summary
+from gaugelake.reports.topic import skipped_backlog
 from gaugelake.schema import DEAD_LETTER_QUERY, LAKE, LAKE_QUERY
 from gaugelake.sources.folder_table import lake_table
 from gaugelake.sources.tables import read_table, table_path
 from gaugelake.sources.topic import end_of, is_from
 from gaugelake.sources.workspace import new_folder
 from gaugelake.streaming.ingest import Ingest, committed_starts
-from gaugelake.streaming.settings import IngestSettings
+from gaugelake.streaming.settings import STARTING_OFFSETS, IngestSettings
 
 FIRST_START = utc(2026, 3, 26)
 
@@ -52,15 +53,27 @@ def ingest_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.stored_counts()
 
 
+def ingest_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare a first start in each mode, and show where it would begin and what it would skip."""
+    starts = []
+    for mode in STARTING_OFFSETS:
+        ingest = _ingest_of_export(spark, data_dir, starting_offsets=mode)
+        ingest.prepare()
+        for query, start in ingest.saved_starts().items():
+            starts += [(mode, query, *position) for position in start.offsets.items()]
+    columns = "start_mode string, query_name string, msg_partition long, start_offset long"
+    messages = read_table(spark, data_dir, "sensor_messages")
+    return skipped_backlog(messages, spark.createDataFrame(starts, columns))
+
+
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ingest after the older half of the topic, resume it, and restart it once more."""
-    messages = messages_to_parse(spark, data_dir)
+    messages = read_table(spark, data_dir, "sensor_messages")
     sent = F.unix_micros("msg_timestamp")
     first, last = messages.agg(F.min(sent), F.max(sent)).first()
-    is_older = sent <= ((first or 0) + (last or 0)) // 2
+    is_newer = sent > ((first or 0) + (last or 0)) // 2
     settings = _settings_for_new_topic(spark, starting_offsets="earliest")
-    for arrivals in (messages.where(is_older), messages.where(~is_older)):
-        settings.open_topic().add(arrivals)
+    for _ in settings.open_topic().add_in_two_parts(messages, is_newer):
         Ingest(spark, settings).run(drain=True)
     without_new_input = Ingest(spark, settings)
     without_new_input.run(drain=True)
@@ -69,11 +82,10 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start at the end of the backlog of ``FIRST_START``, and store what arrives afterwards."""
-    messages = messages_to_parse(spark, data_dir)
+    messages = read_table(spark, data_dir, "sensor_messages")
     is_later = is_from(end_of(messages.where(F.col("msg_timestamp") < FIRST_START)))
     ingest = Ingest(spark, _settings_for_new_topic(spark, starting_offsets="latest"))
-    for arrivals in (messages.where(~is_later), messages.where(is_later)):
-        ingest.topic.add(arrivals)
+    for _ in ingest.topic.add_in_two_parts(messages, is_later):
         ingest.run(drain=True)
     return ingest.stored_rows()
 
@@ -86,17 +98,10 @@ def ingest_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_progress_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic in two batches, record each, and return every query's totals."""
-    files_per_batch = spark.sparkContext.defaultParallelism
-    settings = _settings_for_new_topic(
-        spark,
-        starting_offsets="earliest",
-        batch_limit=files_per_batch,
-        progress_path=new_folder(spark, "progress"),
-    )
-    ingest = Ingest(spark, settings)
-    messages = messages_to_parse(spark, data_dir)
-    ingest.topic.add(messages.repartitionByRange(2 * files_per_batch, "msg_offset"))
+    """Ingest the topic in two batches if it has several files, and sum up each query's records."""
+    files = len(read_table(spark, data_dir, "sensor_messages").inputFiles())
+    half, progress_path = max(1, (files + 1) // 2), new_folder(spark, "progress")
+    ingest = _ingest_of_export(spark, data_dir, batch_limit=half, progress_path=progress_path)
     ingest.run(drain=True)
     return ingest.progress.totals()
 
@@ -131,7 +136,7 @@ def lake_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest_of_export(spark: SparkSession, data_dir: str, **others) -> Ingest:
     source = table_path(data_dir, "sensor_messages")
     folder = new_folder(spark, "ingest")
-    settings = IngestSettings.under(folder, source, starting_offsets="earliest", **others)
+    settings = IngestSettings.under(folder, source, **{"starting_offsets": "earliest"} | others)
     return Ingest(spark, settings)
 
 

@@ -130,5 +130,15 @@ def batch_counts(messages: DataFrame, batch_offsets: DataFrame) -> DataFrame:
     )
 
 
+def skipped_backlog(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add to each row of ``msg_partition, start_offset`` the ``skipped_count`` before it.
+
+    ``starts`` has a few rows for each partition, and so does not grow with the topic.
+    """
+    paired = messages.select(MESSAGE_KEY).join(F.broadcast(starts), "msg_partition")
+    skipped = F.count_if(F.col("msg_offset") < F.col("start_offset")).alias("skipped_count")
+    return paired.groupBy(starts.columns).agg(skipped)
+
+
 def _payload_bytes() -> Column:
     return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")

@@ -16,16 +16,16 @@ TABLE_WRITES = {
 # folders should use all cores, where Spark would otherwise give each task at least a megabyte.
 FOLDER_WRITES = {**TABLE_WRITES, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
-RECOMMENDED = {
-    **TABLE_WRITES,
-    "spark.sql.session.timeZone": "UTC",
-    # Streaming state lives on executor disks, and each batch uploads only what it changed.
+# Streaming state lives on executor disks, and each batch uploads only what it changed.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+RECOMMENDED = {**TABLE_WRITES, **LARGE_STATE, "spark.sql.session.timeZone": "UTC"}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings`` on top of the deployment's own. It serves no web page unasked."""

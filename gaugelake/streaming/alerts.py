@@ -4,30 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugelake.functions.clock import DAY, HOUR, date_of_day, floor_div, utc_date
+from gaugelake.functions.clock import HOUR, floor_div, utc_date
 from gaugelake.functions.readings import is_alert, is_usable
 from gaugelake.operators.parsing import accepted_messages
-from gaugelake.operators.scans import after
-from gaugelake.operators.slices import Slices
+from gaugelake.operators.scans import Order, after
 from gaugelake.schema import SERIES
 from gaugelake.sources.tables import store_part, whole_parts
-from gaugelake.sources.workspace import cached
-from gaugelake.streaming.live_view import LiveView
+from gaugelake.streaming.live_view import LiveView, upsert_aggregates
 
 
 class AlertRecoveries(LiveView):
     """Each alert with the device's next OK reading, if one follows within ``max_wait``.
 
-    Either can arrive first and any time late, so the times of both are kept in daily folders. A
-    batch reads back only the days around its own readings and revises only the alerts near them.
+    Either can arrive first and any time late, so the times of both are kept as streaming state. Its
+    key is a device and a ``slot`` of time, and it also holds the first OK after the slot. A batch
+    looks up and revises only the slots of its own readings. For devices that send hundreds of
+    readings a second, choose a shorter slot at the first start.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_wait: int = 6 * HOUR):
+    _remembers_history = True
+
+    def __init__(self, spark: SparkSession, path: str, max_wait: int = 6 * HOUR, slot: int = HOUR):
         super().__init__(spark, path)
         self._max_wait = max_wait
-        self._marks = self._daily_table(
-            "marks", "device_id string, micros long, is_alert boolean, event_date date"
-        )
+        self._slot = slot
         self._alerts = self._state_table(
             "alerts",
             "device_id string, alert_time timestamp, recovered_at timestamp, recovery_us long",
@@ -39,47 +39,36 @@ class AlertRecoveries(LiveView):
 
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         readings = accepted_messages(stream).where(F.col("status").isin("OK", "ALERT"))
-        marks = readings.select(
-            "device_id",
-            F.unix_micros("event_time").alias("micros"),
-            is_alert().alias("is_alert"),
-            "event_date",
+        time = F.unix_micros("event_time")
+        own_slot = floor_div(time, self._slot)
+        reached = F.when(is_alert(), own_slot).otherwise(floor_div(time - self._max_wait, self._slot))
+        is_own = F.col("slot") == own_slot
+        slots = (
+            readings.withColumn("slot", F.explode(F.sequence(reached, own_slot)))
+            .groupBy("device_id", "slot")
+            .agg(
+                F.collect_set(F.when(is_alert(), time)).alias("alerts"),
+                F.collect_set(F.when(~is_alert() & is_own, time)).alias("oks"),
+                F.min(F.when(~is_own, time)).alias("later_ok"),
+            )
         )
-        return [self._each_batch("alert_recoveries", marks, self._update)]
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as marks, cached(self._stored_marks_near(marks)) as earlier:
-            self._alerts.upsert(batch_id, self._recoveries(marks.unionByName(earlier)))
-            self._marks.append(marks, f"batch-{batch_id}")
-
-    def _stored_marks_near(self, marks: DataFrame) -> DataFrame:
-        """The stored alerts that ``marks`` may close, and every OK that may close any alert.
-
-        In periods as long as the wait, an OK closes alerts of its own period and the one before.
-        """
-        period = floor_div(F.col("micros"), self._max_wait).alias("period")
-        reach = [(True, -1), (True, 0), (False, -1), (False, 0), (False, 1)]
-        nearby = [
-            F.struct(F.lit(kind).alias("is_alert"), (F.col("period") + shift).alias("period"))
-            for kind, shift in reach
-        ]
-        touched = marks.select("device_id", period).distinct()
-        wanted = touched.select("device_id", F.inline(F.array(nearby)))
-        days = F.sequence(
-            floor_div((F.col("period") - 1) * self._max_wait, DAY),
-            floor_div((F.col("period") + 2) * self._max_wait - 1, DAY),
+        return [self._each_batch("alert_recoveries", slots, self._update)]
+
+    def _update(self, slots: DataFrame, batch_id: int) -> None:
+        upsert_aggregates(self._alerts, self._recoveries(slots), batch_id)
+
+    def _recoveries(self, slots: DataFrame) -> DataFrame:
+        times = F.array_compact(F.concat("alerts", "oks", F.array("later_ok")))
+        marks = slots.where(F.size("alerts") > 0).select(
+            "device_id",
+            "slot",
+            F.size("alerts").alias("alert_count"),
+            F.posexplode(times).alias("place", "micros"),
         )
-        dates = marks.select(period).distinct().select(F.explode(days).alias("day"))
-        folders = dates.select(date_of_day(F.col("day")).alias("event_date"))
-        stored = self._marks.read_days_of(folders)
-        near = stored.select("*", period).join(wanted, ["device_id", "is_alert", "period"], "semi")
-        return near.drop("period")
-
-    def _recoveries(self, marks: DataFrame) -> DataFrame:
-        slices = Slices(marks, ["device_id"], "micros")
-        ok_time = F.when(~F.col("is_alert"), F.col("micros"))
-        scanned = slices.scan_other_positions(next_ok=after(F.min, ok_time))
-        alerts = scanned.where("is_alert").select("device_id", "micros", "next_ok").distinct()
+        is_ok = F.col("place") >= F.col("alert_count")
+        next_ok = after(F.min, F.when(is_ok, F.col("micros")))
+        in_slot = Order(["device_id", "slot"], "micros")
+        alerts = marks.withColumn("next_ok", next_ok.within(in_slot)).where(~is_ok)
         wait = F.col("next_ok") - F.col("micros")
         in_time = wait <= self._max_wait
         return alerts.select(

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugelake.functions.readings import is_alert, is_usable
 from gaugelake.schema import LAKE_FOLDER
-from gaugelake.sources.workspace import cached
-from gaugelake.streaming.live_view import LiveView
+from gaugelake.sources.workspace import materialize, release
+from gaugelake.streaming.live_view import LiveView, first_seen
 
-_MEMBER = [*LAKE_FOLDER, "device_id"]
 _SUMS = ["reading_count", "alert_count", "device_count", "value_count", "value_sum"]
 
 
@@ -17,15 +16,14 @@ class DailyTotals(LiveView):
     """Readings, alerts, devices and the mean value per lake folder.
 
     A batch adds to the totals of the folders it touches, however old. To count each device once,
-    the devices seen so far are kept in daily folders, of which a batch reads only its own days.
+    each folder's devices are keys of the streaming state, where a batch looks up only its own.
     The lake must only ever be appended to, since rewritten files would be counted again.
     """
 
+    _remembers_history = True
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._members = self._daily_table(
-            "members", "device_id string, device_type string, first_batch long, event_date date"
-        )
         self._totals = self._state_table(
             "totals",
             "event_date date, device_type string, reading_count long, alert_count long, "
@@ -40,32 +38,23 @@ class DailyTotals(LiveView):
 
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         readings = stream.select(
-            *_MEMBER, "status", F.when(is_usable(), F.col("value")).alias("value")
+            *LAKE_FOLDER,
+            F.lit(1).alias("reading_count"),
+            is_alert().cast("int").alias("alert_count"),
+            F.when(is_usable(), 1).otherwise(0).alias("value_count"),
+            F.when(is_usable(), F.col("value")).alias("value_sum"),
         )
-        return [self._each_batch("daily_totals", readings, self._update)]
+        newcomers = first_seen(stream.select(*LAKE_FOLDER, "device_id"))
+        devices = newcomers.select(*LAKE_FOLDER, F.lit(1).alias("device_count"))
+        terms = readings.unionByName(devices, allowMissingColumns=True)
+        return [self._each_batch("daily_totals", terms, self._update)]
 
-    def _update(self, readings: DataFrame, batch_id: int) -> None:
-        per_device = readings.groupBy(_MEMBER).agg(
-            F.count("*").alias("reading_count"),
-            F.count_if(is_alert()).alias("alert_count"),
-            F.count("value").alias("value_count"),
-            F.sum("value").alias("value_sum"),
-        )
-        with cached(per_device):
-            known = self._members.read_days_of(per_device).where(F.col("first_batch") < batch_id)
-            newcomers = (
-                per_device.select(_MEMBER)
-                .join(known, _MEMBER, "anti")
-                .withColumn("device_count", F.lit(1))
-                .withColumn("first_batch", F.lit(batch_id).cast("long"))
-            )
-            touched = per_device.select(LAKE_FOLDER).distinct()
-            parts = (
-                self._totals.read(before=batch_id)
-                .join(touched, LAKE_FOLDER, "semi")
-                .unionByName(per_device, allowMissingColumns=True)
-                .unionByName(newcomers, allowMissingColumns=True)
-            )
-            totals = parts.groupBy(LAKE_FOLDER).agg(*[F.sum(name).alias(name) for name in _SUMS])
-            self._totals.upsert(batch_id, totals)
-            self._members.append(newcomers, f"batch-{batch_id}")
+    def _update(self, terms: DataFrame, batch_id: int) -> None:
+        added = materialize(_summed(terms))
+        earlier = self._totals.read(before=batch_id).join(added, LAKE_FOLDER, "semi")
+        self._totals.upsert(batch_id, _summed(earlier.unionByName(added)))
+        release(added)
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(LAKE_FOLDER).agg(*[F.sum(name).alias(name) for name in _SUMS])

@@ -6,18 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from gaugelake.operators.parsing import accepted_messages
 from gaugelake.schema import LAKE
 from gaugelake.sources.folder_table import lake_table
-from gaugelake.sources.workspace import cached
-from gaugelake.streaming.live_view import LiveView
+from gaugelake.streaming.live_view import LiveView, compute_unused, first_seen
 
 
 class DistinctReadings(LiveView):
     """A lake with one row per distinct reading, however far apart its copies arrive.
 
-    The lake is its own memory: a batch is compared with the stored days that it has readings for.
-    Streaming state would instead have to hold every reading ever seen, or forget late copies. Each
-    batch pays for reading those days, so on a busy topic prefer fewer and larger batches.
+    Every reading ever seen is a key of the streaming state, so a batch looks up only its own and
+    never reads the lake.
     """
 
+    _remembers_history = True
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.lake = lake_table(spark, self._table_path("lake"))
@@ -26,15 +26,9 @@ class DistinctReadings(LiveView):
         return self.lake.read()
 
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        readings = accepted_messages(stream).select(LAKE.names)
+        readings = first_seen(accepted_messages(stream).select(LAKE.names))
         return [self._each_batch("distinct_readings", readings, self._store)]
 
     def _store(self, readings: DataFrame, batch_id: int) -> None:
-        change_id = f"batch-{batch_id}"
-        if not self.lake.root.exists():
-            self.lake.append(readings.distinct(), change_id)
-            return
-        with cached(readings.distinct()) as arriving:
-            # Picking out the matches first spares the stored days a shuffle if the batch is small.
-            repeats = self.lake.read_days_of(arriving).join(arriving, LAKE.names, "semi")
-            self.lake.append(arriving.join(repeats, LAKE.names, "anti"), change_id)
+        if not self.lake.append(readings, f"batch-{batch_id}"):
+            compute_unused(readings)

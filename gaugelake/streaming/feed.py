@@ -12,10 +12,13 @@ from gaugelake.functions.payloads import encoded_reading
 from gaugelake.operators.generation import draw_readings
 from gaugelake.operators.numbering import numbered
 from gaugelake.sources.paths import StorePath
+from gaugelake.sources.stream_logs import Checkpoint
 from gaugelake.sources.topic import Topic
 from gaugelake.sources.workspace import materialize
 from gaugelake.streaming.runner import Schedule, run_queries
 
+_ROWS_PER_CORE = 10_000_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -50,26 +53,31 @@ class Feed:
         return draw_readings(slots, self.start, self.interval, self.seed, "number")
 
     def publish(self, fleet: DataFrame, topic: Topic, checkpoint: str, schedule: Schedule) -> None:
-        """Publish one batch per trigger or, with a ``total``, all batches without a pause.
+        """Publish one batch per trigger or, with a ``total``, all that is left at once.
 
         A checkpoint that is in use goes on with the feed that it began. Only ``total`` can change.
         """
         spark = fleet.sparkSession
         feed = self._as_first_started(spark, checkpoint)
-        writer = (
-            topic.stream_writer(feed.stream(fleet), encoded_reading(), F.col("number"))
-            .option("checkpointLocation", checkpoint)
-            .queryName("sensor_feed")
-        )
+
+        def run(rows_per_batch: int, when: Schedule) -> None:
+            readings = replace(feed, rows_per_batch=rows_per_batch).stream(fleet)
+            writer = topic.stream_writer(readings, encoded_reading(), F.col("number"))
+            named = writer.option("checkpointLocation", checkpoint).queryName("sensor_feed")
+            run_queries(spark, [named], when)
+
+        def published() -> int:
+            progress = Checkpoint(spark, checkpoint)
+            batches = progress.committed_batches()
+            return progress.position(batches[-1])["offset"] if batches else 0
+
         if feed.total is None:
-            run_queries(spark, [writer], schedule)
+            run(feed.rows_per_batch, schedule)
             return
-        # The source never runs dry, so each drained run takes exactly one batch from it.
-        published = 0
-        while published < feed.total and not schedule.stop.is_set():
-            (query,) = run_queries(spark, [writer], replace(schedule, drain=True))
-            if report := query.lastProgress:
-                published = (report.batchId + 1) * feed.rows_per_batch
+        # The source never runs dry, so a drained run takes exactly one batch from it.
+        while (left := feed.total - published()) > 0 and not schedule.stop.is_set():
+            largest_batch = _ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+            run(min(left, largest_batch), replace(schedule, drain=True))
 
     def _as_first_started(self, spark: SparkSession, checkpoint: str) -> "Feed":
         file = StorePath(spark, checkpoint) / "feed.json"

@@ -6,7 +6,9 @@ reading of any age is filed under its own date, and a message sent twice is stor
 """
 
 import threading
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,7 @@ from gaugelake.schema import (
 )
 from gaugelake.sources.folder_table import dead_letter_table, lake_table
 from gaugelake.sources.paths import StorePath
+from gaugelake.sources.stream_logs import Checkpoint
 from gaugelake.sources.topic import Start
 from gaugelake.streaming.progress import ProgressTable
 from gaugelake.streaming.runner import Schedule, run_queries
@@ -54,6 +57,7 @@ class Ingest:
 
     def __init__(self, spark: SparkSession, settings: IngestSettings, clock: Column | None = None):
         settings.check()
+        settings.check_connectors(spark)
         self.spark = spark
         self.settings = settings
         self.topic = settings.open_topic()
@@ -92,6 +96,18 @@ class Ingest:
         """Run just one of the two queries, for example to rebuild its output."""
         self._run([query], {}, self._schedule(drain, stop))
 
+    def prepare(self, starts: Mapping[str, Start] | None = None) -> None:
+        """Settle where both queries will begin, from the topic as it stands, without running."""
+        wanted = {}
+        if self.settings.starting_offsets == "earliest":
+            wanted = dict.fromkeys(self._outputs, self.topic.beginning(self.spark))
+        self._settled_writers(list(self._outputs), {**wanted, **(starts or {})})
+
+    def saved_starts(self) -> dict[str, Start]:
+        """The start of each query that has had it settled."""
+        files = {query: self._start_file(query) for query in self._outputs}
+        return {q: Start.from_json(file.read_json()) for q, file in files.items() if file.exists()}
+
     def stored_rows(self) -> DataFrame:
         """Both outputs as one table: a reading or a ``raw_json`` under its query's name."""
         readings = self.lake.read().select(F.lit(LAKE_QUERY).alias("query_name"), "*")
@@ -112,18 +128,32 @@ class Ingest:
         return Schedule(self.settings.trigger_interval, drain, stop or threading.Event())
 
     def _run(self, names: list[str], wanted: Mapping[str, Start], schedule: Schedule) -> None:
-        # A start that is refused must not have settled where later ones begin.
-        for name in names:
-            self._outputs[name].check_checkpoint(self._checkpoints[name])
-        starts = self._settled_starts(wanted)
-        writers = [self._writer(name, starts[name]) for name in names]
-        if not self.progress:
-            run_queries(self.spark, writers, schedule)
-            return
-        with self.progress.listening():
-            queries = run_queries(self.spark, writers, schedule)
-        # Listeners are told in the background, so the last reports may not have come yet.
-        self.progress.record(report for query in queries for report in query.recentProgress)
+        with self._withdrawn_on_failure():
+            writers = self._settled_writers(names, wanted)
+            if not self.progress:
+                run_queries(self.spark, writers, schedule)
+                return
+            for name in names:
+                checkpoint = Checkpoint(self.spark, self._checkpoints[name])
+                self.progress.fill_gaps(name, checkpoint, self.topic, self._outputs[name])
+            # Listeners are told in the background, so the last reports may not have come at the end.
+            with self.progress.listening():
+                run_queries(self.spark, writers, schedule, on_end=self.progress.record_recent)
+
+    @contextmanager
+    def _withdrawn_on_failure(self) -> Iterator[None]:
+        """If a first start fails before it has written a row, set the checkpoints it made aside."""
+        folders = [StorePath(self.spark, path) for path in self._checkpoints.values()]
+        is_first = not any(folder.has("[!_]*") for folder in folders)
+        try:
+            yield
+        except Exception:
+            if is_first and not any(output.is_written() for output in self._outputs.values()):
+                for folder in folders:
+                    attempt = folder / f"_failed-{uuid.uuid4().hex}"
+                    for made in folder.glob("[!_]*"):
+                        made.move_to(attempt / made.name)
+            raise
 
     def _writer(self, query: str, start: Start) -> DataStreamWriter:
         messages = self.topic.read_stream(self.spark, start)
@@ -144,24 +174,27 @@ class Ingest:
         failing = parsing.tightened(parsed).withColumn("reason", reason).dropna(subset="reason")
         return parsing.with_rejection_time(failing, self._clock).select(QUARANTINE.names)
 
-    def _settled_starts(self, wanted: Mapping[str, Start]) -> dict[str, Start]:
-        """Each query's start, which is decided once and then kept with its checkpoint.
+    def _settled_writers(
+        self, names: list[str], wanted: Mapping[str, Start]
+    ) -> list[DataStreamWriter]:
+        """Writers from each query's start, which is decided once and kept with its checkpoint.
 
         The end of the topic is looked up once for both queries. If each looked for itself, a
         message that arrived in between could be missed by the one that should have stored it.
+        Nothing is kept before the source is open and the checkpoints are known to fit.
         """
-        files = {
-            query: StorePath(self.spark, checkpoint) / "start.json"
-            for query, checkpoint in self._checkpoints.items()
-        }
-        saved = {q: Start.from_json(file.read_json()) for q, file in files.items() if file.exists()}
+        saved = self.saved_starts()
         common = Start()
-        if self.settings.starting_offsets == "latest" and files.keys() - {*saved, *wanted}:
+        if self.settings.starting_offsets == "latest" and self._outputs.keys() - {*saved, *wanted}:
             common = next(iter(saved.values()), None) or self.topic.end(self.spark)
-        starts = {query: saved.get(query) or wanted.get(query, common) for query in files}
-        for query in files.keys() - saved.keys():
-            files[query].write_json(asdict(starts[query]))
-        return starts
+        starts = {query: saved.get(query) or wanted.get(query, common) for query in self._outputs}
+        writers = [self._writer(name, starts[name]) for name in names]
+        for query in starts.keys() - saved.keys():
+            self._start_file(query).write_json(asdict(starts[query]))
+        return writers
+
+    def _start_file(self, query: str) -> StorePath:
+        return StorePath(self.spark, self._checkpoints[query]) / "start.json"
 
 
 def committed_starts(batch_offsets: DataFrame) -> dict[str, Start]:

@@ -8,9 +8,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from gaugelake.session import LARGE_STATE, session_defaults
 from gaugelake.sources.folder_table import FolderTable
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.state_table import StateTable
@@ -23,6 +25,9 @@ class LiveView(ABC):
     Running it again on the same path resumes it, and a batch that is redone counts once.
     """
 
+    # Whether its streaming state grows with all that was ever read, and so belongs on disk.
+    _remembers_history = False
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = StorePath(spark, path)
@@ -31,7 +36,8 @@ class LiveView(ABC):
         """Follow ``stream`` for as long as the schedule says."""
         if (self.root / "tables").exists() and not (self.root / "checkpoints").exists():
             raise ValueError(f"{self.root} has tables but no checkpoints to resume them from")
-        run_queries(self.spark, self._writers(stream), schedule)
+        with session_defaults(self.spark, LARGE_STATE if self._remembers_history else {}):
+            run_queries(self.spark, self._writers(stream), schedule)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through the input that is there now, and return the result."""
@@ -75,8 +81,25 @@ class LiveView(ABC):
         return table.stream_writer(rows, self._checkpoint(query_name)).queryName(query_name)
 
 
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the first batch that holds it.
+
+    Unlike ``dropDuplicates``, an aggregation combines the copies of a row before it shuffles them.
+    A batch is known by its time, which Spark keeps if the batch is redone.
+    """
+    seen = stream.groupBy(stream.columns).agg(
+        F.min(F.current_timestamp()).alias("first_batch"),
+        F.max(F.current_timestamp()).alias("last_batch"),
+    )
+    return seen.where(F.col("first_batch") == F.col("last_batch")).select(stream.columns)
+
+
 def upsert_aggregates(table: StateTable, changed: DataFrame, batch_id: int) -> None:
     """Store the aggregates that a batch changed, unless an earlier attempt did."""
     if not table.upsert(batch_id, changed):
-        # Spark saves a batch's state only if the batch is computed.
-        changed.write.format("noop").mode("append").save()
+        compute_unused(changed)
+
+
+def compute_unused(batch: DataFrame) -> None:
+    """Spark saves a batch's state only if the batch is computed, even one that is redone."""
+    batch.write.format("noop").mode("append").save()

@@ -4,6 +4,7 @@ import math
 import threading
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from gaugelake.sources.folder_table import WRITTEN
+from gaugelake.sources.folder_table import WRITTEN, FolderTable
 from gaugelake.sources.paths import StorePath
+from gaugelake.sources.stream_logs import Checkpoint, FileLog
 from gaugelake.sources.tables import empty_table
+from gaugelake.sources.topic import Topic
 
 # The service's log lines, which monitoring tools match on.
 BATCH_LINE = "[%s] batch=%s rows=%s input/s=%.2f duration_ms=%s"
@@ -93,6 +96,40 @@ class ProgressTable(StreamingQueryListener):
                 self._save(self._unsaved[-1])
                 self._unsaved.pop()
 
+    def record_recent(self, query: StreamingQuery) -> None:
+        """Store the reports that a query still holds."""
+        self.record(query.recentProgress)
+
+    def fill_gaps(
+        self, query_name: str, checkpoint: Checkpoint, topic: Topic, output: FolderTable
+    ) -> None:
+        """Record the batches that were committed just before a crash, from the query's own logs.
+
+        Such a record has no ``run_id`` and no rate of input.
+        """
+        committed = checkpoint.committed_batches()
+        query_id = checkpoint.query_id() if committed else ""
+        for batch_id in committed:
+            file = self._file(query_id, batch_id)
+            is_start_forgotten = 0 < batch_id == committed[0]
+            if is_start_forgotten or file.exists():
+                continue
+            started, ended = checkpoint.times_ms(batch_id)
+            rows, duration = topic.batch_size(checkpoint, batch_id), max(1, ended - started)
+            written = FileLog(output.root / "_spark_metadata").row_count(batch_id - 1, batch_id)
+            file.write_json(
+                {
+                    "query_name": query_name,
+                    "query_id": query_id,
+                    "batch_id": batch_id,
+                    "started_at": datetime.fromtimestamp(started / 1000, timezone.utc).isoformat(),
+                    "input_rows": rows,
+                    "written_rows": written,
+                    "processed_rows_per_second": 1000 * rows / duration,
+                    "duration_ms": duration,
+                }
+            )
+
     def onQueryStarted(self, event) -> None:
         """A start is no batch."""
 
@@ -103,8 +140,11 @@ class ProgressTable(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         """An end is no batch."""
 
+    def _file(self, query_id: str, batch_id: int) -> StorePath:
+        return self._root / query_id / f"{batch_id:012d}.json"
+
     def _save(self, report: StreamingQueryProgress) -> None:
-        file = self._root / str(report.id) / f"{report.batchId:012d}.json"
+        file = self._file(str(report.id), report.batchId)
         if file.exists():
             return
         written = report.observedMetrics.get(WRITTEN)

@@ -3,7 +3,7 @@
 import logging
 import threading
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
@@ -39,11 +39,15 @@ class Schedule:
 
 
 def run_queries(
-    spark: SparkSession, writers: Sequence[DataStreamWriter], schedule: Schedule
+    spark: SparkSession,
+    writers: Sequence[DataStreamWriter],
+    schedule: Schedule,
+    on_end: Callable[[StreamingQuery], None] | None = None,
 ) -> list[StreamingQuery]:
     """Start the queries, log their progress, and return them once they have all ended.
 
     They end together: when one fails or is stopped, so are the others, and a failure is raised.
+    Each is handed to ``on_end`` once it has stopped, for whatever reason.
     """
     queries = []
     with ExitStack() as on_exit:
@@ -51,6 +55,8 @@ def run_queries(
         with session_defaults(spark, FOLDER_WRITES):
             for writer in writers:
                 queries.append(writer.trigger(**schedule.trigger()).start())
+                if on_end:
+                    on_exit.callback(on_end, queries[-1])
                 on_exit.callback(queries[-1].stop)
         logged_at = time.monotonic()
         while _should_go_on(queries, schedule.drain) and not schedule.stop.wait(_POLL_SECONDS):

@@ -6,6 +6,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+
 from gaugelake.schema import DEFAULT_TOPIC
 from gaugelake.sources.topic import BROKER_SCHEME, DEFAULT_PARTITIONS, Topic, open_topic
 from gaugelake.streaming.runner import DEFAULT_TRIGGER_INTERVAL
@@ -15,6 +19,9 @@ RULE_SETS = ("ingest", "strict")
 
 _PATH_SETTINGS = ("lake_path", "lake_checkpoint", "dead_letter_path", "dead_letter_checkpoint")
 _URI = re.compile(r"(?:(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.S)
+_BUCKET = re.compile(r"[a-z0-9][a-z0-9.-]{1,61}[a-z0-9]")
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "oss")
+_KAFKA_CONNECTOR = "org.apache.spark.sql.kafka010.KafkaSourceProvider"
 _INTERVAL = re.compile(r"(\s*\d+(\.\d+)?\s+(millisecond|second|minute|hour|day)s?\s*)+", re.I)
 
 
@@ -71,6 +78,25 @@ class IngestSettings:
         if faults:
             raise SettingsError(faults)
 
+    def check_connectors(self, spark: SparkSession) -> None:
+        """Raise a ``SettingsError`` that names each connector which the session lacks."""
+        faults = []
+        for scheme in sorted({_scheme(uri) for uri in self._places().values()} - {"file"}):
+            if scheme == "kafka":
+                if not spark._jvm.org.apache.spark.util.Utils.classIsLoadable(_KAFKA_CONNECTOR):
+                    package = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{spark.version}"
+                    faults.append(f"there is no connector for kafka://; add the package {package}")
+            elif not _has_file_system(spark, scheme):
+                version = spark._jvm.org.apache.hadoop.util.VersionInfo.getVersion()
+                advice = f"; add the package org.apache.hadoop:hadoop-aws:{version}"
+                faults.append(f"there is no connector for {scheme}://" + advice * (scheme == "s3a"))
+        if faults:
+            raise SettingsError(faults)
+
+    def _places(self) -> dict[str, str]:
+        given = {name: getattr(self, name) for name in ("source", *_PATH_SETTINGS, "progress_path")}
+        return {name: uri.strip() for name, uri in given.items() if not _is_blank(uri)}
+
     def _value_faults(self) -> Iterator[str]:
         for name in ("source", "topic", *_PATH_SETTINGS):
             if _is_blank(getattr(self, name)):
@@ -89,11 +115,15 @@ class IngestSettings:
             yield "optional_fields is set, but the strict rules allow no extra keys"
 
     def _path_faults(self) -> Iterator[str]:
-        given = {name: getattr(self, name) for name in (*_PATH_SETTINGS, "progress_path")}
-        paths = {name: _canonical(path) for name, path in given.items() if not _is_blank(path)}
-        for name, path in paths.items():
-            if re.match(r"s3a?://(/|[^/]*:/)", path):
+        for name, uri in self._places().items():
+            bucket = _URI.fullmatch(uri)["host"]
+            if _scheme(uri) not in _OBJECT_STORES:
+                continue
+            if not bucket or bucket.endswith(":"):
                 yield f"{name} names no bucket"
+            elif not _BUCKET.fullmatch(bucket):
+                yield f"{name} has the malformed bucket name {bucket.rpartition('@')[2]!r}"
+        paths = {name: _canonical(uri) for name, uri in self._places().items() if name != "source"}
         for (name, path), (other_name, other) in combinations(paths.items(), 2):
             if path == other:
                 yield f"{name} and {other_name} are the same path"
@@ -105,9 +135,21 @@ def _is_blank(text: str | None) -> bool:
     return not text or text.isspace()
 
 
+def _scheme(uri: str) -> str:
+    return (_URI.fullmatch(uri)["scheme"] or "file").lower()
+
+
+def _has_file_system(spark: SparkSession, scheme: str) -> bool:
+    file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem
+    try:
+        file_systems.getFileSystemClass(scheme, spark._jsc.hadoopConfiguration())
+    except (Py4JError, PySparkException):
+        return False
+    return True
+
+
 def _canonical(uri: str) -> str:
     """One spelling for all ways to write a path, ending in a slash."""
-    parts = _URI.fullmatch(uri.strip())
-    scheme = (parts["scheme"] or "file").lower()
+    parts = _URI.fullmatch(uri)
     path = posixpath.normpath(parts["path"] or "/").rstrip("/")
-    return f"{scheme}://{parts['host'] or ''}{path}/"
+    return f"{_scheme(uri)}://{parts['host'] or ''}{path}/"

@@ -39,7 +39,9 @@ def run(spark, words):
 def test_a_feed_is_ingested_promoted_compacted_and_published_again(spark, tmp_path, run):
     for total in (20, 40):
         run(f"feed --target @topic --checkpoint @feed-place --rate 20 --total {total}")
-        run(f"ingest --source @topic {OUTPUTS} --starting-offsets earliest --drain")
+        run(f"ingest --source @topic {OUTPUTS} --starting-offsets earliest --prepare-only")
+        run(f"ingest --source @topic {OUTPUTS} --drain")
+        run("sweep --landing @landing --quarantine @orphans --ingest-stopped")
         run("promote --landing @landing --lake @lake --checkpoint @lake-place")
     run("compact --lake @lake")
     run("publish --lake @lake --target @copy")
@@ -66,7 +68,8 @@ def test_a_lake_is_loaded_and_tidied(spark, tmp_path, run):
     run("remove-unregistered --lake @lake --devices @devices --quarantine @strangers")
     run("expire --lake @lake --summaries @summaries --keep-from 2026-03-05")
     run("refile --lake @lake")
-    run("deduplicate --lake @lake --target @distinct")
+    run("repair-units --lake @lake --target @repaired --quarantine @unknown-units")
+    run("deduplicate --lake @repaired --target @distinct")
     support.assert_same_rows(
         lake_table(spark, f"{tmp_path}/distinct").read(),
         [reading(value=7), reading(time=at(hours=1)), reading(time=at(hours=2))],

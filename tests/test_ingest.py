@@ -1,6 +1,7 @@
 """The ingest service, run on real streams. The broken payloads are made up for the tests."""
 
 import logging
+import shutil
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -8,12 +9,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from gaugelake.maintenance.orphans import sweep
 from gaugelake.schema import DEAD_LETTER_QUERY, LAKE_QUERY
 from gaugelake.session import session_defaults
-from gaugelake.sources.topic import Start
+from gaugelake.sources.folder_table import lake_table
+from gaugelake.sources.topic import FileTopic, Start
 from gaugelake.streaming.ingest import Ingest
 from gaugelake.streaming.progress import progress_line
 from gaugelake.streaming.settings import IngestSettings, SettingsError
@@ -132,6 +135,49 @@ def test_both_queries_skip_the_same_backlog_even_if_one_starts_later(spark, sett
     assert stored_numbers(drained(spark, settings)) == ([1], [1])
 
 
+def test_the_end_is_looked_up_once_and_a_prepared_start_holds(spark, settings, monkeypatch):
+    settings, ends = replace(settings, starting_offsets="latest"), [Start({0: 2})]
+    monkeypatch.setattr(FileTopic, "end", lambda *_: ends.pop())
+    Ingest(spark, settings).prepare()
+    for number in range(3):
+        send(settings, number)
+    ingest = drained(spark, settings)
+    assert list(ingest.saved_starts().values()) == [Start({0: 2})] * 2
+    assert stored_numbers(ingest) == ([1, 2], [1, 2])
+
+
+@pytest.mark.parametrize("fault", ["no source", "unreadable source"])
+def test_a_failed_first_start_settles_nothing(spark, settings, tmp_path, monkeypatch, fault):
+    if fault == "unreadable source":
+        (tmp_path / "wrong").mkdir()
+        (tmp_path / "wrong/file.parquet").write_text("spoilt on purpose for this test")
+    monkeypatch.setattr(FileTopic, "end", lambda *_: Start({0: 99}))
+    with pytest.raises(PySparkException):
+        drained(spark, replace(settings, source=f"{tmp_path}/wrong", starting_offsets="latest"))
+    send(settings, 0)
+    assert stored_numbers(drained(spark, settings)) == ([0], [0])
+
+
+def test_a_sweep_takes_only_files_that_no_batch_can_still_commit(spark, settings, tmp_path):
+    def leave_orphan(name: str) -> None:
+        file = Path(settings.lake_path, min(committed))
+        shutil.copy(file, file.with_name(f"{name} +%.parquet"))
+
+    send(settings, 0)
+    committed = data_files(drained(spark, settings).lake.root)
+    leave_orphan("crashed")
+    for number in range(1, 12):
+        send(settings, number)
+    lake = drained(spark, replace(settings, batch_limit=1)).lake
+    leave_orphan("running")
+    quarantine = lake_table(spark, f"{tmp_path}/quarantine")
+    assert [sweep(lake, quarantine), sweep(lake, quarantine)] == [1, 0]
+    assert [Path(file).name for file in data_files(quarantine.root)] == ["crashed +%.parquet"]
+    assert sweep(lake, quarantine, longest_batch=0) == 1 and lake.read_all_files().count() == 12
+    send(settings, 12)
+    assert stored_numbers(drained(spark, settings))[0] == list(range(13))
+
+
 def test_each_query_keeps_its_own_saved_start(spark, settings):
     for number in range(3):
         send(settings, number)
@@ -174,6 +220,18 @@ def test_every_batch_is_recorded_once_however_few_reports_spark_keeps(spark, set
     assert min(rows_of(progress.read(), "duration_ms")) > (0,)
 
 
+def test_batches_that_a_crash_left_unrecorded_are_recorded_at_the_next_start(
+    spark, settings, tmp_path
+):
+    for number in range(3):
+        send(settings, number)
+    drained(spark, replace(settings, batch_limit=2))
+    progress = drained(spark, replace(settings, progress_path=f"{tmp_path}/progress")).progress
+    records = rows_of(progress.read(), "batch_id", "input_rows", "written_rows")
+    assert records == [(0, 4, 2), (0, 4, 2), (1, 2, 1), (1, 2, 1)]
+    assert progress.read().dropna(subset=["started_at", "duration_ms"]).count() == 4
+
+
 @pytest.mark.parametrize("ended_by", ["request", "one query"])
 def test_a_running_service_stops_as_a_whole_and_logs_both_queries(
     spark, settings, caplog, ended_by
@@ -206,9 +264,12 @@ def test_a_failing_query_stops_the_other_and_is_raised(spark, settings):
     assert not spark.streams.active
 
 
-def test_faulty_settings_are_refused_before_anything_is_written(spark, settings, tmp_path):
+@pytest.mark.parametrize(
+    "fault", [{"topic": ""}, {"source": "kafka://made-up:9092"}, {"lake_path": "s3a://A_/lake"}]
+)
+def test_faulty_settings_are_refused_before_anything_is_written(spark, settings, tmp_path, fault):
     with pytest.raises(SettingsError):
-        Ingest(spark, replace(settings, topic=""))
+        Ingest(spark, replace(settings, **fault))
     assert [path.name for path in tmp_path.iterdir()] == ["topic"]
 
 

@@ -78,6 +78,27 @@ def test_daily_totals_follow_a_growing_lake(spark, awkward_dir, tmp_path):
     support.assert_matches_sql(totals, catalog.sql_for("stream_lake_daily_totals"), awkward_dir)
 
 
+@pytest.mark.parametrize("kind", [DistinctReadings, AlertRecoveries, DailyTotals])
+def test_a_small_batch_reads_no_more_after_a_tenfold_history(spark, tmp_path, kind):
+    def over_four_weeks(devices: range) -> list[tuple]:
+        sent = [(device, at(days=day, seconds=device)) for device in devices for day in range(28)]
+        texts = [payload(t, device_id=str(d), status=["OK", "ALERT"][d % 2]) for d, t in sent]
+        return [message(text, offset) for offset, text in enumerate(texts)]
+
+    def bytes_read(history: int) -> int:
+        topic = FileTopic(f"{tmp_path}/topic-{history}")
+        deliver(topic.path, over_four_weeks(range(history)))
+        view, stream = kind(spark, f"{tmp_path}/view-{history}"), topic.read_stream(spark)
+        stream = accepted_messages(stream) if kind is DailyTotals else stream
+        view.catch_up(stream)
+        deliver(topic.path, over_four_weeks(range(2)))
+        with support.measured(spark) as work:
+            view.catch_up(stream)
+        return work["inputBytes"]
+
+    assert 0 < bytes_read(1_000) < 1.2 * bytes_read(100)
+
+
 def test_untimely_readings_are_set_aside(spark, awkward_dir, tmp_path):
     topic = FileTopic(f"{awkward_dir}/sensor_messages.parquet")
     view = WindowStats(spark, str(tmp_path))

@@ -25,7 +25,8 @@ def test_recorded_batches_add_up_to_the_topic(spark, data_dir):
         "count(*) AS written_rows FROM routed GROUP BY query_name"
     )
     assert_matches_sql(totals.drop("batch_count", "duration_ms"), routed, data_dir)
-    assert rows_of(totals, "batch_count") == [(2,), (2,)]
+    batches = 1 if (data_dir / "sensor_messages.parquet").is_file() else 2
+    assert rows_of(totals, "batch_count") == [(batches,), (batches,)]
 
 
 def test_published_readings_come_back_unchanged(spark, data_dir):

@@ -34,6 +34,11 @@ def test_the_defaults_skip_the_backlog_and_write_every_half_minute():
         ({"rules": "strict", "optional_fields": True}, "no extra keys"),
         ({"lake_path": "s3a:///lake"}, "names no bucket"),
         ({"lake_path": "s3a://s3://bucket/lake"}, "names no bucket"),
+        *[
+            ({"lake_path": f"s3a://{bucket}/lake"}, f"malformed bucket name '{bucket}'")
+            for bucket in ("ab", "a" * 64, "My-Bucket", "my_bucket", "-bucket", "bucket.")
+        ],
+        ({"source": "gs://No/export"}, "source has the malformed bucket name"),
         ({"lake_checkpoint": f"{SOUND.lake_path}/"}, "the same path"),
         ({"lake_path": "/data/a", "dead_letter_path": "file:///data/./a"}, "the same path"),
         ({"progress_path": f"{SOUND.lake_path}/progress"}, "one inside the other"),
@@ -51,3 +56,10 @@ def test_all_faults_are_named_at_once():
 def test_paths_may_share_a_prefix_or_differ_only_in_their_bucket():
     replace(SOUND, dead_letter_path=f"{SOUND.lake_path}_rejects").check()
     replace(SOUND, dead_letter_path=SOUND.lake_path.replace("bucket", "other")).check()
+
+
+def test_missing_connectors_are_named(spark):
+    with pytest.raises(SettingsError) as refusal:
+        replace(SOUND, progress_path="nowhere://host/progress").check_connectors(spark)
+    broker, unknown, store = refusal.value.faults
+    assert "spark-sql-kafka" in broker and "nowhere://" in unknown and "hadoop-aws" in store

@@ -3,7 +3,10 @@
 import json
 import math
 from collections import Counter
+from dataclasses import dataclass
 from datetime import datetime, timezone
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.payloads import encoded_reading
 from gaugelake.operators.parsing import parse_messages
 from gaugelake.schema import MESSAGE, MESSAGE_KEY, PAYLOAD, READING
+from gaugelake.sources.stream_logs import Checkpoint
 from gaugelake.sources.tables import spread
 from gaugelake.sources.topic import FileTopic, KafkaTopic, Start, from_kafka_records, open_topic
 from tests import support
@@ -46,12 +50,42 @@ def test_a_partition_without_a_saved_offset_is_read_whole():
     assert json.loads(options["startingOffsets"]) == {"iot_sensors": {"0": -2, "1": 40, "2": -2}}
 
 
-def test_the_end_of_a_broker_is_a_moment_that_queries_can_share(spark):
-    end = BROKER.end(spark)
-    options = BROKER.reader_options(end, tasks=1)
-    assert options["startingTimestamp"] == str(end.sent_from_ms)
-    assert options["startingOffsetsByTimestampStrategy"] == "latest"
-    assert "startingOffsets" not in options
+@dataclass(frozen=True)
+class Place:
+    """Stands in for the client's class that names a partition."""
+
+    topic: str
+    number: int
+
+    def partition(self) -> int:
+        return self.number
+
+
+def test_the_ends_of_a_broker_are_its_own_offsets():
+    consumer = Mock(
+        partitionsFor=lambda topic: [Place(topic, number) for number in range(3)],
+        beginningOffsets=lambda places: dict.fromkeys(places, 5),
+        endOffsets=lambda places: {place: 40 + place.number for place in places},
+    )
+    classes = {
+        "org.apache.kafka.clients.consumer.KafkaConsumer": lambda settings: consumer,
+        "org.apache.kafka.common.TopicPartition": Place,
+    }
+    session = SimpleNamespace(_jvm=SimpleNamespace(**classes))
+    assert BROKER.beginning(session) == Start({0: 5, 1: 5, 2: 5})
+    options = BROKER.reader_options(BROKER.end(session), tasks=1)
+    assert json.loads(options["startingOffsets"]) == {"iot_sensors": {"0": 40, "1": 41, "2": 42}}
+    assert consumer.close.call_count == 2
+
+
+def test_a_past_batch_of_a_broker_is_measured_by_its_offsets(spark, tmp_path):
+    # Checkpoint files made up for the test.
+    files = {"sources/0/0": (5, 5), "offsets/0": (9, 5), "offsets/1": (10, 7)}
+    for name, offsets in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        position = json.dumps({"iot_sensors": dict(enumerate(offsets))})
+        (tmp_path / name).write_text(f"v1\n{{}}\n{position}")
+    assert [BROKER.batch_size(Checkpoint(spark, str(tmp_path)), batch) for batch in (0, 1)] == [4, 3]
 
 
 def test_the_connectors_records_become_messages(spark):
