@@ -30,7 +30,9 @@ class Archive:
         Payloads that share a digest are compared in full before all but one are dropped. Null
         counts as no bytes, repeated records are all kept, and other columns are ignored.
         """
-        header, payload = (F.coalesce(name, F.lit(b"")).alias(name) for name in ("header", "payload"))
+        header, payload = (
+            F.coalesce(name, F.lit(b"")).alias(name) for name in ("header", "payload")
+        )
         records = records.select(header, payload).withColumn("address", _address_of("payload"))
         self._write("headers", records.select("header", "address"))
 
@@ -56,7 +58,8 @@ class Archive:
         referring = headers.withColumn("target", refers_to)
         wanted = referring.select("target").dropna().distinct()
         named = headers.select(warc.field("WARC-Record-ID").alias("target"), "address")
-        targets = named.groupBy("target").agg(F.min("address").alias("found")).join(wanted, "target")
+        found = named.groupBy("target").agg(F.min("address").alias("found"))
+        targets = found.join(wanted, "target")
         # Headers that refer to nothing get keys that match nothing, which spreads them over tasks.
         spread = referring.withColumn("target", F.coalesce("target", F.md5("header")))
         resolved = spread.join(lookup(targets), "target", "left")

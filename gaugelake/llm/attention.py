@@ -147,7 +147,7 @@ class Adam:
 
 
 def _exponentials(logits: np.ndarray, is_used: np.ndarray | bool = True) -> np.ndarray:
-    """In proportion to the softmax of each row. Finding a row's maximum is slow and seldom needed."""
+    """In proportion to the softmax of each row. Row maxima are slow and seldom needed."""
     if logits.max() > _LIMIT or logits.min() < -_LIMIT:
         logits -= logits.max(-1, keepdims=True, where=is_used, initial=-np.inf)
         logits.clip(-_LIMIT, 0, out=logits)

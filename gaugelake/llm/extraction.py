@@ -64,7 +64,8 @@ def article_of(content: bytes, wrapper: Term | None) -> str:
     verdicts = {number: slot.is_main for slot, filled in pairs for number in filled.held}
     if len(verdicts) < len(texts):
         alone = mark_article(page_wrapper(page_tokens)[0])
-        verdicts = {number: slot.is_main for slot in alone.slots() for number in slot.held} | verdicts
+        by_markup = {number: slot.is_main for slot in alone.slots() for number in slot.held}
+        verdicts = by_markup | verdicts
     return "\n".join(text for number, text in enumerate(texts) if verdicts[number])
 
 
@@ -74,7 +75,7 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 
 
 def _layout(term: Term) -> str:
-    """All that decides how a wrapper aligns, so that wrappers with the same can merge in any order."""
+    """All that decides how a wrapper aligns. Wrappers with the same can merge in any order."""
     return f"{term.symbol.tag}{term.lead:x}({''.join(map(_layout, term.children))})"
 
 

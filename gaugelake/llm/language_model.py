@@ -35,7 +35,7 @@ _MAX_WARM_UP_PASSES = 20
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. The warm-up sees ``warm_up_steps`` steps' worth of texts, or fewer repeatedly."""
+    """How to train. The warm-up takes a sample of at most ``warm_up_steps`` steps' worth."""
 
     shape: Shape = Shape()
     rounds: int = 2

@@ -122,7 +122,7 @@ class _Reader:
         self._run: list[str] = []
         self._link_chars = 0
         self._is_in_link = False
-        # Furniture that gives no token is muted: its tag, how often that is open, and at what depth.
+        # Furniture that gives no token is muted: its tag, how often that is open, how deep.
         self._muted_tag, self._muted_count, self._muted_depth = "", 0, 0
 
     def text(self, text: str) -> None:

@@ -101,7 +101,9 @@ class _Search:
         sizes = placed.groupBy("leader").agg(self._blocks(), is_searched.alias("is_searched"))
         members = materialize(placed.join(lookup(sizes.where("is_searched")), "leader"))
         wanted = lookup(members.select("node", *IDENTITY).distinct())
-        contents = materialize(join_on(texts, wanted, IDENTITY).select("node", "content").distinct())
+        contents = materialize(
+            join_on(texts, wanted, IDENTITY).select("node", "content").distinct()
+        )
 
         links = self._links(self._own_blocks(members), contents)
         labels = _components(links)
@@ -150,12 +152,12 @@ class _Search:
         own = F.array("cell", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
         other = F.array("partner.cell", "block")
         tile = F.xxhash64("leader", F.least(own, other), F.greatest(own, other))
-        return materialize(
-            met.select("node", "weight", tile.alias("tile"), (own > other).alias("is_across"), "label")
-        )
+        is_across = (own > other).alias("is_across")
+        return materialize(met.select("node", "weight", tile.alias("tile"), is_across, "label"))
 
     def _with_kinds(self, crowded: DataFrame, labels: DataFrame) -> DataFrame:
-        members = crowded.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        members = crowded.join(labels, "node", "left")
+        members = members.withColumn("label", F.coalesce("label", "node"))
         kind = F.when(F.col("is_early"), _EARLY).otherwise(_LATE)
         if self.every_link:
             return members.withColumn("kind", kind)

@@ -42,7 +42,7 @@ def quality_verdicts(
     max_distance: float = 8.0,
     min_group: int = 30,
 ) -> DataFrame:
-    """For each row: ``doc_id``, the ``text_statistics``, ``base_failed, kept, distance, text_hash``.
+    """For each row: ``doc_id``, ``text_statistics``, ``base_failed, kept, distance, text_hash``.
 
     Estimates rest on all texts that pass the fixed rules. The sources of a language that have
     fewer than ``min_group`` such texts are judged together.

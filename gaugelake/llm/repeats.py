@@ -128,7 +128,9 @@ def _joined_runs(ordered: Column, continues: Callable[[Column, Column], Column])
     """Make one run of each chain of ``first, last`` runs in which each continues the one before."""
 
     def is_break(place: Column) -> Column:
-        return ~F.coalesce(continues(F.get(ordered, place - 1), F.get(ordered, place)), F.lit(False))
+        return ~F.coalesce(
+            continues(F.get(ordered, place - 1), F.get(ordered, place)), F.lit(False)
+        )
 
     opening = F.filter(ordered, lambda _, place: is_break(place))
     closing = F.filter(ordered, lambda _, place: is_break(place + 1))
@@ -138,7 +140,9 @@ def _joined_runs(ordered: Column, continues: Callable[[Column, Column], Column])
 def _without(content: Column, removed: Column) -> Column:
     starts = F.array_prepend(removed["end"], 0)
     ends = F.array_append(removed["start"], F.length(content))
-    pieces = F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
+    pieces = F.zip_with(
+        starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string")
+    )
     return F.array_join(pieces, "").cast("binary")
 
 

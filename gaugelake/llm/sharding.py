@@ -127,4 +127,5 @@ def _nodes(shards: Sequence[Shard], level: int) -> list[dict]:
 
 def _nodes_type(level: int) -> str:
     last = "number: int" if level == len(_LEVELS) - 1 else f"children: {_nodes_type(level + 1)}"
-    return f"array<struct<name: string, weight: double, is_open: boolean, is_full: boolean, {last}>>"
+    fields = f"name: string, weight: double, is_open: boolean, is_full: boolean, {last}"
+    return f"array<struct<{fields}>>"

@@ -82,7 +82,8 @@ class Subwords:
         is_plain = chunks.lengths <= _LONGEST_PLAIN_CHUNK
         wide_characters = np.flatnonzero(chunks.values >= 0xE0)
         is_plain[np.searchsorted(chunks.bounds, wide_characters, "right") - 1] = False
-        parts = self._encode_plain(column.filter(is_plain)), self._encode_any(column.filter(~is_plain))
+        plain, others = column.filter(is_plain), column.filter(~is_plain)
+        parts = self._encode_plain(plain), self._encode_any(others)
         both = Ragged.of_lengths(
             np.concatenate([part.values for part in parts]),
             np.concatenate([part.lengths for part in parts]),

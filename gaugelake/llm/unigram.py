@@ -45,7 +45,9 @@ def unigram_scores(
     frequent = [column.to_numpy() for column in most_frequent(counts, frequent_words).columns]
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    scored = identified(docs).mapInArrow(lambda rows: _score(rows, shared, smoothing), _PARTLY_SCORED)
+    scored = identified(docs).mapInArrow(
+        lambda rows: _score(rows, shared, smoothing), _PARTLY_SCORED
+    )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     found = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
     rare = found.groupBy("row").agg(

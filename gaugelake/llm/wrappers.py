@@ -34,7 +34,7 @@ class Term:
     children: list[Term] = field(default_factory=list)
     is_optional: bool = False
     is_repeated: bool = False
-    # Of a slot: how many texts it held and how long they were, and whether it is part of the article.
+    # Of a slot: the number and length of the texts it held, and whether it is part of the article.
     uses: int = 0
     chars: int = 0
     link_chars: int = 0

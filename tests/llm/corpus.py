@@ -16,8 +16,9 @@ _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "content count row kept size text_hash pool node leader label run cut first last payload header "
-    "digest page host wrapper ids length copies turn _range _place distance n_words is_training"
+    "content count row kept size text_hash pool node leader label run cut first last payload "
+    "header digest page host wrapper ids length copies turn _range _place distance n_words "
+    "is_training"
 ).split()
 
 Row = tuple[int | None, str | None]

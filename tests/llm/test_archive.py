@@ -25,8 +25,10 @@ ROWS += [
     (None, "http://a.example/no-id", "twice"),
 ]
 FOREIGN = (
-    b"WARC/1.0\r\nwarc-type:  resource\r\nX-Odd: \xff\r\ncontent-length:4\r\n\r\n\x00\xfe\r\n\r\n\r\n"
-    b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Refers-To: <urn:x>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    b"WARC/1.0\r\nwarc-type:  resource\r\nX-Odd: \xff\r\ncontent-length:4\r\n\r\n"
+    b"\x00\xfe\r\n\r\n\r\n"
+    b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Refers-To: <urn:x>\r\n"
+    b"Content-Length: 0\r\n\r\n\r\n\r\n"
 )
 
 
@@ -49,7 +51,9 @@ def test_each_page_is_read_back_as_a_response_or_a_revisit(spark, as_if_large, t
         refers_to = first if first != page_id and len(payload) >= least else None
         digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected[page_id, refers_to, "revisit" if refers_to else "response", digest, payload] += 1
-    captures = archived(spark, records_of(spark, ROWS, min_revisit_bytes=least), tmp_path).captures()
+    captures = archived(
+        spark, records_of(spark, ROWS, min_revisit_bytes=least), tmp_path
+    ).captures()
     ids = [warc.field(name).cast("long") for name in ("Page-ID", "Refers-To-Page-ID")]
     fields = map(warc.field, ["WARC-Type", "WARC-Payload-Digest"])
     assert bag(captures, *ids, *fields, "payload") == expected

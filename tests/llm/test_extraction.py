@@ -15,7 +15,8 @@ from gaugelake.llm.wrappers import Term, generalise, page_wrapper
 from tests.llm.corpus import bag, prose, with_clashes
 from tests.support import table
 
-SOUP = "<p> </p> <div> </div> <li> <h1> <nav> <article> <br> <b> <a href=x> </a> < <!-- x y &".split()
+SOUP = "<p> </p> <div> </div> <li> <h1> <nav> <article> <br> <b> </a> < <!-- x y &".split()
+SOUP.append("<a href=x>")
 
 
 def line(seed: int, length: int = 25) -> str:
@@ -75,7 +76,7 @@ def test_mismatches_become_slots_options_and_repeats():
         ("<p>a &amp;amp; &#x1F642;\n b&nbsp;c<p>d<b>e</b> <i>f<br>g", "a &amp; 🙂 b c\nde f\ng"),
         ('<script>"</p><p>no"</script><STYLE>p{}</STYLE><!-- <p>no --><p title="a>b">yes', "yes"),
         ("<p>1 < 2 <span hidden>no</span>and <button>no</button>so</p></div></p>", "1 < 2 and so"),
-        ('<article><h1><a href="/">Title</a></h1><p>See <a href="/">it</a> now', "Title\nSee it now"),
+        ('<article><h1><a href="/">Top</a></h1><p>See <a href="/">it</a> now', "Top\nSee it now"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table></article>out", "a\nb\nc"),
         ("<div>" * 5000 + "deep<nav>no</nav>", "deep"),
         ("<p>cut <a href='x", "cut"),
@@ -90,8 +91,14 @@ def test_a_page_alone_is_read_by_its_markup(html, text):
 
 def test_free_form_articles_stay_whole_and_their_wrapper_small():
     tags = ["p", "h2", "pre", "blockquote", "h3", "ul><li"]
-    blocks = [[(tags[(k * k + n * k + k // 7) % 6], line(n + k, 6)) for k in range(40 * n)] for n in range(9)]
-    pages = ["<article>" + "".join(f"<{t}>{text}</{t[:2] if '>' in t else t}>" for t, text in b) for b in blocks]
+    blocks = [
+        [(tags[(k * k + n * k + k // 7) % 6], line(n + k, 6)) for k in range(40 * n)]
+        for n in range(9)
+    ]
+    pages = [
+        "<article>" + "".join(f"<{tag}>{text}</{tag.partition('>')[0]}>" for tag, text in page)
+        for page in blocks
+    ]
     wrapper = mark_article(wrapper_of(*pages))
     assert len(list(wrapper.slots())) < 100
     for page, expected in zip(pages, blocks):

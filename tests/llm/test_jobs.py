@@ -64,13 +64,17 @@ def test_near_copies_match_a_comparison_of_all_pairs(spark, sample, docs):
 def test_repeated_passages_match_a_count_of_all_windows(spark, sample, docs):
     expected = by_counting(list(zip(docs.doc_id, docs.text)), 400)
     found = bag(jobs.repeated_passages(spark, sample), "doc_id", "n_bytes", "n_removed", "n_spans")
-    assert found == Counter((i, size, size - len(kept), len(runs)) for i, size, runs, kept in expected)
+    assert found == Counter(
+        (i, size, size - len(kept), len(runs)) for i, size, runs, kept in expected
+    )
 
 
 def test_page_texts_are_the_blocks_of_the_article_element(spark, sample):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        return "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
 
     pages = pd.read_parquet(f"{sample}/pages.parquet")
     expected = Counter(zip(pages.page_id, pages.html.map(article)))

@@ -31,7 +31,9 @@ def test_the_gradient_matches_finite_differences():
 
     steps = 1e-6 * np.eye(len(weights))
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
-    assert Network(TINY, weights).gradient(rows, targets, counted) == pytest.approx(slopes, abs=1e-6)
+    assert Network(TINY, weights).gradient(
+        rows, targets, counted
+    ) == pytest.approx(slopes, abs=1e-6)
 
 
 def test_no_place_sees_what_follows_it():
@@ -46,7 +48,9 @@ def next_id_probabilities(model: LanguageModel, context: list[int]) -> np.ndarra
     window = np.pad(context, (0, TINY.context - len(context) + 1))
     windows = np.tile(window, (len(ids), 1))
     windows[:, len(context)] = ids
-    return np.exp(model.log_probabilities(Network(TINY, model.weights), windows)[:, len(context) - 1])
+    return np.exp(
+        model.log_probabilities(Network(TINY, model.weights), windows)[:, len(context) - 1]
+    )
 
 
 def test_the_probabilities_of_all_ids_sum_to_one():
@@ -61,7 +65,9 @@ def test_overlapping_windows_score_each_id_once():
         stream, total = [11, *ids, 11], 0.0
         for place in range(len(ids) + 1):
             start = max(0, (place - TINY.context) // TINY.stride + 1) * TINY.stride
-            total += np.log10(next_id_probabilities(model, stream[start : place + 1])[stream[place + 1]])
+            total += np.log10(
+                next_id_probabilities(model, stream[start : place + 1])[stream[place + 1]]
+            )
         return total
 
     assert model.log10_probabilities(texts) == pytest.approx([*map(one_at_a_time, texts)], rel=1e-4)
@@ -100,10 +106,16 @@ def test_word_frequency_scores_match_a_plain_count(spark, frequent_words, smooth
     seen = Counter(t for (i, _), row in zip(rows, tokens) if i is not None and i % 2 for t in row)
     total = seen.total() + smoothing * (len(seen) + 1)
     expected = [
-        (sum(math.log10((seen[t] + smoothing) / total) for t in row), len(row), sum(t in seen for t in row))
+        (
+            sum(math.log10((seen[token] + smoothing) / total) for token in row),
+            len(row),
+            sum(token in seen for token in row),
+        )
         for row in tokens
     ]
-    scored = unigram_scores(documents(spark, rows), F.col("doc_id") % 2 == 1, smoothing, frequent_words)
+    scored = unigram_scores(
+        documents(spark, rows), F.col("doc_id") % 2 == 1, smoothing, frequent_words
+    )
     found = scored.select("base_score", "n_tokens", "n_known").collect()
     assert np.array(sorted(found)) == pytest.approx(np.array(sorted(expected)))
     assert scored.first().train_tokens == seen.total()

@@ -10,7 +10,9 @@ from gaugelake.llm.mixing import mix_sources, mixed_documents
 from gaugelake.llm.quotas import Pool, capped_targets, cheapest_flow
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words
 
-POOLS = st.builds(Pool, st.sampled_from([("a",), ("b",), ("a", "b"), ("b", "c")]), st.integers(0, 2))
+POOLS = st.builds(
+    Pool, st.sampled_from([("a",), ("b",), ("a", "b"), ("b", "c")]), st.integers(0, 2)
+)
 
 
 def test_what_a_small_source_cannot_give_is_shared_by_weight():
@@ -25,7 +27,7 @@ def test_no_flow_is_larger_or_as_large_and_cheaper(pools, quotas):
     def merit(flows):
         received = sum(map(Counter, flows), Counter())
         given_out = [(pool.size, sum(flow.values())) for pool, flow in zip(pools, flows)]
-        if any(received[s] > quotas[s] for s in quotas) or any(n > 2 * size for size, n in given_out):
+        if received - Counter(quotas) or any(n > 2 * size for size, n in given_out):
             return -1, 0
         prices = [-(-8 * (token + 1) // size) for size, n in given_out for token in range(n)]
         return received.total(), -sum(prices)
@@ -50,14 +52,18 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark, as_if_large):
         assert source_size == size and abs(taken - target) <= 30
         assert most - least <= 1 and most == {"tiny": 3, "unwanted": 0}.get(source, most) <= 3
     columns = "doc_id", "taken"
-    assert bag(mix, *columns) == bag(mix_sources(documents(spark, rows[::-1], 7), weights), *columns)
+    assert bag(mix, *columns) == bag(
+        mix_sources(documents(spark, rows[::-1], 7), weights), *columns
+    )
     assert bag(mix, *columns) != bag(mix_sources(documents(spark, rows), weights, seed=1), *columns)
 
 
 def test_shared_documents_go_to_the_source_that_would_have_to_repeat(spark):
     tags = ["code"] * 10 + ["code web"] * 40 + ["web"] * 50
     docs = documents(spark, [(n, prose(n, 16), "en", tag) for n, tag in enumerate(tags)])
-    mix = mix_sources(docs, {"code": 1, "web": 1}, sources=F.split("source", " ")).where("copies > 0")
+    mix = mix_sources(
+        docs, {"code": 1, "web": 1}, sources=F.split("source", " ")
+    ).where("copies > 0")
     expected = Counter((n, "code" if n < 50 else "web", 1) for n in range(100))
     assert bag(mix, "doc_id", "source", "copies") == expected
 

@@ -25,7 +25,8 @@ def shingles(text) -> frozenset:
 
 def similar_pairs(sets) -> dict:
     sizes = (
-        ((i, j), (len(a & b), len(a) + len(b))) for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        ((i, j), (len(a & b), len(a) + len(b)))
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
     )
     return {pair: (n, both - n) for pair, (n, both) in sizes if n and n >= THRESHOLD * (both - n)}
 
@@ -42,7 +43,9 @@ def by_all_pairs(rows) -> Counter:
 
 
 def sets_of(texts) -> Ragged:
-    return shingle_sets(Ragged.of_binary(pa.array([text.encode() for text in texts], pa.binary())), 5)
+    return shingle_sets(
+        Ragged.of_binary(pa.array([text.encode() for text in texts], pa.binary())), 5
+    )
 
 
 def families() -> list[str]:
@@ -59,11 +62,15 @@ def families() -> list[str]:
 def test_shingle_hashes_overlap_as_the_shingles_do(texts):
     hashed = [set(row) for row in sets_of(texts)]
     for one, other in combinations([*range(len(texts))] * 2, 2):
-        assert len(hashed[one] & hashed[other]) == len(shingles(texts[one]) & shingles(texts[other]))
+        assert len(hashed[one] & hashed[other]) == len(
+            shingles(texts[one]) & shingles(texts[other])
+        )
 
 
 @settings(deadline=None)
-@given(st.lists(st.frozensets(st.integers(0, 14), min_size=1), min_size=1), st.sampled_from([4, 64]))
+@given(
+    st.lists(st.frozensets(st.integers(0, 14), min_size=1), min_size=1), st.sampled_from([4, 64])
+)
 def test_the_traversal_misses_no_pair_even_with_folded_bitmaps(sets, bits):
     tokens = Ragged.of_lengths(np.array([t for s in sets for t in s]), [len(s) for s in sets])
     with pytest.MonkeyPatch.context() as patch:
@@ -108,7 +115,9 @@ def test_every_link_is_listed_once_if_asked_for(spark):
 
 
 def test_one_row_of_each_group_stays_and_a_pair_at_the_threshold_is_a_group(spark):
-    rows = [(2, "a b c d e f g h"), (3, "A b c d e f g"), (4, "a b c d e f"), (2, "a b c d e f g h")]
+    rows = [
+        (2, "a b c d e f g h"), (3, "A b c d e f g"), (4, "a b c d e f"), (2, "a b c d e f g h")
+    ]
     kept = drop_near_duplicates(documents(spark, [*rows, (5, ""), (6, None), (None, rows[2][1])]))
     assert bag(kept, "doc_id") == {(2,): 1, (4,): 1, (5,): 1, (6,): 1}
 

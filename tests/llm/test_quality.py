@@ -37,9 +37,13 @@ def test_a_cluster_of_outliers_does_not_pull_the_estimate(spark):
     draws = np.random.default_rng(0)
     bulk = draws.multivariate_normal([0, 0, 5], [[1, 0.9, 0], [0.9, 1, 0], [0, 0, 4]], 1600)
     values = np.vstack([bulk, draws.normal([3, -3, 5], 0.2, (400, 3))]).round(2)
-    points = table(spark, [("g", *v) for v in values.tolist()], "g string, x double, y double, z double")
+    points = table(
+        spark, [("g", *v) for v in values.tolist()], "g string, x double, y double, z double"
+    )
     estimates = robust_estimates(points, "g", dict.fromkeys("xyz", 0.01))
-    found = np.array(with_distances(points, estimates, "g", "xyz").select(*"xyz", "distance").collect())
+    found = np.array(
+        with_distances(points, estimates, "g", "xyz").select(*"xyz", "distance").collect()
+    )
 
     values, distances = found[:, :3], found[:, 3]
     nearest = values[np.argsort(distances)[:1500]]

@@ -31,7 +31,9 @@ def by_counting(rows, length) -> Counter:
 
 def found(spark, rows, **options) -> Counter:
     result = remove_repeats(documents(spark, rows), **options).collect()
-    return Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result)
+    return Counter(
+        (r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result
+    )
 
 
 @settings(deadline=None)

@@ -38,7 +38,9 @@ def test_a_change_of_weight_moves_rows_only_into_the_subtrees_that_gained(spark)
 
 def test_a_shard_out_of_service_gives_its_rows_to_all_others(spark):
     layout = even_layout(24)
-    before, after = placements(spark, layout, [replace(s, in_service=s.number != 5) for s in layout])
+    before, after = placements(
+        spark, layout, [replace(s, in_service=s.number != 5) for s in layout]
+    )
     assert set(before[before != after]) == {5} and set(after[before == 5]) == set(range(24)) - {5}
 
 
