@@ -5,6 +5,10 @@ be full. So the corpus is first cut up by the prefix principle: with shingles in
 ones first, two similar sets have their first common shingle early in both. Each shingle stands for
 the least set that holds it, so the many shingles that near copies share lead to one neighbourhood.
 
+Prefixes are made longer than they need be, so that a similar pair has several shingles in common
+there. A set can then pass over the leaders that only a few shingles point to. Those are shared by
+chance, and the larger the corpus, the more of them each set would have.
+
 A sample tells which shingles are common. That decides how much work is done, never what is found.
 """
 
@@ -14,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.llm.arrays import (
@@ -38,15 +42,13 @@ _MAX_COMMON_SHINGLES = 2**20
 _PREFIX_BATCH_BYTES = 8 * 2**20
 _PREFIX_BYTES_PER_TASK = 12 * 2**20
 
-# Where a shingle lies in its set's prefix, kept in the last two bits of its hash. The first common
-# shingle of a similar pair is EARLY in the smaller set, and EARLY or LATE in the larger. SPARE ones
-# lengthen the prefix, and each raises by one the number of shingles that must be shared.
-_EARLY, _LATE, _SPARE = range(3)
-_ZONE_MASK = np.uint64(3)
+# The first common shingles of a similar pair lie in the *early* part of the smaller set's prefix.
+# Whether a shingle does is kept in the last bit of its hash.
+_EARLY_BIT = np.uint64(1)
 
 _PROFILES = (
-    "doc_id long, text_hash long, n_shingles long, set_key long, set_check long, "
-    "lacking long, rare binary, common array<struct<leader: long, is_early: boolean>>"
+    "doc_id long, text_hash long, n_shingles long, set_key long, set_check long, spare long, "
+    "rare binary, common array<struct<leader: long, is_early: boolean, shared: long>>"
 )
 _SIGHTINGS = "set_key long, leader long, is_early boolean, shared long"
 
@@ -65,15 +67,24 @@ def neighbourhoods(stored_profiles: DataFrame) -> DataFrame:
         lambda rows: _parcels(rows, parts), "part int, shingles binary, keys binary, repeats binary"
     )
     by_rare = parcels.repartitionById(parts, "part").mapInArrow(_sightings, _SIGHTINGS)
-    place = F.when(F.col("leader").isNotNull(), F.struct("leader", "is_early"))
-    needs = stored_profiles.select("set_key", "lacking", F.explode_outer("common").alias("place"))
-    evidence = by_rare.select("set_key", "shared", place.alias("place")).unionByName(needs, True)
-    sets = evidence.groupBy("set_key").agg(
-        (F.coalesce(F.sum("shared"), F.lit(0)) >= F.min("lacking")).alias("shares_enough"),
-        F.collect_set("place").alias("places"),
+    # Every copy of a set lists the same common shingles, whereas tasks each count other rare ones.
+    by_common = stored_profiles.select("set_key", "spare", F.inline_outer("common"))
+    both = by_rare.unionByName(by_common.withColumnRenamed("shared", "common"), True)
+    leaders = (
+        both.fillna(0, ["shared", "common"])
+        .groupBy("set_key", "leader")
+        .agg(
+            (F.sum("shared") + F.max("common")).alias("shared"),
+            F.bool_or("is_early").alias("is_early"),
+            F.min("spare").alias("spare"),
+        )
     )
-    places = sets.where("shares_enough").select("set_key", F.inline("places"))
-    return places.groupBy("set_key", "leader").agg(F.bool_or("is_early").alias("is_early"))
+    of_set = Window.partitionBy("set_key")
+    spare, shared = F.min("spare").over(of_set), F.sum("shared")
+    # Each set of a pair may pass over half of the shingles that the pair has to spare.
+    is_needed = 2 * shared.over(of_set.orderBy("shared", "leader")) > spare
+    kept = leaders.withColumn("is_kept", is_needed & (shared.over(of_set) > spare)).where("is_kept")
+    return kept.select("set_key", "leader", "is_early")
 
 
 def _common_shingles(texts: DataFrame, width: int) -> Broadcast:
@@ -97,42 +108,48 @@ def _profile(batches: Batches, common: Broadcast, threshold: Fraction, width: in
         sets = shingle_sets(Ragged.of_binary(batch["content"]), width)
         entries = index.get_indexer(sets.values.view(np.int64))
         rare_first = np.argsort((sets.owners << 40) + counts[entries], kind="stable")
-        early, late, spare = _zone_ends(sets.lengths, threshold)
-        prefix = rare_first[ranges(sets.bounds[:-1], spare)]
-        owners, places = np.repeat(np.arange(len(sets)), spare), ranges(0, spare)
-        zones = (places >= early[owners]).astype(np.uint64) + (places >= late[owners])
-
-        is_rare = entries[prefix] < 0
-        rare_counts = np.bincount(owners[is_rare], minlength=len(sets))
-        rare = Ragged.of_lengths((sets.values[prefix] & ~_ZONE_MASK | zones)[is_rare], rare_counts)
-        sightings = pd.DataFrame(
-            {
-                "owner": owners[~is_rare],
-                "leader": leaders[entries[prefix[~is_rare]]],
-                "is_early": zones[~is_rare] == _EARLY,
-            }
-        ).drop_duplicates(["owner", "leader"])
-        fields = pa.record_batch(sightings[["leader", "is_early"]].to_dict("series"))
-        bounds = np.searchsorted(sightings["owner"], np.arange(len(sets) + 1))
+        early, whole = _prefix_lengths(sets.lengths, threshold)
+        prefix = rare_first[ranges(sets.bounds[:-1], whole)]
+        owners = np.repeat(np.arange(len(sets)), whole)
+        is_early, is_rare = ranges(0, whole) < early[owners], entries[prefix] < 0
+        tagged = sets.values[prefix] & ~_EARLY_BIT | is_early
+        rare = Ragged.of_lengths(tagged[is_rare], np.bincount(owners[is_rare], minlength=len(sets)))
+        tallies = _tallies(owners[~is_rare], leaders[entries[prefix[~is_rare]]], is_early[~is_rare])
+        bounds = np.searchsorted(tallies.column(0), np.arange(len(sets) + 1))
         yield extended(
             batch,
             IDENTITY,
             n_shingles=sets.lengths,
             set_key=sets.sums().view(np.int64),
             set_check=Ragged(mix(sets.values), sets.bounds).sums().view(np.int64),
-            lacking=rare_counts - late + 1,
+            spare=_spare(_share_of(sets.lengths, threshold), threshold),
             rare=rare.to_binary(),
-            common=pa.ListArray.from_arrays(bounds, fields.to_struct_array()),
+            common=pa.ListArray.from_arrays(bounds, tallies.remove_column(0).to_struct_array()),
         )
 
 
-def _zone_ends(sizes: np.ndarray, threshold: Fraction) -> list[np.ndarray]:
-    def prefix_for(overlap_share: Fraction) -> np.ndarray:
-        return sizes + (-sizes * overlap_share.numerator) // overlap_share.denominator + 1
+def _share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
+    return -(-sizes * share.numerator // share.denominator)
+
+
+def _spare(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How much longer a prefix is made. Those of a pair share more than its smaller set's."""
+    return np.minimum(2 + sizes // 16, _share_of(sizes, threshold) - 1)
 
-    late = prefix_for(threshold)
-    ends = prefix_for(2 * threshold / (1 + threshold)), late, late + 2 + sizes // 32
-    return [np.minimum(end, sizes) for end in ends]
+
+def _prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> list[np.ndarray]:
+    """Of the early part and of the whole, from the least overlap with a larger set and with any."""
+    overlaps = _share_of(sizes, 2 * threshold / (1 + threshold)), _share_of(sizes, threshold)
+    return [sizes - overlap + 1 + _spare(sizes, threshold) for overlap in overlaps]
+
+
+def _tallies(sets: np.ndarray, leaders: np.ndarray, is_early: np.ndarray) -> pa.RecordBatch:
+    """For each set and leader, whether any of their shingles is early, and how many there are."""
+    order = np.lexsort((is_early, leaders, sets))
+    bounds = runs(sets[order], leaders[order])
+    last = order[bounds[1:] - 1]
+    columns = [sets[last], leaders[last], is_early[last], np.diff(bounds)]
+    return pa.record_batch(columns, ["set_key", "leader", "is_early", "shared"])
 
 
 def _parcels(batches: Batches, parts: int) -> Batches:
@@ -140,7 +157,7 @@ def _parcels(batches: Batches, parts: int) -> Batches:
     for batch in sized_batches(batches, "rare", _PREFIX_BATCH_BYTES):
         keys, rows = np.unique(numbers(batch, "set_key"), return_index=True)
         rare = Ragged.of_binary(batch["rare"], np.uint64).take(rows)
-        part = ((rare.values >> np.uint64(2)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+        part = ((rare.values >> _EARLY_BIT) % np.uint64(parts)).astype(np.min_scalar_type(parts))
         order = np.argsort(part, kind="stable")
         part, owners = part[order], rare.owners[order]
         by_part, by_owner = runs(part), runs(part, owners)
@@ -156,28 +173,15 @@ def _parcels(batches: Batches, parts: int) -> Batches:
 
 
 def _sightings(batches: Batches) -> Batches:
-    """For each set and leader, how many of this task's shingles the set shares with another."""
+    """Tally those of a task's shingles that two sets hold, one of them early."""
     tagged, keys = _entries_seen_twice(batches)
-    shingles, zones = tagged >> np.uint64(2), tagged & _ZONE_MASK
-    order = np.lexsort((zones, keys, shingles))
-    order = order[changes(shingles[order], keys[order])]
-    entries = pd.DataFrame(
-        {
-            "set_key": keys[order],
-            "is_early": zones[order] == _EARLY,
-            "can_meet": zones[order] <= _LATE,
-        }
-    )
-    holders = entries.groupby(shingles[order], sort=False)
-    has_partner = holders["is_early"].transform("any") & (holders["can_meet"].transform("sum") > 1)
-    meets = (entries["can_meet"] & has_partner).to_numpy(bool)
-    leaders = pa.array(holders["set_key"].transform("min").to_numpy(np.int64), mask=~meets)
-    shared = pa.table({"set_key": keys[order], "leader": leaders, "is_early": entries["is_early"]})
-    shared = shared.filter((holders["set_key"].transform("size") > 1).to_numpy(bool))
-    summed = shared.group_by(["set_key", "leader"], use_threads=False).aggregate(
-        [("is_early", "any"), ([], "count_all")]
-    )
-    yield from summed.rename_columns(["set_key", "leader", "is_early", "shared"]).to_batches()
+    shingles = tagged >> _EARLY_BIT
+    order = np.lexsort((keys, shingles))
+    order = order[changes(tagged[order], keys[order])]
+    keys, early = keys[order], Ragged(tagged[order] & _EARLY_BIT, runs(shingles[order]))
+    counts = ((early.lengths > 1) & (early.sums() > 0))[early.owners]
+    leaders = keys[early.bounds[early.owners]]
+    yield _tallies(keys[counts], leaders[counts], early.values[counts] > 0)
 
 
 def _entries_seen_twice(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
@@ -187,5 +191,5 @@ def _entries_seen_twice(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
         keys.append(np.repeat(Ragged.of_binary(batch["keys"], np.int64).values, repeats))
         tagged.append(Ragged.of_binary(batch["shingles"], np.uint64).values)
     tagged, keys = np.concatenate(tagged), np.concatenate(keys)
-    is_repeated = pd.Index(tagged >> np.uint64(2)).duplicated(keep=False)
+    is_repeated = pd.Index(tagged >> _EARLY_BIT).duplicated(keep=False)
     return tagged[is_repeated], keys[is_repeated]
