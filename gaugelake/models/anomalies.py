@@ -4,11 +4,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import HOUR, period_number
+from gaugelake.functions.clock import HOUR, date_of_day, period_number
 from gaugelake.functions.numbers import weighted_sum
 from gaugelake.functions.readings import is_alert, is_finite, is_usable
 from gaugelake.operators.parsing import parse
+from gaugelake.operators.periods import plausible_period
 from gaugelake.sources.paths import StorePath
+from gaugelake.sources.workspace import materialize
 
 SIGNALS = ["volume", "coverage", "level", "spread", "alerts", "warnings", "unusable", "rejects"]
 
@@ -21,8 +23,8 @@ _SHARES = {
     "rejects": "rejected_count",
 }
 _COUNTS = ["reading_count", "active_hours", *_SHARES.values()]
-# A longer absence is a device out of service or a faulty clock, and not a run of silent days.
-_LONGEST_SILENCE_DAYS = 7
+# The fleet is active on a day on which it has this share of the devices of its busiest one.
+_ACTIVE_SHARE = 0.1
 # The distance within which 99% of normally distributed days of eight signals lie.
 _NORMAL_DISTANCE = 4.5
 # Keeps a signal that is nearly always zero from turning every small change into an alarm.
@@ -33,9 +35,9 @@ def device_days(readings: DataFrame, letters: DataFrame) -> DataFrame:
     """Each device's days, with eight ``SIGNALS`` of how they differ from its own median day.
 
     The signals have no unit, so one model serves all types. Days without any message are included
-    where they fall between active ones.
+    from a device's first day until the fleet's last, and do not count towards its median day.
     """
-    days = _with_silent_days(_activity(readings).join(_rejects(letters), _DAY, "full"))
+    days = _with_silent_days(materialize(_activity(readings).join(_rejects(letters), _DAY, "full")))
     sent = F.col("reading_count") + F.col("rejected_count")
     figures = {
         "volume": F.log1p("reading_count"),
@@ -45,7 +47,10 @@ def device_days(readings: DataFrame, letters: DataFrame) -> DataFrame:
         **{signal: F.sqrt(F.col(count) / (sent + 1)) for signal, count in _SHARES.items()},
     }
     device = Window.partitionBy("device_id")
-    usual = {f"usual_{signal}": F.median(signal).over(device) for signal in SIGNALS}
+    usual = {
+        f"usual_{signal}": F.median(F.when(sent > 0, F.col(signal))).over(device)
+        for signal in SIGNALS
+    }
     changes = {signal: F.col(signal) - F.col(f"usual_{signal}") for signal in SIGNALS}
     changes["level"] = F.asinh(F.try_divide(changes["level"], "usual_spread"))
     changes["spread"] = F.log(0.99 * F.try_divide("spread", "usual_spread") + 0.01)
@@ -107,18 +112,14 @@ def _rejects(letters: DataFrame) -> DataFrame:
 
 
 def _with_silent_days(days: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("device_id").orderBy("day")
-    until_next = F.date_diff(F.lead("day").over(in_order), "day")
-    silence = F.when(until_next <= _LONGEST_SILENCE_DAYS + 1, until_next - 1).otherwise(0)
-    spread_out = days.withColumn("silence", silence).withColumn(
-        "later", F.explode(F.sequence(F.lit(0), "silence"))
-    )
-    figures = [name for name in days.columns if name not in _DAY]
-    return spread_out.select(
-        "device_id",
-        F.date_add("day", "later").alias("day"),
-        *[F.when(F.col("later") == 0, F.col(name)).alias(name) for name in figures],
-    ).fillna(0, _COUNTS)
+    """Follow each day of a device with the fleet's active days before the device's next."""
+    number = F.unix_date("day")
+    first, last = plausible_period(days, number, _ACTIVE_SHARE)
+    next_heard = F.lead(number).over(Window.partitionBy("device_id").orderBy("day"))
+    start, end = F.greatest(number + 1, F.lit(first)), F.least(next_heard - 1, F.lit(last))
+    silences = days.select("device_id", F.when(start <= end, F.sequence(start, end)).alias("days"))
+    silent = silences.select("device_id", F.explode(F.transform("days", date_of_day)).alias("day"))
+    return days.unionByName(silent, allowMissingColumns=True).fillna(0, _COUNTS)
 
 
 def _fitted(days: DataFrame) -> dict:

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR, period_number
+from gaugelake.functions.draws import draw_fraction
 from gaugelake.functions.numbers import constant_vector, vector_sum
 from gaugelake.functions.readings import is_usable
 from gaugelake.schema import SERIES
@@ -13,12 +14,9 @@ from gaugelake.sources.paths import StorePath
 BLOCKS = [f"block_{number}" for number in range(6)]
 
 _LEAST_DEVIATION = 1e-6
-# Profiles lie on a sphere, which the coarsest grid cuts into fewer than 100,000 cells. Finer grids
-# are used where the profiles lie so close together that they fill few cells.
-_GRID_STEPS = (0.5, 0.1, 0.01, 0.0001)
-_WANTED_CELLS = 5_000
+_SAMPLE_SIZE = 2_000
 _STARTS = 24
-_MAX_STEPS = 50
+_MAX_STEPS = 200
 _SETTLED_SHARE = 0.001
 
 
@@ -51,25 +49,27 @@ def profiles(readings: DataFrame) -> DataFrame:
 class RhythmClusters:
     """K-means over ``profiles``, with its centres stored at ``path``.
 
-    MLlib's k-means makes one start, which depends on the partitioning. Here Spark sums the
-    profiles on a grid, many starts are tried on that bounded summary, and the best is then
-    refined on the profiles themselves. So the seed alone decides the grouping.
+    MLlib's k-means makes one start, which depends on the partitioning. Here Spark draws a weighted
+    sample of bounded size (Bachem et al., "Lightweight Coresets", 2018), many starts are tried on
+    that, and the best is then refined on all profiles. So the seed alone decides the grouping.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._file = StorePath(spark, path) / "centres.json"
 
-    def fit(self, shapes: DataFrame, clusters: int = 4, seed: int = 0) -> None:
-        """Learn and store at most ``clusters`` centres from a stored table of profiles."""
-        points, weights = _grid_summary(shapes)
-        borders = means = _best_start(points, weights, clusters, np.random.default_rng(seed))
-        for _ in range(_MAX_STEPS if len(points) else 0):
-            borders = means
-            means, _ = _means(shapes, _nearest(borders))
-            if len(means) == len(borders):
-                moved = shapes.where(_nearest(borders) != _nearest(means)).count()
-                if moved <= _SETTLED_SHARE * weights.sum():
-                    break
+    def fit(
+        self, shapes: DataFrame, clusters: int = 4, seed: int = 0, max_steps: int = _MAX_STEPS
+    ) -> None:
+        """Learn and store at most ``clusters`` centres from a stored table of profiles.
+
+        Fails if more than a thousandth of them still change sides after ``max_steps``.
+        """
+        total = shapes.count()
+        borders = means = np.empty((0, len(BLOCKS)))
+        if total:
+            points, weights = _weighted_sample(shapes, total, seed)
+            start = _best_start(points, weights, clusters, np.random.default_rng(seed))
+            borders, means = _refined(shapes, start, _SETTLED_SHARE * total, max_steps)
         self._file.write_json({"assign_by": borders.tolist(), "centres": means.tolist()})
 
     def assign(self, shapes: DataFrame) -> DataFrame:
@@ -97,26 +97,35 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(numbered)["index"]
 
 
-def _grid_summary(shapes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The means and sizes of the cells of the finest grid that has few enough of them filled."""
-    grids = [F.array(*[F.floor(F.col(name) / step) for name in BLOCKS]) for step in _GRID_STEPS]
-    filled = shapes.agg(*[F.approx_count_distinct(grid) for grid in grids]).first()
-    fitting = [grid for grid, cells in zip(grids, filled) if cells <= _WANTED_CELLS]
-    return _means(shapes, fitting[-1] if fitting else grids[0])
+def _weighted_sample(shapes: DataFrame, total: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct profiles and how many each stands for. Those far from the mean are drawn more."""
+    *mean, variance = shapes.agg(*map(F.avg, BLOCKS), sum(map(F.var_pop, BLOCKS))).first()
+    remoteness = _squared_distances(np.array([mean]))[0] / variance if variance else F.lit(1.0)
+    chance = F.least(_SAMPLE_SIZE * (1 + remoteness) / (2 * total), F.lit(1.0))
+    drawn = shapes.where(draw_fraction(seed, "start", *SERIES) < chance)
+    rounded = [F.round(name, 9) for name in BLOCKS]
+    table = np.array(sorted(drawn.groupBy(rounded).agg(F.sum(1 / chance)).collect()))
+    return table[:, :-1], table[:, -1]
 
 
-def _means(shapes: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray]:
-    """The mean profile and the size of each group, in the order of the groups."""
-    grouped = shapes.groupBy(group.alias("group"))
-    rows = sorted(grouped.agg(F.count("*"), *map(F.avg, BLOCKS)).collect())
-    table = np.array([row[1:] for row in rows]).reshape(-1, len(BLOCKS) + 1)
-    return table[:, 1:], table[:, 0]
+def _refined(
+    shapes: DataFrame, means: np.ndarray, may_move: float, max_steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's steps on all profiles: the centres that last assigned them, and the groups' means."""
+    for _ in range(max_steps):
+        borders = means
+        groups = shapes.groupBy(_nearest(borders).alias("group")).agg(*map(F.avg, BLOCKS))
+        means = np.array(sorted(groups.collect()))[:, 1:]
+        if len(means) == len(borders):
+            if shapes.where(_nearest(borders) != _nearest(means)).count() <= may_move:
+                return borders, means
+    raise ArithmeticError(f"the clusters did not converge in {max_steps} steps")
 
 
 def _best_start(
     points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> np.ndarray:
-    """The best centres that weighted k-means finds for a summary, sorted."""
+    """The best centres that weighted k-means finds for a sample, sorted."""
     if len(points) <= clusters:
         return points
     starts = [_far_apart(points, weights, clusters, random) for _ in range(_STARTS)]
@@ -139,7 +148,7 @@ def _far_apart(
 def _settle(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """Lloyd's steps on a summary, until they no longer lower its cost."""
+    """Lloyd's steps on a sample, until they no longer lower its cost."""
     cost = np.inf
     for _ in range(_MAX_STEPS):
         squares = (centres**2).sum(axis=1) - 2 * points @ centres.T

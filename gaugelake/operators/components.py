@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.operators.slices import slice_rows
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,33 +18,40 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(one != other).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
+    stored: list[DataFrame] = []
+
+    def least_known(edges: DataFrame) -> DataFrame:
+        least = edges.groupBy("high").agg(F.min("low").alias("least"))
+        if not has_hub:
+            return least
+        # Adaptive execution splits a hub in a join with a stored table, but not with an aggregate.
+        stored.append(materialize(least))
+        return stored[-1]
+
     while True:
         are_stars, has_hub = _shape(edges)
         if are_stars:
             centres = edges.select("low", "low").distinct()
             return edges.union(centres).toDF("id", "component")
-        edges = materialize(_small_star(_large_star(edges, has_hub), has_hub))
+        edges = _large_star(edges, least_known(edges))
+        edges = materialize(_small_star(edges, least_known(edges)))
+        release(*stored)
+        stored[:] = [edges]
 
 
-def _large_star(edges: DataFrame, has_hub: bool) -> DataFrame:
+def _large_star(edges: DataFrame, least_known: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on the least node that it knows."""
-    moved = edges.join(_least_known(edges, has_hub).toDF("low", "least"), "low", "left")
+    moved = edges.join(least_known.toDF("low", "least"), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame, has_hub: bool) -> DataFrame:
+def _small_star(edges: DataFrame, least_known: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of those."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_least_known(edges, has_hub), "high")
+    joined = edges.join(least_known, "high")
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _least_known(edges: DataFrame, has_hub: bool) -> DataFrame:
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    # Adaptive execution splits a hub in a join with a stored table, but not with an aggregate.
-    return materialize(least) if has_hub else least
-
-
 def _shape(edges: DataFrame) -> tuple[bool, bool]:
     """Whether no node that hangs on another has a further edge, and whether any has very many."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("hangs", "node"))

@@ -1,9 +1,12 @@
-"""Approximate nearest neighbours of unit vectors, by an inverted file of k-means cells.
+"""Approximate nearest neighbours of unit vectors, to a recall that is measured.
 
-Every vector lives in the cell of its nearest centre and searches the few cells nearest to it. With
-about the square root of ``n`` cells, the work grows as ``n ** 1.5`` instead of ``n ** 2``.
+An index gives each vector a code: the nearest of a few random directions, then of a few others, and
+so on. In the order of their codes, the vectors are cut into cells of bounded size, and each cell is
+searched exactly. One index therefore takes linear work. Independent ones are added until a sample
+of vectors, which is searched against all others, has nearly as good neighbours as it could have.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -11,136 +14,136 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.draws import draw_fraction
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, release
 
-# Bounds the centres, which every task holds, and the table of cell sizes, which is broadcast.
-MAX_CELLS = 16_384
+SAMPLE_SIZE = 1_000
 
-_TILE_ROWS = 4_096
-_TILE = ["cell", "searcher_block", "member_block"]
+_CELL_ROWS = 4_096
+_CELLS_PER_TASK = 8
+_MAX_INDEXES_AT_ONCE = 8
+_LEVELS = 15
+_BITS_PER_LEVEL = 4
+# Similarities of single-precision vectors that differ by less than this may be found in any order.
+_NOISE = 1e-6
+
+_FOUND = "id long, neighbour long, similarity double"
+
+Batches = Iterator[pa.RecordBatch]
+
+log = logging.getLogger(__name__)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, probes: int = 16, seed: int = 0, tile_rows: int = _TILE_ROWS
+    vectors: DataFrame,
+    count: int,
+    recall: float = 0.95,
+    tolerance: float = 0.05,
+    seed: int = 0,
+    cell_rows: int = _CELL_ROWS,
 ) -> DataFrame:
     """For each ``id``, ``count`` others with their ``similarity`` and their ``place`` from 1.
 
-    ``vectors`` is a stored table of ``id`` and ``vector``, an ``array<float>`` of norm 1. More
-    ``probes``, the cells that each vector searches, give better neighbours for more work.
+    ``vectors`` is a stored table of ``id`` and ``vector``, an ``array<float>`` of norm 1. In at
+    least a share ``recall`` of the rows of a sample of ``SAMPLE_SIZE`` vectors, the similarity is
+    at most ``tolerance`` below the best possible for that place.
     """
-    # Equal vectors tie as neighbours, so of each only enough to fill a result need to be found.
-    twins = Window.partitionBy("vector").orderBy("id")
-    ranked = vectors.select("id", "vector", F.row_number().over(twins).alias("twin"))
-    findable = materialize(ranked.where(F.col("twin") <= count + 1))
-    centres = _centres(findable.where(F.col("twin") == 1), seed)
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(column: pa.Array) -> pa.Array:
-        return _as_lists(_best(_as_matrix(column), centres, max(probes, count + 1))[0].astype("i4"))
-
-    placed = materialize(vectors.select("id", "vector", nearest_cells("vector").alias("cells")))
-    searchers = placed.select("id", "vector", F.explode("cells").alias("cell"))
-    members = placed.join(findable, "id", "semi").select(
-        "id", "vector", F.col("cells")[0].alias("cell")
-    )
-    found = _tiles(searchers, members, tile_rows).applyInArrow(
-        lambda left, right: _best_in_tile(left, right, count),
-        "id long, neighbour long, similarity double",
-    )
+    if not 0 <= recall <= 1 or tolerance < 0 or cell_rows <= count:
+        raise ValueError("recall must be a share, tolerance at least 0 and cell_rows above count")
+    vectors = vectors.select("id", "vector")
+    total = vectors.count()
+    found = materialize(_ranked(vectors.sparkSession.createDataFrame([], _FOUND), count))
+    if total < 2:
+        return found
+    best_possible = materialize(_searched_exactly(vectors, count, seed))
+    indexes = 0
+    while True:
+        more = range(indexes, indexes + min(max(indexes, 1), _MAX_INDEXES_AT_ONCE))
+        coded = vectors.mapInArrow(
+            partial(_coded, [(seed, index) for index in more]),
+            "id long, vector array<float>, index int, code long",
+        )
+        tasks = math.ceil(total * len(more) / (cell_rows * _CELLS_PER_TASK))
+        order = "index", "code", F.xxhash64("index", "id")
+        cells = coded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        candidates = cells.mapInArrow(partial(_search_cells, count, cell_rows), _FOUND)
+        distinct = candidates.union(found.drop("place")).dropDuplicates(["id", "neighbour"])
+        outdated, found, indexes = found, materialize(_ranked(distinct, count)), more.stop
+        release(outdated)
+        reached = _share_within(found, best_possible, tolerance + _NOISE)
+        log.info("with %d indexes the recall is %.3f", indexes, reached)
+        if reached >= recall and found.count() == total * min(count, total - 1):
+            return found
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
     return found.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
 
 
-def _centres(vectors: DataFrame, seed: int) -> np.ndarray:
-    """Random vectors, each moved once to the mean direction of the vectors nearest to it."""
-    total = vectors.count()
-    if not total:
-        return np.empty((0, 0))
-    cells = min(MAX_CELLS, math.isqrt(total))
-    draw = draw_fraction(seed, "centre", "vector")
-    # The filter only spares the sort: it leaves several times as many rows as are needed.
-    drawn = vectors.where(draw < (2 * cells + 50) / total).orderBy(draw).limit(cells)
-    seeds = _as_matrix(drawn.select("vector").toArrow()["vector"])
-    parts = vectors.mapInArrow(partial(_sums_per_cell, seeds), "cell long, vector array<double>")
-    sums = parts.select("cell", F.posexplode("vector")).groupBy("cell", "pos").sum("col").toArrow()
-    in_order = sums.sort_by([("cell", "ascending"), ("pos", "ascending")])["sum(col)"]
-    directions = in_order.to_numpy().reshape(-1, seeds.shape[1])
-    return directions / np.linalg.norm(directions, axis=1, keepdims=True).clip(min=1e-12)
-
-
-def _tiles(searchers: DataFrame, members: DataFrame, tile_rows: int) -> PandasCogroupedOps:
-    """Both sides grouped into tiles of bounded size, so that a crowded cell takes many tasks."""
-    sides = searchers.select("cell", F.lit(True).alias("searches")).union(
-        members.select("cell", F.lit(False))
-    )
-    sizes = sides.groupBy("cell").agg(
-        F.ceil(F.count_if("searches") / tile_rows).alias("searcher_blocks"),
-        F.ceil(F.count_if(~F.col("searches")) / tile_rows).alias("member_blocks"),
-    )
-    one_row_per_cell = F.broadcast(sizes.where(F.col("member_blocks") > 0))
-
-    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
-        every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-        sized = rows.join(one_row_per_cell, "cell")
-        dealt = sized.withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s"))
-        columns = [*_TILE, "id", "vector"]
-        # Both sides come from one table, and naming the columns anew lets Spark tell them apart.
-        return dealt.withColumn(other, every_block).select(columns).toDF(*columns).groupBy(_TILE)
-
-    return grouped(searchers, "searcher_block", "member_block").cogroup(
-        grouped(members, "member_block", "searcher_block")
-    )
-
-
-def _sums_per_cell(
-    centres: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    sums, is_used = np.zeros(centres.shape), np.zeros(len(centres), dtype=bool)
+def _searched_exactly(vectors: DataFrame, count: int, seed: int) -> DataFrame:
+    sample = vectors.orderBy(F.xxhash64(F.lit(seed), "id")).limit(SAMPLE_SIZE).toArrow()
+
+    def search(batches: Batches) -> Batches:
+        return (_best(sample, batch, count) for batch in batches if batch.num_rows)
+
+    ranked = _ranked(vectors.mapInArrow(search, _FOUND), count)
+    return ranked.select("id", "place", F.col("similarity").alias("best"))
+
+
+def _share_within(found: DataFrame, best_possible: DataFrame, tolerance: float) -> float:
+    compared = found.join(F.broadcast(best_possible), ["id", "place"])
+    near_enough = compared.where(F.col("similarity") >= F.col("best") - tolerance)
+    return near_enough.count() / best_possible.count()
+
+
+def _coded(seeds: list[tuple[int, int]], batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        rows = _as_matrix(batch)
+        for seed in seeds:
+            shape = rows.shape[1], _LEVELS << _BITS_PER_LEVEL
+            directions = np.random.default_rng(seed).standard_normal(shape, np.float32)
+            nearest = (rows @ directions).reshape(len(rows), _LEVELS, -1).argmax(axis=2)
+            codes = (nearest << _BITS_PER_LEVEL * np.arange(_LEVELS)).sum(axis=1)
+            index = np.full(len(rows), seed[1], np.int32)
+            yield pa.record_batch([*batch.columns, index, codes], ["id", "vector", "index", "code"])
+
+
+def _search_cells(count: int, cell_rows: int, batches: Batches) -> Batches:
+    """Search consecutive rows of each index. A last few are searched with the cell before them."""
+    held = None
     for batch in batches:
-        rows = _as_matrix(batch["vector"])
-        homes = _best(rows, centres, 1)[0][:, 0]
-        np.add.at(sums, homes, rows)
-        is_used[homes] = True
-    yield pa.record_batch({"cell": np.flatnonzero(is_used), "vector": _as_lists(sums[is_used])})
-
-
-def _best_in_tile(searchers: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    ids = neighbours = np.empty(0, dtype=np.int64)
-    scores = np.empty(0)
-    if searchers.num_rows and members.num_rows:
-        # One more than asked for, because a vector finds itself in its own cell.
-        rows, targets = _as_matrix(searchers["vector"]), _as_matrix(members["vector"])
-        best, scores = _best(rows, targets, count + 1)
-        ids = searchers["id"].to_numpy().repeat(best.shape[1])
-        neighbours = members["id"].to_numpy()[best.ravel()]
-    found = pa.table({"id": ids, "neighbour": neighbours, "similarity": scores.ravel()})
-    return found.filter(pa.array(ids != neighbours))
-
-
-def _best(rows: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the indexes of the most similar targets and those similarities, best first."""
-    indexes = np.empty((len(rows), min(count, len(targets))), dtype=np.int64)
-    scores = np.empty(indexes.shape)
-    step = max(1, 2**20 // len(targets))
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
-        products = rows[part] @ targets.T
-        each_row = np.arange(len(products))
-        for place in range(indexes.shape[1]):
-            indexes[part, place] = winners = products.argmax(axis=1)
-            scores[part, place] = products[each_row, winners]
-            products[each_row, winners] = -np.inf
-    return indexes, scores
-
-
-def _as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy().reshape(len(column), -1).astype(np.float64)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+        for index in pc.unique(batch["index"]):
+            rows = batch.filter(pc.equal(batch["index"], index))
+            if held and held["index"][0] != index:
+                yield _best(held, held, count)
+                held = None
+            held = pa.concat_batches([held, rows]) if held else rows
+            while len(held) >= 2 * cell_rows:
+                cell, held = held[:cell_rows], held[cell_rows:]
+                yield _best(cell, cell, count)
+    if held:
+        yield _best(held, held, count)
+
+
+def _best(rows: pa.Table | pa.RecordBatch, targets: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """For each row the most similar targets, with one to spare since it may find itself."""
+    own, others = _as_matrix(rows), _as_matrix(targets)
+    winners = np.empty((len(own), min(count + 1, len(others))), np.int64)
+    step = max(1, 2**18 // len(others))
+    for start in range(0, len(own), step):
+        products = own[start : start + step] @ others.T
+        for place in range(winners.shape[1]):
+            winners[start : start + step, place] = best = products.argmax(axis=1)
+            products[np.arange(len(best)), best] = -np.inf
+    similarities = np.einsum("rd,rpd->rp", own, others[winners], dtype=np.float64).ravel()
+    ids = rows["id"].to_numpy().repeat(winners.shape[1])
+    neighbours = targets["id"].to_numpy()[winners.ravel()]
+    found = pa.record_batch({"id": ids, "neighbour": neighbours, "similarity": similarities})
+    return found.filter(ids != neighbours)
+
+
+def _as_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)

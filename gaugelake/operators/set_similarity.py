@@ -3,7 +3,8 @@
 It builds on prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection", 2008). With every set in one order, rarest token first, two sets that overlap
 enough must share an early token, and the most common tokens are never looked up. Where even an
-early token has many holders, sets meet only if they also share a second one.
+early token has many holders, sets meet only if they also share a second one. Long sets share
+some tokens with nearly any other, so they are compared block against block instead.
 """
 
 import math
@@ -15,15 +16,15 @@ from pyspark.sql import functions as F
 from gaugelake.functions.clock import floor_div
 from gaugelake.operators.columns import with_computed
 from gaugelake.operators.joins import balanced_join
+from gaugelake.operators.set_blocks import similar_long_sets
 from gaugelake.sources.workspace import materialize
 
 # Neither value changes the result. A token with more holders than the first is looked up together
-# with a second token, except by sets longer than the second value, which have too many such pairs.
+# with a second token. Sets longer than the second value have too many such pairs.
 BUSY_TOKEN_HOLDERS = 64
-LONG_SET_SIZE = 512
+LONG_SET_SIZE = 96
 
-_ONE_TOKEN, _TWO_TOKENS, _FOR_LONG_SETS = range(3)
-_SIGNATURE = ["kind", "token", "second_token"]
+_SIGNATURE = ["token", "second_token"]
 
 
 def similar_sets(
@@ -53,14 +54,9 @@ def similar_sets(
     ordered = materialize(_rarest_first(large_enough, busy_holders, max_holders))
     # Of each pair the larger set searches. The smaller one must give a larger share of its tokens.
     size = F.col("size")
-    is_long = size > long_size
-    searching = _signatures(ordered, needed_overlap(size, min_similarity), is_long, is_long)
-    found = _signatures(
-        ordered,
-        needed_overlap(size, Fraction(2 * part, part + whole)),
-        is_long,
-        meets_long_sets=size * whole > long_size * part,
-    )
+    short = ordered.where(size <= long_size)
+    searching = _signatures(short, needed_overlap(size, min_similarity))
+    found = _signatures(short, needed_overlap(size, Fraction(2 * part, part + whole)))
     met = balanced_join(
         searching.toDF("left", "left_size", "left_room", *_SIGNATURE),
         found.toDF("right", "right_size", "right_room", *_SIGNATURE),
@@ -76,11 +72,16 @@ def similar_sets(
     candidates = possible.select("left", "right", "left_size", "right_size").distinct()
 
     for side in ("left", "right"):
-        tokens = ordered.select("id", "tokens").toDF(side, f"{side}_tokens")
+        tokens = short.select("id", "tokens").toDF(side, f"{side}_tokens")
         candidates = candidates.join(tokens, side)
     shared = F.size(F.array_intersect("left_tokens", "right_tokens")).cast("long")
     counted = with_computed(candidates, shared=shared).where(F.col("shared") >= needed)
-    return counted.select("left", "right", "shared", (both_sizes - F.col("shared")).alias("either"))
+    pairs = counted.select(
+        "left", "right", "shared", (both_sizes - F.col("shared")).alias("either")
+    )
+    if ordered.where(size > long_size).isEmpty():
+        return pairs
+    return pairs.union(similar_long_sets(ordered, min_similarity, min_shared, long_size))
 
 
 def _rarest_first(sets: DataFrame, busy_holders: int, max_holders: float) -> DataFrame:
@@ -99,9 +100,7 @@ def _rarest_first(sets: DataFrame, busy_holders: int, max_holders: float) -> Dat
     )
 
 
-def _signatures(
-    ordered: DataFrame, overlap: Column, is_long: Column, meets_long_sets: Column
-) -> DataFrame:
+def _signatures(ordered: DataFrame, overlap: Column) -> DataFrame:
     """The keys under which a set meets others: one for each token that could be the first shared.
 
     ``room`` is the most tokens that the set can share if that token is indeed the first.
@@ -117,11 +116,9 @@ def _signatures(
     is_quiet = place < F.col("quiet")
     later_tokens = F.explode(F.slice("tokens", place + 2, F.col("prefix") - place))
 
-    def signed(rows: DataFrame, kind: int, second_token: Column) -> DataFrame:
-        return rows.select("id", "size", F.size("tokens") - place, F.lit(kind), token, second_token)
+    def signed(rows: DataFrame, second_token: Column) -> DataFrame:
+        return rows.select("id", "size", F.size("tokens") - place, token, second_token)
 
-    return (
-        signed(firsts.where(is_quiet), _ONE_TOKEN, token)
-        .union(signed(firsts.where(~is_quiet & ~is_long), _TWO_TOKENS, later_tokens))
-        .union(signed(firsts.where(~is_quiet & meets_long_sets), _FOR_LONG_SETS, token))
+    return signed(firsts.where(is_quiet), token).union(
+        signed(firsts.where(~is_quiet), later_tokens)
     )

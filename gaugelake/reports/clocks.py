@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import DAY, MINUTE, micros_between
+from gaugelake.functions.clock import DAY, MINUTE, floor_div, micros_between
 from gaugelake.operators.parsing import accepted_messages
-from gaugelake.operators.percentiles import exact_percentiles
+from gaugelake.operators.runs import Runs
+from gaugelake.operators.slices import Slices
 from gaugelake.schema import MESSAGE_KEY
 from gaugelake.sources.workspace import materialize
 
@@ -15,29 +16,53 @@ def corrected_times(
 ) -> DataFrame:
     """Each accepted message whose clock was wrong, with its ``fault`` and a ``corrected_time``.
 
-    A clock is ``shifted`` if the middle half of its device's messages are off by the same amount,
-    give or take ``jitter``, and that amount is more than the jitter. Delayed readings differ in
-    their delay, so they are not mistaken for that. A clock was ``reset`` if, shift aside, it is
-    off by more than ``max_delay``. The time of sending is then the best guess.
+    A device has a shift if ``min_messages`` in a row, sent on average at least a ``jitter``
+    apart, are off by the same amount. It may have several. Just those of its messages that are
+    within the jitter of a shift are ``shifted``. Delayed readings differ in their delay or come all
+    at once, so they are not mistaken for that. Any other message that is off by more than
+    ``max_delay`` had its clock ``reset``. The time of sending is then the best guess.
     """
-    offset = micros_between("msg_timestamp", "event_time").alias("offset")
+    offset = F.col("offset")
     sent = materialize(
-        accepted_messages(messages).select(*MESSAGE_KEY, "device_id", "event_time", offset)
+        accepted_messages(messages).select(
+            *MESSAGE_KEY,
+            "device_id",
+            "event_time",
+            F.unix_micros("msg_timestamp").alias("sent"),
+            micros_between("msg_timestamp", "event_time").alias("offset"),
+        )
     )
-    quartiles = exact_percentiles(sent, ["device_id"], "offset", {"q1": 25, "shift": 50, "q3": 75})
-    shifted = (
-        quartiles.join(sent.groupBy("device_id").count(), "device_id")
-        .where(F.col("count") >= min_messages)
-        .where((F.col("q3") - F.col("q1") <= jitter) & (F.abs("shift") > jitter))
-        .select("device_id", "shift")
-    )
-    is_reset = F.abs(F.col("offset") - F.coalesce("shift", F.lit(0))) > max_delay
-    error = F.when(is_reset, F.col("offset")).otherwise(F.col("shift"))
-    faulty = sent.join(materialize(shifted), "device_id", "left").where(error.isNotNull())
+    wrong = sent.where(F.abs(offset) > jitter).withColumn("band", floor_div(offset, jitter))
+    shifts = materialize(_shifts(sent, jitter, min_messages))
+    is_shifted = F.abs(offset - F.col("shift")) <= jitter
+    error = F.when(is_shifted, F.col("shift")).when(F.abs(offset) > max_delay, offset)
+    faulty = wrong.join(shifts, ["device_id", "band"], "left").where(error.isNotNull())
     return faulty.select(
         *MESSAGE_KEY,
         "device_id",
         "event_time",
-        F.when(is_reset, "reset").otherwise("shifted").alias("fault"),
+        F.when(is_shifted, "shifted").otherwise("reset").alias("fault"),
         F.timestamp_micros(F.unix_micros("event_time") - error).alias("corrected_time"),
     )
+
+
+def _shifts(sent: DataFrame, jitter: int, min_messages: int) -> DataFrame:
+    """Each device's ``shift`` in or next to each ``band`` of offsets, a jitter wide.
+
+    Runs are looked for in two sets of bands, half a band apart, so that no border cuts them all.
+    A run's shift is its greatest offset, that of the message which was delayed least.
+    """
+    lead = F.explode(F.lit([0, jitter // 2])).alias("lead")
+    band = floor_div(F.col("offset") + F.col("lead"), jitter)
+    banded = sent.select("device_id", "sent", "offset", lead).withColumn("band", band)
+    slices = Slices(banded, ["device_id", "lead"], "sent")
+    points = slices.points(F.max("offset").alias("offset"), also_by=["band"])
+    runs = Runs("band", min_points=min_messages, peaks=["offset"]).find(slices, points)
+    lasts = F.col("end") - F.col("start") >= (min_messages - 1) * jitter
+    own_band = floor_div(F.col("offset"), jitter)
+    return (
+        runs.where(lasts & (F.abs("offset") > jitter))
+        .withColumn("band", F.explode(F.sequence(own_band - 1, own_band + 1)))
+        .groupBy("device_id", "band")
+        .agg(F.max("offset").alias("shift"))
+    )

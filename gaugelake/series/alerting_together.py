@@ -21,7 +21,7 @@ def alerting_pairs(
     patterns = _distinct_patterns(devices, min_shared)
     with_itself = patterns.where(F.col("weight") > 1).select("id", "id", "size", "size")
     links = similar_sets(patterns, min_similarity, min_shared).union(with_itself)
-    members = devices.join(patterns, "tokens").select("id", "device_id")
+    members = devices.join(patterns, "pattern").select("id", "device_id")
     pairs = balanced_join(
         links.join(members.toDF("left", "one"), "left"),
         members.toDF("right", "other"),
@@ -48,11 +48,12 @@ def alerting_groups(
     """
     devices = _alert_minutes(readings)
     linked = similarity_groups(_distinct_patterns(devices, min_shared), min_similarity, min_shared)
-    nodes = materialize(linked.withColumn("link_count", F.col("partners") + F.col("weight") - 1))
+    link_count = F.col("partners") + F.col("weight") - 1
+    nodes = materialize(linked.drop("tokens").withColumn("link_count", link_count))
     groups = nodes.groupBy("component").agg(
         F.min("first_device").alias("group_id"), F.sum("weight").alias("group_size")
     )
-    placed = devices.join(nodes.join(materialize(groups), "component"), "tokens", "left")
+    placed = devices.join(nodes.join(materialize(groups), "component"), "pattern", "left")
     return placed.select(
         "device_id",
         F.coalesce("group_id", "device_id").alias("group_id"),
@@ -62,11 +63,15 @@ def alerting_groups(
 
 
 def _alert_minutes(readings: DataFrame) -> DataFrame:
-    """Each device's alert minutes as ``tokens``. The calendar bounds them, whatever its pace."""
+    """Each device's alert minutes as ``tokens``, and their digest as its ``pattern``.
+
+    The calendar bounds the minutes, whatever the device's pace.
+    """
     minute = period_number("event_time", MINUTE).alias("minute")
     minutes = readings.where(is_alert()).select("device_id", minute).distinct()
     tokens = F.sort_array(F.collect_list("minute")).alias("tokens")
-    return materialize(minutes.groupBy("device_id").agg(tokens))
+    digest = F.unhex(F.sha2(F.col("tokens").cast("string"), 256))
+    return materialize(minutes.groupBy("device_id").agg(tokens).withColumn("pattern", digest))
 
 
 def _distinct_patterns(devices: DataFrame, min_shared: int) -> DataFrame:
@@ -74,7 +79,11 @@ def _distinct_patterns(devices: DataFrame, min_shared: int) -> DataFrame:
     sized = devices.withColumn("size", F.size("tokens").cast("long"))
     patterns = (
         sized.where(F.col("size") >= min_shared)
-        .groupBy("tokens", "size")
-        .agg(F.count("*").alias("weight"), F.min("device_id").alias("first_device"))
+        .groupBy("pattern", "size")
+        .agg(
+            F.any_value("tokens").alias("tokens"),
+            F.count("*").alias("weight"),
+            F.min("device_id").alias("first_device"),
+        )
     )
     return materialize(patterns.withColumn("id", F.monotonically_increasing_id()))

@@ -1,6 +1,6 @@
 """Each series' normal level and spread, undisturbed by its outliers."""
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,7 @@ from gaugelake.functions.moments import sample_stddev
 from gaugelake.functions.readings import is_usable
 from gaugelake.operators.slices import slice_rows
 from gaugelake.schema import SERIES
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, release
 
 _BASELINE = "kept_count long, passes int, baseline_mean double, baseline_stddev double"
 
@@ -72,7 +72,7 @@ def _clipped(kept: np.ndarray, copies: np.ndarray, max_z: float, max_passes: int
         count = copies.sum()
         mean = copies @ kept / count
         deviation = np.sqrt(copies @ (kept - mean) ** 2 / (count - 1))
-        is_outlier = np.abs(kept - mean) > max_z * deviation
+        is_outlier = (kept < mean - max_z * deviation) | (kept > mean + max_z * deviation)
         if passes == max_passes or not is_outlier.any():
             return count, passes, mean, deviation
         kept, copies, passes = kept[~is_outlier], copies[~is_outlier], passes + 1
@@ -85,10 +85,11 @@ def _clipped_by_aggregation(values: DataFrame, max_z: float, max_passes: int) ->
     low, high = F.col("baseline_mean") - reach, F.col("baseline_mean") + reach
     least, greatest = F.col("least"), F.col("greatest")
     has_outliers = (least < greatest) & ~F.isnan(low) & ((least < low) | (greatest > high))
-    state = materialize(_described(values).withColumn("reading_count", F.col("kept_count")))
-    settled = []
-    while len(settled) < max_passes and not state.where(has_outliers).isEmpty():
-        settled.append(state.where(~has_outliers))
+    first = {"reading_count": F.col("kept_count"), "passes": F.lit(0)}
+    state = materialize(_described(values).withColumns(first))
+    for passes in range(1, max_passes + 1):
+        if state.where(has_outliers).isEmpty():
+            break
         bounds = state.where(has_outliers).select(
             *SERIES,
             "reading_count",
@@ -96,9 +97,13 @@ def _clipped_by_aggregation(values: DataFrame, max_z: float, max_passes: int) ->
             F.least(greatest, high).alias("high"),
         )
         is_kept = F.col("value").between(F.col("low"), F.col("high"))
-        state = materialize(_described(values.join(bounds, SERIES).where(is_kept), "reading_count"))
-    parts = [part.withColumn("passes", F.lit(n)) for n, part in enumerate([*settled, state])]
-    return reduce(DataFrame.unionByName, parts)
+        clipped = _described(values.join(bounds, SERIES).where(is_kept), "reading_count")
+        revised = state.where(~has_outliers).unionByName(
+            clipped.withColumn("passes", F.lit(passes))
+        )
+        outdated, state = state, materialize(revised)
+        release(outdated)
+    return state
 
 
 def _described(values: DataFrame, *carried: str) -> DataFrame:

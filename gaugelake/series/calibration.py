@@ -14,6 +14,8 @@ from gaugelake.sources.workspace import cached, materialize
 
 _DAY_KEY = ["device_type", "event_date"]
 _RELATIVE_RESIDUAL = 1e-11
+# Without rounding, the solver would need at most one step for each unknown.
+_STEPS_PER_UNKNOWN = 10
 
 
 def calibration_offsets(readings: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def calibration_offsets(readings: DataFrame) -> DataFrame:
     numbered = spark.createDataFrame(days.append_column("day", pa.array(range(len(days)), "int32")))
     of_type = Window.partitionBy("device_type")
     type_mean = F.sum("total").over(of_type) / F.sum("cells").over(of_type)
-    one_row_per_day = F.broadcast(numbered.select(*_DAY_KEY, "day", type_mean.alias("type_mean")))
+    one_row_per_day = numbered.select(*_DAY_KEY, "day", type_mean.alias("type_mean"))
     centred = cells.join(one_row_per_day, _DAY_KEY).withColumn(
         "excess", F.col("mean") - F.col("type_mean")
     )
@@ -84,7 +86,10 @@ def _conjugate_gradient(
     solution, residual = np.zeros(len(target)), target
     direction = residual / scale
     error = first_error = residual @ direction
+    steps_left = _STEPS_PER_UNKNOWN * len(target)
     while error > _RELATIVE_RESIDUAL**2 * first_error:
+        if (steps_left := steps_left - 1) < 0:
+            raise ArithmeticError("the daily levels of the calibration did not converge")
         image = multiply(direction)
         step = error / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image

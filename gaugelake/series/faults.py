@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY, HOUR, MINUTE, micros_of, period_number
 from gaugelake.operators.percentiles import exact_percentiles
+from gaugelake.operators.periods import plausible_period
 from gaugelake.operators.runs import Runs
-from gaugelake.operators.scans import previous, up_to
+from gaugelake.operators.scans import following, previous, up_to
 from gaugelake.operators.slices import Slices
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import micros, usable_values
@@ -33,37 +34,42 @@ def reporting_gaps(readings: DataFrame, factor: int = 3, min_gap: int = 10 * MIN
     )
 
 
-def fleet_outages(
-    readings: DataFrame, factor: int = 2, min_devices: int = 10, max_silence: int = 7 * DAY
-) -> DataFrame:
+def fleet_outages(readings: DataFrame, factor: int = 2, min_devices: int = 10) -> DataFrame:
     """The times, to the minute, when over ``factor`` times the usual number of devices were silent.
 
-    That points to a gateway, the network or the ingest and not to the sensors. A device is silent
-    during its ``reporting_gaps``, and the usual number is the median of all that the count goes
-    through. Gaps over ``max_silence`` are ignored, as retired devices or faulty clocks.
+    That points to a gateway, the network or the ingest and not to the sensors. Only readings of the
+    ``plausible_period`` count. A device is in service from its first to its last, and silent during
+    its ``reporting_gaps``, however long. The usual number is the median over all minutes in which
+    at least ``min_devices`` were in service and most of them were heard.
     """
-    edges = [
-        F.struct(period_number(time, MINUTE).alias("minute"), F.lit(change).alias("change"))
-        for time, change in (("gap_start", 1), ("gap_end", -1))
-    ]
+    start, end = plausible_period(readings, period_number("event_time", DAY))
+    plausible = readings.where(micros().between(start * DAY, (end + 1) * DAY - 1))
+    services = plausible.groupBy("device_id").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    )
     changes = (
-        reporting_gaps(readings)
-        .where(F.col("gap_us") <= max_silence)
-        .select(F.lit("all").alias("fleet"), F.inline(F.array(edges)))
-        .groupBy("fleet", "minute")
-        .agg(F.sum("change").alias("change"))
+        _steps(reporting_gaps(plausible), "gap_start", "gap_end", "fell_silent")
+        .unionByName(_steps(services, "first", "last", "joined"), allowMissingColumns=True)
+        .groupBy(F.lit("all").alias("fleet"), "minute")
+        .agg(F.sum("fell_silent").alias("fell_silent"), F.sum("joined").alias("joined"))
+    )
+    slices = Slices(materialize(changes.fillna(0)), ["fleet"], "minute")
+    minutes = materialize(
+        slices.scan(
+            slices.rows,
+            silent=up_to(F.sum, "fell_silent"),
+            serving=up_to(F.sum, "joined"),
+            next_minute=following("minute"),
+        )
     )
-    slices = Slices(materialize(changes), ["fleet"], "minute")
-    minutes = materialize(slices.scan(slices.rows, silent=up_to(F.sum, "change")))
-    usual = exact_percentiles(minutes.select("fleet", "silent"), ["fleet"], "silent", {"usual": 50})
-    is_down = (F.col("silent") >= min_devices) & (F.col("silent") > factor * F.col("usual"))
-    compared = minutes.withColumn("usual", usual.select("usual").scalar())
-    outages = Runs("is_down", only=F.col("is_down"), peaks=["silent", "usual"])
-    return outages.find(slices, compared.withColumn("is_down", is_down)).select(
+    usual = _usually_silent(minutes, min_devices)
+    is_down = (F.col("silent") >= min_devices) & (F.col("silent") > factor * usual)
+    outages = Runs("is_down", only=F.col("is_down"), peaks=["silent"])
+    return outages.find(slices, minutes.withColumn("is_down", is_down)).select(
         F.timestamp_micros(F.col("start") * MINUTE).alias("outage_start"),
         F.timestamp_micros(F.col("next_start") * MINUTE).alias("outage_end"),
         F.col("silent").alias("peak_silent_devices"),
-        F.col("usual").alias("usual_silent_devices"),
+        F.lit(usual).cast("long").alias("usual_silent_devices"),
     )
 
 
@@ -102,3 +108,23 @@ def drift_trends(
         )
     )
     return trends.where(F.col("span") >= min_span).drop("span")
+
+
+def _steps(spans: DataFrame, start: str, end: str, name: str) -> DataFrame:
+    """A step up in the minute when each span starts, and a step down when it ends."""
+    edges = [
+        F.struct(period_number(time, MINUTE).alias("minute"), F.lit(step).alias(name))
+        for time, step in ((start, 1), (end, -1))
+    ]
+    return spans.select(F.inline(F.array(edges)))
+
+
+def _usually_silent(minutes: DataFrame, min_devices: int) -> int:
+    """The lower median by time. There is one row to order for each number that ever occurs."""
+    is_calm = (F.col("serving") >= min_devices) & (2 * F.col("silent") < F.col("serving"))
+    length = F.sum(F.col("next_minute") - F.col("minute")).alias("length")
+    lengths = minutes.where(is_calm).groupBy("fleet", "silent").agg(length)
+    whole = Window.partitionBy("fleet")
+    is_past_half = 2 * F.sum("length").over(whole.orderBy("silent")) >= F.sum("length").over(whole)
+    upper_half = lengths.withColumn("is_past_half", is_past_half).where("is_past_half")
+    return upper_half.agg(F.min("silent")).first()[0] or 0

@@ -15,7 +15,9 @@ from gaugelake.sources.workspace import materialize
 # whole epoch weighs less than 1e-77 and cannot change a result.
 _HALF_LIVES_PER_EPOCH = 256
 _EPOCH = [*SERIES, "epoch"]
-_TOTALS = {"weight": F.sum, "weighted": F.sum, "low": F.min, "high": F.max}
+# Values from this size on could overflow when weighted, so they are summed apart, in this unit.
+_HUGE = 2.0**512
+_TOTALS = {"weight": F.sum, "plain": F.sum, "huge": F.sum, "low": F.min, "high": F.max}
 
 
 def resample(readings: DataFrame, step: int = HOUR, max_gap: int = 6 * HOUR) -> DataFrame:
@@ -55,7 +57,14 @@ def decayed_average(readings: DataFrame, half_life: int = 6 * HOUR) -> DataFrame
     weight = F.pow(F.lit(2.0), F.pmod("micros", F.lit(epoch_length)) / half_life)
     rows = usable_values(readings).withColumn("epoch", floor_div(F.col("micros"), epoch_length))
     value = F.col("value")
-    terms = {"weight": weight, "weighted": weight * value, "low": value, "high": value}
+    is_huge = F.abs(value) >= _HUGE
+    terms = {
+        "weight": weight,
+        "plain": F.when(is_huge, 0.0).otherwise(weight * value),
+        "huge": F.when(is_huge, weight * (value / _HUGE)).otherwise(0.0),
+        "low": value,
+        "high": value,
+    }
     totals = [fold(terms[name]).alias(name) for name, fold in _TOTALS.items()]
 
     slices = Slices(rows, _EPOCH, "micros")
@@ -70,7 +79,8 @@ def decayed_average(readings: DataFrame, half_life: int = 6 * HOUR) -> DataFrame
         faded = F.col("earlier")[name] * 0.5**_HALF_LIVES_PER_EPOCH
         return F.col(name) + F.coalesce(faded, F.lit(0.0))
 
-    mean = with_earlier("weighted") / with_earlier("weight")
+    plain, huge = (with_earlier(name) / with_earlier("weight") for name in ("plain", "huge"))
+    mean = plain + huge * _HUGE
     low, high = F.least("low", "earlier.low"), F.greatest("high", "earlier.high")
     return so_far.join(earlier, _EPOCH, "left").select(
         *SERIES,

@@ -5,21 +5,26 @@ from bisect import insort
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.operators.columns import with_computed
 from gaugelake.operators.slices import Slices, is_in_cut_group
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import usable_values, with_tolerance
 
+# Adding to an array copies it, so kept points are gathered in stretches of this many.
+_STRETCH_POINTS = 256
+
 
 def thin(readings: DataFrame, device_types: DataFrame) -> DataFrame:
     """The points at which a series has moved by more than a tenth of its type's nominal range.
 
     Holding each kept value until the next one rebuilds every value within that band. Whether a
-    point is kept depends on the last one kept, which no window function can express, so the sorted
-    points stream through a small loop. The slices of a heavy series do so side by side, once it is
-    known which point each keeps first.
+    point is kept depends on the last one kept, which no window function can express, so the points
+    of a series are folded as one array. The slices of a heavy series are folded side by side, once
+    it is known which point each keeps first. Starting afresh in each would be simpler, but a series
+    that swings within the band of its held value could then keep all its points.
     """
     slices = Slices(usable_values(readings), SERIES, "micros")
 
@@ -31,11 +36,37 @@ def thin(readings: DataFrame, device_types: DataFrame) -> DataFrame:
         starts = _first_kept(points_of(rows.where(is_in_cut_group())), slices.group)
         rows = rows.join(F.broadcast(starts), slices.group, "left")
         rows = rows.where(~is_in_cut_group() | (F.col("micros") >= F.col("start")))
-    ordered = _in_order(points_of(rows), slices.group)
-    kept = ordered.mapInArrow(_outside_the_band, ordered.schema)
+    in_order = F.sort_array(F.collect_list(F.struct("micros", "value"))).alias("points")
+    gathered = points_of(rows).groupBy(*slices.group, "tolerance").agg(in_order)
+    kept = _outside_the_band(gathered)
     return kept.select(*SERIES, F.timestamp_micros("micros").alias("event_time"), "value")
 
 
+def _outside_the_band(gathered: DataFrame) -> DataFrame:
+    """One fold finds the value held at the start of each stretch, and a second its kept points."""
+
+    def is_kept(point: Column, held: Column) -> Column:
+        return held.isNull() | (F.abs(point["value"] - held) > F.col("tolerance"))
+
+    def hold(held: Column, point: Column) -> Column:
+        return F.when(is_kept(point, held), point["value"]).otherwise(held)
+
+    def pass_stretch(helds: Column, stretch: Column) -> Column:
+        return F.array_append(helds, F.aggregate(stretch, F.element_at(helds, -1), hold))
+
+    def keep(kept: Column, point: Column) -> Column:
+        held = F.coalesce(F.try_element_at(kept, F.lit(-1))["value"], "held")
+        return F.when(is_kept(point, held), F.array_append(kept, point)).otherwise(kept)
+
+    starts = F.sequence(F.lit(1), F.size("points"), F.lit(_STRETCH_POINTS))
+    stretches = F.transform(starts, lambda start: F.slice("points", start, _STRETCH_POINTS))
+    helds = F.aggregate("stretch", F.array(F.lit(None).cast("double")), pass_stretch)
+    cut = with_computed(gathered, stretch=stretches).withColumn("held", helds)
+    each = cut.select(*SERIES, "tolerance", F.inline(F.arrays_zip("stretch", "held")))
+    none = F.array().cast("array<struct<micros: long, value: double>>")
+    return each.select(*SERIES, F.inline(F.aggregate("stretch", none, keep)))
+
+
 def _first_kept(points: DataFrame, group: Sequence[str]) -> DataFrame:
     """At most one row per slice: the ``start`` of its kept points, if it keeps any.
 
@@ -55,17 +86,6 @@ def _in_order(points: DataFrame, group: Sequence[str]) -> DataFrame:
     return marked.sortWithinPartitions(*group, "micros")
 
 
-def _outside_the_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = 0.0
-    for batch in batches:
-        kept = []
-        for row, is_first, value, tolerance in _rows(batch):
-            if is_first or abs(value - held) > tolerance:
-                held = value
-                kept.append(row)
-        yield batch.take(pa.array(kept, pa.int64()))
-
-
 def _openings_taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, settled_until = 0.0, 0
     for batch in batches:

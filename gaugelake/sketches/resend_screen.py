@@ -50,8 +50,7 @@ def _placed(identities: DataFrame, days: DataFrame) -> DataFrame:
     null it spreads those rows evenly over the join.
     """
     place = F.xxhash64(*IDENTITY)
-    one_row_per_day = F.broadcast(days)
-    return identities.join(one_row_per_day, "event_date", "left").withColumns(
+    return identities.join(days, "event_date", "left").withColumns(
         {"block": F.coalesce(F.pmod(place, "blocks"), place), "pattern": F.xxhash64(place)}
     )
 

@@ -143,3 +143,11 @@ def test_thinning_is_exact_across_the_slices_of_flat_rising_and_swinging_series(
     stored = support.readings(spark, rows)
     expected = thinned_in_one_pass(rows_of(stored, *IDENTITY, "value"), BANDS)
     support.assert_same_rows(thin(stored, support.device_types(spark)), expected)
+
+
+def test_ordinary_series_are_thinned_without_python(spark):
+    walk = np.random.default_rng(0).normal(0, 30, 3_000).cumsum()
+    stored = support.readings(spark, [reading("a", at(minutes=n), y) for n, y in enumerate(walk)])
+    kept = thin(stored, support.device_types(spark))
+    assert "InArrow" not in support.plan_of(kept)
+    support.assert_same_rows(kept, thinned_in_one_pass(rows_of(stored, *IDENTITY, "value"), BANDS))

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gaugelake.functions.clock import utc
 from gaugelake.models import alert_risk, anomalies, daily_rhythms, forecast
 from gaugelake.plans import analytics, learning
 from gaugelake.schema import SERIES
@@ -82,6 +83,25 @@ def test_the_seed_alone_decides_the_clusters(spark, awkward_dir, tmp_path):
     assert_same_rows(*[model.assign(shapes) for model in models])
 
 
+def test_many_close_profiles_and_a_few_far_ones_are_clustered_well(spark, tmp_path):
+    dice = np.random.default_rng(0)
+    groups = np.repeat(range(4), [12_000, 6_000, 2_000, 5])
+    centres = 0.2 + np.array([0.03, 0.03, 0.03, 2.0])[:, None] * np.eye(4, 6)
+    points = centres[groups] + dice.normal(0, 0.01, (len(groups), 6))
+    shapes = pd.DataFrame(points, columns=daily_rhythms.BLOCKS)
+    named = shapes.assign(device_id=shapes.index.map(str), device_type="co2", reading_count=1)
+    stored = materialize(spark.createDataFrame(named))
+    model = daily_rhythms.RhythmClusters(spark, str(tmp_path))
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        model.fit(stored, max_steps=0)
+    model.fit(stored)
+    found = model.assign(stored).toPandas().sort_values("device_id", key=lambda ids: ids.map(int))
+    means = shapes.groupby(found["cluster"].to_numpy()).mean().to_numpy()
+    nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == found["cluster"]).mean() >= 0.98
+    assert (found["distance"] ** 2).sum() <= 1.05 * ((points - centres[groups]) ** 2).sum()
+
+
 def test_forecasts_beat_the_plain_mean_on_held_back_days(spark, data_root, tmp_path):
     data_dir, (cutoff, end) = data_root / "sf0.1", learning.FORECAST_PERIOD
     hours = facts(
@@ -170,6 +190,22 @@ def test_planted_faults_are_their_days_most_unusual(spark, tmp_path):
         assert signal in (("volume", "coverage") if fault == "silence" else (fault,))
 
 
+def test_long_and_final_silences_are_unusual_every_day(spark, tmp_path):
+    silences = {"0": range(3, 12), "1": range(12, 30)}
+    rows = [
+        reading(str(device), at(days=day, hours=3 * turn))
+        for device, day, turn in np.ndindex(30, 30, 8)
+        if day not in silences.get(str(device), ())
+    ]
+    rows += [reading("2", utc(1970, 1, 1)), reading("2", utc(2036, 1, 1))]
+    days = anomalies.device_days(support.readings(spark, rows), support.letters(spark, []))
+    days, model = materialize(days), anomalies.AnomalyModel(spark, str(tmp_path))
+    assert days.count() == 30 * 30 + 2
+    model.fit(days)
+    top = dict(rows_of(anomalies.most_unusual(model.score(days), 1), "day", "device_id"))
+    assert all(top[at(days=day).date()] == name for name in silences for day in silences[name])
+
+
 def test_anomaly_scores_are_finite_and_ranked(spark, data_dir):
     found = result_of(learning.device_day_anomaly_scores, spark, data_dir).sort_values("place")
     assert np.isfinite(found["score"]).all()

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugelake.operators import scans
+from gaugelake.operators import scans, set_blocks
 from gaugelake.operators.components import connected_components
 from gaugelake.operators.joins import balanced_join, range_join
 from gaugelake.operators.neighbours import nearest_neighbours
@@ -20,6 +20,8 @@ from gaugelake.operators.set_groups import similarity_groups
 from gaugelake.operators.set_similarity import similar_sets
 from gaugelake.operators.slices import SLICE_ROWS_SETTING, Slices
 from gaugelake.session import session_defaults
+from gaugelake.sources.workspace import materialize
+from tests import support
 from tests.support import assert_same_rows, rows_of, table
 
 POINT = "key string, at long, value long"
@@ -154,13 +156,39 @@ def sets() -> list[set]:
 
 @pytest.mark.parametrize("limits", [{}, {"busy_holders": 5, "long_size": 12}])
 @pytest.mark.parametrize("similarity", [Fraction(1, 10), Fraction(1, 2)])
-def test_similar_sets_misses_no_pair(spark, sets, similarity, limits):
+def test_similar_sets_misses_no_pair(spark, sets, similarity, limits, monkeypatch):
+    monkeypatch.setattr(set_blocks, "TOKENS_PER_BLOCK", 200)
     found = similar_sets(stored_sets(spark, sets), similarity, 3, **limits)
     pairs = found.select(F.least("left", "right"), F.greatest("left", "right"), "shared", "either")
     assert (expected := similar_pairs(sets, similarity))
     assert_same_rows(pairs, expected)
 
 
+def test_long_sets_are_joined_with_far_fewer_shuffled_rows_than_pairs(spark):
+    dice = random.Random(0)
+    sets = [set(dice.sample(range(30_240), 600)) for _ in range(4_000)]
+    sets[1::500] = [
+        set(sorted(one)[:110]) | set(range(-490 * n - 490, -490 * n))
+        for n, one in enumerate(sets[::500])
+    ]
+    stored = materialize(stored_sets(spark, sets))
+    with support.measured(spark) as work:
+        found = similar_sets(stored, Fraction(1, 10), 3)
+        pairs = rows_of(
+            found.select(F.least("left", "right"), F.greatest("left", "right"), "shared")
+        )
+    assert pairs == [(n, n + 1, 110) for n in range(0, 4_000, 500)]
+    assert work["shuffleWriteRecords"] < math.comb(4_000, 2) / 2
+
+
+def test_long_sets_that_share_only_common_tokens_are_left_to_the_caller(spark):
+    sets = [{*range(200), 1_000 + n // 2} for n in range(20)]
+    found = similar_sets(stored_sets(spark, sets), Fraction(1, 2), 3, max_holders=10)
+    assert rows_of(
+        found.select(F.least("left", "right"), "shared")
+    ) == [(n, 201) for n in range(0, 20, 2)]
+
+
 @pytest.mark.parametrize("similarity, crowd", [(Fraction(1, 10), 40), (Fraction(2, 5), 20)])
 def test_links_within_a_crowd_are_counted_exactly(spark, sets, similarity, crowd):
     components, partners = list(range(len(sets))), [0] * len(sets)
@@ -181,14 +209,26 @@ def test_a_crowd_of_a_billion_links_is_not_listed(spark):
     assert rows_of(found.groupBy("component", "partners").count()) == [(0, 44_999, 45_000)]
 
 
-def test_neighbours_are_exact_if_every_cell_is_searched(spark):
+def test_neighbours_are_exact_if_full_recall_is_asked_for(spark):
     vectors = np.random.default_rng(0).normal(size=(120, 6))
     vectors[:40] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     stored = table(spark, enumerate(vectors.tolist()), "id long, vector array<float>")
-    found = nearest_neighbours(stored, 3, probes=120, tile_rows=16).toPandas()
+    found = nearest_neighbours(stored, 3, recall=1, tolerance=0, cell_rows=16).toPandas()
     products = vectors @ vectors.T - 9 * np.eye(120)
     best = -np.sort(-products, axis=1)
     assert len(found.drop_duplicates(["id", "neighbour"])) == 360
     assert np.allclose(found["similarity"], products[found["id"], found["neighbour"]], atol=1e-6)
     assert np.allclose(found["similarity"], best[found["id"], found["place"] - 1], atol=1e-6)
+
+
+def test_recall_holds_on_many_weakly_correlated_curves(spark):
+    dice, total = np.random.default_rng(0), 40_000
+    vectors = dice.normal(size=(total // 4, 84)).repeat(4, axis=0) + dice.normal(size=(total, 84))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    stored = materialize(table(spark, enumerate(vectors), "id long, vector array<float>"))
+    found = nearest_neighbours(stored, 3).toPandas()
+    assert len(found) == 3 * total
+    best = -np.sort(-vectors[:1_000] @ vectors.T, axis=1)
+    checked = found[found["id"] < 1_000]
+    assert (checked["similarity"] >= best[checked["id"], checked["place"]] - 0.05).mean() >= 0.9

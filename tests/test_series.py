@@ -3,6 +3,8 @@
 import math
 from datetime import timedelta
 
+import pytest
+
 from gaugelake.functions.clock import DAY, HOUR, utc
 from gaugelake.reports.clocks import corrected_times
 from gaugelake.schema import MESSAGE
@@ -48,6 +50,12 @@ def test_weights_halve_every_six_hours_and_vanish_over_decades(spark):
     assert_same_rows(smoothed, list(zip(points, [1e6, 100, 300])))
 
 
+def test_huge_values_are_averaged_without_overflow(spark):
+    rows = [reading(value=1e300), reading(value=0), reading(time=at(hours=6), value=-1e300)]
+    smoothed = smoothing.decayed_average(support.readings(spark, rows))
+    assert_same_rows(smoothed.select("smoothed_value"), [(5e299,), (-2.5e299,)])
+
+
 def test_clipping_stops_after_ten_passes(spark, any_slicing):
     clipped = baselines.sigma_clipped(hourly(spark, [0] * 40 + [100.0**n for n in range(12)]))
     assert rows_of(clipped, "kept_count", "dropped_count", "rounds") == [(42, 10, 10)]
@@ -79,6 +87,41 @@ def test_a_fleet_outage_lasts_while_enough_devices_are_silent(spark, any_slicing
     assert rows_of(outages) == [(at(hours=11), at(hours=16), 3, 1)]
 
 
+@pytest.mark.parametrize("silent_hours", [24, 8 * 24])
+def test_a_total_outage_of_staggered_devices_is_found_however_long(spark, silent_hours):
+    rows = [
+        reading(str(device), at(hours=hour, minutes=device))
+        for device in range(60)
+        for hour in range(240)
+        if not 20 <= hour < 20 + silent_hours
+    ]
+    rows += [reading(str(device), utc(year, 1, 1)) for device in range(30) for year in (1970, 2036)]
+    outages = faults.fleet_outages(support.readings(spark, rows))
+    end = at(hours=20 + silent_hours, minutes=50)
+    assert rows_of(outages) == [(at(hours=19, minutes=9), end, 60, 0)]
+
+
+def test_only_the_messages_of_a_shifted_stretch_are_corrected(spark, any_slicing):
+    shifts = {
+        "mostly": [2] * 80 + [0] * 20, "half": [0] * 50 + [2] * 50, "twice": [-5] * 15 + [1] * 15
+    }
+    sent = [
+        (device, at(hours=n + shift), at(hours=n))
+        for device in shifts
+        for n, shift in enumerate(shifts[device])
+    ]
+    sent += [("backlog", at(seconds=n), at(hours=9)) for n in range(50)]
+    rows = [
+        message(payload(dated, device_id=device), offset, sent=time)
+        for offset, (device, dated, time) in enumerate(sent)
+    ]
+    found = corrected_times(support.table(spark, rows, MESSAGE))
+    expected = [
+        (device, time) for device, dated, time in sent if device in shifts and dated != time
+    ]
+    assert_same_rows(found.select("device_id", "corrected_time"), expected)
+
+
 def test_shifted_and_reset_clocks_are_corrected_but_delays_are_not(spark):
     times = [at(hours=hour) for hour in range(12)]
     sent = [("shifted", time + timedelta(hours=2), time) for time in times]
