@@ -193,7 +193,7 @@ def _repair_units(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sweep(spark: SparkSession, options: Namespace) -> None:
-    """Move the files that crashed batches never committed out of the lake that the ingest writes."""
+    """Move the files that crashed batches never committed out of the landing lake."""
     landing, quarantine = lake_table(spark, options.landing), lake_table(spark, options.quarantine)
     moved = orphans.sweep(landing.required(), quarantine, 0 if options.ingest_stopped else DAY)
     log.info("moved %d files", moved)

@@ -47,7 +47,7 @@ def sweep(table: FolderTable, quarantine: FolderTable, longest_batch: int = DAY)
     orphans = materialize(candidates.join(log.files().select(place), "place", "anti"))
 
     def move(file: str) -> None:
-        # A copy that a stopped move has left is kept, and the original put where readers pass over it.
+        # A file that a stopped move has already copied goes to a name that readers pass over.
         target = quarantine.root / file
         (table.root / file).move_to(target.draft() if target.exists() else target)
 
@@ -58,7 +58,9 @@ def sweep(table: FolderTable, quarantine: FolderTable, longest_batch: int = DAY)
     return orphans.count()
 
 
-def sweep_report(table: FolderTable, quarantine: FolderTable, longest_batch: int = DAY) -> DataFrame:
+def sweep_report(
+    table: FolderTable, quarantine: FolderTable, longest_batch: int = DAY
+) -> DataFrame:
     """Sweep, and count each folder's ``rows_before``, ``orphan_rows`` and ``rows_after``."""
 
     def counted(rows: DataFrame, name: str) -> DataFrame:

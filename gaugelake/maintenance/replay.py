@@ -50,7 +50,8 @@ def replay(letters: DataFrame, lake: FolderTable, remaining: FolderTable) -> Non
         if new.isEmpty():
             return
     parsed = materialize(repaired(new))
-    sorted_out = [(remaining, parsed.where(~is_accepted())), (recovered, parsed.where(is_accepted()))]
+    is_recovered = is_accepted()
+    sorted_out = [(remaining, parsed.where(~is_recovered)), (recovered, parsed.where(is_recovered))]
     lake.append(parsing.accepted(parsed), new_change_id(), sorted_out)
 
 

@@ -40,7 +40,8 @@ def with_own_units(readings: DataFrame, device_types: DataFrame) -> DataFrame:
     )
     one_row_per_type = F.broadcast(device_types.select(kind, sent.alias("own_unit")))
     typed = readings.select(LAKE.names).join(one_row_per_type, "device_type", "left")
-    is_converted, is_quarantined = F.col("outcome") == "converted", F.col("outcome") == "quarantined"
+    is_converted = F.col("outcome") == "converted"
+    is_quarantined = F.col("outcome") == "quarantined"
     repairs = {
         "value": F.when(is_converted, (F.col("value") - 32) * 5 / 9).otherwise(F.col("value")),
         "unit": F.when(is_quarantined, sent).otherwise(own),

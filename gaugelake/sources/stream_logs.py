@@ -60,7 +60,7 @@ class FileLog:
                 break
         if not needed:
             return empty_table(self._spark, StructType().add("path", "string"))
-        # The DataFrame reader passes over anything in a sink's log, even if it is asked for by name.
+        # The DataFrame reader passes over anything in a sink's log, even if asked for it by name.
         lines = self._spark.sparkContext.textFile(",".join(needed))
         uri = F.get_json_object("value", "$.path")
         path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path")

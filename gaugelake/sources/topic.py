@@ -76,7 +76,8 @@ class KafkaTopic:
             before = checkpoint.position(batch_id - 1)
         else:
             before = json.loads((checkpoint.root / "sources/0/0").read_bytes().splitlines()[-1])
-        return sum(checkpoint.position(batch_id)[self.name].values()) - sum(before[self.name].values())
+        after = checkpoint.position(batch_id)
+        return sum(after[self.name].values()) - sum(before[self.name].values())
 
     def reader_options(self, start: Start, tasks: int) -> dict[str, str]:
         """The connector's options. ``tasks`` spreads a few partitions over a whole cluster."""
@@ -99,7 +100,8 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession, start: Start = Start()) -> DataFrame:
         """The messages from ``start`` on, as a stream."""
         # The connector wants an offset for just the partitions that exist.
-        actual = replace(self, partitions=len(self.beginning(spark).offsets)) if start.offsets else self
+        partitions = len(self.beginning(spark).offsets) if start.offsets else self.partitions
+        actual = replace(self, partitions=partitions)
         options = actual.reader_options(start, spark.sparkContext.defaultParallelism)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
@@ -119,7 +121,9 @@ class KafkaTopic:
             if not partitions:
                 raise ValueError(f"{self.servers} has no topic {self.name}")
             place_of = getattr(spark._jvm, _KAFKA_PARTITION)
-            found = getattr(consumer, lookup)([place_of(self.name, number) for number in partitions])
+            found = getattr(consumer, lookup)(
+                [place_of(self.name, number) for number in partitions]
+            )
             return Start({place.partition(): offset for place, offset in found.items()})
 
     def _consumer(self, spark: SparkSession) -> Any:

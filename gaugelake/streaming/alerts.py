@@ -41,7 +41,9 @@ class AlertRecoveries(LiveView):
         readings = accepted_messages(stream).where(F.col("status").isin("OK", "ALERT"))
         time = F.unix_micros("event_time")
         own_slot = floor_div(time, self._slot)
-        reached = F.when(is_alert(), own_slot).otherwise(floor_div(time - self._max_wait, self._slot))
+        reached = F.when(is_alert(), own_slot).otherwise(
+            floor_div(time - self._max_wait, self._slot)
+        )
         is_own = F.col("slot") == own_slot
         slots = (
             readings.withColumn("slot", F.explode(F.sequence(reached, own_slot)))

@@ -87,10 +87,8 @@ def first_seen(stream: DataFrame) -> DataFrame:
     Unlike ``dropDuplicates``, an aggregation combines the copies of a row before it shuffles them.
     A batch is known by its time, which Spark keeps if the batch is redone.
     """
-    seen = stream.groupBy(stream.columns).agg(
-        F.min(F.current_timestamp()).alias("first_batch"),
-        F.max(F.current_timestamp()).alias("last_batch"),
-    )
+    timed = stream.withColumn("batch", F.current_timestamp()).groupBy(stream.columns)
+    seen = timed.agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
     return seen.where(F.col("first_batch") == F.col("last_batch")).select(stream.columns)
 
 

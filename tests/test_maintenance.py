@@ -296,9 +296,10 @@ def test_late_readings_split_and_join_status_periods(spark, tmp_path, is_stopped
 
 def test_small_merges_in_any_order_give_the_whole_history(spark, tmp_path):
     dice, history, worst = random.Random(0), StatusHistory(spark, str(tmp_path)), {}
+    levels = [0, 0, 0, 1, 2]
     for count in (900, 60, 150):
         marks = [
-            (str(dice.randrange(60)), at(hours=8 * dice.randrange(60)), dice.choice([0, 0, 0, 1, 2]))
+            (str(dice.randrange(60)), at(hours=8 * dice.randrange(60)), dice.choice(levels))
             for _ in range(count)
         ]
         rows = [reading(device, time, status=STATUSES[level]) for device, time, level in marks]

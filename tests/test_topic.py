@@ -85,7 +85,9 @@ def test_a_past_batch_of_a_broker_is_measured_by_its_offsets(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         position = json.dumps({"iot_sensors": dict(enumerate(offsets))})
         (tmp_path / name).write_text(f"v1\n{{}}\n{position}")
-    assert [BROKER.batch_size(Checkpoint(spark, str(tmp_path)), batch) for batch in (0, 1)] == [4, 3]
+    assert [
+        BROKER.batch_size(Checkpoint(spark, str(tmp_path)), batch) for batch in (0, 1)
+    ] == [4, 3]
 
 
 def test_the_connectors_records_become_messages(spark):
