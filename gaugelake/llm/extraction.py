@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from gaugelake.llm.arrays import Batches, extended, sized_batches
 from gaugelake.llm.article import mark_article
+from gaugelake.llm.expressions import or_empty, utf8
 from gaugelake.llm.markup import tokens
-from gaugelake.llm.tables import lookup, or_empty, utf8
+from gaugelake.llm.tables import lookup
 from gaugelake.llm.wrappers import Term, generalise, matched_slots, page_wrapper
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugelake.llm import sharding, warc
 from gaugelake.llm.archive import Archive
 from gaugelake.llm.exact_dedup import exact_duplicates
+from gaugelake.llm.expressions import utf8
 from gaugelake.llm.extraction import extract_text
 from gaugelake.llm.language_model import attention_scores
 from gaugelake.llm.mixing import mix_sources
@@ -18,7 +19,7 @@ from gaugelake.llm.packing import pack_documents
 from gaugelake.llm.quality import quality_verdicts
 from gaugelake.llm.quotas import Source
 from gaugelake.llm.repeats import remove_repeats
-from gaugelake.llm.tables import IDENTITY, join_on, lookup, read_documents, read_pages, utf8
+from gaugelake.llm.tables import IDENTITY, join_on, lookup, read_documents, read_pages
 from gaugelake.llm.unigram import unigram_scores
 from gaugelake.sources.workspace import new_folder
 

@@ -14,9 +14,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.llm.expressions import WORD, or_empty
 from gaugelake.llm.ordering import totals_before
 from gaugelake.llm.quotas import Pool, Source, capped_targets, cheapest_flow
-from gaugelake.llm.tables import IDENTITY, WORD, join_on, lookup, or_empty, text_hash
+from gaugelake.llm.tables import IDENTITY, join_on, lookup, text_hash
 from gaugelake.sources.workspace import materialize
 
 MAX_POOLS = 100_000

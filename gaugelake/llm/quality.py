@@ -5,13 +5,12 @@ described by six statistics, and is rejected if it lies far from the bulk of the
 language and source.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.llm.expressions import WORD, once, or_empty
 from gaugelake.llm.outliers import robust_estimates, with_distances
-from gaugelake.llm.tables import WORD, join_on, kept_rows, lookup, or_empty, text_hash
+from gaugelake.llm.tables import join_on, kept_rows, lookup, text_hash
 from gaugelake.sources.workspace import materialize
 
 REPEAT_WINDOW = 8
@@ -133,16 +132,11 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(F.transform(found, added), F.lit(0), lambda total, more: total + more)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    count = _once(_once(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
+    count = once(once(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
     is_clear = F.size(F.array_distinct(hashes)) == windows
     return F.when(windows < 2, 0).when(is_clear, 0).otherwise(count)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is read."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _features() -> dict[str, Column]:
     """A logarithm and square roots make the spread of each ratio depend less on its level."""
 

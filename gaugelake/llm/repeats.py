@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.llm.arrays import Batches, Ragged, numbers, ranges, runs, whole_groups
 from gaugelake.llm.bwt import equal_windows
+from gaugelake.llm.expressions import once
 from gaugelake.llm.hashing import eight_bytes, span_hashes
 from gaugelake.llm.tables import IDENTITY, identified, join_on, lookup, tasks_for
 from gaugelake.sources.workspace import materialize, release
@@ -62,11 +63,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, tile_bytes: int = 2**21)
         lambda run: F.struct(run["first"].alias("start"), (run["last"] + 1).alias("end")),
     )
     cuts = lookup(by_text.select(*IDENTITY, removed.alias("removed")))
+    rest = once(F.col("content"), lambda text: _without(text, F.col("removed")))
     return join_on(texts, cuts, IDENTITY, "left").select(
         "doc_id",
         F.length("content").cast("long").alias("n_bytes"),
         F.coalesce("removed", F.array()).alias("removed"),
-        F.coalesce(_without(F.col("content"), F.col("removed")), "content").alias("kept"),
+        F.coalesce(rest, "content").alias("kept"),
     )
 
 
@@ -87,13 +89,14 @@ def _shared_spans(texts: DataFrame, length: int) -> DataFrame:
 
     wanted = lookup(by_text.withColumn("runs", _joined_runs(F.col("runs"), continues)))
 
-    def cut_out(run: Column) -> Column:
-        content = F.substring("content", run["first"] + 1, run["last"] - run["first"] + length)
+    def cut_out(text: Column, run: Column) -> Column:
+        content = F.substring(text, run["first"] + 1, run["last"] - run["first"] + length)
         return F.struct(
             run["first"].alias("origin"), run["leader"].alias("leader"), content.alias("content")
         )
 
-    cut = join_on(texts, wanted, IDENTITY).select(*IDENTITY, F.inline(F.transform("runs", cut_out)))
+    pieces = once(F.col("content"), lambda text: F.transform("runs", lambda r: cut_out(text, r)))
+    cut = join_on(texts, wanted, IDENTITY).select(*IDENTITY, F.inline(pieces))
     spans = materialize(cut.withColumn("span", F.unhex(F.sha2("content", 256))))
     release(anchors)
     return spans

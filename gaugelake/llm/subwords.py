@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugelake.llm.arrays import Ragged
+from gaugelake.llm.expressions import utf8
 from gaugelake.llm.hashing import is_space
-from gaugelake.llm.tables import utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 

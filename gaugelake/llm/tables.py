@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from gaugelake.llm.expressions import or_empty, utf8
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.tables import table_path
 from gaugelake.sources.workspace import materialize, stored_bytes
@@ -25,8 +26,6 @@ PAGES = StructType().add("page_id", LongType()).add("url", StringType()).add("ht
 # An id may be null or used twice, so results find their document by its id and its text together.
 IDENTITY = ("doc_id", "text_hash")
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 MAX_BROADCAST_BYTES = 4 * 2**20
 
 _SMALL_TABLE_BYTES = 64 * 2**20
@@ -43,16 +42,6 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "pages"), PAGES)
 
 
-def or_empty(text: Column | str) -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(text, F.lit(""))
-
-
-def utf8(text: Column | str) -> Column:
-    """The bytes of a text, with null read as empty."""
-    return or_empty(text).cast("binary")
-
-
 def text_hash() -> Column:
     """The second column of ``IDENTITY``."""
     return F.xxhash64(or_empty("text")).alias("text_hash")

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.llm.arrays import Batches
-from gaugelake.llm.tables import lookup, utf8
+from gaugelake.llm.expressions import once, utf8
+from gaugelake.llm.tables import lookup
 
 # Values set by the WARC 1.1 standard.
 _LINE_END = "\r\n"
@@ -89,7 +90,7 @@ def base32_sha1(content: Column) -> Column:
         digits = F.concat(*(F.lpad(part, 8, "0") for part in parts))
         return F.translate(digits, _NUMBER_DIGITS, _BASE32_DIGITS)
 
-    return F.transform(F.array(F.sha1(content)), encoded)[0]
+    return once(F.sha1(content), encoded)
 
 
 def write_files(records: DataFrame, path: str, records_per_file: int = 10_000) -> None:
