@@ -12,8 +12,11 @@ from types import SimpleNamespace
 
 import numpy as np
 
-# The exponentials of logits within this neither overflow nor vanish.
-_LIMIT = 30.0
+# Logits are computed in bits, since powers of two take half the time of exponentials.
+_NATS_PER_BIT = math.log(2)
+
+# Softmax terms whose sum lies within this factor of 1 are safe to calculate with.
+_SAFE_TOTAL = 1e18
 
 
 @dataclass(frozen=True)
@@ -38,9 +41,9 @@ class Shape:
             "nearness": (1, self.context),
             "query_key": (self.width, self.width),
             "value": (self.width, self.width),
-            "widen": (self.width, self.hidden),
-            "narrow": (self.hidden, self.width),
-            "output": (self.width, self.classes),
+            "widen": (self.hidden, self.width),
+            "narrow": (self.width, self.hidden),
+            "output": (self.classes, self.width),
         }
 
     def views(self, weights: np.ndarray) -> SimpleNamespace:
@@ -58,74 +61,90 @@ class Shape:
 
 
 class Network:
-    """Works on windows: ``rows`` of the embedding and ``targets``, each (windows, context)."""
+    """Works on windows of ``rows`` of the embedding, with ``targets`` for their last places."""
 
     def __init__(self, shape: Shape, weights: np.ndarray):
         self.shape = shape
         self.weights = weights.copy()
         self._gradient = np.zeros_like(weights)
         self._w, self._d = shape.views(self.weights), shape.views(self._gradient)
-        distances = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
+        self._embedding_cells = np.arange(self._w.embedding.size).reshape(-1, shape.width)
+        distances = np.arange(shape.context) - np.arange(shape.context)[:, None]
         self._is_visible, self._distances = distances >= 0, np.maximum(distances, 0)
 
     def log_probabilities(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability, given its window up to there."""
-        odds = self._forward(rows).odds
-        chosen = odds.ravel()[self._places(targets)]
-        return np.log(chosen / _row_sums(odds)[:, 0]).reshape(rows.shape)
+        at = self._forward(rows, targets.shape[1])
+        chosen = at.odds.take(self._places(targets)) + np.finfo(at.odds.dtype).tiny
+        return np.log(chosen) - np.log(at.totals[:, 0])
 
     def gradient(self, rows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        """The gradient of the mean loss of the ``counted`` targets. The next call overwrites it."""
-        w, d, at = self._w, self._d, self._forward(rows)
-        by_window = (*rows.shape, -1)
-
-        totals = _row_sums(at.odds)
-        at.odds.ravel()[self._places(targets)] -= totals[:, 0]
-        scale = counted.reshape(-1, 1) / (totals * int(counted.sum()))
-        d.output[:] = (at.result * scale).T @ at.odds
-        d_result = at.odds @ w.output.T
+        """The gradient of the mean loss of the ``counted`` targets, one for each place.
+
+        The next call overwrites it.
+        """
+        w, d, at = self._w, self._d, self._forward(rows, self.shape.context)
+        at.odds.ravel()[self._places(targets)] -= at.totals[:, 0]
+        scale = counted[:, None] / (at.totals * int(counted.sum()))
+        # Each gradient takes the memory of an activation that is done with, which is still cached.
+        at.result *= scale
+        d.output[:] = (at.odds @ _flipped(at.result)).sum(0)
+        d_result = np.matmul(w.output.T, at.odds, out=at.result)
         d_result *= scale
 
-        d.narrow[:] = at.active.T @ d_result
-        d_active = d_result @ w.narrow.T
-        d_active *= at.active > 0
-        d.widen[:] = at.mixed.T @ d_active
-        d_mixed = d_result + d_active @ w.widen.T
-
-        d.value[:] = at.gathered.T @ d_mixed
-        d_sum = d_mixed @ w.value.T / at.attention_totals
-        d_scores = d_sum.reshape(by_window) @ at.keys
-        d_scores -= _row_sums(d_sum * at.gathered).reshape(by_window)
+        d.narrow[:] = (d_result @ _flipped(at.active)).sum(0)
+        is_active = at.active > 0
+        d_active = np.matmul(w.narrow.T, d_result, out=at.active)
+        d_active *= is_active
+        d.widen[:] = (d_active @ _flipped(at.mixed)).sum(0)
+        d_inputs = np.matmul(w.widen.T, d_active, out=at.mixed)
+        d_inputs += d_result
+
+        d.value[:] = (d_inputs @ _flipped(at.gathered)).sum(0)
+        d_sum = np.matmul(w.value.T, d_inputs, out=d_result)
+        d_sum /= at.attention_totals
+        d_scores = at.keys @ d_sum
+        d_scores -= np.einsum("wfp,wfp->wp", d_sum, at.gathered)[:, None]
         d_scores *= at.attention
-        d.nearness[0] = np.bincount(self._distances.ravel(), d_scores.sum(0).ravel())
-        d_queries = (d_scores @ at.inputs.reshape(by_window)).reshape(at.inputs.shape)
-        d.query_key[:] = at.inputs.T @ d_queries
-
-        d_inputs = (d_mixed + d_queries @ w.query_key.T).reshape(by_window)
-        d_inputs += at.attention.swapaxes(1, 2) @ d_sum.reshape(by_window)
-        d_inputs += d_scores.swapaxes(1, 2) @ at.queries
-        for column, values in enumerate(d_inputs.reshape(at.inputs.shape).T):
-            d.embedding[:, column] = np.bincount(rows.ravel(), values, self.shape.embeddings)
+        d_inputs += np.matmul(d_sum, _flipped(at.attention), out=at.gathered)
+
+        d.nearness[:] = np.bincount(self._distances.ravel(), d_scores.sum(0).ravel())
+        at.queries *= _NATS_PER_BIT
+        d_inputs += np.matmul(at.queries, _flipped(d_scores), out=at.gathered)
+        d_queries = np.matmul(at.inputs, d_scores, out=at.queries)
+        d.query_key[:] = (d_queries @ at.keys).sum(0)
+        d_inputs += np.matmul(w.query_key.T, d_queries, out=at.gathered)
+
+        d.embedding[:] = 0
+        cells = self._embedding_cells.take(rows, axis=0)
+        np.add.at(d.embedding.ravel(), cells.ravel(), _flipped(d_inputs).ravel())
         return self._gradient
 
-    def _forward(self, rows: np.ndarray) -> SimpleNamespace:
+    def _forward(self, rows: np.ndarray, last: int) -> SimpleNamespace:
+        """Activations are (windows, features, places): BLAS is fastest on such small matrices."""
         w, at = self._w, SimpleNamespace()
-        windows = w.embedding.take(rows, axis=0)
-        at.inputs = windows.reshape(-1, self.shape.width)
-        at.queries = (at.inputs @ w.query_key).reshape(windows.shape)
-        at.keys = np.ascontiguousarray(windows.swapaxes(1, 2))
-        at.attention = _exponentials(at.queries @ at.keys, self._is_visible)
-        at.attention *= np.exp(w.nearness[0])[self._distances] * self._is_visible
-        at.attention_totals = _row_sums(at.attention.reshape(-1, self.shape.context))
-        at.gathered = (at.attention @ windows).reshape(at.inputs.shape) / at.attention_totals
-        at.mixed = at.inputs + at.gathered @ w.value
-        at.active = (at.mixed @ w.widen).clip(0, np.inf)
-        at.result = at.mixed + at.active @ w.narrow
-        at.odds = _exponentials(at.result @ w.output)
+        at.keys = w.embedding.take(rows, axis=0)
+        at.inputs = _flipped(at.keys).copy()
+        own = at.inputs[:, :, -last:]
+        at.queries = w.query_key / _NATS_PER_BIT @ own
+        leaning = (np.exp(w.nearness[0])[self._distances] * self._is_visible)[:, -last:].copy()
+        at.attention, at.attention_totals = _softmax_terms(at.keys, at.queries, leaning)
+        at.gathered = at.inputs @ at.attention
+        at.gathered /= at.attention_totals
+        at.mixed = w.value @ at.gathered
+        at.mixed += own
+        at.active = w.widen @ at.mixed
+        at.active.clip(0, np.inf, out=at.active)
+        at.result = w.narrow @ at.active
+        at.result += at.mixed
+        at.odds, at.totals = _softmax_terms(w.output / _NATS_PER_BIT, at.result)
         return at
 
     def _places(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(0, targets.size * self.shape.classes, self.shape.classes) + targets.ravel()
+        """Where each target lies in the flattened logits."""
+        windows, places = targets.shape
+        first_classes = self.shape.classes * np.arange(windows)[:, None]
+        return (first_classes + targets) * places + np.arange(places)
 
 
 class Adam:
@@ -133,27 +152,49 @@ class Adam:
 
     def __init__(self, weights: np.ndarray, rate: float):
         self._weights, self._rate, self._steps = weights, rate, 0
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._sum, self._square_sum = np.zeros_like(weights), np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray) -> None:
         """Move against a gradient."""
-        # The offset keeps the moments of unused embeddings from decaying into slow subnormals.
-        gradient = gradient + 1e-15
+        # The offset keeps the sums of unused embeddings from decaying into slow subnormals.
+        change = gradient + 1e-15
         self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-8)
-
-
-def _exponentials(logits: np.ndarray, is_used: np.ndarray | bool = True) -> np.ndarray:
-    """In proportion to the softmax of each row. Row maxima are slow and seldom needed."""
-    if logits.max() > _LIMIT or logits.min() < -_LIMIT:
-        logits -= logits.max(-1, keepdims=True, where=is_used, initial=-np.inf)
-        logits.clip(-_LIMIT, 0, out=logits)
-    return np.exp(logits, out=logits)
-
-
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """For short rows a product is several times as fast as ``sum``."""
-    return matrix @ np.ones((matrix.shape[1], 1), matrix.dtype)
+        self._sum *= 0.9
+        self._sum += change
+        self._square_sum *= 0.99
+        self._square_sum += np.square(change, out=change)
+        count, square_count = (1 - 0.9**self._steps) / 0.1, (1 - 0.99**self._steps) / 0.01
+        np.sqrt(self._square_sum, out=change)
+        change += 1e-7
+        np.divide(self._sum, change, out=change)
+        change *= self._rate * math.sqrt(square_count) / count
+        self._weights -= change
+
+
+def _flipped(matrices: np.ndarray) -> np.ndarray:
+    return matrices.swapaxes(1, 2)
+
+
+def _column_sums(matrices: np.ndarray) -> np.ndarray:
+    """A product with a few rows of ones is several times as fast as ``sum``."""
+    return (np.ones((4, matrices.shape[1]), matrices.dtype) @ matrices)[:, :1].copy()
+
+
+def _softmax_terms(
+    left: np.ndarray, right: np.ndarray, factors: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two to the power of a product, and its column sums. Only if need be is it first shifted."""
+
+    def powers(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        terms = np.exp2(logits, out=logits)
+        if factors is not None:
+            terms *= factors
+        return terms, _column_sums(terms)
+
+    with np.errstate(over="ignore", invalid="ignore"):
+        terms, totals = powers(left @ right)
+    if 1 / _SAFE_TOTAL < totals.min() and totals.max() < _SAFE_TOTAL:
+        return terms, totals
+    logits = left @ right
+    logits -= logits.max(1, keepdims=True, where=factors is None or factors > 0, initial=-np.inf)
+    return powers(np.minimum(logits, 0))

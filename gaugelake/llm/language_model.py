@@ -29,6 +29,7 @@ from gaugelake.llm.tables import IDENTITY, text_hash
 from gaugelake.sources.workspace import materialize
 
 _WINDOWS_PER_STEP = 96
+_WINDOWS_SCORED_AT_ONCE = 224
 _ID_BATCH_BYTES = 4 * 2**20
 _MAX_WARM_UP_PASSES = 20
 
@@ -80,19 +81,20 @@ class LanguageModel:
         network = Network(self.shape, self.weights)
         totals = np.zeros(len(texts))
         for owners, ids, counted in self.windows(texts, self.shape.stride):
-            np.add.at(totals, owners, (self.log_probabilities(network, ids) * counted).sum(1))
+            logs = self.log_probabilities(network, ids, counted.shape[1])
+            np.add.at(totals, owners, (logs * counted).sum(1))
         return totals / math.log(10)
 
-    def log_probabilities(self, network: Network, ids: np.ndarray) -> np.ndarray:
-        """For windows of ids, the natural log of the probability of each id after the first."""
-        inputs, targets = ids[:, :-1], ids[:, 1:]
+    def log_probabilities(self, network: Network, ids: np.ndarray, last: int) -> np.ndarray:
+        """For windows of ids, the natural log of the probability of each of the ``last`` ones."""
+        inputs, targets = ids[:, :-1], ids[:, -last:]
         of_classes = network.log_probabilities(self.rows[inputs], self.classes[targets])
         return of_classes + self.log_shares[targets]
 
     def windows(
         self, texts: Ragged, stride: int, shuffler: np.random.Generator | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Batches of windows: their texts, their ``context + 1`` ids, and which targets count.
+        """Batches of windows: their texts, their ``context + 1`` ids, and which last ones count.
 
         A target counts in just one window, the first that holds it, where its context is longest.
         What a window holds past the end of its text is not counted, and no counted place sees it.
@@ -105,13 +107,16 @@ class LanguageModel:
         counts = 1 + -(-np.maximum(sizes - context, 0) // stride)
         owners, offsets = np.repeat(np.arange(len(texts)), counts), ranges(0, counts) * stride
         starts = texts.bounds[owners] + owners + offsets
-        seen, left = (offsets > 0) * (context - stride), sizes[owners] - offsets
-        order = shuffler.permutation(len(starts)) if shuffler else np.arange(len(starts))
-        columns = np.arange(context)
-        for first in range(0, len(order), _WINDOWS_PER_STEP):
-            chosen = order[first : first + _WINDOWS_PER_STEP]
-            counted = (columns >= seen[chosen, None]) & (columns < left[chosen, None])
-            yield owners[chosen], views[starts[chosen]].astype(np.intp), counted
+        left, is_later = sizes[owners] - offsets, (offsets > 0) & (stride < context)
+        at_once = _WINDOWS_PER_STEP if shuffler else _WINDOWS_SCORED_AT_ONCE
+        for seen, kind in ((0, ~is_later), (context - stride, is_later)):
+            order, columns = np.flatnonzero(kind), np.arange(seen, context)
+            if shuffler:
+                shuffler.shuffle(order)
+            for first in range(0, len(order), at_once):
+                chosen = order[first : first + at_once]
+                ids = views[starts[chosen]].astype(np.intp)
+                yield owners[chosen], ids, columns < left[chosen, None]
 
     def texts_of(self, batch: pa.RecordBatch) -> Ragged:
         """The ids in a batch of ``encoded`` rows."""

@@ -49,7 +49,7 @@ def next_id_probabilities(model: LanguageModel, context: list[int]) -> np.ndarra
     windows = np.tile(window, (len(ids), 1))
     windows[:, len(context)] = ids
     return np.exp(
-        model.log_probabilities(Network(TINY, model.weights), windows)[:, len(context) - 1]
+        model.log_probabilities(Network(TINY, model.weights), windows, 6)[:, len(context) - 1]
     )
 
 
