@@ -15,6 +15,9 @@ import numpy as np
 # Logits are computed in bits, since powers of two take half the time of exponentials.
 _NATS_PER_BIT = math.log(2)
 
+# Without decay the logits keep growing, until their powers overflow or become slow subnormals.
+_WEIGHT_DECAY = 0.04
+
 # Softmax terms whose sum lies within this factor of 1 are safe to calculate with.
 _SAFE_TOTAL = 1e18
 
@@ -148,7 +151,7 @@ class Network:
 
 
 class Adam:
-    """The optimiser of Kingma and Ba (2015). It changes the weights in place."""
+    """Adam with decoupled decay (Loshchilov and Hutter, 2019). It changes the weights in place."""
 
     def __init__(self, weights: np.ndarray, rate: float):
         self._weights, self._rate, self._steps = weights, rate, 0
@@ -168,6 +171,7 @@ class Adam:
         change += 1e-7
         np.divide(self._sum, change, out=change)
         change *= self._rate * math.sqrt(square_count) / count
+        self._weights *= 1 - self._rate * _WEIGHT_DECAY
         self._weights -= change
 
 

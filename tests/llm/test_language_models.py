@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -57,6 +58,12 @@ def test_the_probabilities_of_all_ids_sum_to_one():
     assert next_id_probabilities(tiny_model(), [11, 3, 9]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_huge_logits_still_give_probabilities():
+    model = tiny_model()
+    sharp = replace(model, weights=20 * model.weights)
+    assert next_id_probabilities(sharp, [11, 3, 9]).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_overlapping_windows_score_each_id_once():
     model, lengths = tiny_model(), [0, 1, 5, 6, 9, 10, 0, 500]
     texts = Ragged.of_lengths(np.random.default_rng(0).integers(0, 11, sum(lengths)), lengths)
