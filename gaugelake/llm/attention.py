@@ -7,6 +7,7 @@ added to its input. It predicts the *class* of the next token.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -21,6 +22,9 @@ _WEIGHT_DECAY = 0.04
 # Softmax terms whose sum lies within this factor of 1 are safe to calculate with.
 _SAFE_TOTAL = 1e18
 
+# Few enough that BLAS multiplies them where they lie, without packing them first.
+_WINDOWS_PER_PRODUCT = 8
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -36,6 +40,8 @@ class Shape:
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.context or self.embeddings < 8:
             raise ValueError("stride must be from 1 to context, and embeddings at least 8")
+        if self.width % 2:
+            raise ValueError("width must be even")
 
     def parts(self) -> dict[str, tuple[int, int]]:
         """The matrices that a flat vector of weights holds, in order."""
@@ -64,22 +70,26 @@ class Shape:
 
 
 class Network:
-    """Works on windows of ``rows`` of the embedding, with ``targets`` for their last places."""
+    """Works on windows of ``rows`` of the embedding, with ``targets`` for their last places.
+
+    Activations are (windows, places, features). On matrices this small BLAS takes three times as
+    long if the right factor is a transposed view, so no product here has one.
+    """
 
     def __init__(self, shape: Shape, weights: np.ndarray):
         self.shape = shape
         self.weights = weights.copy()
         self._gradient = np.zeros_like(weights)
         self._w, self._d = shape.views(self.weights), shape.views(self._gradient)
-        self._embedding_cells = np.arange(self._w.embedding.size).reshape(-1, shape.width)
-        distances = np.arange(shape.context) - np.arange(shape.context)[:, None]
+        self._embedding_pairs = np.arange(self._w.embedding.size // 2).reshape(shape.embeddings, -1)
+        distances = np.arange(shape.context)[:, None] - np.arange(shape.context)
         self._is_visible, self._distances = distances >= 0, np.maximum(distances, 0)
 
     def log_probabilities(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability, given its window up to there."""
         at = self._forward(rows, targets.shape[1])
         chosen = at.odds.take(self._places(targets)) + np.finfo(at.odds.dtype).tiny
-        return np.log(chosen) - np.log(at.totals[:, 0])
+        return np.log(chosen) - np.log(at.totals)
 
     def gradient(self, rows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean loss of the ``counted`` targets, one for each place.
@@ -87,67 +97,70 @@ class Network:
         The next call overwrites it.
         """
         w, d, at = self._w, self._d, self._forward(rows, self.shape.context)
-        at.odds.ravel()[self._places(targets)] -= at.totals[:, 0]
-        scale = counted[:, None] / (at.totals * int(counted.sum()))
+        at.odds.ravel()[self._places(targets)] -= at.totals
+        scale = self._for_each_feature(counted / (at.totals * int(counted.sum())))
         # Each gradient takes the memory of an activation that is done with, which is still cached.
         at.result *= scale
-        d.output[:] = (at.odds @ _flipped(at.result)).sum(0)
-        d_result = np.matmul(w.output.T, at.odds, out=at.result)
+        d.output[:] = _outer_sum(at.result, at.odds).T
+        d_result = _times(at.odds, w.output, out=at.result)
         d_result *= scale
 
-        d.narrow[:] = (d_result @ _flipped(at.active)).sum(0)
+        d.narrow[:] = _outer_sum(d_result, at.active)
         is_active = at.active > 0
-        d_active = np.matmul(w.narrow.T, d_result, out=at.active)
+        d_active = _times(d_result, w.narrow, out=at.active)
         d_active *= is_active
-        d.widen[:] = (d_active @ _flipped(at.mixed)).sum(0)
-        d_inputs = np.matmul(w.widen.T, d_active, out=at.mixed)
+        d.widen[:] = _outer_sum(at.mixed, d_active).T
+        d_inputs = _times(d_active, w.widen, out=at.mixed)
         d_inputs += d_result
 
-        d.value[:] = (d_inputs @ _flipped(at.gathered)).sum(0)
-        d_sum = np.matmul(w.value.T, d_inputs, out=d_result)
-        d_sum /= at.attention_totals
-        d_scores = at.keys @ d_sum
-        d_scores -= np.einsum("wfp,wfp->wp", d_sum, at.gathered)[:, None]
+        d.value[:] = _outer_sum(d_inputs, at.gathered)
+        d_sum = _times(d_inputs, w.value, out=d_result)
+        d_sum *= at.shares
+        d_scores = d_sum @ at.keys
+        at.gathered *= d_sum
+        d_scores -= _row_sums(at.gathered)[..., None]
         d_scores *= at.attention
-        d_inputs += np.matmul(d_sum, _flipped(at.attention), out=at.gathered)
+        d_inputs += np.matmul(_flipped(at.attention), d_sum, out=at.gathered)
 
         d.nearness[:] = np.bincount(self._distances.ravel(), d_scores.sum(0).ravel())
         at.queries *= _NATS_PER_BIT
-        d_inputs += np.matmul(at.queries, _flipped(d_scores), out=at.gathered)
-        d_queries = np.matmul(at.inputs, d_scores, out=at.queries)
-        d.query_key[:] = (d_queries @ at.keys).sum(0)
-        d_inputs += np.matmul(w.query_key.T, d_queries, out=at.gathered)
+        d_inputs += np.matmul(_flipped(d_scores), at.queries, out=at.gathered)
+        d_queries = np.matmul(d_scores, at.inputs, out=at.queries)
+        d.query_key[:] = _outer_sum(d_queries, at.inputs)
+        d_inputs += _times(d_queries, w.query_key, out=at.gathered)
 
         d.embedding[:] = 0
-        cells = self._embedding_cells.take(rows, axis=0)
-        np.add.at(d.embedding.ravel(), cells.ravel(), _flipped(d_inputs).ravel())
+        pairs = self._embedding_pairs.take(rows, axis=0)
+        np.add.at(_in_pairs(d.embedding), pairs.ravel(), _in_pairs(d_inputs))
         return self._gradient
 
     def _forward(self, rows: np.ndarray, last: int) -> SimpleNamespace:
-        """Activations are (windows, features, places): BLAS is fastest on such small matrices."""
         w, at = self._w, SimpleNamespace()
-        at.keys = w.embedding.take(rows, axis=0)
-        at.inputs = _flipped(at.keys).copy()
-        own = at.inputs[:, :, -last:]
-        at.queries = w.query_key / _NATS_PER_BIT @ own
-        leaning = (np.exp(w.nearness[0])[self._distances] * self._is_visible)[:, -last:].copy()
-        at.attention, at.attention_totals = _softmax_terms(at.keys, at.queries, leaning)
-        at.gathered = at.inputs @ at.attention
-        at.gathered /= at.attention_totals
-        at.mixed = w.value @ at.gathered
+        at.inputs = w.embedding.take(rows, axis=0)
+        at.keys = _flipped(at.inputs).copy()
+        own = np.ascontiguousarray(at.inputs[:, -last:])
+        at.queries = _times(own, w.query_key.T / _NATS_PER_BIT)
+        leaning = (np.exp(w.nearness[0])[self._distances] * self._is_visible)[-last:]
+        at.attention, totals = _softmax_terms(lambda: at.queries @ at.keys, leaning)
+        at.shares = self._for_each_feature(1 / totals)
+        at.gathered = at.attention @ at.inputs
+        at.gathered *= at.shares
+        at.mixed = _times(at.gathered, w.value.T)
         at.mixed += own
-        at.active = w.widen @ at.mixed
+        at.active = _times(at.mixed, w.widen.T)
         at.active.clip(0, np.inf, out=at.active)
-        at.result = w.narrow @ at.active
+        at.result = _times(at.active, w.narrow.T)
         at.result += at.mixed
-        at.odds, at.totals = _softmax_terms(w.output / _NATS_PER_BIT, at.result)
+        at.odds, at.totals = _softmax_terms(lambda: _times(at.result, w.output.T / _NATS_PER_BIT))
         return at
 
+    def _for_each_feature(self, factors: np.ndarray) -> np.ndarray:
+        return factors[..., None].repeat(self.shape.width, axis=-1)
+
     def _places(self, targets: np.ndarray) -> np.ndarray:
         """Where each target lies in the flattened logits."""
-        windows, places = targets.shape
-        first_classes = self.shape.classes * np.arange(windows)[:, None]
-        return (first_classes + targets) * places + np.arange(places)
+        classes = self.shape.classes
+        return np.arange(0, classes * targets.size, classes).reshape(targets.shape) + targets
 
 
 class Adam:
@@ -179,26 +192,51 @@ def _flipped(matrices: np.ndarray) -> np.ndarray:
     return matrices.swapaxes(1, 2)
 
 
-def _column_sums(matrices: np.ndarray) -> np.ndarray:
-    """A product with a few rows of ones is several times as fast as ``sum``."""
-    return (np.ones((4, matrices.shape[1]), matrices.dtype) @ matrices)[:, :1].copy()
+def _blocks(values: np.ndarray) -> np.ndarray:
+    """A view with a few windows in each matrix."""
+    windows, _, features = values.shape
+    return values.reshape(windows // math.gcd(windows, _WINDOWS_PER_PRODUCT), -1, features)
+
+
+def _times(values: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The features of each place times one matrix."""
+    if out is None:
+        out = np.empty((*values.shape[:2], matrix.shape[1]), values.dtype)
+    np.matmul(_blocks(values), np.ascontiguousarray(matrix), out=_blocks(out))
+    return out
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of the features of each place, added up."""
+    return (_flipped(_blocks(left)) @ _blocks(right)).sum(0)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """A product with ones is several times as fast as ``sum``."""
+    windows, places, features = values.shape
+    return (values.reshape(-1, features) @ np.ones(features, values.dtype)).reshape(windows, places)
+
+
+def _in_pairs(values: np.ndarray) -> np.ndarray:
+    """A flat view as complex numbers, so that one scattered addition serves two features."""
+    return values.ravel().view(np.promote_types(values.dtype, np.complex64))
 
 
 def _softmax_terms(
-    left: np.ndarray, right: np.ndarray, factors: np.ndarray | None = None
+    compute_logits: Callable[[], np.ndarray], factors: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Two to the power of a product, and its column sums. Only if need be is it first shifted."""
+    """Two to the power of the logits, and the row sums. Only if need be are they first shifted."""
 
     def powers(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         terms = np.exp2(logits, out=logits)
         if factors is not None:
             terms *= factors
-        return terms, _column_sums(terms)
+        return terms, _row_sums(terms)
 
     with np.errstate(over="ignore", invalid="ignore"):
-        terms, totals = powers(left @ right)
+        terms, totals = powers(compute_logits())
     if 1 / _SAFE_TOTAL < totals.min() and totals.max() < _SAFE_TOTAL:
         return terms, totals
-    logits = left @ right
-    logits -= logits.max(1, keepdims=True, where=factors is None or factors > 0, initial=-np.inf)
+    logits = compute_logits()
+    logits -= logits.max(-1, keepdims=True, where=factors is None or factors > 0, initial=-np.inf)
     return powers(np.minimum(logits, 0))

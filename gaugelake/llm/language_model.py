@@ -29,7 +29,7 @@ from gaugelake.llm.tables import IDENTITY, text_hash
 from gaugelake.sources.workspace import materialize
 
 _WINDOWS_PER_STEP = 96
-_WINDOWS_SCORED_AT_ONCE = 224
+_WINDOWS_SCORED_AT_ONCE = 128
 _ID_BATCH_BYTES = 4 * 2**20
 _MAX_WARM_UP_PASSES = 20
 
@@ -88,8 +88,8 @@ class LanguageModel:
     def log_probabilities(self, network: Network, ids: np.ndarray, last: int) -> np.ndarray:
         """For windows of ids, the natural log of the probability of each of the ``last`` ones."""
         inputs, targets = ids[:, :-1], ids[:, -last:]
-        of_classes = network.log_probabilities(self.rows[inputs], self.classes[targets])
-        return of_classes + self.log_shares[targets]
+        of_classes = network.log_probabilities(self.rows.take(inputs), self.classes.take(targets))
+        return of_classes + self.log_shares.take(targets)
 
     def windows(
         self, texts: Ragged, stride: int, shuffler: np.random.Generator | None = None
@@ -225,7 +225,7 @@ def _averaged(
             for batch in model.windows(part, model.shape.context, shuffler)
         )
         for _, ids, counted in islice(windows, steps):
-            rows, targets = model.rows[ids[:, :-1]], model.classes[ids[:, 1:]]
+            rows, targets = model.rows.take(ids[:, :-1]), model.classes.take(ids[:, 1:])
             optimiser.step(network.gradient(rows, targets, counted))
             tokens += int(counted.sum())
         if tokens:
