@@ -2,19 +2,24 @@
 
 The article lies in the part of the page where the text varies from page to page and is not made of
 links. Within that part, the slots that are marked as furniture, that are mostly links, or that say
-the same on every page are left out.
+the same on every page are left out, and so are lists of reader comments and teasers.
 """
 
 from collections.abc import Iterator
 
-from gaugelake.llm.markup import FURNITURE, MAIN
+from gaugelake.llm.markup import FURNITURE, HEADINGS, MAIN
 from gaugelake.llm.wrappers import ANY_ORDER, CONTAINERS, GROUP, SLOT, VARIES, Term
 
 _MIN_PAGES_FOR_TEMPLATE = 3
 _DOMINANT_SHARE = 0.6
+_MAX_LABEL_CHARS = 48
 
 # Headings may well be the same in all articles of a site.
-_HEADINGS = frozenset("dt h1 h2 h3 h4 h5 h6 th".split())
+_HEADINGS = HEADINGS | {"dt", "th"}
+
+# What a comment or a teaser may be marked up as, and the line that says who wrote it.
+_POSTS = frozenset("article div li".split())
+_BYLINES = frozenset("address div footer header p".split())
 
 
 def mark_article(wrapper: Term) -> Term:
@@ -39,10 +44,12 @@ class _Page:
         is_in_article |= term.symbol.role == MAIN
         if term.symbol.role == FURNITURE and not self._wraps_article(term):
             if is_in_article:
-                for headline in _elements(term, "h1"):
+                for headline in _headlines(term):
                     yield headline
                     yield from headline.slots()
             return
+        if _is_list_of_posts(term):
+            return
         found = []
         for child in term.children:
             if child.symbol != SLOT:
@@ -66,16 +73,20 @@ class _Page:
         child, content = max(marked or headed or parts, key=lambda part: _weight(part[1]))
         if marked:
             return child
+        namesakes = [other for other, found in parts if found and other.symbol == child.symbol]
+        if child.symbol.name and sum(map(_has_paragraphs, namesakes)) > 1:
+            return None
         total = _weight(list(self.content(region, is_in_article)))
         is_container = child.symbol.tag in CONTAINERS and not child.is_repeated
         dominates = total and _weight(content) >= _DOMINANT_SHARE * total
         return child if is_container and dominates and not is_in_article else None
 
     def _wraps_article(self, term: Term) -> bool:
-        """Whether an element only seems furniture, like a form or ``has-sidebar`` around it all."""
+        """Whether an element only seems furniture, like a form around the whole page."""
         if any(_elements(term, "main")):
             return True
-        has_story = any(_elements(term, "h1")) and any(_elements(term, "p"))
+        titles = ("h1", "h2") if term.symbol.tag == "form" else ("h1",)
+        has_story = any(_elements(term, *titles)) and any(_elements(term, "p"))
         return has_story and _prose_chars(term) >= _DOMINANT_SHARE * self._all_chars
 
 
@@ -84,12 +95,64 @@ def _members(term: Term) -> Iterator[Term]:
         yield from _members(child) if child.symbol in (GROUP, ANY_ORDER) else [child]
 
 
-def _elements(term: Term, tag: str) -> Iterator[Term]:
-    if term.symbol.tag == tag:
+def _elements(term: Term, *tags: str) -> Iterator[Term]:
+    if term.symbol.tag in tags:
         yield term
     else:
         for child in term.children:
-            yield from _elements(child, tag)
+            yield from _elements(child, *tags)
+
+
+def _headlines(furniture: Term) -> list[Term]:
+    """The title that an article has in its furniture. In a header it may be of second rank."""
+    lesser = _elements(furniture, "h2") if furniture.symbol.tag == "header" else ()
+    return list(_elements(furniture, "h1")) or list(lesser)
+
+
+def _has_paragraphs(term: Term) -> bool:
+    return any(child.symbol.tag == "p" and child.is_repeated for child in _members(term))
+
+
+def _is_list_of_posts(term: Term) -> bool:
+    """Whether an element holds comments or teasers, and beside them no more than a caption."""
+    others = [child for child in term.children if not _is_post(child, term)]
+    if len(others) == len(term.children) or any(_elements(term, "h1")):
+        return False
+    unmarked = (child for child in others if child.symbol.role != FURNITURE)
+    return not any(_is_passage(slot) for child in unmarked for slot in child.slots())
+
+
+def _is_post(term: Term, parent: Term) -> bool:
+    """Posts repeat, and each has a passage with a linked title or with a byline.
+
+    A section of an article may start with a short line too. So a byline counts only if there is
+    also a link, to reply or to the author, or if some pages have no such posts.
+    """
+    if not term.is_repeated or term.symbol.tag not in _POSTS:
+        return False
+    lines = list(_single_lines(term))
+    links = [holder for holder, slot in lines if _is_links(slot)]
+    labels = [holder for holder, slot in lines if slot.text == VARIES and _is_short(slot)]
+    has_byline = any(holder is term or holder.symbol.tag in _BYLINES for holder in labels)
+    is_teaser = any(holder.symbol.tag in HEADINGS for holder in links) and not _has_paragraphs(term)
+    is_comment = has_byline and (bool(links) or term.is_optional or parent.is_optional)
+    is_plain_item = term.symbol.tag == "li" and not any(_elements(term, "article", "div"))
+    return (is_teaser or is_comment) and not is_plain_item and any(map(_is_passage, term.slots()))
+
+
+def _single_lines(term: Term) -> Iterator[tuple[Term, Term]]:
+    """The slots that each occurrence of a term fills just once, with the elements they lie in."""
+    for child in term.children:
+        if not (child.is_optional or child.is_repeated):
+            yield from [(term, child)] if child.symbol == SLOT else _single_lines(child)
+
+
+def _is_short(slot: Term) -> bool:
+    return slot.chars <= _MAX_LABEL_CHARS * slot.uses
+
+
+def _is_passage(slot: Term) -> bool:
+    return _is_prose(slot) and not _is_short(slot)
 
 
 def _is_links(slot: Term) -> bool:

@@ -16,6 +16,7 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
     "pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BREAKS = frozenset("body br hr".split())
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
 
@@ -40,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# A name that starts with one of these, like ``has-sidebar``, does not say what its element is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -99,9 +102,8 @@ def _described(tag: str, attributes: str) -> Open:
     if not attributes:
         return Open(tag, "", role)
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     if (
-        not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+        _is_named_furniture(tag, values)
         or "hidden" in values
         or _HIDING_STYLE.search(values.get("style", ""))
     ):
@@ -112,6 +114,18 @@ def _described(tag: str, attributes: str) -> Open:
     return Open(tag, name[0] if name else "", role)
 
 
+def _is_named_furniture(tag: str, values: dict[str, str]) -> bool:
+    """The id of a heading repeats its text, and any heading may be called a header."""
+    is_heading = tag in HEADINGS
+    attributes = ("class", "role") if is_heading else ("class", "id", "role")
+    found = set()
+    for name in " ".join(values.get(attribute, "") for attribute in attributes).split():
+        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        if _QUALIFIERS.isdisjoint(words[:1]):
+            found |= _FURNITURE_WORDS.intersection(words)
+    return bool(found - {"header"} if is_heading else found)
+
+
 class _Reader:
     """Supplies missing end tags, drops stray ones, and flattens blocks that nest too deeply."""
 
@@ -152,7 +166,8 @@ class _Reader:
         elif tag not in _VOID and tag != "html":
             self._is_in_link |= tag == "a" and "href" in attributes.lower()
             if not attributes.endswith("/"):
-                self._mute_if_furniture(tag, attributes)
+                # In a listing, a class such as ``comment`` names a part of the code.
+                self._mute_if_furniture(tag, "" if self._open_counts["pre"] else attributes)
 
     def end(self, tag: str) -> None:
         """Take an end tag."""

@@ -82,6 +82,8 @@ def test_mismatches_become_slots_options_and_repeats():
         ("<p>cut <a href='x", "cut"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<nav>only a menu</nav>", ""),
+        ('<pre>x = 1 <i class="comment"># one</i><button>Copy</button></pre>', "x = 1 # one"),
+        ('<main><h2 id="social-life">A</h2><h2 class="part-header">B</h2><h2 class=ad>C', "A\nB"),
     ],
     ids=lambda value: value[:20],
 )
@@ -89,6 +91,57 @@ def test_a_page_alone_is_read_by_its_markup(html, text):
     assert article_of(html.encode(), None) == text
 
 
+def articles_of_host(pages: list[str]) -> list[list[str]]:
+    wrapper = mark_article(wrapper_of(*pages))
+    return [article_of(page.encode(), wrapper).splitlines() for page in pages]
+
+
+LAYOUTS = {
+    "comments beside": "<div><h1>{title}</h1>{body}</div><div><h3>{n} views</h3>{comments}</div>",
+    "comments in main": "<main><h1>{title}</h1><div>{body}</div><div>{comments}</div></main>",
+    "comments inside": "<article><h1>{title}</h1>{body}<div><h3>Talk</h3>{comments}</article>",
+    "teasers": "<div><h1>Site</h1></div><div><h2>{title}</h2>{body}</div><div>{teasers}</div>",
+    "topic classes": '<article class="tag-social has-comments"><h2>{title}</h2>{body}</article>',
+    "layout class": '<div class="with-sidebar"><h2>{title}</h2>{body}</div>',
+    "lesser headline": "<article><header><h2>{title}</h2></header>{body}</article>",
+    "form around all": "<form><div><h2>{title}</h2>{body}</div></form>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_missing_and_misleading_marks_do_not_hide_the_article(layout):
+    def page(n: int) -> str:
+        title, *paragraphs = story(n)
+        posts = [(line(n + k, 2), line(9000 + 7 * n + k, 40)) for k in range(n % 7)]
+        filled = LAYOUTS[layout].format(
+            n=n,
+            title=title,
+            body="".join(f"<p>{text}</p>" for text in paragraphs),
+            comments="".join(f"<div><b>{name}</b><p>{text}</div>" for name, text in posts),
+            teasers="".join(
+                f"<article><h3><a href=x>{name}</a></h3><p>{text}</article>" for name, text in posts
+            ),
+        )
+        return f"<ul>{links(0, 5)}</ul>{filled}<div class=end><p>{line(3, 12)}</div>"
+
+    numbers = range(10, 40)
+    assert articles_of_host([*map(page, numbers)]) == [*map(story, numbers)]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=s><h1>{}</h1><p>{}<p>{}<p>{}</div><hr><div class=s><p>{}<p>{}</div>",
+        "<article><h1>{}</h1><p>{}<div><div>{}<p>{}</div><div>{}<p>{}</div></div></article>",
+        "<article><h1>{}</h1><p>{}<ul><li>{}<p>{}<li>{}<p>{}</ul></article>",
+    ],
+    ids=["in two parts", "labelled sections", "labelled items"],
+)
+def test_an_article_in_parts_stays_whole(layout):
+    blocks = [[line(10 * n + k, 25 if k % 2 else 2) for k in range(6)] for n in range(9)]
+    assert articles_of_host([layout.format(*page) for page in blocks]) == blocks
+
+
 def test_free_form_articles_stay_whole_and_their_wrapper_small():
     tags = ["p", "h2", "pre", "blockquote", "h3", "ul><li"]
     blocks = [
