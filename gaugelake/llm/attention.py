@@ -23,7 +23,9 @@ _WEIGHT_DECAY = 0.04
 _SAFE_TOTAL = 1e18
 
 # Few enough that BLAS multiplies them where they lie, without packing them first.
-_WINDOWS_PER_PRODUCT = 8
+_WINDOWS_PER_PRODUCT = 16
+
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,18 @@ class Shape:
             "output": (self.classes, self.width),
         }
 
+    def activations(self, last: int) -> dict[str, tuple[int, int]]:
+        """The matrices that it takes to predict the ``last`` places of one window."""
+        narrow = "queries", "shares", "gathered", "mixed", "result", "scale"
+        return dict.fromkeys(narrow, (last, self.width)) | {
+            "inputs": (self.context, self.width),
+            "keys": (self.width, self.context),
+            "attention": (last, self.context),
+            "d_scores": (last, self.context),
+            "active": (last, self.hidden),
+            "odds": (last, self.classes),
+        }
+
     def views(self, weights: np.ndarray) -> SimpleNamespace:
         """The matrices by name. They share their memory with ``weights``."""
         ends = np.cumsum([math.prod(size) for size in self.parts().values()])
@@ -84,6 +98,7 @@ class Network:
         self._embedding_pairs = np.arange(self._w.embedding.size // 2).reshape(shape.embeddings, -1)
         distances = np.arange(shape.context)[:, None] - np.arange(shape.context)
         self._is_visible, self._distances = distances >= 0, np.maximum(distances, 0)
+        self._batch_size, self._at = None, SimpleNamespace()
 
     def log_probabilities(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability, given its window up to there."""
@@ -98,12 +113,12 @@ class Network:
         """
         w, d, at = self._w, self._d, self._forward(rows, self.shape.context)
         at.odds.ravel()[self._places(targets)] -= at.totals
-        scale = self._for_each_feature(counted / (at.totals * int(counted.sum())))
+        at.scale[:] = (counted / (at.totals * int(counted.sum())))[..., None]
         # Each gradient takes the memory of an activation that is done with, which is still cached.
-        at.result *= scale
+        at.result *= at.scale
         d.output[:] = _outer_sum(at.result, at.odds).T
         d_result = _times(at.odds, w.output, out=at.result)
-        d_result *= scale
+        d_result *= at.scale
 
         d.narrow[:] = _outer_sum(d_result, at.active)
         is_active = at.active > 0
@@ -116,7 +131,7 @@ class Network:
         d.value[:] = _outer_sum(d_inputs, at.gathered)
         d_sum = _times(d_inputs, w.value, out=d_result)
         d_sum *= at.shares
-        d_scores = d_sum @ at.keys
+        d_scores = np.matmul(d_sum, at.keys, out=at.d_scores)
         at.gathered *= d_sum
         d_scores -= _row_sums(at.gathered)[..., None]
         d_scores *= at.attention
@@ -135,27 +150,30 @@ class Network:
         return self._gradient
 
     def _forward(self, rows: np.ndarray, last: int) -> SimpleNamespace:
-        w, at = self._w, SimpleNamespace()
-        at.inputs = w.embedding.take(rows, axis=0)
-        at.keys = _flipped(at.inputs).copy()
-        own = np.ascontiguousarray(at.inputs[:, -last:])
-        at.queries = _times(own, w.query_key.T / _NATS_PER_BIT)
+        w, at = self._w, self._activations(len(rows), last)
+        w.embedding.take(rows, axis=0, out=at.inputs, mode="clip")
+        at.keys[:] = _flipped(at.inputs)
+        at.mixed[:] = at.inputs[:, -last:]
+        _times(at.mixed, w.query_key.T / _NATS_PER_BIT, at.queries)
         leaning = (np.exp(w.nearness[0])[self._distances] * self._is_visible)[-last:]
-        at.attention, totals = _softmax_terms(lambda: at.queries @ at.keys, leaning)
-        at.shares = self._for_each_feature(1 / totals)
-        at.gathered = at.attention @ at.inputs
+        totals = _exponentiate(lambda: np.matmul(at.queries, at.keys, out=at.attention), leaning)
+        at.shares[:] = 1 / totals[..., None]
+        np.matmul(at.attention, at.inputs, out=at.gathered)
         at.gathered *= at.shares
-        at.mixed = _times(at.gathered, w.value.T)
-        at.mixed += own
-        at.active = _times(at.mixed, w.widen.T)
-        at.active.clip(0, np.inf, out=at.active)
-        at.result = _times(at.active, w.narrow.T)
+        at.mixed += _times(at.gathered, w.value.T, at.result)
+        _times(at.mixed, w.widen.T, at.active).clip(0, np.inf, out=at.active)
+        _times(at.active, w.narrow.T, at.result)
         at.result += at.mixed
-        at.odds, at.totals = _softmax_terms(lambda: _times(at.result, w.output.T / _NATS_PER_BIT))
+        at.totals = _exponentiate(lambda: _times(at.result, w.output.T / _NATS_PER_BIT, at.odds))
         return at
 
-    def _for_each_feature(self, factors: np.ndarray) -> np.ndarray:
-        return factors[..., None].repeat(self.shape.width, axis=-1)
+    def _activations(self, windows: int, last: int) -> SimpleNamespace:
+        """Batches of one size share their arrays, as fresh memory costs a fault for each page."""
+        if self._batch_size != (windows, last):
+            sizes, dtype = self.shape.activations(last), self.weights.dtype
+            arrays = {name: _aligned((windows, *size), dtype) for name, size in sizes.items()}
+            self._batch_size, self._at = (windows, last), SimpleNamespace(**arrays)
+        return self._at
 
     def _places(self, targets: np.ndarray) -> np.ndarray:
         """Where each target lies in the flattened logits."""
@@ -188,6 +206,13 @@ class Adam:
         self._weights -= change
 
 
+def _aligned(size: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that no vector load spans two."""
+    length = math.prod(size) * dtype.itemsize
+    memory = np.empty(length + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(size, dtype, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+
+
 def _flipped(matrices: np.ndarray) -> np.ndarray:
     return matrices.swapaxes(1, 2)
 
@@ -198,10 +223,8 @@ def _blocks(values: np.ndarray) -> np.ndarray:
     return values.reshape(windows // math.gcd(windows, _WINDOWS_PER_PRODUCT), -1, features)
 
 
-def _times(values: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+def _times(values: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
     """The features of each place times one matrix."""
-    if out is None:
-        out = np.empty((*values.shape[:2], matrix.shape[1]), values.dtype)
     np.matmul(_blocks(values), np.ascontiguousarray(matrix), out=_blocks(out))
     return out
 
@@ -222,21 +245,21 @@ def _in_pairs(values: np.ndarray) -> np.ndarray:
     return values.ravel().view(np.promote_types(values.dtype, np.complex64))
 
 
-def _softmax_terms(
-    compute_logits: Callable[[], np.ndarray], factors: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Two to the power of the logits, and the row sums. Only if need be are they first shifted."""
+def _exponentiate(
+    fill_with_logits: Callable[[], np.ndarray], factors: np.ndarray | None = None
+) -> np.ndarray:
+    """Turn logits into powers of two, and return the row sums. They are shifted only if need be."""
 
-    def powers(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def totals_of(logits: np.ndarray) -> np.ndarray:
         terms = np.exp2(logits, out=logits)
         if factors is not None:
             terms *= factors
-        return terms, _row_sums(terms)
+        return _row_sums(terms)
 
     with np.errstate(over="ignore", invalid="ignore"):
-        terms, totals = powers(compute_logits())
+        totals = totals_of(fill_with_logits())
     if 1 / _SAFE_TOTAL < totals.min() and totals.max() < _SAFE_TOTAL:
-        return terms, totals
-    logits = compute_logits()
+        return totals
+    logits = fill_with_logits()
     logits -= logits.max(-1, keepdims=True, where=factors is None or factors > 0, initial=-np.inf)
-    return powers(np.minimum(logits, 0))
+    return totals_of(np.minimum(logits, 0, out=logits))

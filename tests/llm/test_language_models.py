@@ -44,6 +44,20 @@ def test_no_place_sees_what_follows_it():
     assert one[:3] == pytest.approx(other[:3]) and one[3] != pytest.approx(other[3])
 
 
+def test_no_batch_leaves_a_trace_in_the_next():
+    weights, draws = TINY.initial_weights(0), np.random.default_rng(0)
+    network = Network(TINY, weights)
+    for windows in (32, 32, 3, 32):
+        rows, targets = draws.integers(0, 8, (windows, 6)), draws.integers(0, 3, (windows, 6))
+        counted = np.ones((windows, 6), bool)
+        singly = [
+            Network(TINY, weights).gradient(rows[[n]], targets[[n]], counted[:1])
+            for n in range(windows)
+        ]
+        expected = pytest.approx(np.mean(singly, 0), abs=1e-6)
+        assert network.gradient(rows, targets, counted) == expected
+
+
 def next_id_probabilities(model: LanguageModel, context: list[int]) -> np.ndarray:
     ids = np.arange(len(model.rows))
     window = np.pad(context, (0, TINY.context - len(context) + 1))
