@@ -33,6 +33,13 @@ def mark_article(wrapper: Term) -> Term:
     return wrapper
 
 
+def has_story(wrapper: Term) -> bool:
+    """Whether the slots marked as the article hold a passage, with a title or in a main element."""
+    signs = _elements(wrapper, "article", "h1", "h2", "main")
+    is_announced = any(slot.is_main for sign in signs for slot in sign.slots())
+    return is_announced and any(slot.is_main and _is_passage(slot) for slot in wrapper.slots())
+
+
 class _Page:
     """Judges the parts of one wrapper."""
 
@@ -86,8 +93,8 @@ class _Page:
         if any(_elements(term, "main")):
             return True
         titles = ("h1", "h2") if term.symbol.tag == "form" else ("h1",)
-        has_story = any(_elements(term, *titles)) and any(_elements(term, "p"))
-        return has_story and _prose_chars(term) >= _DOMINANT_SHARE * self._all_chars
+        is_titled_prose = any(_elements(term, *titles)) and any(_elements(term, "p"))
+        return is_titled_prose and _prose_chars(term) >= _DOMINANT_SHARE * self._all_chars
 
 
 def _members(term: Term) -> Iterator[Term]:

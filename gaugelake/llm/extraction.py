@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.arrays import Batches, extended, sized_batches
-from gaugelake.llm.article import mark_article
+from gaugelake.llm.article import has_story, mark_article
 from gaugelake.llm.expressions import or_empty, utf8
 from gaugelake.llm.markup import tokens
 from gaugelake.llm.tables import lookup
-from gaugelake.llm.wrappers import Term, generalise, matched_slots, page_wrapper
+from gaugelake.llm.wrappers import Term, filled_part, generalise, page_wrapper
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _SALTS = 32
@@ -44,8 +44,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """For each row: ``page_id, url``, and the ``text`` of its article, one line for each block.
 
-    ``wrappers`` are by default inferred from these pages. Whatever its host's wrapper does not
-    match, or a page of an unknown host, is judged by that page's own markup.
+    ``wrappers`` are by default inferred from these pages. If a page has nothing where its host's
+    articles usually are, it may follow another template, so the part of the wrapper that it does
+    fill is searched. Whatever the wrapper does not match, or a page of an unknown host, is judged
+    by that page's own markup.
 
     Null html, and a page without an article, give an empty text. Pages of any length and depth are
     read whole. Null and relative urls share one host. Every row gets its result whatever its id,
@@ -61,15 +63,22 @@ def article_of(content: bytes, wrapper: Term | None) -> str:
     """The main text of one page."""
     page_tokens = tokens(content.decode("utf-8-sig", errors="replace"))
     page, texts = page_wrapper(page_tokens)
-    pairs = matched_slots(wrapper, page) if wrapper else ()
-    verdicts = {number: slot.is_main for slot, filled in pairs for number in filled.held}
+    verdicts = {}
+    if wrapper:
+        part = filled_part(wrapper, page)
+        verdicts = _verdicts(part)
+        if not any(verdicts.values()) and has_story(mark_article(part)):
+            verdicts = _verdicts(part)
     if len(verdicts) < len(texts):
-        alone = mark_article(page_wrapper(page_tokens)[0])
-        by_markup = {number: slot.is_main for slot in alone.slots() for number in slot.held}
-        verdicts = by_markup | verdicts
+        verdicts = _verdicts(mark_article(page_wrapper(page_tokens)[0])) | verdicts
     return "\n".join(text for number, text in enumerate(texts) if verdicts[number])
 
 
+def _verdicts(marked: Term) -> dict[int, bool]:
+    """For each text of a page that a wrapper holds, whether it is part of the article."""
+    return {number: slot.is_main for slot in marked.slots() for number in slot.held}
+
+
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1)).alias("host")
     return pages.select(F.col("page_id").cast("long"), "url", host, utf8("html").alias("content"))

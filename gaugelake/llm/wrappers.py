@@ -132,13 +132,11 @@ def generalise(wrapper: Term, sample: Term) -> Term:
     return wrapper
 
 
-def matched_slots(wrapper: Term, page: Term) -> Iterator[tuple[Term, Term]]:
-    """Each slot of ``wrapper`` with the slot of ``page`` that fills it. The page is used up."""
-    if wrapper.symbol == SLOT:
-        yield wrapper, page
-    for own, other in _alignment(wrapper.children, _grouped_like(page.children, wrapper.children)):
-        if own and other:
-            yield from matched_slots(own, other)
+def filled_part(wrapper: Term, page: Term) -> Term:
+    """A copy of the terms of ``wrapper`` that ``page`` fills with texts. The page is used up."""
+    pairs = _alignment(wrapper.children, _grouped_like(page.children, wrapper.children))
+    children = [filled_part(own, other) for own, other in pairs if own and other]
+    return Term(**vars(wrapper) | {"children": children, "held": page.held})
 
 
 def _hash(text: str, start: int = 0) -> int:

@@ -142,6 +142,12 @@ def test_an_article_in_parts_stays_whole(layout):
     assert articles_of_host([layout.format(*page) for page in blocks]) == blocks
 
 
+def test_each_template_of_a_host_gives_its_articles():
+    pages = [(unmarked_page if n % 3 else marked_page)(n) for n in range(30)]
+    without_article = f"<div><div><ul>{links(1, 3)}</ul></div><div>Page made in 1 ms</div></div>"
+    assert articles_of_host([*pages, without_article]) == [*map(story, range(30)), []]
+
+
 def test_free_form_articles_stay_whole_and_their_wrapper_small():
     tags = ["p", "h2", "pre", "blockquote", "h3", "ul><li"]
     blocks = [
