@@ -1,17 +1,25 @@
 """With nothing broadcast, a device that holds a third of the rows is still split in joins."""
 
+from collections.abc import Iterator
+
 import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR, MINUTE, micros_of, utc_date
+from gaugelake.functions.payloads import encoded_reading
+from gaugelake.maintenance.status_history import StatusHistory
 from gaugelake.maintenance.unregistered import remove_unregistered
 from gaugelake.operators.slices import SLICE_ROWS_SETTING
 from gaugelake.series.faults import reporting_gaps
 from gaugelake.series.smoothing import decayed_average
 from gaugelake.sources.folder_table import FolderTable
+from gaugelake.sources.topic import FileTopic
 from gaugelake.sources.workspace import materialize
+from gaugelake.streaming.alerts import BaselineOutliers
 from tests.support import START
 
+READINGS = 90_000
+
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "128",
@@ -30,7 +38,7 @@ def readings(spark):
         session.conf.set(*setting)
     number = F.col("id")
     time = F.timestamp_micros(micros_of(START) + number * MINUTE + F.floor(number / 12) * HOUR)
-    rows = session.range(90_000, numPartitions=8).select(
+    rows = session.range(READINGS, numPartitions=8).select(
         F.when(number % 3 == 0, "hot").otherwise((number % 997).cast("string")).alias("device_id"),
         F.lit("co2").alias("device_type"),
         F.rand(0).alias("value"),
@@ -42,10 +50,22 @@ def readings(spark):
     return materialize(rows)
 
 
-def last_plan_splits_a_key(spark) -> bool:
+def last_plan_splits_a_key(spark, mentioning: str = "") -> bool:
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    last = spark._jsparkSession.sharedState().statusStore().executionsList().last()
-    return "skew=true" in last.physicalPlanDescription()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    newest_first = map(executions.apply, reversed(range(executions.size())))
+    plans = (execution.physicalPlanDescription() for execution in newest_first)
+    return "skew=true" in next(plan for plan in plans if mentioning in plan)
+
+
+def rows_shuffled_to_tasks(spark, first_stage: int) -> Iterator[int]:
+    """Spark does not record the final plan of a stream's batch, so its tasks must tell."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first_stage, context.dagScheduler().nextStageId()):
+        tasks = context.statusStore().taskList(stage, 0, READINGS)
+        for task in map(tasks.apply, range(tasks.size())):
+            yield task.taskMetrics().get().shuffleReadMetrics().recordsRead()
 
 
 @pytest.mark.parametrize("analysis", [reporting_gaps, decayed_average])
@@ -62,3 +82,27 @@ def test_removing_strangers_splits_the_hot_device(spark, readings, tmp_path):
     lake.create(readings)
     registered = materialize(readings.select("device_id").distinct().where("device_id != '1'"))
     assert remove_unregistered(lake, registered, quarantine) and last_plan_splits_a_key(spark)
+
+
+def test_a_status_merge_splits_the_hot_device(spark, readings, tmp_path):
+    status = F.when(F.col("value") < 0.5, "OK").otherwise("ALERT")
+    within_hours = F.timestamp_millis(F.unix_seconds("event_time"))
+    flapping = readings.withColumns({"status": status, "event_time": within_hours})
+    history = StatusHistory(readings.sparkSession, str(tmp_path))
+    history.merge(flapping.where("value < 0.99"))
+    history.merge(flapping.where("value >= 0.99"))
+    assert last_plan_splits_a_key(spark, mentioning="exists(stretches")
+
+
+def test_scoring_a_stream_splits_the_hot_device(spark, readings, tmp_path):
+    topic = FileTopic(f"{tmp_path}/topic")
+    sent = readings.select(
+        F.monotonically_increasing_id().alias("msg_offset"),
+        encoded_reading().alias("msg_value"),
+        F.lit(START).alias("msg_timestamp"),
+    )
+    sent.write.parquet(topic.path)
+    view = BaselineOutliers(readings.sparkSession, f"{tmp_path}/view", readings, max_z=1.5)
+    first_stage = spark.sparkContext._jsc.sc().dagScheduler().nextStageId()
+    assert not view.catch_up(topic.read_stream(readings.sparkSession)).isEmpty()
+    assert max(rows_shuffled_to_tasks(spark, first_stage)) < READINGS / 10
