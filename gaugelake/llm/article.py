@@ -8,15 +8,20 @@ the same on every page are left out, and so are lists of reader comments and tea
 from collections.abc import Iterator
 
 from gaugelake.llm.markup import FURNITURE, HEADINGS, MAIN
-from gaugelake.llm.wrappers import ANY_ORDER, CONTAINERS, GROUP, SLOT, VARIES, Term
+from gaugelake.llm.wrappers import (
+    ANY_ORDER,
+    CONTAINERS,
+    GROUP,
+    SLOT,
+    TITLES,
+    VARIES,
+    Term,
+    is_template,
+)
 
-_MIN_PAGES_FOR_TEMPLATE = 3
 _DOMINANT_SHARE = 0.6
 _MAX_LABEL_CHARS = 48
 
-# Headings may well be the same in all articles of a site.
-_HEADINGS = HEADINGS | {"dt", "th"}
-
 # What a comment or a teaser may be marked up as, and the line that says who wrote it.
 _POSTS = frozenset("article div li".split())
 _BYLINES = frozenset("address div footer header p".split())
@@ -167,12 +172,11 @@ def _is_links(slot: Term) -> bool:
 
 
 def _is_heading(parent: Term, slot: Term) -> bool:
-    return parent.symbol.tag == "h1" or (parent.symbol.tag in _HEADINGS and not _is_links(slot))
+    return parent.symbol.tag == "h1" or (parent.symbol.tag in TITLES and not _is_links(slot))
 
 
 def _is_prose(slot: Term) -> bool:
-    is_fixed = slot.text != VARIES and slot.page_text == VARIES
-    return not (_is_links(slot) or (is_fixed and slot.uses >= _MIN_PAGES_FOR_TEMPLATE))
+    return not (_is_links(slot) or is_template(slot))
 
 
 def _prose_chars(term: Term) -> int:

@@ -65,7 +65,7 @@ def article_of(content: bytes, wrapper: Term | None) -> str:
     page, texts = page_wrapper(page_tokens)
     verdicts = {}
     if wrapper:
-        part = filled_part(wrapper, page)
+        part = filled_part(wrapper, page, texts)
         verdicts = _verdicts(part)
         if not any(verdicts.values()) and has_story(mark_article(part)):
             verdicts = _verdicts(part)
@@ -86,7 +86,7 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 
 def _layout(term: Term) -> str:
     """All that decides how a wrapper aligns. Wrappers with the same can merge in any order."""
-    return f"{term.symbol.tag}{term.lead:x}({''.join(map(_layout, term.children))})"
+    return f"{' '.join(term.symbol)}{term.lead:x}({''.join(map(_layout, term.children))})"
 
 
 def _layouts(batches: Batches) -> Batches:

@@ -3,26 +3,37 @@
 A page is a wrapper that matches itself. Two wrappers are generalised into one by aligning them.
 Texts that differ become a slot, what occurs several times in a row becomes a repeated group, and
 what only one side has becomes optional. Every slot keeps a few figures about the texts it has held.
+
+Free-form content would make a wrapper grow without end. So an element with many children ends in a
+pool, a group in any order, which has one term for each kind of them. Links, fixed text and varying
+prose are different kinds, and the children outside the pool keep their order and their figures.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from gaugelake.llm.markup import FURNITURE, Open, Text, Token
+from gaugelake.llm.markup import FURNITURE, HEADINGS, Open, Text, Token
 
 SLOT, GROUP, ANY_ORDER, PAGE = (Open(tag, "", "") for tag in ("#text", "#group", "#any", "#page"))
 VARIES = -1
 
 _MAX_PERIOD = 4
 _MAX_SIBLINGS = 48
+_MIN_PAGES_FOR_TEMPLATE = 3
+
+# Headings may well be the same in all articles of a site.
+TITLES = HEADINGS | {"dt", "th"}
 
 # Tags that say nothing of their content, so that two are alike only if they also begin alike.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+# A list of links is never the same term as a list of prose.
+_LISTS = frozenset("dl ol ul".split())
 
 
 @dataclass
@@ -34,17 +45,24 @@ class Term:
     children: list[Term] = field(default_factory=list)
     is_optional: bool = False
     is_repeated: bool = False
-    # Of a slot: the number and length of the texts it held, and whether it is part of the article.
     uses: int = 0
+    # Of a slot: the length of the texts it held, and whether it is part of the article.
     chars: int = 0
     link_chars: int = 0
     is_main: bool = False
     # Hashes of the slot's text and of the text of its whole page, or VARIES.
     text: int = VARIES
     page_text: int = VARIES
+    # Of a pool: hashes of the texts with their tags that it held on each of its pages.
+    common: list[int] = field(default_factory=list)
     # Within one page: the numbers of the texts that the slot holds. They are not stored.
     held: list[int] = field(default_factory=list)
 
+    @property
+    def is_fixed(self) -> bool:
+        """Whether this slot has held one and the same text on pages that differ."""
+        return self.text != VARIES and self.page_text == VARIES
+
     def slots(self) -> Iterator[Term]:
         """The slots at or below this term."""
         if self.symbol == SLOT:
@@ -56,7 +74,9 @@ class Term:
         """The expression, such as ``<ul>(<li>#text</li>)+</ul>``."""
         tag, name, role = self.symbol
         inner = "".join(child.pattern() for child in self.children) or tag
-        if not tag.startswith("#"):
+        if self.symbol == ANY_ORDER:
+            inner = "".join(dict.fromkeys(f"({child.pattern()})?" for child in self.children))
+        elif not tag.startswith("#"):
             inner = f"<{tag}{name and '.'}{name}{role and ' '}{role}>{inner}</{tag}>"
         mark = ("", "+", "?", "*")[2 * self.is_optional + self.is_repeated]
         return f"({inner}){mark}" if mark else inner
@@ -83,48 +103,48 @@ def page_wrapper(tokens: Iterable[Token]) -> tuple[Term, list[str]]:
     for token in tokens:
         if isinstance(token, Text):
             text_hash, length = _hash(token.text), len(token.text)
-            slot = Term(SLOT, int(2 * token.link_chars > length), uses=1, chars=length)
+            slot = Term(SLOT, int(2 * token.link_chars > length), uses=1, chars=length, page_text=0)
             slot.link_chars, slot.text, slot.held = token.link_chars, text_hash, [len(texts)]
             stack[-1].children.append(slot)
             texts.append(token.text)
             page_text += 0 if furniture_depth else text_hash
         elif token:
-            stack.append(Term(token, 0))
+            stack.append(Term(token, 0, uses=1))
             furniture_depth += token.role == FURNITURE
         else:
             term = stack.pop()
             furniture_depth -= term.symbol.role == FURNITURE
             if term.children:
                 start = term.children[0].lead if term.symbol.tag in CONTAINERS else 0
+                if term.symbol.tag in _LISTS:
+                    start = int(sum(2 * slot.link_chars - slot.chars for slot in term.slots()) > 0)
                 term.lead = _hash(" ".join(term.symbol), start)
                 term.children = _with_repeats(term.children)
                 stack[-1].children.append(term)
     page = Term(PAGE, 0, _with_repeats(stack[0].children), uses=1)
     for slot in page.slots():
         slot.page_text = page_text
+    for pool in _pools(page):
+        slots = ((term.symbol.tag, slot) for term in pool.children for slot in _body_slots(term))
+        tagged = {_hash(tag, _hash(texts[number])) for tag, slot in slots for number in slot.held}
+        pool.page_text, pool.common = page_text, sorted(tagged)
     return page, texts
 
 
 def generalise(wrapper: Term, sample: Term) -> Term:
     """Widen ``wrapper`` so that it matches all that ``sample`` does too. Both are used up."""
-    children = []
-    for own, other in _aligned(wrapper, sample):
-        if own and other:
-            children.append(generalise(own, other))
-        else:
-            children.append(own or other)
-            children[-1].is_optional = True
-    is_too_wide = len(children) > _MAX_SIBLINGS
-    if wrapper.symbol == ANY_ORDER:
-        wrapper.children = _in_any_order(children).children if is_too_wide else children
+    if _outline(wrapper.children) == _outline(sample.children):
+        wrapper.children = [*map(generalise, wrapper.children, sample.children)]
     else:
-        wrapper.children = [_in_any_order(children)] if is_too_wide else children
+        wrapper.children = _widened(wrapper.children, sample.children)
     wrapper.is_optional |= sample.is_optional
     wrapper.is_repeated |= sample.is_repeated
     wrapper.uses += sample.uses
     wrapper.chars += sample.chars
     wrapper.link_chars += sample.link_chars
     wrapper.held += sample.held
+    if wrapper.common:
+        wrapper.common = sorted(set(wrapper.common).intersection(sample.common))
     if wrapper.text != sample.text:
         wrapper.text = VARIES
     if wrapper.page_text != sample.page_text:
@@ -132,13 +152,75 @@ def generalise(wrapper: Term, sample: Term) -> Term:
     return wrapper
 
 
-def filled_part(wrapper: Term, page: Term) -> Term:
-    """A copy of the terms of ``wrapper`` that ``page`` fills with texts. The page is used up."""
-    pairs = _alignment(wrapper.children, _grouped_like(page.children, wrapper.children))
-    children = [filled_part(own, other) for own, other in pairs if own and other]
+def is_template(slot: Term) -> bool:
+    """Whether a slot has said the same often enough to be part of the site and of no article."""
+    return slot.is_fixed and slot.uses >= _MIN_PAGES_FOR_TEMPLATE
+
+
+def filled_part(wrapper: Term, page: Term, texts: list[str]) -> Term:
+    """A copy of the terms of ``wrapper`` that ``page`` fills with ``texts``. It is used up."""
+    (ordered, pool), (terms, own_pool) = _parted(wrapper.children), _parted(page.children)
+    children, loose = [], list(own_pool)
+    for own, other in _alignment(ordered, _grouped_like(terms, ordered)):
+        if own and other and not (pool and _belongs_in(pool[0], other, own)):
+            children.append(filled_part(own, other, texts))
+        elif other:
+            loose.append(other)
+    if pool or own_pool:
+        children += _filled_by_kind(wrapper, loose, texts)
     return Term(**vars(wrapper) | {"children": children, "held": page.held})
 
 
+def _belongs_in(pool: Term, term: Term, partner: Term) -> bool:
+    """Whether the pool has a term's kind, and its partner in order holds something else."""
+    says_otherwise = bool(_fixed_texts(partner) - {slot.text for slot in term.slots()})
+    is_unlike = says_otherwise or _link_marks(partner) != _link_marks(term)
+    return is_unlike and all(_of_kind(pool.children, member) for member in _ungrouped([term]))
+
+
+def _of_kind(members: list[Term], term: Term) -> Term | None:
+    """The member without fixed text that is like ``term``, by name or else without one."""
+    kind = _kind(term)
+    for symbol in term.symbol, term.symbol._replace(name=""):
+        for member in members:
+            if member.symbol == symbol and (member.lead == kind or _kind(member) == kind):
+                return member
+    return None
+
+
+def _filled_by_kind(wrapper: Term, loose: list[Term], texts: list[str]) -> Iterator[Term]:
+    """Place terms that have no place in order: template by its text, and the rest by kind."""
+    ordered, pool = _parted(wrapper.children)
+    members = list(_ungrouped(pool + ordered))
+    always = set(_pooled_template(pool[0], wrapper) if pool else ())
+    for term in _ungrouped(loose):
+        slots = (slot for own in members if own.symbol == term.symbol for slot in _body_slots(own))
+        fixed = {_hash(term.symbol.tag, slot.text) for slot in slots if is_template(slot)}
+        if template := always | fixed:
+            yield from _template_taken_from(term, template, texts)
+        if own := _of_kind(members, term):
+            yield filled_part(own, term, texts)
+
+
+def _template_taken_from(term: Term, template: set[int], texts: list[str]) -> list[Term]:
+    """Move each text of a page's term that is in ``template`` to a fixed slot of its own."""
+    taken = []
+    for slot in _body_slots(term):
+        numbers, slot.held = slot.held, []
+        for number in numbers:
+            if _hash(term.symbol.tag, text := _hash(texts[number])) in template:
+                taken.append(Term(SLOT, 0, uses=_MIN_PAGES_FOR_TEMPLATE, text=text, held=[number]))
+            else:
+                slot.held.append(number)
+    return taken
+
+
+def _pooled_template(pool: Term, parent: Term) -> list[int]:
+    """What a pool always holds. If most pages do without the pool, that is a shared passage."""
+    is_usual = pool.uses >= _MIN_PAGES_FOR_TEMPLATE and 2 * pool.uses > parent.uses
+    return pool.common if is_usual and pool.page_text == VARIES else []
+
+
 def _hash(text: str, start: int = 0) -> int:
     return zlib.crc32(text.encode(errors="replace"), start)
 
@@ -147,8 +229,12 @@ def _leads(terms: list[Term]) -> list[int]:
     return [term.lead for term in terms]
 
 
+def _outline(terms: list[Term]) -> list[tuple[Open, int]]:
+    return [(term.symbol, term.lead) for term in terms]
+
+
 def _group(terms: list[Term]) -> Term:
-    return Term(GROUP, _hash(str(_leads(terms))), terms)
+    return Term(GROUP, _hash(str(_leads(terms))), terms, uses=terms[0].uses)
 
 
 def _with_repeats(terms: list[Term]) -> list[Term]:
@@ -170,19 +256,88 @@ def _with_repeats(terms: list[Term]) -> list[Term]:
             folded[-1].is_repeated = True
             start = end
         terms = folded
-    return [_in_any_order(terms)] if len(terms) > _MAX_SIBLINGS else terms
+    if len(terms) <= _MAX_SIBLINGS:
+        return terms
+    kinds = [((term.symbol, _kind(term)), term) for term in _ungrouped(terms)]
+    counts = Counter(kind for kind, _ in kinds)
+    single = [term for kind, term in kinds if counts[kind] == 1]
+    return _with_pool(single, [term for kind, term in kinds if counts[kind] > 1], [])
+
+
+def _widened(some: list[Term], others: list[Term]) -> list[Term]:
+    """Children that match what either list does. Order is aligned with order, and pools merge."""
+    (some, pool), (others, other_pool) = _parted(some), _parted(others)
+    pooled, other_pooled = ({term.symbol for term in _ungrouped(p)} for p in (pool, other_pool))
+    others, children = _grouped_like(others, some), []
+    for own, other in _alignment(_grouped_like(some, others), others):
+        if own and other:
+            children.append(generalise(own, other))
+        else:
+            children.append(term := own or other)
+            term.is_optional |= term.symbol not in (other_pooled if own else pooled)
+    return _with_pool(children, [], pool + other_pool)
+
 
+def _with_pool(ordered: list[Term], loose: list[Term], pools: list[Term]) -> list[Term]:
+    """``ordered``, and then one ``(a? b? c?)+`` of ``pools``, ``loose`` and its rarest surplus."""
+    if len(ordered) > _MAX_SIBLINGS:
+        places = sorted(range(len(ordered)), key=lambda at: _claim_to_order(ordered[at]))
+        loose = loose + [ordered[at] for at in sorted(places[:-_MAX_SIBLINGS])]
+        ordered = [ordered[at] for at in sorted(places[-_MAX_SIBLINGS:])]
+    if not (loose or pools):
+        return ordered
+    for term in _ungrouped(loose):
+        term.lead = _kind(term)
+    members = list(_ungrouped(pools + loose))
+    has_few_names = len({term.symbol for term in members}) <= _MAX_SIBLINGS
+    kinds: dict[tuple[Open, int], Term] = {}
+    for term in members:
+        if not (has_few_names or _fixed_texts(term)):
+            term.symbol = term.symbol._replace(name="")
+        kind = term.symbol, term.lead
+        kinds[kind] = generalise(kinds[kind], term) if kind in kinds else term
+    emptied = [replace(pool, children=[]) for pool in pools]
+    pool = reduce(generalise, emptied) if pools else Term(ANY_ORDER, 0, is_repeated=True, uses=1)
+    pool.children = [kinds[kind] for kind in sorted(kinds)]
+    return [*ordered, pool]
 
-def _in_any_order(terms: list[Term]) -> Term:
-    """``(a? b? c?)+``, which keeps the wrapper of free-form content small."""
-    elements = list(_ungrouped(terms))
-    has_few_names = len({term.symbol for term in elements}) <= _MAX_SIBLINGS
-    kinds: dict[Open, Term] = {}
-    for term in elements:
-        term.symbol = symbol = term.symbol if has_few_names else term.symbol._replace(name="")
-        term.is_optional = True
-        kinds[symbol] = generalise(kinds[symbol], term) if symbol in kinds else term
-    return Term(ANY_ORDER, 0, [kinds[symbol] for symbol in sorted(kinds)], is_repeated=True)
+
+def _claim_to_order(term: Term) -> tuple[int, bool, bool]:
+    return term.uses, term.symbol.tag not in TITLES, not term.symbol.name
+
+
+def _kind(term: Term) -> int:
+    """A hash of what a term is judged by: whether it has links or prose, and its fixed texts."""
+    return _hash(str((sorted(_link_marks(term)), sorted(_fixed_texts(term)))))
+
+
+def _link_marks(term: Term) -> set[bool]:
+    return {2 * slot.link_chars > slot.chars for slot in term.slots()}
+
+
+def _fixed_texts(term: Term) -> set[int]:
+    return {slot.text for slot in _body_slots(term) if slot.is_fixed}
+
+
+def _body_slots(term: Term) -> Iterator[Term]:
+    """The slots outside headings, which are judged alike whether they vary or not."""
+    if term.symbol == SLOT:
+        yield term
+    elif term.symbol.tag not in TITLES:
+        for child in term.children:
+            yield from _body_slots(child)
+
+
+def _parted(terms: list[Term]) -> tuple[list[Term], list[Term]]:
+    """The terms in order, and the pool after them if there is one."""
+    return (terms[:-1], terms[-1:]) if terms and terms[-1].symbol == ANY_ORDER else (terms, [])
+
+
+def _pools(term: Term) -> Iterator[Term]:
+    if term.symbol == ANY_ORDER:
+        yield term
+    for child in term.children:
+        yield from _pools(child)
 
 
 def _ungrouped(terms: list[Term]) -> Iterator[Term]:
@@ -193,8 +348,6 @@ def _ungrouped(terms: list[Term]) -> Iterator[Term]:
 def _grouped_like(terms: list[Term], models: list[Term]) -> list[Term]:
     """Put a group around each single occurrence of what the other side has as a group."""
     for model in models:
-        if model.symbol == ANY_ORDER and terms:
-            return [_in_any_order(terms)]
         if model.symbol == GROUP:
             wanted, rest, terms = _leads(model.children), terms, []
             while rest:
@@ -204,14 +357,9 @@ def _grouped_like(terms: list[Term], models: list[Term]) -> list[Term]:
     return terms
 
 
-def _aligned(one: Term, other: Term) -> Iterable[tuple[Term | None, Term | None]]:
-    others = _grouped_like(other.children, one.children)
-    return _alignment(_grouped_like(one.children, others), others)
-
-
 def _alignment(some: list[Term], others: list[Term]) -> Iterable[tuple[Term | None, Term | None]]:
-    """The order-keeping pairing of equal symbols that scores best. Like beginnings count triple."""
-    if [(t.symbol, t.lead) for t in some] == [(t.symbol, t.lead) for t in others]:
+    """The order-keeping pairing of equal symbols that has the highest total ``_gain``."""
+    if _outline(some) == _outline(others):
         return zip(some, others)
     best = [[0] * (len(others) + 1) for _ in range(len(some) + 1)]
     for i in reversed(range(len(some))):
@@ -230,4 +378,9 @@ def _alignment(some: list[Term], others: list[Term]) -> Iterable[tuple[Term | No
 
 
 def _gain(one: Term, other: Term) -> int:
-    return 3 if one.lead == other.lead else 1
+    """Like beginnings count triple, and more with one fixed text. Unlike lists never pair."""
+    if one.lead != other.lead:
+        return -1 if one.symbol.tag in _LISTS else 1
+    while one.children and other.children:
+        one, other = one.children[0], other.children[0]
+    return 9 if one.text == other.text and (one.is_fixed or other.is_fixed) else 3

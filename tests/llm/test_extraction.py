@@ -1,6 +1,8 @@
 """All pages here are made up for the tests."""
 
+import random
 from collections import Counter
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pytest
@@ -164,6 +166,58 @@ def test_free_form_articles_stay_whole_and_their_wrapper_small():
         assert article_of(page.encode(), wrapper) == "\n".join(text for _, text in expected)
 
 
+def listing_page(n: int, more: Sequence[tuple[str, str]] = ()) -> tuple[str, list[str]]:
+    """An article with a bullet list, beside an unclassed notice and link list; and its blocks."""
+    title, *paragraphs = story(n)
+    items = [line(7000 + 3 * n + k, 6) for k in range(3)]
+    html = (
+        f"<article><h1>{title}</h1>{''.join(f'<p>{text}</p>' for text in paragraphs)}"
+        + "".join(f"<{tag}>{text}</{tag.split()[0]}>" for tag, text in more)
+        + f"<ul>{''.join(f'<li>{text}' for text in items)}</ul><p>{line(1, 15)}</p>"
+        + f"<ul>{links(n, 4)}</ul></article>"
+    )
+    return html, [title, *paragraphs, *(text for _, text in more), *items]
+
+
+def mixed_blocks(seed: int, count: int) -> list[tuple[str, str]]:
+    draws, tags = random.Random(seed), ["p"]
+    for _ in range(count):
+        tags.append(draws.choice(sorted({"p", "h2", "h3", "pre", "blockquote"} - {tags[-1]})))
+    return [(tag, line(1000 * seed + k, 9)) for k, tag in enumerate(tags[1:])]
+
+
+def named_blocks(tag: str, numbers: Iterable[int]) -> list[tuple[str, str]]:
+    return [(f"{tag} id=x{chr(97 + n // 26)}{chr(97 + n % 26)}", line(-n - 500)) for n in numbers]
+
+
+WIDE_PAGES = {
+    "one long page": [mixed_blocks(50, 60)],
+    "mostly long pages": [mixed_blocks(50 + n, 90) for n in range(20)],
+    "many mixed pages": [mixed_blocks(50 + n, 30) for n in range(40)],
+    "heading ids on one page": [named_blocks("h2", range(50))],
+    "a heading id on each page": [named_blocks("h2", [n]) for n in range(50)],
+    "a paragraph id on each page": [named_blocks("p", [n]) for n in range(150)],
+}
+
+
+@pytest.mark.parametrize("place", [0, 1, 12])
+@pytest.mark.parametrize("added", WIDE_PAGES)
+def test_wide_content_changes_no_article_of_its_host(added, place):
+    pages = [listing_page(n) for n in range(10, 22)]
+    pages[place:place] = [listing_page(30 + n, more) for n, more in enumerate(WIDE_PAGES[added])]
+    assert articles_of_host([html for html, _ in pages]) == [blocks for _, blocks in pages]
+
+
+def test_a_host_of_long_pages_only_loses_its_notice_and_links():
+    pages = [listing_page(n, mixed_blocks(n, 90)) for n in range(50, 56)]
+    assert articles_of_host([html for html, _ in pages]) == [blocks for _, blocks in pages]
+
+
+def test_a_long_passage_that_a_few_pages_share_is_no_template():
+    pages = [listing_page(n, mixed_blocks(50, 90) if n < 13 else ()) for n in range(10, 22)]
+    assert articles_of_host([html for html, _ in pages]) == [blocks for _, blocks in pages]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(SOUP), max_size=60).map(" ".join), min_size=1, max_size=4))
 def test_any_tag_soup_gives_some_of_its_blocks_in_order(pages):
