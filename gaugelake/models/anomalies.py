@@ -23,8 +23,6 @@ _SHARES = {
     "rejects": "rejected_count",
 }
 _COUNTS = ["reading_count", "active_hours", *_SHARES.values()]
-# The fleet is active on a day on which it has this share of the devices of its busiest one.
-_ACTIVE_SHARE = 0.1
 # The distance within which 99% of normally distributed days of eight signals lie.
 _NORMAL_DISTANCE = 4.5
 # Keeps a signal that is nearly always zero from turning every small change into an alarm.
@@ -112,9 +110,9 @@ def _rejects(letters: DataFrame) -> DataFrame:
 
 
 def _with_silent_days(days: DataFrame) -> DataFrame:
-    """Follow each day of a device with the fleet's active days before the device's next."""
+    """Follow each day of a device with the fleet's days before the device's next."""
     number = F.unix_date("day")
-    first, last = plausible_period(days, number, _ACTIVE_SHARE)
+    first, last = plausible_period(days, number)
     next_heard = F.lead(number).over(Window.partitionBy("device_id").orderBy("day"))
     start, end = F.greatest(number + 1, F.lit(first)), F.least(next_heard - 1, F.lit(last))
     silences = days.select("device_id", F.when(start <= end, F.sequence(start, end)).alias("days"))

@@ -31,12 +31,11 @@ def is_in_times_of(rows: DataFrame) -> Column:
     return reduce(or_, map(F.col("event_time").between, bounds[::2], bounds[1::2]))
 
 
-def plausible_period(rows: DataFrame, day: Column, min_share: float = 0.0) -> tuple[int, int]:
+def plausible_period(rows: DataFrame, day: Column) -> tuple[int, int]:
     """The first and last ``day`` number that is no clock fault; an empty period without rows.
 
     Clocks that were reset or set far ahead leave islands of days, over a year away from the days
-    that hold the most rows. Days at either end with less than ``min_share`` of the rows of the
-    busiest one are left out too.
+    that hold the most rows.
     """
     islands: list[dict[int, int]] = []
     previous = None
@@ -47,6 +46,4 @@ def plausible_period(rows: DataFrame, day: Column, min_share: float = 0.0) -> tu
     if not islands:
         return 0, -1
     counts = max(islands, key=lambda island: sum(island.values()))
-    least = min_share * max(counts.values())
-    busy = [number for number, count in counts.items() if count >= least]
-    return busy[0], busy[-1]
+    return min(counts), max(counts)

@@ -206,6 +206,17 @@ def test_long_and_final_silences_are_unusual_every_day(spark, tmp_path):
     assert all(top[at(days=day).date()] == name for name in silences for day in silences[name])
 
 
+@pytest.mark.parametrize("crowded_day", [0, 4, 9], ids=["shrinking", "one crowded day", "growing"])
+def test_silences_count_however_small_the_fleet_is_then(spark, crowded_day):
+    rows = [reading("steady", at(days=day)) for day in range(10) if day not in (2, 7)]
+    rows += [reading(str(device), at(days=crowded_day)) for device in range(20)]
+    days = anomalies.device_days(support.readings(spark, rows), support.letters(spark, []))
+    silent = [("steady", 2), ("steady", 7)]
+    silent += [(str(device), day) for device in range(20) for day in range(crowded_day + 1, 10)]
+    found = rows_of(days.where("reading_count = 0"), "device_id", "day")
+    assert sorted(found) == sorted((device, at(days=day).date()) for device, day in silent)
+
+
 def test_anomaly_scores_are_finite_and_ranked(spark, data_dir):
     found = result_of(learning.device_day_anomaly_scores, spark, data_dir).sort_values("place")
     assert np.isfinite(found["score"]).all()
