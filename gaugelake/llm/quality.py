@@ -17,12 +17,14 @@ REPEAT_WINDOW = 8
 
 # Each feature, with the least spread that it is credited with in any group. Most texts have no
 # symbol or repeat at all, and without a floor a single one would be infinitely far from them.
+# Where lines seldom repeat, a text with half of its lines repeated is over eight spreads away by
+# that alone. Many repeated words fail a fixed rule, so their floor can spare texts that have a few.
 LEAST_SPREADS = {
     "word_length": 0.05,
     "symbols": 0.05,
     "capitals": 0.05,
     "non_letters": 0.08,
-    "repeated_lines": 0.15,
+    "repeated_lines": 0.085,
     "repeated_words": 0.15,
 }
 

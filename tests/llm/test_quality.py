@@ -76,6 +76,25 @@ def test_each_source_is_judged_by_its_own_habits(spark, as_if_large):
     assert bag(verdicts, "doc_id", "base_failed", "kept") == expected
 
 
+def test_either_kind_of_repetition_rejects_a_text_by_itself(spark):
+    # Made up for the test: short lines in a shuffled order, so that few runs of eight words recur.
+    def short_lines(distinct: int) -> str:
+        found = prose(7, 3 * distinct).split()
+        lines = [" ".join(found[3 * (n % distinct) :][:3]) for n in range(120)]
+        return "\n".join(random.Random(0).sample(lines, len(lines)))
+
+    def echoed(count: int) -> str:
+        found = prose(8, 200).split()
+        return " ".join(found + found[:count])
+
+    rows = [(n, prose(n, 40 + 9 * n)) for n in range(60)]
+    rows += [(60, short_lines(120)), (61, short_lines(90)), (62, echoed(20))]
+    rows += [(100, short_lines(60)), (101, short_lines(30)), (102, echoed(40))]
+    verdicts = quality_verdicts(documents(spark, rows))
+    expected = Counter((i, i == 102, i < 100) for i, _ in rows)
+    assert bag(verdicts, "doc_id", "base_failed", "kept") == expected
+
+
 def test_odd_rows_stay_if_they_are_prose(spark):
     kept = drop_low_quality(documents(spark, ODD_ROWS))
     assert bag(kept, "doc_id", "text") == Counter(r for r in ODD_ROWS if len(words(r[1])) >= 20)
