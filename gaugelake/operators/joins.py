@@ -1,14 +1,18 @@
 """Joins that a plain shuffle by key would leave to a few tasks."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, stored_bytes
 
 _ROWS_PER_BLOCK = 1_000
 
+# A hash table cannot spill, so one task builds it from no more stored bytes than this.
+_MAX_HASHED_BYTES = 16 * 2**20
+
 # Bucket widths are 2**4, 2**10, 2**20 and so on, so a range touches about a thousand at most.
 _LEAST_BITS = 4
 _BITS_PER_WIDTH = 10
@@ -22,6 +26,19 @@ def with_type_facts(rows: DataFrame, device_types: DataFrame, *facts: Column | s
     return rows.join(F.broadcast(device_types.select("device_type", *facts)), "device_type")
 
 
+def as_lookup(facts: DataFrame) -> DataFrame:
+    """Store one row of ``facts`` per key, for a join with the far more rows that they describe.
+
+    Once they are too large to broadcast, Spark would sort all those rows. With this hint a task
+    holds only its share of the facts while the rows stream past, and hot keys are still split.
+    """
+    stored, settings = materialize(facts), facts.sparkSession.conf
+    broadcast_limit = _as_bytes(settings.get("spark.sql.autoBroadcastJoinThreshold"))
+    hash_limit = _MAX_HASHED_BYTES * int(settings.get("spark.sql.shuffle.partitions"))
+    is_hashed = broadcast_limit < stored_bytes(stored) <= hash_limit
+    return stored.hint("shuffle_hash") if is_hashed else stored
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -77,3 +94,9 @@ def range_join(
     met = placed.join(filed, [*keys, "bits", "bucket"])
     is_inside = (F.col(position) >= F.col(start)) & (F.col(position) < F.col(end))
     return met.where(is_inside).drop("bits", "bucket")
+
+
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings state it, such as ``-1``, ``256k`` or ``10MB``."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR, floor_div, floor_to
 from gaugelake.functions.numbers import clamped
+from gaugelake.operators.joins import as_lookup
 from gaugelake.operators.scans import previous, up_to
 from gaugelake.operators.slices import Slices
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import usable_values
-from gaugelake.sources.workspace import materialize
 
 # Weights grow by 2**256 over an epoch, which a double holds with ease. Whatever is older than a
 # whole epoch weighs less than 1e-77 and cannot change a result.
@@ -73,7 +73,7 @@ def decayed_average(readings: DataFrame, half_life: int = 6 * HOUR) -> DataFrame
         like=slices.rows.withColumns(terms),
         **{name: up_to(fold, name) for name, fold in _TOTALS.items()},
     )
-    earlier = materialize(_from_epoch_before(rows.groupBy(_EPOCH).agg(*totals)))
+    earlier = as_lookup(_from_epoch_before(rows.groupBy(_EPOCH).agg(*totals)))
 
     def with_earlier(name: str) -> Column:
         faded = F.col("earlier")[name] * 0.5**_HALF_LIVES_PER_EPOCH
