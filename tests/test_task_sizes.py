@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR, MINUTE, micros_of, utc_date
+from gaugelake.models.alert_risk import examples
 from gaugelake.operators.scans import up_to
 from gaugelake.operators.slices import SLICE_ROWS_SETTING, Slices
 from gaugelake.operators.tasks import TASK_ROWS_SETTING
@@ -85,3 +86,7 @@ def test_points_beside_a_heavy_position_take_small_tasks(readings):
         return slices.scan(points, total=up_to(F.sum, "copies")).drop("slice")
 
     assert_same_in_small_tasks(running_counts, readings)
+
+
+def test_risk_examples_take_small_tasks(readings):
+    assert_same_in_small_tasks(examples, readings)
