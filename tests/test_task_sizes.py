@@ -9,7 +9,7 @@ from gaugelake.operators.scans import up_to
 from gaugelake.operators.slices import SLICE_ROWS_SETTING, Slices
 from gaugelake.operators.tasks import TASK_ROWS_SETTING
 from gaugelake.series.instants import micros
-from gaugelake.series.smoothing import decayed_average
+from gaugelake.series.smoothing import decayed_average, resample
 from gaugelake.session import session_defaults
 from gaugelake.sources.workspace import materialize
 from tests.support import START, assert_same_rows, plan_of, rows_of
@@ -90,3 +90,7 @@ def test_points_beside_a_heavy_position_take_small_tasks(readings):
 
 def test_risk_examples_take_small_tasks(readings):
     assert_same_in_small_tasks(examples, readings)
+
+
+def test_resampling_takes_small_tasks(readings):
+    assert_same_in_small_tasks(resample, readings)
