@@ -9,10 +9,11 @@ from gaugelake.operators.scans import up_to
 from gaugelake.operators.slices import SLICE_ROWS_SETTING, Slices
 from gaugelake.operators.tasks import TASK_ROWS_SETTING
 from gaugelake.series.instants import micros
+from gaugelake.series.level_shifts import level_segments
 from gaugelake.series.smoothing import decayed_average, resample
 from gaugelake.session import session_defaults
 from gaugelake.sources.workspace import materialize
-from tests.support import START, assert_same_rows, plan_of, rows_of
+from tests.support import START, assert_same_rows, device_types, plan_of, rows_of
 from tests.test_hot_keys import rows_shuffled_to_tasks
 
 DEVICES, STEPS = 200, 120
@@ -94,3 +95,8 @@ def test_risk_examples_take_small_tasks(readings):
 
 def test_resampling_takes_small_tasks(readings):
     assert_same_in_small_tasks(resample, readings)
+
+
+def test_level_segments_take_small_tasks(readings):
+    types = device_types(readings.sparkSession)
+    assert_same_in_small_tasks(lambda rows: level_segments(rows, types), readings)
