@@ -32,12 +32,13 @@ class Runs:
         """
         position = F.col(slices.position)
         runs = points.withColumns({"start": position, "end": position, "point_count": F.lit(1)})
-        runs = self._joined(runs, slices.group)
+        runs = self._joined(slices.dealt(runs), slices.group)
         if slices.is_cut:
             meeting_place = F.when(~_is_at_edge(), F.col(slices.group[-1]))
             parts = runs.where(_is_at_edge() | self._is_reported())
             parts = parts.withColumn("meeting_place", meeting_place)
-            runs = self._joined(parts, [*slices.keys, "meeting_place"])
+            meeting = [*slices.keys, "meeting_place"]
+            runs = self._joined(slices.dealt(parts, by=meeting), meeting)
         shown = [self.value, "start", "end", "point_count", *self.peaks, "next_start", "next_value"]
         return runs.where(self._is_reported()).select(*slices.keys, *shown)
 

@@ -8,6 +8,7 @@ from gaugelake.models.alert_risk import examples
 from gaugelake.operators.scans import up_to
 from gaugelake.operators.slices import SLICE_ROWS_SETTING, Slices
 from gaugelake.operators.tasks import TASK_ROWS_SETTING
+from gaugelake.series.faults import stuck_runs
 from gaugelake.series.instants import micros
 from gaugelake.series.level_shifts import level_segments
 from gaugelake.series.smoothing import decayed_average, resample
@@ -100,3 +101,7 @@ def test_resampling_takes_small_tasks(readings):
 def test_level_segments_take_small_tasks(readings):
     types = device_types(readings.sparkSession)
     assert_same_in_small_tasks(lambda rows: level_segments(rows, types), readings)
+
+
+def test_stuck_runs_take_small_tasks(readings):
+    assert_same_in_small_tasks(stuck_runs, readings)
