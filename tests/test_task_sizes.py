@@ -12,6 +12,7 @@ from gaugelake.series.faults import stuck_runs
 from gaugelake.series.instants import micros
 from gaugelake.series.level_shifts import level_segments
 from gaugelake.series.smoothing import decayed_average, resample
+from gaugelake.series.statuses import alert_episodes
 from gaugelake.session import session_defaults
 from gaugelake.sources.workspace import materialize
 from tests.support import START, assert_same_rows, device_types, plan_of, rows_of
@@ -105,3 +106,8 @@ def test_level_segments_take_small_tasks(readings):
 
 def test_stuck_runs_take_small_tasks(readings):
     assert_same_in_small_tasks(stuck_runs, readings)
+
+
+def test_as_many_episodes_as_readings_take_small_tasks(readings):
+    alerts = readings.withColumn("status", F.lit("ALERT"))
+    assert_same_in_small_tasks(lambda rows: alert_episodes(rows, max_gap=MINUTE), alerts)
