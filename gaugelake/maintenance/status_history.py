@@ -8,10 +8,11 @@ from gaugelake.functions.clock import DAY, date_of_day, floor_div, floor_to
 from gaugelake.functions.readings import severity, status_of
 from gaugelake.operators.runs import Runs
 from gaugelake.operators.slices import Slices
+from gaugelake.operators.tasks import BYTES_PER_ROW, shuffles_sized_for
 from gaugelake.series.instants import status_marks
 from gaugelake.sources.folder_table import FolderTable, new_change_id
 from gaugelake.sources.state_table import StateTable
-from gaugelake.sources.workspace import materialize
+from gaugelake.sources.workspace import materialize, release
 
 _PERIOD = "device_id string, valid_from timestamp, valid_to timestamp, status string"
 _MARK = ["device_id", "micros", "severity"]
@@ -49,18 +50,28 @@ class StatusHistory:
         Merging readings again changes nothing, and a stopped merge is completed by the next.
         """
         self._marks.finish_pending_change()
-        versions = len(self._firsts.root.glob("version=*"))
         day = date_of_day(floor_div(F.col("micros"), DAY))
-        new = materialize(status_marks(readings).distinct().withColumn("event_date", day))
+        given = materialize(status_marks(readings).withColumn("event_date", day))
+        _, stored_bytes = self._marks.root.usage()
+        with shuffles_sized_for(given.sparkSession, given.count() + stored_bytes / BYTES_PER_ROW):
+            versions = self._add_marks(given)
+            release(given)
+            for version in range(self._periods.next_version(), versions):
+                self._rebuild(version)
+
+    def _add_marks(self, given: DataFrame) -> int:
+        """Store the marks that are not known yet, and return the number of versions."""
+        versions = len(self._firsts.root.glob("version=*"))
+        new = Slices(given, ["device_id"], "micros").points(also_by=["severity", "event_date"])
         if versions:
-            new = materialize(new.join(self._marks.read_days_of(new), _MARK, "anti"))
+            new = new.join(self._marks.read_days_of(given), _MARK, "anti")
+        new = materialize(new.select(given.columns))
         if not new.isEmpty():
             firsts = new.groupBy("device_id", "event_date").agg(_first_mark())
             noted = firsts.select("device_id", "first.*", F.lit(versions).alias("version"))
             self._marks.append(new, new_change_id(), [(self._firsts, noted)])
             versions += 1
-        for version in range(self._periods.next_version(), versions):
-            self._rebuild(version)
+        return versions
 
     def _rebuild(self, version: int) -> None:
         """Bring the periods up to date with all marks from a version on."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugelake.operators.tasks import BYTES_PER_ROW, dealt
 from gaugelake.schema import widened
 from gaugelake.sources.paths import StorePath
 from gaugelake.sources.tables import empty_table, store_part, whole_parts
@@ -51,7 +52,7 @@ class StateTable:
         if not parts:
             return empty_table(self.spark, self.schema)
         entries = self._stored_entries(parts)
-        current = entries if len(parts) == 1 else self._newest_per_key(entries)
+        current = entries if len(parts) == 1 else self._newest_per_key(entries, parts)
         return current.where(~F.col("is_removed")).select(self.schema.names)
 
     def next_version(self) -> int:
@@ -81,7 +82,7 @@ class StateTable:
             self._publish(entries, version, version)
         else:
             taken = self._worth_taking_in(parts)
-            merged = self._newest_per_key(entries.unionByName(self._stored_entries(taken)))
+            merged = self._newest_per_key(entries.unionByName(self._stored_entries(taken)), taken)
             is_needed = ~F.col("is_removed") | F.lit(taken != parts)
             self._publish(merged.where(is_needed), taken[-1].first, version)
         return True
@@ -98,7 +99,9 @@ class StateTable:
             F.lit(is_removed).alias("is_removed"),
         )
 
-    def _newest_per_key(self, entries: DataFrame) -> DataFrame:
+    def _newest_per_key(self, entries: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        size = sum(StorePath(self.spark, part.uri).usage()[1] for part in parts)
+        entries = dealt(entries, self.key, size / BYTES_PER_ROW)
         # A key has at most two entries per version of one generation, so no group is large.
         newest_first = Window.partitionBy(self.key).orderBy(F.desc("table_version"), "is_removed")
         ranked = entries.withColumn("entry_age", F.row_number().over(newest_first))

@@ -4,16 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR, MINUTE, micros_of, utc_date
+from gaugelake.maintenance.status_history import StatusHistory, periods_of
 from gaugelake.models.alert_risk import examples
 from gaugelake.operators.scans import up_to
 from gaugelake.operators.slices import SLICE_ROWS_SETTING, Slices
 from gaugelake.operators.tasks import TASK_ROWS_SETTING
 from gaugelake.series.faults import stuck_runs
-from gaugelake.series.instants import micros
+from gaugelake.series.instants import micros, status_marks
 from gaugelake.series.level_shifts import level_segments
 from gaugelake.series.smoothing import decayed_average, resample
 from gaugelake.series.statuses import alert_episodes
 from gaugelake.session import session_defaults
+from gaugelake.sources.state_table import StateTable
 from gaugelake.sources.workspace import materialize
 from tests.support import START, assert_same_rows, device_types, plan_of, rows_of
 from tests.test_hot_keys import rows_shuffled_to_tasks
@@ -111,3 +113,21 @@ def test_stuck_runs_take_small_tasks(readings):
 def test_as_many_episodes_as_readings_take_small_tasks(readings):
     alerts = readings.withColumn("status", F.lit("ALERT"))
     assert_same_in_small_tasks(lambda rows: alert_episodes(rows, max_gap=MINUTE), alerts)
+
+
+def test_status_merges_take_small_tasks(readings, tmp_path):
+    def merged(rows):
+        history = StatusHistory(rows.sparkSession, str(tmp_path))
+        history.merge(rows.where("status = 'OK'"))
+        history.merge(rows)
+        return history.read()
+
+    assert_same_rows(in_small_tasks(merged, readings), periods_of(status_marks(readings)))
+
+
+def test_a_changed_state_table_is_read_in_small_tasks(readings, tmp_path):
+    keys = readings.select(F.sha1(micros().cast("string")).alias("key"))
+    state = StateTable(readings.sparkSession, str(tmp_path), "key string", ["key"])
+    state.upsert(0, keys.where("key >= '1'"))
+    state.upsert(1, keys.where("key < '2'"))
+    assert_same_rows(in_small_tasks(lambda _: state.read(), keys), keys)
