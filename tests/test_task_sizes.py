@@ -9,7 +9,7 @@ from gaugelake.models.alert_risk import examples
 from gaugelake.operators.scans import up_to
 from gaugelake.operators.slices import SLICE_ROWS_SETTING, Slices
 from gaugelake.operators.tasks import TASK_ROWS_SETTING
-from gaugelake.series.faults import stuck_runs
+from gaugelake.series.faults import fleet_outages, stuck_runs
 from gaugelake.series.instants import micros, status_marks
 from gaugelake.series.level_shifts import level_segments
 from gaugelake.series.smoothing import decayed_average, resample
@@ -131,3 +131,7 @@ def test_a_changed_state_table_is_read_in_small_tasks(readings, tmp_path):
     state.upsert(0, keys.where("key >= '1'"))
     state.upsert(1, keys.where("key < '2'"))
     assert_same_rows(in_small_tasks(lambda _: state.read(), keys), keys)
+
+
+def test_fleet_outages_take_small_tasks(readings):
+    assert_same_in_small_tasks(fleet_outages, readings)
