@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY, HOUR, MINUTE, micros_of, period_number
+from gaugelake.operators.joins import as_lookup
 from gaugelake.operators.percentiles import exact_percentiles
 from gaugelake.operators.periods import plausible_period
 from gaugelake.operators.runs import Runs
@@ -23,7 +24,7 @@ def reporting_gaps(readings: DataFrame, factor: int = 3, min_gap: int = 10 * MIN
     length = F.col("micros") - F.col("start")
     start_if_long = F.when(length > min_gap, F.col("start")).alias("start")
     intervals = materialize(times.select("device_id", start_if_long, length.alias("gap_us")))
-    usual = materialize(exact_percentiles(intervals, ["device_id"], "gap_us", {"usual_us": 50}))
+    usual = as_lookup(exact_percentiles(intervals, ["device_id"], "gap_us", {"usual_us": 50}))
     gaps = intervals.where(F.col("gap_us") > min_gap).join(usual, "device_id")
     return gaps.where(F.col("gap_us") > factor * F.col("usual_us")).select(
         "device_id",

@@ -9,7 +9,7 @@ from gaugelake.models.alert_risk import examples
 from gaugelake.operators.scans import up_to
 from gaugelake.operators.slices import SLICE_ROWS_SETTING, Slices
 from gaugelake.operators.tasks import TASK_ROWS_SETTING
-from gaugelake.series.faults import fleet_outages, stuck_runs
+from gaugelake.series.faults import fleet_outages, reporting_gaps, stuck_runs
 from gaugelake.series.instants import micros, status_marks
 from gaugelake.series.level_shifts import level_segments
 from gaugelake.series.smoothing import decayed_average, resample
@@ -135,3 +135,12 @@ def test_a_changed_state_table_is_read_in_small_tasks(readings, tmp_path):
 
 def test_fleet_outages_take_small_tasks(readings):
     assert_same_in_small_tasks(fleet_outages, readings)
+
+
+def test_reporting_gaps_take_small_tasks(readings):
+    assert_same_in_small_tasks(reporting_gaps, readings)
+
+
+def test_gaps_are_not_sorted_to_meet_their_usual_interval(readings):
+    with session_defaults(readings.sparkSession, NO_BROADCASTS):
+        assert "SortMergeJoin" not in plan_of(reporting_gaps(readings))
