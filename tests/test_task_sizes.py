@@ -13,7 +13,7 @@ from gaugelake.series.faults import fleet_outages, reporting_gaps, stuck_runs
 from gaugelake.series.instants import micros, status_marks
 from gaugelake.series.level_shifts import level_segments
 from gaugelake.series.smoothing import decayed_average, resample
-from gaugelake.series.statuses import alert_episodes
+from gaugelake.series.statuses import alert_episodes, time_in_status
 from gaugelake.session import session_defaults
 from gaugelake.sources.state_table import StateTable
 from gaugelake.sources.workspace import materialize
@@ -144,3 +144,7 @@ def test_reporting_gaps_take_small_tasks(readings):
 def test_gaps_are_not_sorted_to_meet_their_usual_interval(readings):
     with session_defaults(readings.sparkSession, NO_BROADCASTS):
         assert "SortMergeJoin" not in plan_of(reporting_gaps(readings))
+
+
+def test_time_in_status_takes_small_tasks(readings):
+    assert_same_in_small_tasks(time_in_status, readings)
