@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR, MINUTE, micros_of, utc_date
+from gaugelake.functions.payloads import encoded_reading
 from gaugelake.maintenance.status_history import StatusHistory, periods_of
 from gaugelake.models.alert_risk import examples
 from gaugelake.operators.scans import up_to
 from gaugelake.operators.slices import SLICE_ROWS_SETTING, Slices
 from gaugelake.operators.tasks import TASK_ROWS_SETTING
+from gaugelake.reports.clocks import corrected_times
 from gaugelake.series.faults import fleet_outages, reporting_gaps, stuck_runs
 from gaugelake.series.instants import micros, status_marks
 from gaugelake.series.level_shifts import level_segments
@@ -148,3 +150,14 @@ def test_gaps_are_not_sorted_to_meet_their_usual_interval(readings):
 
 def test_time_in_status_takes_small_tasks(readings):
     assert_same_in_small_tasks(time_in_status, readings)
+
+
+def test_clock_corrections_take_small_tasks(readings):
+    shift = F.when(F.col("device_id") == "42", HOUR).otherwise(0)
+    sent = readings.select(
+        F.lit(0).alias("msg_partition"),
+        micros().alias("msg_offset"),
+        encoded_reading().alias("msg_value"),
+        F.timestamp_micros(micros() + shift).alias("msg_timestamp"),
+    )
+    assert_same_in_small_tasks(corrected_times, sent)
