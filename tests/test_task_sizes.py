@@ -105,7 +105,8 @@ def test_resampling_takes_small_tasks(readings):
 
 def test_level_segments_take_small_tasks(readings):
     types = device_types(readings.sparkSession)
-    assert_same_in_small_tasks(lambda rows: level_segments(rows, types), readings)
+    varied = readings.withColumn("value", F.col("value") + micros() % 9973 / 1000)
+    assert_same_in_small_tasks(lambda rows: level_segments(rows, types), varied)
 
 
 def test_stuck_runs_take_small_tasks(readings):
