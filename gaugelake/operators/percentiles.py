@@ -43,8 +43,8 @@ def exact_percentiles(
             "size": F.coalesce(size, overall(F.sum, "copies").within(in_slice)),
         }
     )
-    found = [
-        F.min(F.when(reaches(F.col("place"), percent), F.col(column))).alias(name)
+    reached = {
+        name: F.when(reaches(F.col("place"), percent), F.col(column))
         for name, percent in percents.items()
-    ]
-    return ranked.groupBy(*keys).agg(*found)
+    }
+    return slices.folded(ranked, F.min, reached)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.readings import is_usable
 from gaugelake.operators.percentiles import exact_percentiles
+from gaugelake.operators.tasks import dealt
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import with_tolerance
+from gaugelake.sources.workspace import materialize
 
 _RELATIVE_TIE = 1e-9
 
@@ -20,28 +22,29 @@ def level_segments(readings: DataFrame, device_types: DataFrame, min_days: int =
     has, only that one number per calendar day is gathered for the split.
     """
     values = readings.where(is_usable()).select(*SERIES, "event_date", "value")
-    levels = exact_percentiles(values, [*SERIES, "event_date"], "value", {"level": 50})
-    histories = levels.groupBy(SERIES).agg(
-        F.sort_array(F.collect_list(F.struct("event_date", "level"))).alias("days")
-    )
+    levels = materialize(exact_percentiles(values, [*SERIES, "event_date"], "value", {"level": 50}))
+    days = F.sort_array(F.collect_list(F.struct("event_date", "level")))
+    histories = dealt(levels, SERIES, levels.count()).groupBy(SERIES).agg(days.alias("days"))
 
     @F.pandas_udf("array<int>")
-    def segment_of_each_day(daily_levels: pd.Series, tolerances: pd.Series) -> pd.Series:
-        return pd.Series([segments(*series, min_days) for series in zip(daily_levels, tolerances)])
+    def segment_starts(daily_levels: pd.Series, tolerances: pd.Series) -> pd.Series:
+        return pd.Series(
+            [np.unique(segments(*series, min_days)) for series in zip(daily_levels, tolerances)]
+        )
 
     split = with_tolerance(histories, device_types).withColumn(
-        "segment", segment_of_each_day("days.level", "tolerance")
+        "starts", segment_starts("days.level", "tolerance")
     )
-    return (
-        split.select(*SERIES, F.inline(F.arrays_zip("days", "segment")))
-        .groupBy(*SERIES, "segment")
-        .agg(
-            F.min("days.event_date").alias("first_day"),
-            F.max("days.event_date").alias("last_day"),
-            F.count("*").alias("day_count"),
-            F.avg("days.level").alias("mean_level"),
-        )
-        .drop("segment")
+    # A history is cut within its row, so the segments need no shuffle of their own.
+    ends = F.array_append(F.slice("starts", 2, F.size("starts")), F.size("days"))
+    parts = F.zip_with("starts", ends, lambda start, end: F.slice("days", start + 1, end - start))
+    level_sum = F.aggregate("part.level", F.lit(0.0), lambda total, level: total + level)
+    return split.select(*SERIES, F.explode(parts).alias("part")).select(
+        *SERIES,
+        F.array_min("part.event_date").alias("first_day"),
+        F.array_max("part.event_date").alias("last_day"),
+        F.size("part").cast("long").alias("day_count"),
+        (level_sum / F.size("part")).alias("mean_level"),
     )
 
 

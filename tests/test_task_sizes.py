@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import HOUR, MINUTE, micros_of, utc_date
+from gaugelake.functions.clock import DAY, HOUR, MINUTE, micros_of, utc_date
 from gaugelake.functions.payloads import encoded_reading
 from gaugelake.maintenance.status_history import StatusHistory, periods_of
 from gaugelake.models.alert_risk import examples
+from gaugelake.operators.percentiles import exact_percentiles
 from gaugelake.operators.scans import up_to
 from gaugelake.operators.slices import SLICE_ROWS_SETTING, Slices
 from gaugelake.operators.tasks import TASK_ROWS_SETTING
@@ -50,13 +51,21 @@ def readings(spark):
     return materialize(rows)
 
 
-def in_small_tasks(analysis, rows) -> list[tuple]:
-    """The result, provided that no task was sent a fifth of the readings."""
+@pytest.fixture(scope="module")
+def daily_readings(readings):
+    """The same fleet, slowed down until each ordinary device reports once a day."""
+    elapsed = (micros() - micros_of(START)) * (DAY // (5 * MINUTE))
+    time = F.timestamp_micros(micros_of(START) + elapsed)
+    return materialize(readings.withColumns({"event_time": time, "event_date": utc_date(time)}))
+
+
+def in_small_tasks(analysis, rows, share: int = 5) -> list[tuple]:
+    """The result, provided that no task was sent one in ``share`` of the readings."""
     spark = rows.sparkSession
     first_stage = spark.sparkContext._jsc.sc().dagScheduler().nextStageId()
     with session_defaults(spark, SMALL_TASKS):
         result = rows_of(analysis(rows))
-    assert max(rows_shuffled_to_tasks(spark, first_stage)) < READINGS / 5
+    assert max(rows_shuffled_to_tasks(spark, first_stage)) < READINGS / share
     assert result
     return result
 
@@ -109,6 +118,28 @@ def test_level_segments_take_small_tasks(readings):
     assert_same_in_small_tasks(lambda rows: level_segments(rows, types), varied)
 
 
+def test_as_many_daily_levels_as_readings_take_small_tasks(daily_readings):
+    types = device_types(daily_readings.sparkSession)
+    day = F.unix_date("event_date")
+    short_histories = daily_readings.withColumns(
+        {
+            "device_id": F.concat_ws("/", "device_id", F.floor(day / 6)),
+            "value": 500.0 + 300 * (F.floor(day / 3) % 2),
+        }
+    )
+    with session_defaults(daily_readings.sparkSession, {TASK_ROWS_SETTING: "800"}):
+        found = in_small_tasks(lambda rows: level_segments(rows, types), short_histories, share=20)
+    assert_same_rows(found, level_segments(short_histories, types))
+
+
+def test_medians_of_many_groups_beside_a_heavy_one_take_small_tasks(readings):
+    def medians(rows):
+        group = F.when(F.col("device_id") == "busy", 0).otherwise(micros()).alias("group")
+        return exact_percentiles(rows.select(group, micros()), ["group"], "micros", {"median": 50})
+
+    assert_same_in_small_tasks(medians, readings)
+
+
 def test_stuck_runs_take_small_tasks(readings):
     assert_same_in_small_tasks(stuck_runs, readings)
 
