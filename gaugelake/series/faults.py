@@ -12,6 +12,7 @@ from gaugelake.operators.periods import plausible_period
 from gaugelake.operators.runs import Runs
 from gaugelake.operators.scans import following, previous, up_to
 from gaugelake.operators.slices import Slices
+from gaugelake.operators.tasks import shuffles_sized_for
 from gaugelake.schema import SERIES
 from gaugelake.series.instants import micros, usable_values
 from gaugelake.sources.workspace import materialize
@@ -54,7 +55,9 @@ def fleet_outages(readings: DataFrame, factor: int = 2, min_devices: int = 10) -
         .groupBy(F.lit("all").alias("fleet"), "minute")
         .agg(F.sum("fell_silent").alias("fell_silent"), F.sum("joined").alias("joined"))
     )
-    slices = Slices(materialize(changes.fillna(0)), ["fleet"], "minute")
+    with shuffles_sized_for(readings.sparkSession, readings.count()):
+        changes = materialize(changes.fillna(0))
+    slices = Slices(changes, ["fleet"], "minute")
     minutes = materialize(
         slices.scan(
             slices.rows,

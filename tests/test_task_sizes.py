@@ -171,6 +171,11 @@ def test_fleet_outages_take_small_tasks(readings):
     assert_same_in_small_tasks(fleet_outages, readings)
 
 
+def test_outages_of_a_fleet_too_large_to_broadcast_take_small_tasks(daily_readings):
+    with session_defaults(daily_readings.sparkSession, NO_BROADCASTS):
+        assert_same_in_small_tasks(fleet_outages, daily_readings)
+
+
 def test_reporting_gaps_take_small_tasks(readings):
     assert_same_in_small_tasks(reporting_gaps, readings)
 
