@@ -49,9 +49,14 @@ def time_in_status(readings: DataFrame, max_hold: int = 6 * HOUR) -> DataFrame:
     )
     midnight = F.col("day_number") * DAY
     held = F.least(end, midnight + DAY) - F.greatest(start, midnight)
-    per_status = [
-        F.sum(F.when(F.col("severity") == level, held).otherwise(0)).alias(f"{status.lower()}_us")
+    per_status = {
+        f"{status.lower()}_us": F.when(F.col("severity") == level, held).otherwise(0)
         for level, status in enumerate(STATUSES)
-    ]
-    days = parts.groupBy("device_id", date_of_day(F.col("day_number")).alias("day"))
-    return days.agg(*per_status, (DAY - F.sum(held)).alias("unknown_us"))
+    }
+    days = slices.folded(parts, F.sum, {**per_status, "held": held}, also_by=["day_number"])
+    return days.select(
+        "device_id",
+        date_of_day(F.col("day_number")).alias("day"),
+        *per_status,
+        (DAY - F.col("held")).alias("unknown_us"),
+    )

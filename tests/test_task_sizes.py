@@ -189,6 +189,10 @@ def test_time_in_status_takes_small_tasks(readings):
     assert_same_in_small_tasks(time_in_status, readings)
 
 
+def test_as_many_status_days_as_readings_take_small_tasks(daily_readings):
+    assert_same_in_small_tasks(time_in_status, daily_readings)
+
+
 def test_clock_corrections_take_small_tasks(readings):
     shift = F.when(F.col("device_id") == "42", HOUR).otherwise(0)
     sent = readings.select(
