@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY, MINUTE, floor_div, micros_between
+from gaugelake.operators.joins import as_lookup
 from gaugelake.operators.parsing import accepted_messages
 from gaugelake.operators.runs import Runs
 from gaugelake.operators.slices import Slices
@@ -33,7 +34,7 @@ def corrected_times(
         )
     )
     wrong = sent.where(F.abs(offset) > jitter).withColumn("band", floor_div(offset, jitter))
-    shifts = materialize(_shifts(sent, jitter, min_messages))
+    shifts = as_lookup(_shifts(sent, jitter, min_messages))
     is_shifted = F.abs(offset - F.col("shift")) <= jitter
     error = F.when(is_shifted, F.col("shift")).when(F.abs(offset) > max_delay, offset)
     faulty = wrong.join(shifts, ["device_id", "band"], "left").where(error.isNotNull())
@@ -60,9 +61,7 @@ def _shifts(sent: DataFrame, jitter: int, min_messages: int) -> DataFrame:
     runs = Runs("band", min_points=min_messages, peaks=["offset"]).find(slices, points)
     lasts = F.col("end") - F.col("start") >= (min_messages - 1) * jitter
     own_band = floor_div(F.col("offset"), jitter)
-    return (
-        runs.where(lasts & (F.abs("offset") > jitter))
-        .withColumn("band", F.explode(F.sequence(own_band - 1, own_band + 1)))
-        .groupBy("device_id", "band")
-        .agg(F.max("offset").alias("shift"))
-    )
+    shifted = runs.where(lasts & (F.abs("offset") > jitter))
+    nearby = shifted.withColumn("band", F.explode(F.sequence(own_band - 1, own_band + 1)))
+    keys = ["device_id", "band"]
+    return slices.dealt(nearby, by=keys).groupBy(keys).agg(F.max("offset").alias("shift"))

@@ -202,3 +202,30 @@ def test_clock_corrections_take_small_tasks(readings):
         F.timestamp_micros(micros() + shift).alias("msg_timestamp"),
     )
     assert_same_in_small_tasks(corrected_times, sent)
+
+
+@pytest.fixture(scope="module")
+def jumping_clocks(readings):
+    """Messages of a fleet whose clocks all fall a further hour behind every ten minutes."""
+    shift = HOUR * (1 + F.floor((micros() - micros_of(START)) / (10 * MINUTE)))
+    return readings.select(
+        F.lit(0).alias("msg_partition"),
+        micros().alias("msg_offset"),
+        encoded_reading().alias("msg_value"),
+        F.timestamp_micros(micros() + shift).alias("msg_timestamp"),
+    )
+
+
+def test_a_flood_of_clock_shifts_takes_small_tasks(jumping_clocks):
+    corrected = in_small_tasks(lambda rows: corrected_times(rows, min_messages=2), jumping_clocks)
+    assert len(corrected) == READINGS
+
+
+def test_messages_are_not_sorted_to_meet_their_shifts(jumping_clocks):
+    with session_defaults(jumping_clocks.sparkSession, NO_BROADCASTS):
+        corrected = corrected_times(jumping_clocks, min_messages=2)
+        assert "SortMergeJoin" not in plan_of(corrected)
+        assert_same_rows(
+            corrected.select("msg_offset", F.col("corrected_time").alias("msg_timestamp")),
+            jumping_clocks.select("msg_offset", "msg_timestamp"),
+        )
