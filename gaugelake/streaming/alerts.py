stream_alert_recovery: keep an OK reading in its own hour only

Symptom: Tasks held several times their input in sorts, which spilled to disk on large batches.
Evidence: Each OK was copied to seven hourly slots, so 1.33 million readings became 8.97 million rows and 2.45 million state rows, and all four aggregations fell back to sorting.
Fix: An OK stays in its slot and alerts look ahead instead, with one shared entry per later slot, so a state row still holds one hour of one device; read() takes each alert's earliest OK. The stored layout changes: an existing view is refused and must be built on a new path.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1075 -> 645 s, shuffle 0.88 -> 0.41 GB, spill 0.74 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 35 -> 36 MB; at 6 GB of input CPU 4972 -> 2277 s, shuffle 5.25 -> 2.45 GB, spill 4.56 -> 0.00 GB, read 1.98 -> 2.07 GB, longest task 80 -> 40 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1000 -> 728 s, shuffle 0.88 -> 0.41 GB, spill 0.74 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -1,6 +1,6 @@
 """Live views on single readings: alerts with their recovery, and values that are far off."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,68 +17,81 @@ class AlertRecoveries(LiveView):
     """Each alert with the device's next OK reading, if one follows within ``max_wait``.
 
     Either can arrive first and any time late, so the times of both are kept as streaming state. Its
-    key is a device and a ``slot`` of time, and it also holds the first OK after the slot. A batch
-    looks up and revises only the slots of its own readings. For devices that send hundreds of
-    readings a second, choose a shorter slot at the first start.
+    key is a device and a ``slot`` of time, and a time is kept in its own slot only. An alert is a
+    *wait* for the next OK of its slot. In each later slot within reach, all alerts of a slot share
+    one wait, dated at that slot's start. The table holds each wait with the OK that ends it.
+
+    A batch looks up and revises only the slots that its readings reach. For devices that send
+    hundreds of readings a second, choose a shorter slot at the first start.
     """
 
     _remembers_history = True
 
     def __init__(self, spark: SparkSession, path: str, max_wait: int = 6 * HOUR, slot: int = HOUR):
         super().__init__(spark, path)
+        if (self.root / "tables" / "alerts").exists():
+            raise ValueError(f"{self.root} has an earlier layout; build the view on a new path")
         self._max_wait = max_wait
         self._slot = slot
-        self._alerts = self._state_table(
-            "alerts",
-            "device_id string, alert_time timestamp, recovered_at timestamp, recovery_us long",
-            key=["device_id", "alert_time"],
+        self._waits = self._state_table(
+            "waits",
+            "device_id string, slot long, since long, next_ok long",
+            key=["device_id", "slot", "since"],
         )
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        group = ["device_id", "alert_slot"]
+        waits = self._waits.read().withColumn("alert_slot", floor_div(F.col("since"), self._slot))
+        # As many tasks as a batch has. Adaptive execution would merge them into larger sorts.
+        waits = waits.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *group)
+        is_shared = F.col("slot") > F.col("alert_slot")
+        later_ok = F.min(F.when(is_shared, F.col("next_ok"))).over(Window.partitionBy(group))
+        alerts = waits.withColumn("next_ok", F.coalesce("next_ok", later_ok)).where(~is_shared)
+        wait = F.col("next_ok") - F.col("since")
+        in_time = wait <= self._max_wait
+        return alerts.select(
+            "device_id",
+            F.timestamp_micros("since").alias("alert_time"),
+            F.when(in_time, F.timestamp_micros("next_ok")).alias("recovered_at"),
+            F.when(in_time, wait).alias("recovery_us"),
+        )
 
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         readings = accepted_messages(stream).where(F.col("status").isin("OK", "ALERT"))
         time = F.unix_micros("event_time")
         own_slot = floor_div(time, self._slot)
-        reached = F.when(is_alert(), own_slot).otherwise(
-            floor_div(time - self._max_wait, self._slot)
-        )
-        is_own = F.col("slot") == own_slot
+        reached = floor_div(time + F.when(is_alert(), self._max_wait).otherwise(0), self._slot)
+        since = F.when(F.col("slot") == own_slot, time).otherwise(own_slot * self._slot)
         slots = (
-            readings.withColumn("slot", F.explode(F.sequence(reached, own_slot)))
+            readings.withColumn("slot", F.explode(F.sequence(own_slot, reached)))
             .groupBy("device_id", "slot")
             .agg(
-                F.collect_set(F.when(is_alert(), time)).alias("alerts"),
-                F.collect_set(F.when(~is_alert() & is_own, time)).alias("oks"),
-                F.min(F.when(~is_own, time)).alias("later_ok"),
+                F.collect_set(F.when(is_alert(), since)).alias("waits"),
+                F.collect_set(F.when(~is_alert(), time)).alias("oks"),
             )
         )
         return [self._each_batch("alert_recoveries", slots, self._update)]
 
     def _update(self, slots: DataFrame, batch_id: int) -> None:
-        upsert_aggregates(self._alerts, self._recoveries(slots), batch_id)
+        upsert_aggregates(self._waits, self._recoveries(slots), batch_id)
 
     def _recoveries(self, slots: DataFrame) -> DataFrame:
-        times = F.array_compact(F.concat("alerts", "oks", F.array("later_ok")))
-        marks = slots.where(F.size("alerts") > 0).select(
+        """Each wait with the next OK of its slot. A shared wait is left out until there is one."""
+        start = F.col("slot") * self._slot
+        has_own_alert = F.array_max("waits") >= start
+        oks = F.when(has_own_alert, F.col("oks")).otherwise(F.array(F.array_min("oks")))
+        is_telling = (F.size("waits") > 0) & (has_own_alert | (F.size("oks") > 0))
+        marks = slots.where(is_telling).select(
             "device_id",
             "slot",
-            F.size("alerts").alias("alert_count"),
-            F.posexplode(times).alias("place", "micros"),
+            F.size("waits").alias("wait_count"),
+            F.posexplode(F.concat("waits", oks)).alias("place", "micros"),
         )
-        is_ok = F.col("place") >= F.col("alert_count")
+        is_ok = F.col("place") >= F.col("wait_count")
         next_ok = after(F.min, F.when(is_ok, F.col("micros")))
         in_slot = Order(["device_id", "slot"], "micros")
-        alerts = marks.withColumn("next_ok", next_ok.within(in_slot)).where(~is_ok)
-        wait = F.col("next_ok") - F.col("micros")
-        in_time = wait <= self._max_wait
-        return alerts.select(
-            "device_id",
-            F.timestamp_micros("micros").alias("alert_time"),
-            F.when(in_time, F.timestamp_micros("next_ok")).alias("recovered_at"),
-            F.when(in_time, wait).alias("recovery_us"),
-        )
+        waits = marks.withColumn("next_ok", next_ok.within(in_slot)).where(~is_ok)
+        return waits.select("device_id", "slot", F.col("micros").alias("since"), "next_ok")
 
 
 class BaselineOutliers(LiveView):

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from gaugelake.functions.clock import HOUR, MINUTE, utc
 from gaugelake.operators.parsing import accepted_messages
 from gaugelake.plans import catalog
 from gaugelake.schema import MESSAGE_KEY, READING
@@ -133,6 +134,52 @@ def test_a_late_ok_closes_an_alert_earlier(spark, tmp_path, after_batch):
         assert after_batch(view, (payload(ok), at())) == [("a", alert, ok, wait * second)]
 
 
+def test_an_ok_reading_is_shuffled_once(spark, tmp_path, after_batch):
+    view = AlertRecoveries(spark, f"{tmp_path}/view")
+    oks = [(payload(device_id=str(device)), at()) for device in range(100)]
+    with support.measured(spark) as work:
+        assert after_batch(view, *oks) == []
+    assert work["shuffleWriteRecords"] == len(oks)
+
+
+def test_a_storm_of_alerts_is_not_copied_to_later_slots(spark, tmp_path, topic):
+    alerts = [payload(at(seconds=second), status="ALERT") for second in range(100)]
+    texts = [*alerts, *[payload(at(hours=hour)) for hour in range(2, 7)]]
+    deliver(topic.path, [message(text, offset) for offset, text in enumerate(texts)])
+    result = AlertRecoveries(spark, f"{tmp_path}/view").catch_up(topic.read_stream(spark))
+    with support.measured(spark) as work:
+        assert rows_of(result, "recovered_at") == [(at(hours=2),)] * len(alerts)
+    assert work["shuffleWriteRecords"] <= len(texts)
+
+
+@pytest.mark.parametrize("max_wait, slot", [(6 * HOUR, HOUR), (90 * MINUTE, 100 * MINUTE)])
+def test_recoveries_among_repeats_nulls_and_slot_edges(
+    spark, tmp_path, after_batch, max_wait, slot
+):
+    dice, tick = random.Random(0), timedelta(microseconds=1)
+    ticks = [30 * MINUTE * step + off for step in range(-16, 16) for off in (-1, 0, 1)]
+    times = [utc(1970, 1, 1) + count * tick for count in ticks]
+    devices, statuses = [None, "", *map(str, range(60))], ["OK", "WARN", None, *["ALERT"] * 5]
+    sent = [tuple(map(dice.choice, (devices, times, statuses))) for _ in range(1_500)]
+    view = AlertRecoveries(spark, f"{tmp_path}/view", max_wait, slot)
+    assert after_batch(view, (None, at()), ("", at())) == []
+    for part in (sent[:900], sent[600:]):
+        result = after_batch(view, *[(payload(t, device_id=d, status=s), at()) for d, t, s in part])
+
+    expected = []
+    for device, alert in {(d, t) for d, t, status in sent if d and status == "ALERT"}:
+        waits = [(t - alert) // tick for d, t, status in sent if (d, status) == (device, "OK")]
+        wait = min((wait for wait in waits if 0 < wait <= max_wait), default=None)
+        expected.append((device, alert, wait and alert + wait * tick, wait))
+    assert len(result) == len(expected) and set(result) == set(expected)
+
+
+def test_recoveries_in_the_earlier_layout_are_refused(spark, tmp_path):
+    (tmp_path / "view/tables/alerts").mkdir(parents=True)
+    with pytest.raises(ValueError, match="earlier layout"):
+        AlertRecoveries(spark, f"{tmp_path}/view")
+
+
 def test_tables_without_their_checkpoints_are_refused(spark, tmp_path, after_batch):
     (tmp_path / "view/tables").mkdir(parents=True)
     with pytest.raises(ValueError, match="no checkpoints"):
