stream_dedup_readings: group a batch by folder before writing it

Symptom: Much CPU went into opening tiny Parquet files, both to write the lake and to read it.
Evidence: A stream with state switches adaptive execution off, so the lake's rebalance was ignored and every state task wrote into every folder. Reading 1.35 million readings back took 462 tasks.
Fix: Turn adaptive execution on for the batch's write only, with a bounded task size, so a quiet folder gets one file and a busy one is split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1711 -> 655 s, shuffle 0.44 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.48 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4195 -> 2574 s, shuffle 2.62 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.23 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1626 -> 656 s, shuffle 0.44 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.48 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -5,8 +5,8 @@ or aggregate grows with the input. Here larger inputs get more tasks instead of
 """
 
 import math
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,8 @@ DEFAULT_TASK_ROWS = 400_000
 # About what a key, a time and a few numbers take once they are compressed.
 BYTES_PER_ROW = 16
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 
 def tasks_needed(spark: SparkSession, row_count: float) -> int | None:
     """Enough tasks for so many rows, in whole waves. Nothing if Spark's own choice will do."""
@@ -46,10 +48,30 @@ def shuffles_sized_for(spark: SparkSession, row_count: float) -> AbstractContext
     tasks = tasks_needed(spark, row_count)
     settings = {
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_task_rows(spark) * BYTES_PER_ROW),
+        **_task_size(spark),
     }
     return session_defaults(spark, settings if tasks else {})
 
 
+@contextmanager
+def adaptive_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have adaptive execution merge and split the block's shuffles into tasks of bounded size.
+
+    A stream with state turns that off in its own session, and so also for the writes of a batch.
+    """
+    before = spark.conf.get(_ADAPTIVE_SETTING)
+    spark.conf.set(_ADAPTIVE_SETTING, "true")
+    try:
+        with session_defaults(spark, _task_size(spark)):
+            yield
+    finally:
+        spark.conf.set(_ADAPTIVE_SETTING, before)
+
+
+def _task_size(spark: SparkSession) -> dict[str, str]:
+    size = _task_rows(spark) * BYTES_PER_ROW
+    return {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size)}
+
+
 def _task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

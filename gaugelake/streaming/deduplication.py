@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugelake.operators.parsing import accepted_messages
+from gaugelake.operators.tasks import adaptive_shuffles
 from gaugelake.schema import LAKE
 from gaugelake.sources.folder_table import lake_table
 from gaugelake.streaming.live_view import LiveView, compute_unused, first_seen
@@ -30,5 +31,8 @@ class DistinctReadings(LiveView):
         return [self._each_batch("distinct_readings", readings, self._store)]
 
     def _store(self, readings: DataFrame, batch_id: int) -> None:
-        if not self.lake.append(readings, f"batch-{batch_id}"):
+        # Otherwise the lake cannot group rows by folder, and each task writes a file into each.
+        with adaptive_shuffles(readings.sparkSession):
+            is_added = self.lake.append(readings, f"batch-{batch_id}")
+        if not is_added:
             compute_unused(readings)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR, MINUTE, utc
 from gaugelake.operators.parsing import accepted_messages
+from gaugelake.operators.tasks import TASK_ROWS_SETTING
 from gaugelake.plans import catalog
 from gaugelake.schema import MESSAGE_KEY, READING
 from gaugelake.session import RECOMMENDED, session_defaults
@@ -22,6 +23,7 @@ from gaugelake.streaming.sessions import DeviceSessions
 from gaugelake.streaming.windows import RejectRateAlarm, WindowStats
 from tests import support
 from tests.support import at, deliver, message, payload, rows_of
+from tests.test_hot_keys import rows_shuffled_to_tasks
 
 # Each job with its view and the tables that the view compares the stream with.
 VIEWS = {
@@ -100,6 +102,33 @@ def test_a_small_batch_reads_no_more_after_a_tenfold_history(spark, tmp_path, ki
     assert 0 < bytes_read(1_000) < 1.2 * bytes_read(100)
 
 
+def test_a_small_batch_of_distinct_readings_adds_one_file_per_folder(spark, tmp_path, after_batch):
+    view = DistinctReadings(spark, f"{tmp_path}/view")
+    for batch in (1, 2):
+        times = [at(days=second % 2, hours=batch, seconds=second) for second in range(100)]
+        after_batch(view, *[(payload(time), at()) for time in times])
+        assert len(support.data_files(view.lake.root)) == 2 * batch
+
+
+def test_a_busy_folder_of_distinct_readings_is_written_in_small_tasks(spark, tmp_path, after_batch):
+    view = DistinctReadings(spark, f"{tmp_path}/view")
+    sent = [(payload(at(seconds=second)), at()) for second in range(8_000)]
+    first_stage = spark.sparkContext._jsc.sc().dagScheduler().nextStageId()
+    with session_defaults(spark, {TASK_ROWS_SETTING: "500"}):
+        assert len(after_batch(view, *sent, *[sent[0]] * 4_000)) == len(sent)
+    assert max(rows_shuffled_to_tasks(spark, first_stage)) < len(sent) / 5
+
+
+def test_distinct_readings_among_odd_values_and_empty_batches(spark, tmp_path, after_batch):
+    view = DistinctReadings(spark, f"{tmp_path}/view")
+    rejected = [(text, at()) for text in (None, "", payload(device_id=None), payload(unit=None))]
+    odd = [(payload(value=value, unit=""), at()) for value in (0.0, -0.0, float("nan"))]
+    assert after_batch(view, *rejected) == []
+    assert len(after_batch(view, *odd, *odd, *rejected)) == 2
+    assert len(after_batch(view, *odd)) == 2
+    assert len(after_batch(view, *odd, (payload(), at()))) == 3
+
+
 def test_untimely_readings_are_set_aside(spark, awkward_dir, tmp_path):
     topic = FileTopic(f"{awkward_dir}/sensor_messages.parquet")
     view = WindowStats(spark, str(tmp_path))
