stream_dedup_readings: look each reading up in the state once

Symptom: The stage that remembers readings took about two thirds of the job's CPU.
Evidence: RocksDB served 2.70 million lookups for 1.35 million writes. Half of them only kept a row count for progress reports, which the library never reads.
Fix: Leave that count off for RocksDB state unless the session asks for it. This also reaches the other live views on RocksDB; the stored state is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1711 -> 655 s, shuffle 0.44 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.48 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4195 -> 2574 s, shuffle 2.62 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.23 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1626 -> 656 s, shuffle 0.44 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.48 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -22,6 +22,8 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for progress reports takes a second lookup for every key written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 RECOMMENDED = {**TABLE_WRITES, **LARGE_STATE, "spark.sql.session.timeZone": "UTC"}

@@ -19,6 +19,7 @@ from gaugelake.streaming.alerts import AlertRecoveries, BaselineOutliers
 from gaugelake.streaming.daily_totals import DailyTotals
 from gaugelake.streaming.deduplication import DistinctReadings
 from gaugelake.streaming.devices import LatestReadings, SilentDevices
+from gaugelake.streaming.runner import run_queries
 from gaugelake.streaming.sessions import DeviceSessions
 from gaugelake.streaming.windows import RejectRateAlarm, WindowStats
 from tests import support
@@ -129,6 +130,17 @@ def test_distinct_readings_among_odd_values_and_empty_batches(spark, tmp_path, a
     assert len(after_batch(view, *odd, (payload(), at()))) == 3
 
 
+def test_distinct_readings_are_looked_up_once(spark, tmp_path, after_batch, monkeypatch):
+    ended = []
+    monkeypatch.setattr(
+        "gaugelake.streaming.live_view.run_queries", lambda *job: ended.extend(run_queries(*job))
+    )
+    sent = [(payload(at(seconds=second)), at()) for second in range(100)]
+    after_batch(DistinctReadings(spark, f"{tmp_path}/view"), *sent)
+    (state,) = ended[0].recentProgress[0].stateOperators
+    assert state.customMetrics["rocksdbGetCount"] == len(sent)
+
+
 def test_untimely_readings_are_set_aside(spark, awkward_dir, tmp_path):
     topic = FileTopic(f"{awkward_dir}/sensor_messages.parquet")
     view = WindowStats(spark, str(tmp_path))
