@@ -9,6 +9,7 @@ from gaugelake.functions.readings import severity, status_of
 from gaugelake.operators.runs import Runs
 from gaugelake.operators.slices import Slices
 from gaugelake.operators.tasks import BYTES_PER_ROW, shuffles_sized_for
+from gaugelake.schema import STATUSES
 from gaugelake.series.instants import status_marks
 from gaugelake.sources.folder_table import FolderTable, new_change_id
 from gaugelake.sources.state_table import StateTable
@@ -17,6 +18,7 @@ from gaugelake.sources.workspace import materialize, release
 _PERIOD = "device_id string, valid_from timestamp, valid_to timestamp, status string"
 _MARK = ["device_id", "micros", "severity"]
 _MARK_TYPES = "device_id string, micros long, severity int"
+_DEVICE_DAY = ["device_id", "event_date"]
 
 # The severity of a mark that only ends a stretch of rebuilt periods. Any real one outranks it.
 _END_OF_STRETCH = -1
@@ -52,29 +54,48 @@ class StatusHistory:
         self._marks.finish_pending_change()
         day = date_of_day(floor_div(F.col("micros"), DAY))
         given = materialize(status_marks(readings).withColumn("event_date", day))
+        slices = Slices(given, ["device_id"], "micros")
         _, stored_bytes = self._marks.root.usage()
-        with shuffles_sized_for(given.sparkSession, given.count() + stored_bytes / BYTES_PER_ROW):
-            versions = self._add_marks(given)
-            release(given)
-            for version in range(self._periods.next_version(), versions):
-                self._rebuild(version)
-
-    def _add_marks(self, given: DataFrame) -> int:
-        """Store the marks that are not known yet, and return the number of versions."""
-        versions = len(self._firsts.root.glob("version=*"))
-        new = Slices(given, ["device_id"], "micros").points(also_by=["severity", "event_date"])
-        if versions:
-            new = new.join(self._marks.read_days_of(given), _MARK, "anti")
-        new = materialize(new.select(given.columns))
+        row_count = slices.row_count + stored_bytes / BYTES_PER_ROW
+        with shuffles_sized_for(given.sparkSession, row_count):
+            version = len(self._firsts.root.glob("version=*"))
+            for stopped in range(self._periods.next_version(), version):
+                self._rebuild(stopped)
+            distinct = slices.points(also_by=["severity", "event_date"]).select(given.columns)
+            if version:
+                self._extend(version, distinct, given)
+            elif slices.row_count or not given.isEmpty():
+                self._add_marks(version, distinct, like=given)
+                self._periods.reset(version, periods_of(given, slices))
+        release(given)
+
+    def _extend(self, version: int, distinct: DataFrame, given: DataFrame) -> None:
+        """Merge in the marks that are not known yet.
+
+        The stored marks of the given devices and days are fetched once. They tell which marks are
+        new, and are the only stored ones that the rebuild needs.
+        """
+        days = materialize(given.select(_DEVICE_DAY).distinct())
+        known = materialize(self._marks.read_days_of(days).join(days, _DEVICE_DAY, "semi"))
+        new = materialize(distinct.join(known, _MARK, "anti"))
         if not new.isEmpty():
-            firsts = new.groupBy("device_id", "event_date").agg(_first_mark())
-            noted = firsts.select("device_id", "first.*", F.lit(versions).alias("version"))
-            self._marks.append(new, new_change_id(), [(self._firsts, noted)])
-            versions += 1
-        return versions
-
-    def _rebuild(self, version: int) -> None:
-        """Bring the periods up to date with all marks from a version on."""
+            self._add_marks(version, new, like=new)
+            self._rebuild(version, known, new)
+        release(days, known, new)
+
+    def _add_marks(self, version: int, new: DataFrame, like: DataFrame) -> None:
+        """Store new marks. Each day's first is taken from ``like``, which may repeat them."""
+        firsts = like.groupBy(_DEVICE_DAY).agg(_first_of_many_marks())
+        noted = firsts.select("device_id", "first.*", F.lit(version).alias("version"))
+        self._marks.append(new, new_change_id(), [(self._firsts, noted)])
+
+    def _rebuild(
+        self, version: int, known: DataFrame | None = None, new: DataFrame | None = None
+    ) -> None:
+        """Bring the periods up to date with all marks from a version on.
+
+        Their days' marks are read from the table, unless the ``known`` and ``new`` ones are given.
+        """
         if version == 0:
             self._periods.reset(version, periods_of(self._marks.read().select(_MARK)))
             return
@@ -89,21 +110,27 @@ class StatusHistory:
         outdated = materialize(near.where(F.exists("stretches", is_touched)).drop("stretches"))
         days = stretches.select("device_id", F.inline("stretches"))
         days = days.withColumn("event_date", date_of_day(floor_div(F.col("day_start"), DAY)))
-        marks = (
-            self._marks.read_days_of(days)
-            .join(days, ["device_id", "event_date"], "semi")
+        stored = self._marks.read_days_of(days) if known is None else known
+        marks = materialize(
+            stored.join(days, _DEVICE_DAY, "semi")
             .select(_MARK)
             .union(days.select("device_id", "next_mark.*"))
             .union(outdated.select("device_id", start, severity()))
             .union(outdated.select("device_id", end, F.lit(_END_OF_STRETCH)))
+            .dropna()
         )
-        rebuilt = periods_of(materialize(marks.dropna())).dropna(subset="status")
+        if new is not None:
+            marks = marks.union(new.select(_MARK).dropna())
+        rebuilt = periods_of(marks).dropna(subset="status")
         self._periods.upsert(version, rebuilt, removed=outdated)
 
 
-def periods_of(marks: DataFrame) -> DataFrame:
-    """The status periods of ``status_marks``. The most severe status at an instant counts."""
-    slices = Slices(marks, ["device_id"], "micros")
+def periods_of(marks: DataFrame, slices: Slices | None = None) -> DataFrame:
+    """The status periods of ``status_marks``. The most severe status at an instant counts.
+
+    If the marks' ``slices`` by device and time have been found already, they spare a scan.
+    """
+    slices = slices or Slices(marks, ["device_id"], "micros")
     instants = slices.points(F.max("severity").alias("severity"))
     periods = Runs("severity").find(slices, instants)
     return periods.select(
@@ -131,3 +158,15 @@ def _first_mark() -> Column:
     """The earliest mark of a group, with the greatest severity at that instant."""
     order = F.struct("micros", -F.col("severity"))
     return F.min_by(F.struct("micros", "severity"), order).alias("first")
+
+
+def _first_of_many_marks() -> Column:
+    """``_first_mark`` from minima of plain numbers, for which Spark need not sort the rows."""
+
+    def earliest(level: int) -> Column:
+        return F.min(F.when(F.col("severity") == level, F.col("micros")))
+
+    levels = range(len(STATUSES))
+    first = F.least(*map(earliest, levels))
+    worst = F.greatest(*[F.when(earliest(level) == first, level) for level in levels])
+    return F.struct(first.alias("micros"), worst.alias("severity")).alias("first")

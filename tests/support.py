@@ -197,7 +197,7 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Afterwards holds the ``inputBytes`` and ``shuffleWriteRecords`` of the block's stages."""
+    """Afterwards holds the block's ``inputBytes``, ``inputRecords`` and ``shuffleWriteRecords``."""
     context = spark.sparkContext._jsc.sc()
     first, work = context.dagScheduler().nextStageId(), Counter()
     yield work
@@ -207,6 +207,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             continue
         stage = context.statusStore().lastStageAttempt(number)
         work.update(inputBytes=stage.inputBytes(), shuffleWriteRecords=stage.shuffleWriteRecords())
+        work.update(inputRecords=stage.inputRecords())
 
 
 def _as_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:

@@ -331,3 +331,56 @@ def test_a_small_merge_opens_only_its_own_days_and_is_stored_once(spark, tmp_pat
         (at(days=4, hours=1), at(days=5)),
         (at(days=5), None),
     ]
+
+
+def test_status_merges_do_not_fetch_stored_marks_twice(spark, tmp_path):
+    history = StatusHistory(spark, str(tmp_path))
+    rows = [reading(str(second % 10), at(seconds=second)) for second in range(5_000)]
+    with support.measured(spark) as first:
+        history.merge(support.readings(spark, rows))
+    with support.measured(spark) as later:
+        history.merge(support.readings(spark, [reading("0", at(seconds=1), status="ALERT")]))
+    assert first["inputRecords"] < 5 * len(rows)
+    assert later["inputRecords"] < 2 * len(rows)
+
+
+def test_status_merges_of_repeats_nulls_and_nothing(spark, tmp_path, any_slicing):
+    history = StatusHistory(spark, str(tmp_path))
+
+    def merge(*marks: tuple) -> None:
+        rows = [(device, "co2", 1.0, "ppm", status, time, None) for device, time, status in marks]
+        history.merge(support.readings(spark, rows * 9))
+
+    merge()
+    assert rows_of(history.read()) == []
+    next_day = [("a", at(days=1), status) for status in ("OK", "WARN", None)]
+    merge(("a", at(), "WARN"), *next_day, (None, at(), "OK"), ("b", None, "OK"))
+    merge(("a", at(hours=1), "ALERT"), next_day[0], (None, at(hours=1), "WARN"), ("c", None, "OK"))
+    expected = [
+        ("a", at(), at(hours=1), "WARN"),
+        ("a", at(hours=1), at(days=1), "ALERT"),
+        ("a", at(days=1), None, "WARN"),
+        (None, at(), None, "OK"),
+        ("b", None, None, "OK"),
+    ]
+    assert_same_rows(history.read(), expected)
+
+
+def test_status_merges_stopped_before_their_periods_are_completed(spark, tmp_path, monkeypatch):
+    history = StatusHistory(spark, str(tmp_path))
+
+    def die(*_, **__) -> None:
+        raise InterruptedError
+
+    for step, hours, status in (("reset", (0, 2), "OK"), ("upsert", (1,), "ALERT")):
+        rows = [reading(time=at(hours=hour), status=status) for hour in hours]
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(f"gaugelake.sources.state_table.StateTable.{step}", die)
+            history.merge(support.readings(spark, rows))
+    history.merge(support.readings(spark, [reading(time=at(days=1), status="WARN")]))
+    assert rows_of(history.read(), "valid_from", "valid_to", "status") == [
+        (at(), at(hours=1), "OK"),
+        (at(hours=1), at(hours=2), "ALERT"),
+        (at(hours=2), at(days=1), "OK"),
+        (at(days=1), None, "WARN"),
+    ]
